@@ -1,0 +1,65 @@
+"""Numeric column expressions: durations, interval lookup and repeatable random keys."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from uttermill.settings import DurationLimits
+
+TICKS_PER_SECOND = 10_000
+# Up to this many edges a chain of comparisons compiles to faster code than a binary search.
+_LINEAR_SEARCH_EDGES = 64
+
+
+def number_literal(value: float) -> str:
+    """A SQL bigint or double literal. A bare ``0.1`` would be read as a decimal."""
+    return f"{value}L" if isinstance(value, int) else f"{float(value)!r}D"
+
+
+def within(limits: DurationLimits) -> Column:
+    """Whether ``duration`` lies inside the limits. Spark sorts NaN above every number."""
+    low, high = number_literal(float(limits.shortest)), number_literal(float(limits.longest))
+    return F.expr(f"duration >= {low} AND duration <= {high}")
+
+
+def usable_duration() -> Column:
+    """``duration`` where it is finite and positive, and null elsewhere."""
+    return F.expr("IF(duration > 0 AND duration < double('inf'), duration, NULL)")
+
+
+def ticks(seconds: str) -> Column:
+    """Seconds in whole 0.1 ms, the precision of manifests, so that sums are exact."""
+    return F.expr(f"bigint(round({seconds} * {TICKS_PER_SECOND}))")
+
+
+def count_below(value: str, edges: Sequence[float]) -> Column:
+    """How many of the ascending ``edges`` lie strictly below the named column."""
+    literals = [number_literal(edge) for edge in edges]
+    if not literals:
+        return F.lit(0)
+    if len(literals) <= _LINEAR_SEARCH_EDGES:
+        cases = " ".join(f"WHEN {value} <= {edge} THEN {i}" for i, edge in enumerate(literals))
+        return F.expr(f"CASE {cases} ELSE {len(literals)} END")
+    strides = (str(1 << bit) for bit in reversed(range(len(literals).bit_length())))
+    return F.expr(
+        f"aggregate(array({', '.join(strides)}), 0, (found, stride) -> "
+        f"IF(get(array({', '.join(literals)}), found + stride - 1) < {value}, "
+        "found + stride, found))"
+    )
+
+
+def floor_power_of_two(count: str) -> Column:
+    """The greatest power of two that is not above the named positive integer column."""
+    return F.expr(f"shiftleft(1, length(bin({count})) - 1)")
+
+
+def random_key(purpose: str, ids: Sequence[str], seed: int, epoch: int | str = 0) -> Column:
+    """A uniform 64-bit sort key that depends only on the row's ``ids``, never on its position.
+
+    Unlike ``rand()`` it survives task retries and changes of file layout. ``purpose`` keeps the
+    random steps of a job independent of each other. ``epoch`` is a number or a column name.
+    """
+    return F.expr(f"xxhash64('{purpose}', {int(seed)}L, bigint({epoch}), {', '.join(ids)})")

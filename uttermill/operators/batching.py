@@ -83,15 +83,20 @@ def gather_members(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataF
     return rows.groupBy(*keys).agg(F.expr(members))
 
 
-def gather_batches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per batch: ``utterances``, ``utt_ids``, ``audio_seconds`` and ``padded_seconds``."""
+def gather_batches(rows: DataFrame, keys: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
+    """One row per batch: ``utterances``, ``utt_ids``, ``audio_seconds`` and ``padded_seconds``.
+
+    With ``fields``, ``clips`` lists those columns of the members too.
+    """
     timed = rows.withColumn("seconds", F.coalesce(usable_duration(), F.lit(0.0)))
-    return gather_members(timed, keys, "utt_id", "seconds").selectExpr(
+    clip = [f"struct({', '.join(fields)}) AS clip"] if fields else []
+    return gather_members(timed, keys, "utt_id", "seconds", *clip).selectExpr(
         *keys,
         "size(members) AS utterances",
         "members.utt_id AS utt_ids",
         "aggregate(members.seconds, 0D, (total, seconds) -> total + seconds) AS audio_seconds",
         "size(members) * array_max(members.seconds) AS padded_seconds",
+        *("members.clip AS clips" for _ in clip),
     )
 
 

@@ -29,6 +29,11 @@ EDGES_KEY = "bucket_duration_bins"
 SIZES_KEY = "bucket_batch_size"
 
 
+def read_bucket_edges(spark: SparkSession, path: str) -> tuple[float, ...]:
+    """Load the edges that one of these jobs wrote."""
+    return checked_edges(storage.read_json(storage.absolute(spark, path))[EDGES_KEY])
+
+
 def read_bucket_plan(spark: SparkSession, path: str) -> BucketPlan:
     """Load the edges and batch sizes that one of these jobs wrote."""
     settings = storage.read_json(storage.absolute(spark, path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ from uttermill.sources.tables import SCHEMAS
 PREDICTIONS_FILE = "predictions_all.json"
 
 
+class Evaluation(NamedTuple):
+    """The scored rows of an evaluation, and their totals."""
+
+    predictions: DataFrame
+    scores: DataFrame
+
+
 def transcribe_corpus(
     manifest: DataFrame,
     audio: DataFrame | None,
@@ -53,7 +61,7 @@ def evaluate_model(
     output_dir: str,
     batch_size: int = TRANSCRIPTION_BATCH_SIZE,
     by: Sequence[str] = ("dataset",),
-) -> tuple[DataFrame, DataFrame]:
+) -> Evaluation:
     """Transcribe a manifest, and return its predictions and their ``scores`` per ``by`` group.
 
     Writes ``predictions_all.json`` in manifest order, each line with its own error rates. Rows
@@ -72,7 +80,7 @@ def evaluate_model(
     write_line_files(number_in_order(lines, "line_index", count_as="line_count"))
     if not storage.exists(folder.path(PREDICTIONS_FILE)):
         storage.write_bytes(folder.path(PREDICTIONS_FILE), b"")
-    return scored, folder.table("scores", total_errors(scored, by, WORDS, CHARACTERS))
+    return Evaluation(scored, folder.table("scores", total_errors(scored, by, WORDS, CHARACTERS)))
 
 
 def explore_predictions(pairs: DataFrame, output_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from uttermill.settings import (
     BucketPlan,
     DurationLimits,
 )
+from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
 
 # Batches with audio are written in folders of this many, each by one task.
@@ -54,9 +55,10 @@ def manifest_feed(
         size=batch_size, limits=limits, epoch=epoch, trainers=trainers, seed=seed, drop=drop_last
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
-    rows = filter_duration(manifest, limits).select("utt_id", "duration")
+    rows = filter_duration(manifest, limits).select("utt_id", *MANIFEST_FIELDS)
     shuffled = batching.shuffled_batches(rows, batch_size, seed, epoch)
-    batches = batching.deal_batches(batching.gather_batches(shuffled, ["batch_no"]), trainers)
+    gathered = batching.gather_batches(shuffled, ["batch_no"], MANIFEST_FIELDS)
+    batches = batching.deal_batches(gathered, trainers)
     if drop_last:
         batches = batches.where(f"utterances = {batch_size}")
     leading = "batch_no, trainer, step_no"
@@ -69,8 +71,9 @@ def validation_feed(
 ) -> DataFrame:
     """Each dataset's rows, unfiltered and in manifest order, as one row per batch."""
     keys = ["dataset", "batch_no"]
-    rows = manifest.select("utt_id", "dataset", "duration")
-    batches = batching.gather_batches(batching.ordered_batches(rows, batch_size, ["dataset"]), keys)
+    rows = manifest.select("utt_id", "dataset", *MANIFEST_FIELDS)
+    ordered = batching.ordered_batches(rows, batch_size, ["dataset"])
+    batches = batching.gather_batches(ordered, keys, MANIFEST_FIELDS)
     folder = JobFolder(manifest.sparkSession, output_dir)
     return folder.table("batches", batches.drop("utterances").orderBy(*keys))
 

@@ -14,6 +14,8 @@ from uttermill.settings import CHARACTER_COVERAGE, NEW_LANGUAGE, NEW_VOCABULARY_
 from uttermill.sources.outputs import JobFolder
 from uttermill.sources.vocabularies import read_vocabularies, write_vocabularies
 
+COMBINED_TABLE = "combined"
+
 
 def train_tokenizers(
     manifest: DataFrame,
@@ -30,7 +32,7 @@ def train_tokenizers(
     folder = JobFolder(manifest.sparkSession, output_dir)
     pieces = train_bpe(manifest, languages, vocab_size, coverage, max_passes=max_passes)
     write_vocabularies(pieces, {lang: folder.path(lang) for lang in languages})
-    return folder.table("combined", combine_vocabularies(pieces, languages).coalesce(1))
+    return folder.table(COMBINED_TABLE, combine_vocabularies(pieces, languages).coalesce(1))
 
 
 def build_aggregate_tokenizer(
@@ -39,7 +41,7 @@ def build_aggregate_tokenizer(
     """Combine tokenizer folders, in the mapping's order, into the ``combined`` vocabulary table."""
     pieces = read_vocabularies(spark, tokenizer_dirs)
     combined = combine_vocabularies(pieces, list(tokenizer_dirs))
-    return JobFolder(spark, output_dir).table("combined", combined)
+    return JobFolder(spark, output_dir).table(COMBINED_TABLE, combined)
 
 
 def tokenize_corpus(manifest: DataFrame, tokenizer: Tokenizer, output_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def manifest_training_feed(
 ) -> DataFrame:
     """Lay out one epoch of plain-manifest training: shuffled batches of 32 for 8 trainers."""
     rows = read_split(spark, data_dir, "train")
-    return feeds.manifest_feed(rows, output_dir or scratch_folder(spark, "manifest-feed"))
+    output_dir = output_dir or scratch_folder(spark, "manifest-feed")
+    return feeds.manifest_feed(rows, output_dir).drop("clips")
 
 
 def tarred_training_feed(
@@ -56,7 +57,8 @@ def bucketed_training_feed(
 def validation_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each validation set into unshuffled batches of 16."""
     rows = read_split(spark, data_dir, "valid")
-    return feeds.validation_feed(rows, output_dir or scratch_folder(spark, "validation-feed"))
+    output_dir = output_dir or scratch_folder(spark, "validation-feed")
+    return feeds.validation_feed(rows, output_dir).drop("clips")
 
 
 VALIDATION_BATCHES_SQL = f"""

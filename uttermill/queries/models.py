@@ -30,13 +30,12 @@ def transcribe_corpus(
 
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Transcribe the validation sets with the stored recogniser, and report its error rates."""
-    _, scores = evaluation.evaluate_model(
+    return evaluation.evaluate_model(
         read_split(spark, data_dir, "valid"),
         read_table(spark, data_dir, "audio_files"),
         tone_model_loader(read_table(spark, data_dir, "tone_model")),
         output_dir or scratch_folder(spark, "evaluation"),
-    )
-    return scores
+    ).scores
 
 
 def train_small_recogniser(
@@ -48,8 +47,8 @@ def train_small_recogniser(
     train, valid = (read_split(spark, data_dir, split) for split in ("train", "valid"))
     saved = training.train_small_recogniser(train, audio, f"{output_dir}/training")
     load_model = partial(FrameNetwork.load, saved)
-    predictions, _ = evaluation.evaluate_model(valid, audio, load_model, f"{output_dir}/validation")
-    return predictions.select("utt_id", "text", "pred_text")
+    evaluated = evaluation.evaluate_model(valid, audio, load_model, f"{output_dir}/validation")
+    return evaluated.predictions.select("utt_id", "text", "pred_text")
 
 
 def fine_tune_recogniser(

@@ -62,7 +62,7 @@ def settings_for_test(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -72,6 +72,4 @@ def settings_for_test(spark):
 @pytest.fixture
 def nothing_is_small(settings_for_test):
     """Make every size check fail, as it would on a full-sized corpus."""
-    settings_for_test(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "uttermill.broadcastLimitBytes": "-1"}
-    )
+    settings_for_test({"spark.sql.autoBroadcastJoinThreshold": "-1"})

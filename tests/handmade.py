@@ -1,7 +1,6 @@
 """A small corpus full of awkward rows. All text, audio and damage in it are made up for tests."""
 
 import io
-import json
 import math
 import random
 import struct
@@ -166,7 +165,8 @@ class _Builder:
         for number in range(90):
             lang = ["hi", "en"][number % 2]
             text, split = self.text(lang, 2), "valid" if number % 3 == 0 else "train"
-            add(f"loose_{lang}", f"/{lang}/{number}.wav", wav_file(spoken(text)), text, lang, [split])
+            clip = wav_file(spoken(text))
+            add(f"loose_{lang}", f"/{lang}/{number}.wav", clip, text, lang, [split])
         for number, content in enumerate(odd_audio()):
             text = ODD_TEXTS[number % len(ODD_TEXTS)]
             add(AWKWARD_NAME, f"/odd/{number}.wav", content, text, "en", ["train", "valid"] * 2)
@@ -205,10 +205,11 @@ class _Builder:
             ("accents", None, "valid", "test", "en"),
             ("accents", "none", "valid", "test", "mr"),
         ]
-        places = [("voices", "hindi", "train"), ("voices", "hindi", "dev"), ("accents", None, "test")]
+        places = [("voices", "hindi", "train"), ("voices", "hindi", "dev")]
         contents = [*odd_audio(), wav_file(np.zeros(8000 * 21), 8000), wav_file(spoken("का"))]
-        for place in [*places, ("voices", None, "train")]:
-            for content, text in zip(contents, [*ODD_TEXTS, *(self.text("hi", 3) for _ in contents)]):
+        for place in [*places, ("accents", None, "test"), ("voices", None, "train")]:
+            texts = [*ODD_TEXTS, *(self.text("hi", 3) for _ in contents)]
+            for content, text in zip(contents, texts):
                 clip_id = 1000 - 7 * len(self.tables["source_clips"])
                 audio = {"bytes": content, "path": "old.wav"} if clip_id % 3 or content else None
                 self.tables["source_clips"].append((clip_id, *place, audio, text, "??", 1))

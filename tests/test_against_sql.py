@@ -44,9 +44,11 @@ STATEMENTS = {
     profiles.corpus_histograms: profiles.CORPUS_HISTOGRAMS_SQL,
     profiles.word_frequencies: profiles.WORD_FREQUENCIES_SQL,
     profiles.unseen_validation_words: profiles.UNSEEN_WORDS_SQL,
+    profiles.vocabulary_stats: profiles.VOCABULARY_STATS_SQL,
     profiles.character_coverage: profiles.CHARACTER_COVERAGE_SQL,
     tokens.build_aggregate_tokenizer: tokens.AGGREGATE_VOCABULARY_SQL,
     tokens.detokenize_outputs: tokens.DECODED_OUTPUTS_SQL,
+    tokens.token_language_mix: tokens.TOKEN_LANGUAGES_SQL,
     tokens.score_decoder_outputs: tokens.DECODER_SCORES_SQL,
     scores.upsert_predictions: scores.CURRENT_PREDICTIONS_SQL,
     scores.pair_predictions: scores.PAIRED_PREDICTIONS_SQL,

@@ -1,6 +1,8 @@
 """Measuring, resampling, featurising and collating audio."""
 
 import math
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from tests import brute_force
 from tests.handmade import spoken, tone, wav_file
 from tests.support import assert_rows, counts_from_zero, fetch, frame, grouped, keyed, written
 from uttermill.functions import dsp
-from uttermill.operators.features import MaskSettings, extract_features
+from uttermill.operators.features import MaskSettings, as_arrays, extract_features
 from uttermill.queries import audio, feeds
 
 RATES = [8000, 11025, 16001, 22050, 44100, 48000]
@@ -20,6 +22,10 @@ def readable_files(corpus):
     return {path: wav for path, wav in decoded.items() if wav}
 
 
+def written_matrices(spark, folder):
+    return keyed(fetch(as_arrays(spark.read.parquet(str(folder / "features")))), "audio_filepath")
+
+
 def normalised(matrix):
     if len(matrix) == 1:
         return 0 * matrix
@@ -82,7 +88,7 @@ def test_features_match_a_frame_by_frame_version(
     corpus, tmp_path, query, bands, adjust, first_summary
 ):
     summaries = grouped(fetch(corpus.run(query, tmp_path)), "audio_filepath")
-    matrices = keyed(written(tmp_path / "features"), "audio_filepath")
+    matrices = written_matrices(corpus.spark, tmp_path)
     sources = {path: wav for path, wav in readable_files(corpus).items() if wav.rate == 16000}
     assert summaries.keys() == sources.keys()
     assert len(written(tmp_path / "quarantine")) == len(corpus.files) - len(sources)
@@ -98,7 +104,7 @@ def test_features_match_a_frame_by_frame_version(
 
 def test_spec_augment(corpus, tmp_path):
     rows = keyed(fetch(corpus.run(audio.spec_augment, tmp_path)), "audio_filepath")
-    matrices = keyed(written(tmp_path / "features"), "audio_filepath")
+    matrices = written_matrices(corpus.spark, tmp_path)
     assert rows.keys() == readable_files(corpus).keys()
     for path, wav in readable_files(corpus).items():
         row, frames = rows[path], wav.model_samples // 160 + 1
@@ -153,7 +159,7 @@ def test_export_training_batches(corpus, tmp_path):
     samples = {row.utt_id: wav.model_samples for row, wav in clips}
     ids = {r.utt_id: ids for r, ids in brute_force.tokenized(corpus, [row for row, _ in clips])}
 
-    sizes = {r.utt_id: (r.n_samples, r.n_frames, r.n_tokens) for r in keyed(rows, "utt_id").values()}
+    sizes = {u: (r.n_samples, r.n_frames, r.n_tokens) for u, r in keyed(rows, "utt_id").items()}
     assert sizes == {u: (samples[u], samples[u] // 160 + 1, len(ids[u])) for u in ids}
     assert len(written(tmp_path / "quarantine")) == len(corpus.trainable(30)) - len(ids)
     batches = grouped(written(tmp_path / "batches"), "batch_no")
@@ -167,3 +173,31 @@ def test_export_training_batches(corpus, tmp_path):
             assert row.token_ids == ids[row.utt_id] + [0] * (tokens - row.n_tokens)
             assert not matrix[row.n_frames :].any()
             assert row.n_frames < 10 or 0.4 < matrix[: row.n_frames].std() <= 1
+
+
+def test_export_bucketed_batches(corpus, tmp_path):
+    sources = keyed(corpus.rows("mixture_sources"), "dataset")
+    members, usable, frames = brute_force.archive_members(corpus), [], {}
+    for row in corpus.trainable(30):
+        member = members.get((row.dataset, row.shard_id, row.audio_filepath))
+        content = corpus.files.get(row.audio_filepath) if row.shard_id is None else member
+        if row.dataset in sources and (wav := brute_force.decode_wav(content)):
+            lang = dict(sources[row.dataset].tags or ()).get("lang") or row.lang
+            usable.append(SimpleNamespace(**{**vars(row), "lang": lang}))
+            frames[row.utt_id] = wav.model_samples // 160 + 1
+    encoded = brute_force.tokenized(corpus, usable)
+    ids = {row.utt_id: tokens for row, tokens in encoded}
+    quotas, _ = brute_force.quotas([row for row, _ in encoded], sources.values())
+
+    draws = fetch(corpus.run(feeds.export_bucketed_batches, tmp_path))
+    assert Counter(draw.dataset for draw in draws) == quotas
+    rows = written(tmp_path / "batches")
+    assert counts_from_zero(number for number, _ in grouped(rows, "batch_no", "bucket"))
+    for batch in grouped(rows, "batch_no").values():
+        most_tokens = max(len(ids[row.utt_id]) for row in batch)
+        for row in batch:
+            assert (row.n_frames, row.n_tokens) == (frames[row.utt_id], len(ids[row.utt_id]))
+            assert len(row.features) == 4 * 128 * max(other.n_frames for other in batch)
+            assert row.token_ids == ids[row.utt_id] + [0] * (most_tokens - row.n_tokens)
+    audible = [row.features for row in rows if row.n_frames > 1]
+    assert len(set(audible)) == len(audible)

@@ -44,7 +44,8 @@ def home(spark, tmp_path_factory):
     ):
         names = ("--dataset", name, "--lang", lang, "--split", "train", *choice)
         run("prepare", "--data-path", home / name, *names, "--output-dir", home / "dataset")
-        manifest, tarred = home / f"dataset/{name}/train/{lang}_manifest.json", home / f"{lang}_tarred"
+        manifest = home / f"dataset/{name}/train/{lang}_manifest.json"
+        tarred = home / f"{lang}_tarred"
         run("pack", "--manifest", manifest, "--output-dir", tarred, "--shards", 12)
         patterns = {
             "manifest_filepath": f"{tarred}/shards/sharded_manifests/manifest__OP_0..11_CL_.json",
@@ -69,7 +70,7 @@ def test_from_a_mixture_to_a_bucketed_feed(home, tmp_path):
     edges, plan = tmp_path / "edges/buckets.json", tmp_path / "plan/buckets.json"
     run("estimate-bins", *mixture, "--buckets", 3, "--output-dir", edges.parent)
     run("size-batches", *mixture, "--buckets", edges, "--budget", 6, "--output-dir", plan.parent)
-    run("bucketed-feed", *mixture, "--buckets", plan, "--draws", 100, "--output-dir", tmp_path)
+    run("bucketed-feed", *mixture, "--buckets", plan, "--passes", 2.5, "--output-dir", tmp_path)
 
     assert [len(values) for values in json.loads(plan.read_text()).values()] == [2, 3]
     rows = written(tmp_path / "batches")
@@ -90,18 +91,20 @@ def test_feeds_from_manifests_and_from_shards(home, manifests, tmp_path):
     assert all(brute_force.decode_wav(r.wav_bytes).frames == len(spoken(r.text)) for r in rows)
 
 
-def test_from_tokenizers_to_exported_batches(manifests, tmp_path):
+def test_from_tokenizers_to_exported_batches(home, manifests, tmp_path):
     for lang, manifest in zip(("en", "hi"), manifests):
         options = ("--lang", lang, "--vocab-size", 10, "--output-dir", tmp_path)
         run("train-tokenizer", "--manifest", manifest, *options)
     folders, both = [f"{lang}={tmp_path / lang}" for lang in ("en", "hi")], tmp_path / "both"
     run("combine-tokenizers", "--tokenizer", *folders, "--output-dir", both)
     run("export-batches", "--manifest", *manifests, "--tokenizer", both, "--output-dir", tmp_path)
+    mixture, bucketed = home / "mixture.yaml", tmp_path / "bucketed"
+    run("export-bucketed", "--mixture", mixture, "--tokenizer", both, "--output-dir", bucketed)
 
-    rows = written(tmp_path / "batches")
-    assert len(rows) == 40
+    rows = written(tmp_path / "batches") + written(bucketed / "batches")
+    assert len(rows) == 80
     for row in rows:
-        own_ids = range(1, 10) if "/en_audio/" in row.audio_filepath else range(11, 20)
+        own_ids = range(1, 10) if row.lang == "en" else range(11, 20)
         assert row.n_tokens and set(row.token_ids[: row.n_tokens]) <= set(own_ids)
 
 

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ from uttermill.operators import batching, bucketing, mixing
 from uttermill.plans import feeds as feed_jobs
 from uttermill.plans.buckets import estimate_mixture_bins, plan_batch_sizes, read_bucket_plan
 from uttermill.queries import buckets, feeds, mixtures
-from uttermill.settings import FINE_BUCKETS, MAIN_BUCKETS, BucketPlan, DurationLimits
+from uttermill.settings import FINE_BUCKETS, MAIN_BUCKETS, BucketPlan, DurationLimits, FeedSettings
 
 TIMED = "utt_id bigint, dataset string, duration double"
 
@@ -140,9 +140,9 @@ def test_bucketed_training_feed(corpus, tmp_path):
 
 def test_bucketed_feed_is_written_by_epoch_up_to_the_last_step(handmade_corpus, tmp_path):
     def feed(name, manifest):
-        options = dict(plan=BucketPlan([5], [8, 4]), trainers=2, steps_per_epoch=10, max_steps=25)
+        short = FeedSettings(BucketPlan([5], [8, 4]), trainers=2, steps_per_epoch=10, max_steps=25)
         mixture = handmade_corpus.table("mixture_sources")
-        feed_jobs.bucketed_feed(manifest, mixture, tmp_path / name, **options)
+        feed_jobs.bucketed_feed(manifest, mixture, tmp_path / name, short)
         return written(tmp_path / name / "batches")
 
     rows = feed("first", handmade_corpus.table("utterances"))
@@ -152,6 +152,19 @@ def test_bucketed_feed_is_written_by_epoch_up_to_the_last_step(handmade_corpus,
     assert feed("second", handmade_corpus.table("utterances").repartition(7)) == rows
 
 
+def test_trainer_load_report(corpus):
+    durations = {row.utt_id: row.duration for row in corpus.rows("utterances")}
+    draws, loads = fetch(corpus.run(feeds.bucketed_training_feed)), defaultdict(list)
+    for step in grouped(draws, "step_no").values():
+        batches = {t: [durations[d.utt_id] for d in b] for t, b in grouped(step, "trainer").items()}
+        slowest = max(len(seconds) * max(seconds) for seconds in batches.values())
+        for trainer, seconds in batches.items():
+            padded = len(seconds) * max(seconds)
+            loads[trainer].append((1, len(seconds), sum(seconds), padded, slowest - padded))
+    expected = [(trainer, *map(sum, zip(*rows))) for trainer, rows in loads.items()]
+    assert_rows(corpus.run(mixtures.trainer_load_report), expected)
+
+
 def test_sources_that_give_no_rows_are_reported(handmade_corpus, tmp_path):
     handmade_corpus.run(mixtures.read_mixture, tmp_path)
     status = {row.dataset: row.status for row in written(tmp_path / "sources")}
@@ -207,7 +220,9 @@ def test_minimize_bucket_padding(corpus):
     assert sum(row.padded_seconds for row in rows) <= 1.004 * least_padding(durations, 20)
 
 
-@pytest.mark.parametrize("durations", [[1, 1, 1, 2, 5, 5.5, 9, 9], [5, 5.0001, 5.0002, 5.0003], [2]])
+@pytest.mark.parametrize(
+    "durations", [[1, 1, 1, 2, 5, 5.5, 9, 9], [5, 5.0001, 5.0002, 5.0003], [2]]
+)
 def test_least_padding_edges_against_every_choice(spark, durations):
     def padded(edges):
         return sum(min(edge for edge in edges if edge >= duration) for duration in durations)

@@ -1,6 +1,6 @@
 """From source clips to WAV files and manifests, and the whole recipe."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -87,6 +87,14 @@ def test_bad_requests_are_rejected(spark, tmp_path):
     assert not list(tmp_path.rglob("*manifest.json"))
 
 
+def test_a_decoder_admits_other_formats(spark, tmp_path):
+    def decoder(content):
+        return np.zeros((len(content), 2)), 8000
+
+    rows = prepare_corpus(*clips_of(spark, [160, 0]), tmp_path, split="train", decoder=decoder)
+    assert_rows(rows.select("clip_id", "duration"), [(0, 0.01), (1, 0.0015)])
+
+
 def test_names_cannot_leave_the_output_folder(spark, tmp_path):
     prepare_corpus(*clips_of(spark, [160], AWKWARD_NAME), tmp_path / "root")
     assert [path.name for path in tmp_path.iterdir()] == ["root"]

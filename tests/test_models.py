@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.handmade import spoken, wav_file
 from tests.support import Corpus, assert_rows, fetch, frame, json_lines, keyed, written
 from uttermill.operators import training
 from uttermill.operators.inference import Clip, transcribe
-from uttermill.plans.training import fine_tune_recogniser, train_small_recogniser
+from uttermill.plans.training import CPU_FEED, fine_tune_recogniser, train_small_recogniser
 from uttermill.queries import models, streaming, tokens
 from uttermill.recognisers.network import INPUTS, FrameNetwork, frame_inputs
 
@@ -78,8 +79,18 @@ def test_a_few_dozen_clips_give_a_rough_recogniser(corpus):
     assert held_out_error(corpus) <= 0.7 or len(examples) < 50
 
 
-def test_a_few_hundred_clips_give_a_good_recogniser(spark):
-    assert held_out_error(Corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))) <= 0.2
+@pytest.fixture
+def larger_corpus(spark):
+    return Corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+def test_a_few_hundred_clips_give_a_good_recogniser(larger_corpus):
+    assert held_out_error(larger_corpus) <= 0.2
+
+
+def test_an_english_network_learns_hindi_from_the_weighted_feed(larger_corpus):
+    best, pretrained = fetch(larger_corpus.run(models.fine_tune_recogniser).orderBy("place"))
+    assert pretrained.step_no == 0 and pretrained.val_cer > 0.7 and best.val_cer < 0.15
 
 
 def test_training_resumes_from_the_last_saved_model(handmade_corpus, tmp_path):
@@ -115,10 +126,7 @@ def test_fine_tuning_learns_a_new_language_across_a_stop(handmade_corpus, tmp_pa
         table("utterances").where("split = 'valid' AND lang = 'hi'"),
         *(table(name) for name in ("mixture_sources", "audio_files", "tar_shards")),
         tmp_path,
-        passes=6,
-        trainers=2,
-        steps_per_epoch=20,
-        max_steps=50,
+        replace(CPU_FEED, passes=6, trainers=2, steps_per_epoch=20, max_steps=50),
         keep=2,
     )
 

@@ -95,7 +95,8 @@ def test_intervals_match_a_plain_bootstrap(corpus):
     models = defaultdict(list)
     for model, row, hypothesis in brute_force.latest_pairs(corpus):
         words = brute_force.words(row.text)
-        models[model].append((brute_force.distance(words, brute_force.words(hypothesis)), len(words)))
+        errors = brute_force.distance(words, brute_force.words(hypothesis))
+        models[model].append((errors, len(words)))
     models = {model: np.array(pairs) for model, pairs in models.items() if any(p[1] for p in pairs)}
     assert rows.keys() == models.keys()
     chance = np.random.default_rng(0)

@@ -47,7 +47,8 @@ def assert_packed(folder, count, digests):
     for corpus_dir in folder.glob("shards/*"):
         lines = []
         for shard in range(count):
-            members, damaged = brute_force.read_tar((corpus_dir / f"audio_{shard}.tar").read_bytes())
+            archive = corpus_dir / f"audio_{shard}.tar"
+            members, damaged = brute_force.read_tar(archive.read_bytes())
             manifest = json_lines(corpus_dir / f"sharded_manifests/manifest_{shard}.json")
             assert not damaged and [line["audio_filepath"] for line in manifest] == list(members)
             assert all(line["shard_id"] == shard for line in manifest)
@@ -115,14 +116,16 @@ def test_read_tar_shards(corpus, tmp_path):
     assert_rows(corpus.run(shards.read_tar_shards, tmp_path), expected)
     for row in written(tmp_path / "clips"):
         assert row.wav_bytes == members.get((row.dataset, row.shard_id, row.member))
-    damaged = {s.tar_path for s in corpus.rows("tar_shards") if brute_force.read_tar(s.tar_bytes)[1]}
+    archives = corpus.rows("tar_shards")
+    damaged = {shard.tar_path for shard in archives if brute_force.read_tar(shard.tar_bytes)[1]}
     assert {row.tar_path for row in written(tmp_path / "quarantine")} == damaged
 
 
 def test_audit_tar_shards(corpus):
     archives = keyed(corpus.rows("tar_shards"), "dataset", "shard_id")
     datasets = {dataset for dataset, _ in archives}
-    rows = [r for r in corpus.rows("utterances") if r.dataset in datasets and r.shard_id is not None]
+    sharded = (row for row in corpus.rows("utterances") if row.shard_id is not None)
+    rows = [row for row in sharded if row.dataset in datasets]
     listings, expected = grouped(rows, "dataset", "shard_id"), []
     for key in archives.keys() | listings.keys():
         members, damaged = brute_force.read_tar(archives[key].tar_bytes if key in archives else b"")

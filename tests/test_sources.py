@@ -71,8 +71,8 @@ def test_written_manifests_keep_nulls_and_replace_earlier_ones(spark, tmp_path):
 
 
 def test_a_long_file_is_written_as_ordered_parts(spark, tmp_path):
-    sizes = {"short": 4, "long": 10}
-    lines = [(str(tmp_path / n), at, size, f"é{at}") for n, size in sizes.items() for at in range(size)]
+    sizes = {f"{tmp_path}/short": 4, f"{tmp_path}/long": 10}
+    lines = [(path, at, size, f"é{at}") for path, size in sizes.items() for at in range(size)]
     schema = "path string, line_index bigint, line_count bigint, line string"
     write_line_files(frame(spark, schema, lines[::-1]), lines_per_file=4)
 
@@ -105,8 +105,9 @@ def test_change_log_updates_snapshots_and_replays(spark, tmp_path):
 def test_a_stop_during_an_update_leaves_the_earlier_state(spark, tmp_path):
     log = ChangeLog(spark, tmp_path, "id bigint, value bigint", ["id"])
     log.append(spark.range(2).selectExpr("id", "0L AS value"))
+    failing = "IF(id = 0, 1L, raise_error('stopped')) AS value"
     with pytest.raises(Exception, match="stopped"):
-        log.append(spark.range(0, 2, 1, 2).selectExpr("id", "IF(id = 0, 1L, raise_error('stopped')) value"))
+        log.append(spark.range(0, 2, 1, 2).selectExpr("id", failing))
     assert_rows(log.current(), [(0, 0), (1, 0)])
     log.append(spark.range(1, 2).selectExpr("id", "2L AS value"))
     assert_rows(log.current(), [(0, 0), (1, 2)])

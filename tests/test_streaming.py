@@ -143,8 +143,9 @@ def test_shard_manifests_are_bucketed_once_across_a_crash(handmade_corpus, spark
     forget_last_commit(tmp_path / "job")
     job.catch_up(stream)
 
+    edges = MAIN_BUCKETS.edges
     expected = [
-        (r.utt_id, r.dataset, r.shard_id, r.duration, sum(e < r.duration for e in MAIN_BUCKETS.edges))
+        (r.utt_id, r.dataset, r.shard_id, r.duration, brute_force.bucket_of(r.duration, edges))
         for r in handmade_corpus.trainable(30)
         if r.shard_id is not None
     ]

@@ -12,6 +12,7 @@ from uttermill.operators.bpe import train_bpe
 from uttermill.operators.tokenizing import Tokenizer, combine_vocabularies
 from uttermill.plans.tokenizers import train_tokenizers
 from uttermill.queries import tokens
+from uttermill.settings import MAIN_BUCKETS
 from uttermill.sources.vocabularies import read_vocabularies
 
 TEXTS = "lang string, text string"
@@ -116,6 +117,17 @@ def test_tokenizer_fit_report(corpus):
     assert_rows(corpus.run(tokens.tokenizer_fit_report), expected)
 
 
+def test_target_lengths_by_bucket(corpus):
+    buckets, expected = defaultdict(list), []
+    for row, ids in brute_force.tokenized(corpus, corpus.trainable(30)):
+        bucket = brute_force.bucket_of(row.duration, MAIN_BUCKETS.edges)
+        buckets[bucket].append((len(ids), len(ids) / row.duration))
+    for bucket, rows in buckets.items():
+        sizes, rates = zip(*rows)
+        expected.append((bucket, len(sizes), sum(sizes) / len(sizes), max(sizes), max(rates)))
+    assert_rows(corpus.run(tokens.target_lengths_by_bucket), expected)
+
+
 def test_piece_usage(corpus):
     lists = [ids for _, ids in brute_force.tokenized(corpus, corpus.split("train"))]
     uses = Counter(token for ids in lists for token in ids)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from uttermill import settings
 from uttermill.cluster import local_table
-from uttermill.operators.tokenizing import Tokenizer
+from uttermill.functions.codecs import decode_with_soundfile
 from uttermill.plans import buckets, evaluation, export, feeds, ingest, sharding, tokenizers
+from uttermill.plans.tokenizers import load_tokenizer
 from uttermill.session import build_session
-from uttermill.settings import DurationLimits
+from uttermill.settings import DurationLimits, FeedSettings
 from uttermill.sources.manifests import read_manifests
 from uttermill.sources.mixtures import mixture_shards, read_mixture_file, read_mixture_rows
 from uttermill.sources.speech_datasets import read_speech_dataset
@@ -69,6 +70,22 @@ _FEED = (
     _SEED,
     ("--resume", {"action": "store_true", "help": "keep what a stopped run had finished"}),
 )
+_WEIGHTED_FEED = (
+    _MIXTURE,
+    *_FEED,
+    _TRAINERS,
+    ("--buckets", {"help": "the buckets.json that size-batches wrote (default: built in)"}),
+    _number("--passes", 1.0, "draws per row of the mixture"),
+    _number("--steps-per-epoch", settings.STEPS_PER_EPOCH, "steps between validations"),
+    _number("--max-steps", settings.MAX_STEPS, "steps to write"),
+)
+_TOKENIZER = _required("--tokenizer", "the folder that combine-tokenizers wrote")
+
+
+def _feed_settings(spark: SparkSession, args: Arguments) -> FeedSettings:
+    plan = buckets.read_bucket_plan(spark, args.buckets) if args.buckets else settings.MAIN_BUCKETS
+    names = ("passes", "trainers", "steps_per_epoch", "max_steps", "seed")
+    return FeedSettings(plan, _limits(args), **{name: getattr(args, name) for name in names})
 
 
 def _feed_options(args: Arguments, *names: str) -> dict[str, Any]:
@@ -86,6 +103,7 @@ def _feed_options(args: Arguments, *names: str) -> dict[str, Any]:
     ("--audio-dir", {"help": "write the WAV files here instead"}),
     ("--manifest", {"help": "write the manifest here instead"}),
     ("--strict", {"action": "store_true", "help": "fail on an unreadable clip"}),
+    ("--any-format", {"action": "store_true", "help": "decode FLAC, MP3 etc. with soundfile"}),
 )
 def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn a downloaded dataset into WAV files and a manifest."""
@@ -104,6 +122,7 @@ def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
         audio_dir=args.audio_dir,
         manifest_path=args.manifest,
         strict=args.strict,
+        decoder=decode_with_soundfile if args.any_format else None,
     )
 
 
@@ -188,39 +207,40 @@ def tarred_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return feeds.tarred_feed(archives, rows, args.output_dir, **options)
 
 
-@_command(
-    _MIXTURE,
-    *_FEED,
-    _TRAINERS,
-    ("--buckets", {"help": "the buckets.json that size-batches wrote (default: built in)"}),
-    ("--draws", {"type": int, "help": "clips to draw (default: as many as the sources hold)"}),
-    _number("--max-steps", settings.MAX_STEPS, "steps to write"),
-    _number("--steps-per-epoch", settings.STEPS_PER_EPOCH, "steps between validations"),
-)
+@_command(*_WEIGHTED_FEED)
 def bucketed_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Lay out the weighted, bucketed feed of a mixture."""
-    mixture = read_mixture_file(spark, args.mixture)
-    options = _feed_options(args, "trainers", "draws", "max_steps", "steps_per_epoch")
-    if args.buckets:
-        options["plan"] = buckets.read_bucket_plan(spark, args.buckets)
-    return feeds.bucketed_feed(read_mixture_rows(mixture), mixture, args.output_dir, **options)
+    mixture, feed = read_mixture_file(spark, args.mixture), _feed_settings(spark, args)
+    rows = read_mixture_rows(mixture)
+    return feeds.bucketed_feed(rows, mixture, args.output_dir, feed, args.resume)
 
 
-@_command(
-    _MANIFESTS,
-    _required("--tokenizer", "the folder that combine-tokenizers wrote"),
-    *_FEED,
-    _BATCH_SIZE,
-    _EPOCH,
-)
+@_command(_MANIFESTS, _TOKENIZER, *_FEED, _BATCH_SIZE, _EPOCH)
 def export_batches(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write one epoch of padded features and token ids."""
-    tokenizer = Tokenizer(spark.read.parquet(f"{args.tokenizer}/{tokenizers.COMBINED_TABLE}"))
-    rows, options = read_manifests(spark, args.manifest), _feed_options(args, "batch_size", "epoch")
+    """Write one epoch over plain manifests as padded features and token ids."""
+    rows, tokenizer = read_manifests(spark, args.manifest), load_tokenizer(spark, args.tokenizer)
+    options = _feed_options(args, "batch_size", "epoch")
     batches = export.export_training_batches(rows, None, tokenizer, args.output_dir, **options)
     return batches.drop("features")
 
 
+@_command(*_WEIGHTED_FEED, _TOKENIZER)
+def export_bucketed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the weighted, bucketed feed as padded features and token ids."""
+    mixture = read_mixture_file(spark, args.mixture)
+    batches = export.export_bucketed_batches(
+        read_mixture_rows(mixture),
+        mixture,
+        None,
+        mixture_shards(mixture),
+        load_tokenizer(spark, args.tokenizer),
+        args.output_dir,
+        _feed_settings(spark, args),
+        resume=args.resume,
+    )
+    return batches.drop("features")
+
+
 @_command(
     _MANIFESTS,
     _required("--model", "MODULE:FUNCTION that returns a recogniser"),
@@ -234,7 +254,8 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.model_path:
         load_model = partial(load_model, args.model_path)
     rows = read_manifests(spark, {path: path for path in args.manifest}, split="valid")
-    return evaluation.evaluate_model(rows, None, load_model, args.output_dir, args.batch_size).scores
+    evaluated = evaluation.evaluate_model(rows, None, load_model, args.output_dir, args.batch_size)
+    return evaluated.scores
 
 
 @_command(_required("--predictions", "predictions files, one per model", nargs="+"), _OUTPUT)

@@ -74,25 +74,8 @@ def _payload_size(value: Any) -> int:
 def _assemble(
     carried: pa.RecordBatch, origins: list[int], records: list[Record], added: pa.Schema
 ) -> pa.RecordBatch:
-    columns = [_column([record.get(f.name) for record in records], f.type) for f in added]
+    columns = [pa.array([record.get(f.name) for record in records], f.type) for f in added]
     return pa.RecordBatch.from_arrays(
         [column.take(origins) for column in carried.columns] + columns,
         names=carried.schema.names + added.names,
     )
-
-
-def _column(values: list[Any], kind: pa.DataType) -> pa.Array:
-    """Convert values to Arrow. NumPy matrices become lists of lists without a Python loop."""
-    matrices = [value for value in values if isinstance(value, np.ndarray) and value.ndim == 2]
-    if not matrices:
-        return pa.array(values, kind)
-    cells = pa.array(np.concatenate([m.ravel() for m in matrices]), kind.value_type.value_type)
-    widths = np.repeat([m.shape[1] for m in matrices], [len(m) for m in matrices])
-    lines = pa.ListArray.from_arrays(_offsets(widths), cells)
-    heights = [0 if value is None else len(value) for value in values]
-    absent = pa.array([value is None for value in values])
-    return pa.ListArray.from_arrays(_offsets(heights), lines, mask=absent)
-
-
-def _offsets(lengths: Sequence[int]) -> pa.Array:
-    return pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())

@@ -1,0 +1,33 @@
+"""Optional decoding of source clips that are not WAV files, such as FLAC, Ogg or MP3."""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable
+
+import numpy as np
+
+from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav
+
+# From encoded bytes to frames by channels within ±1 and their rate; raises UnreadableAudio.
+Decoder = Callable[[bytes], tuple[np.ndarray, int]]
+
+
+def decode_with_soundfile(content: bytes) -> tuple[np.ndarray, int]:
+    """A decoder for whatever libsndfile reads. Needs the ``soundfile`` package on the executors."""
+    import soundfile
+
+    try:
+        return soundfile.read(io.BytesIO(content), always_2d=True)
+    except soundfile.SoundFileError as error:
+        raise UnreadableAudio("unsupported_coding") from error
+
+
+def parse_clip(content: bytes | None, decoder: Decoder | None = None) -> Wav:
+    """Parse a WAV file, handing other formats to ``decoder``. A damaged WAV stays unreadable."""
+    try:
+        return parse_wav(content)
+    except UnreadableAudio as reason:
+        if decoder is None or str(reason) not in ("not_wav", "unsupported_coding"):
+            raise
+    return parse_wav(encode_pcm16(*decoder(content)))

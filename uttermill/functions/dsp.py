@@ -46,7 +46,7 @@ def resample(signal: np.ndarray, source_rate: int, target_rate: int) -> np.ndarr
         return signal
     lower, common = min(source_rate, target_rate), math.gcd(source_rate, target_rate)
     up, down = target_rate // common, source_rate // common
-    # Silence after the clip keeps the filter's ringing from wrapping round to the other end.
+    # Silence after the clip keeps the filter's ringing from spilling over to the other end.
     guard = 128 * source_rate // lower
     periods = _fast_length(math.ceil((len(signal) + guard) / down))
     spectrum = np.fft.rfft(signal, periods * down)[: periods * min(up, down) // 2 + 1]

@@ -19,17 +19,25 @@ def char_distance(text: str, other: str) -> Column:
 def word_distance(expected: str, heard: str) -> Column:
     """The edit distance between two named columns of word arrays.
 
-    Spark's ``levenshtein`` compares code points, so each word is spelled as one: U+10000 plus its
-    first position in ``expected``. Words absent from ``expected`` share a code point, which is
-    harmless as they are never compared with each other.
+    Spark's ``levenshtein`` compares code points, so each word is spelled as one that stands for
+    its first position in ``expected``. Words absent from ``expected`` share a code point, which is
+    harmless as they are never compared with each other. ``char`` is the quickest way to spell but
+    ends at 255, so longer transcripts use the million code points from U+10000.
     """
+    position = f"array_position({expected}, word)"
 
-    def spelled(words: str) -> str:
-        code = f"lpad(hex(65536 + array_position({expected}, word)), 8, '0')"
+    def narrow(words: str) -> str:
+        return f"array_join(transform({words}, word -> char({position})), '')"
+
+    def wide(words: str) -> str:
+        code = f"lpad(hex(65536 + {position}), 8, '0')"
         return f"decode(unhex(array_join(transform({words}, word -> {code}), '')), 'UTF-32')"
 
-    distance = f"levenshtein({spelled(expected)}, {spelled(heard)})"
-    return F.expr(f"IF({expected} = {heard}, 0, {distance})")
+    return F.expr(
+        f"""CASE WHEN {expected} = {heard} THEN 0
+                 WHEN size({expected}) < 256 THEN levenshtein({narrow(expected)}, {narrow(heard)})
+                 ELSE levenshtein({wide(expected)}, {wide(heard)}) END"""
+    )
 
 
 def align(expected: Sequence[Hashable], heard: Sequence[Hashable]) -> list[int]:

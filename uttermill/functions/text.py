@@ -21,7 +21,10 @@ _FOLDER_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "^[.]": "%2E", "^_": "%5F
 
 def words(text: str) -> Column:
     """The words of the named column, as an array."""
-    return F.expr(rf"array_remove(split(coalesce({text}, ''), '[ \t\r\n]'), '')")
+    # Splitting on a single character needs no regular expression, and other breaks are rare.
+    other_breaks = rf"contains({text}, '\t') OR contains({text}, '\r') OR contains({text}, '\n')"
+    spaced = rf"IF({other_breaks}, translate({text}, '\t\r\n', '   '), coalesce({text}, ''))"
+    return F.expr(f"array_remove(split({spaced}, ' '), '')")
 
 
 def characters(text: str) -> Column:

@@ -14,18 +14,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import spread
+from uttermill.cluster import materialize, spread
 from uttermill.functions import dsp
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav
-from uttermill.operators.joins import join_listed, join_null_safe, keep_listed
+from uttermill.operators.joins import fits_broadcast, join_listed, join_null_safe, keep_listed
 from uttermill.settings import SAMPLE_RATE
 from uttermill.sources.audio_files import existing_files, load_audio
 
 MISSING_AUDIO = "missing_audio"
+FORMAT_COLUMNS = ["coding", "bits", "sample_rate", "channels", "frames"]
 SOURCE_KEYS = ["dataset", "subset_name", "stored_split"]
 
 _PATH = ["audio_filepath"]
+_NEARLY_ALL = 0.9
 _SHAPE_COLUMNS = "sample_rate int, channels int, frames bigint"
 
 
@@ -99,10 +101,21 @@ def pad_waveforms(rows: DataFrame, sample_rate: int = SAMPLE_RATE) -> DataFrame:
 
 
 def listed_audio(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
-    """Each file that the manifest lists, once however often it is listed."""
+    """Each file that the manifest lists, once however often it is listed.
+
+    Where nearly all files are listed, the few others come along too: processing them in vain is
+    cheaper than shuffling all audio to remove them.
+    """
+    wanted = manifest.select(*_PATH)
     if audio is None:
-        return load_audio(manifest.select(*_PATH).distinct())
-    return keep_listed(spread(audio.select(*_PATH, "wav_bytes")), manifest, _PATH)
+        return load_audio(wanted.distinct())
+    files = audio.select(*_PATH, "wav_bytes")
+    if fits_broadcast(wanted):
+        return spread(files).join(F.broadcast(wanted), _PATH, "left_semi")
+    at_hand = materialize(audio.select(*_PATH).join(wanted.distinct(), _PATH, "left_semi"))
+    if at_hand.count() >= _NEARLY_ALL * audio.count():
+        return spread(files)
+    return keep_listed(spread(files), at_hand)
 
 
 def join_file_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
@@ -133,12 +146,19 @@ def attach_audio(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
     return join_listed(present, manifest, _PATH)
 
 
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add ``n_bytes`` and ``audio_sha256``, by which copies of the audio can be checked."""
+    size = "bigint(octet_length(wav_bytes)) AS n_bytes"
+    return rows.selectExpr("*", size, "sha2(wav_bytes, 256) AS audio_sha256")
+
+
 def find_stale_audio(audio: DataFrame, manifest: DataFrame) -> DataFrame:
     """The files that no row lists, with ``n_bytes`` in place of their audio."""
     sized = audio.selectExpr("*", "bigint(nvl(octet_length(wav_bytes), 0)) AS n_bytes")
-    # Spark would push an anti join below the projection and shuffle the audio; not an outer join.
+    # Spark would move an anti join ahead of the projection, and shuffle the audio with it.
     listed = manifest.select(*_PATH).distinct().selectExpr("*", "true AS listed")
-    return sized.drop("wav_bytes").join(listed, _PATH, "left").where("listed IS NULL").drop("listed")
+    joined = sized.drop("wav_bytes").join(listed, _PATH, "left")
+    return joined.where("listed IS NULL").drop("listed")
 
 
 def verify_durations(

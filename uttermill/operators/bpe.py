@@ -180,14 +180,18 @@ class _Tally:
         self._row_best[changed] = self._counts[changed].max(axis=1)
 
     def take_best(self, pieces: Sequence[str]) -> Join | None:
-        """The most frequent pair, which is then never offered again."""
-        best = self._row_best.max()
-        if best <= 0:
-            return None
-        left = min(np.flatnonzero(self._row_best == best).tolist(), key=pieces.__getitem__)
-        right = min(np.flatnonzero(self._counts[left] == best).tolist(), key=pieces.__getitem__)
-        self.add(np.array([left]), np.array([right]), np.array([_SPENT]))
-        return left, right
+        """The most frequent pair, which is then never offered again.
+
+        A pair that spells an existing piece only has a count through outdated corrections.
+        """
+        while (best := self._row_best.max()) > 0:
+            left = min(np.flatnonzero(self._row_best == best).tolist(), key=pieces.__getitem__)
+            right = min(np.flatnonzero(self._counts[left] == best).tolist(), key=pieces.__getitem__)
+            self._counts[left, right] = _SPENT
+            self._row_best[left] = self._counts[left].max()
+            if pieces[left] + pieces[right] not in pieces:
+                return left, right
+        return None
 
 
 def _propose(draft: _Draft, vocab_size: int) -> list[Join]:

@@ -2,11 +2,15 @@
 
 Decoding, resampling, the spectrogram, normalisation and masking run in one Python stage, so a
 matrix crosses into the JVM once. Random choices depend on the row's id alone.
+
+A matrix is kept as bytes: little-endian float32, frame after frame. Trainers map that straight
+into a tensor, and Spark writes it several times faster than nested arrays. :func:`as_arrays`
+converts it for use in SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,13 +18,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from uttermill.cluster import spread
-from uttermill.functions.arrow_rows import Record
+from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.dsp import MelSettings, log_mel, normalize_bands
 from uttermill.functions.numbers import random_key
 from uttermill.functions.wav import UnreadableAudio, Wav
 from uttermill.operators.audio import map_clips, model_signal
 from uttermill.settings import SEED
 
+_MATRIX_COLUMNS = "n_samples bigint, n_frames int, n_bands int, features binary"
 _MASKS = "array<struct<start: int, width: int>>"
 _MASK_COLUMNS = f"freq_masks {_MASKS}, time_masks {_MASKS}, masked_cells bigint"
 _BAND_COLUMNS = "band_min array<double>, band_mean array<double>, band_max array<double>"
@@ -80,8 +85,10 @@ def _featurise(
     matrix = log_mel(signal, settings)
     if settings.normalize:
         matrix = normalize_bands(matrix)
-    facts = {"n_samples": len(signal), "n_frames": len(matrix)}
-    return matrix, {**facts, **_apply_masks(matrix, masks, masking)} if masks else facts
+    facts = {"n_samples": len(signal), "n_frames": len(matrix), "n_bands": settings.bands}
+    if masks:
+        facts.update(_apply_masks(matrix, masks, masking))
+    return matrix, facts
 
 
 def extract_features(
@@ -92,7 +99,7 @@ def extract_features(
     ids: Sequence[str] = ("audio_filepath",),
     seed: int = SEED,
 ) -> DataFrame:
-    """Replace the audio by ``features``, a float matrix of ``n_frames`` by bands.
+    """Replace the audio by ``features``, a matrix of ``n_frames`` by ``n_bands``.
 
     ``band_min``, ``band_mean`` and ``band_max`` summarise each band, so that checks and reports
     need not read the matrices. With ``masks``, the masks applied are listed too. Without
@@ -105,13 +112,13 @@ def extract_features(
         matrix, facts = _featurise(wav, key, settings, masks)
         return {
             **facts,
-            "features": matrix.astype(np.float32),
+            "features": matrix.astype("<f4").tobytes(),
             "band_min": matrix.min(axis=0),
             "band_mean": matrix.mean(axis=0),
             "band_max": matrix.max(axis=0),
         }
 
-    outputs = f"n_frames int, features array<array<float>>, {_BAND_COLUMNS}"
+    outputs = f"{_MATRIX_COLUMNS}, {_BAND_COLUMNS}"
     if masks:
         outputs += f", {_MASK_COLUMNS}"
     keyed = spread(rows).withColumn("_key", random_key("features", ids, seed))
@@ -122,10 +129,11 @@ def pad_features(
     rows: DataFrame,
     settings: MelSettings = TRAINING_FEATURES,
     masks: MaskSettings | None = TRAINING_MASKS,
+    ids: Sequence[str] = ("utt_id",),
     seed: int = SEED,
     epoch: int = 0,
 ) -> DataFrame:
-    """Replace the audio by ``features``: ``padded_frames`` by bands little-endian float32 values.
+    """Replace the audio by ``features``, padded with zeros to the row's ``padded_frames``.
 
     Joining the bytes of a batch's rows gives the batch tensor.
     """
@@ -136,9 +144,17 @@ def pad_features(
         padded[: len(matrix)] = matrix
         return {**facts, "features": padded.tobytes()}
 
-    keyed = rows.withColumn("_key", random_key("features", ["utt_id"], seed, epoch))
-    outputs = "n_samples bigint, n_frames int, features binary"
-    return map_clips(keyed, extract, outputs, ["_key", "padded_frames"]).drop("_key")
+    keyed = rows.withColumn("_key", random_key("features", ids, seed, epoch))
+    return map_clips(keyed, extract, _MATRIX_COLUMNS, ["_key", "padded_frames"]).drop("_key")
+
+
+def as_arrays(rows: DataFrame) -> DataFrame:
+    """Turn ``features`` into an array of frames, each an array of ``n_bands`` floats."""
+
+    def unpack(content: bytes | None, bands: int) -> Iterator[Record]:
+        yield {"features": content and list(np.frombuffer(content, "<f4").reshape(-1, bands))}
+
+    return expand_rows(rows, unpack, ["features", "n_bands"], "features array<array<float>>")
 
 
 def band_summaries(features: DataFrame, *keys: str) -> DataFrame:

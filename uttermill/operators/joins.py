@@ -1,30 +1,37 @@
-"""Joins between audio and the manifest rows that describe it.
+"""Joins between a heavy table, such as audio, and the light rows that list parts of it.
 
 Audio is a thousand times the size of its manifest, and its stored size says little about its size
 in memory, so Spark's own estimates can end up broadcasting or needlessly shuffling it. These joins
-measure the manifest side. If it is small it is broadcast and the audio stays where it is;
-otherwise both sides are shuffled once.
+measure the light side instead. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and
+the heavy side stays where it is; beyond that both sides are shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from uttermill.cluster import task_count
 
-BROADCAST_LIMIT_SETTING = "uttermill.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
 # One task makes about this many copies of a clip that is listed again and again.
 COPIES_PER_TASK = 1_000
 
+_UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) << _UNIT_BITS[unit]
+
 
 def _row_bytes(rows: DataFrame) -> str:
     """SQL for a generous estimate of one row's size in a broadcast hash table."""
-    parts = [str(32 + 16 * len(rows.columns))]
+    parts = [str(16 + 16 * len(rows.columns))]
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             parts.append(f"nvl(octet_length({field.name}), 0)")
@@ -33,18 +40,16 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join(parts)
 
 
-def _may_broadcast(rows: DataFrame, size: int | None) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return (size or 0) <= int(limit)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be broadcast, by measuring them in one pass."""
+    size = rows.selectExpr(f"nvl(sum({_row_bytes(rows)}), 0)").first()[0]
+    return size <= _broadcast_limit(rows.sparkSession)
 
 
-def keep_listed(audio: DataFrame, manifest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``audio`` whose ``keys`` occur in ``manifest``, each once."""
-    wanted = manifest.select(*keys)
-    size = wanted.selectExpr(f"sum({_row_bytes(wanted)})").first()[0]
-    if _may_broadcast(wanted, size):
-        return audio.join(F.broadcast(wanted), list(keys), "left_semi")
-    return audio.join(wanted.distinct().hint("shuffle_hash"), list(keys), "left_semi")
+def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that match a row of ``wanted`` in all of the latter's columns, each once."""
+    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct().hint("shuffle_hash")
+    return rows.join(side, wanted.columns, "left_semi")
 
 
 def join_listed(
@@ -52,18 +57,17 @@ def join_listed(
 ) -> DataFrame:
     """Pair each row of ``audio`` with the ``manifest`` rows that list it.
 
-    ``how`` is ``inner``, or ``left`` to keep unlisted audio. ``manifest`` needs a unique
-    ``utt_id`` and is read more than once.
+    ``how`` is ``inner``, or ``left`` to keep unlisted audio. ``manifest`` is read more than once.
     """
     keys = list(keys)
     listings = manifest.groupBy(*keys).agg(
         F.expr("count(*) AS copies"), F.expr(f"sum({_row_bytes(manifest)}) AS size")
     )
-    most_copies, size = listings.selectExpr("nvl(max(copies), 0)", "sum(size)").first()
+    most_copies, size = listings.selectExpr("nvl(max(copies), 0)", "nvl(sum(size), 0)").first()
     if most_copies > COPIES_PER_TASK:
         return _join_salted(audio, manifest, listings, keys, how)
-    strategy = "broadcast" if _may_broadcast(manifest, size) else "shuffle_hash"
-    return audio.join(manifest.hint(strategy), keys, how)
+    small = size <= _broadcast_limit(manifest.sparkSession)
+    return audio.join(manifest.hint("broadcast" if small else "shuffle_hash"), keys, how)
 
 
 def _join_salted(
@@ -77,22 +81,26 @@ def _join_salted(
     hot = listings.where(f"copies > {COPIES_PER_TASK}").selectExpr(
         *keys, f"least(copies DIV {COPIES_PER_TASK} + 1, {4 * tasks}) AS _salts"
     )
-    size = hot.selectExpr(f"sum({_row_bytes(hot)})").first()[0]
-    hot = hot.hint("broadcast" if _may_broadcast(hot, size) else "shuffle_hash")
+    hot = hot.hint("broadcast" if fits_broadcast(hot) else "shuffle_hash")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         marked = rows.join(hot, keys, "left").selectExpr("*", f"{salt} AS _salt")
         return marked.drop("_salts").repartition(tasks, *keys, "_salt")
 
+    hashable = (f.name for f in manifest.schema if not isinstance(f.dataType, MapType))
     clips = salted(audio, "explode(sequence(0L, nvl(_salts, 1L) - 1))")
-    rows = salted(manifest, "pmod(xxhash64(utt_id), nvl(_salts, 1L))")
+    rows = salted(manifest, f"pmod(xxhash64({', '.join(hashable)}), nvl(_salts, 1L))")
     return clips.join(rows.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null, as it does in a grouping."""
+    """An inner or left join on ``keys`` in which null matches null, as it does in a grouping.
+
+    Use it to join rows with the totals of their groups. Unlike a plain join it does not reuse the
+    aggregate's partitioning, which leaves Spark free to split the partition of a hot group.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

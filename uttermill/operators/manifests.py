@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uttermill.operators.joins import join_null_safe
 from uttermill.settings import LANGUAGES
 from uttermill.sources.manifests import BLANK, parse_lines
 
@@ -76,7 +77,7 @@ def version_changes(parsed: DataFrame) -> DataFrame:
     status = """CASE WHEN written_at < latest THEN 'deleted' WHEN earlier IS NULL THEN 'inserted'
                      WHEN entry = earlier THEN 'unchanged' ELSE 'updated' END"""
     return (
-        held.join(_latest_versions(parsed, "latest"), "manifest_path")
+        join_null_safe(held, _latest_versions(parsed, "latest"), ["manifest_path"])
         .selectExpr("*", f"{status} AS status", "IF(written_at = latest, entry, NULL) AS kept")
         .select("manifest_path", "audio_filepath", "status", "kept.*")
     )

@@ -16,10 +16,14 @@ from uttermill.cluster import task_count
 from uttermill.functions.numbers import count_below, random_key
 from uttermill.settings import SEED, require_positive
 
+_SPANS_PER_TASK = 8
+_AMPLE_SPANS = 4_096
+
 
 def span_count(spark: SparkSession) -> int:
-    """A power of two that gives each task a few spans of even the largest group."""
-    return 1 << (2 * task_count(spark) - 1).bit_length()
+    """A power of two that is enough to share even the largest group evenly between tasks."""
+    tasks = task_count(spark)
+    return 1 << (max(tasks, min(_SPANS_PER_TASK * tasks, _AMPLE_SPANS)) - 1).bit_length()
 
 
 def random_span(spark: SparkSession, key: Column) -> Column:
@@ -33,11 +37,8 @@ def quantile_span(rows: DataFrame, key: str, spans: int | None = None) -> Column
     The quantiles are approximate, but they only balance the work and never affect a result.
     """
     spans = spans or span_count(rows.sparkSession)
-    if spans == 1:
-        return F.lit(0)
-    shares = ", ".join(f"{index / spans}D" for index in range(1, spans))
-    quantiles = f"percentile_approx({key}, array({shares}), {8 * spans})"
-    return count_below(key, sorted(set(rows.selectExpr(quantiles).first()[0] or ())))
+    shares = [index / spans for index in range(1, spans)]
+    return count_below(key, sorted(set(rows.approxQuantile(key, shares, 1 / (4 * spans + 100)))))
 
 
 def running_totals(

@@ -60,7 +60,10 @@ def corpus_summary(rows: DataFrame, by: Sequence[str] = ("dataset", "split", "la
             F.expr("max(seconds) AS longest"),
         )
     )
-    rolled_up = finest.rollup(*by).agg(
+    # An extra group without rows makes sure that even an empty corpus gets its grand total.
+    nothing = rows.sparkSession.range(0, 1, 1, 1).selectExpr("0L AS clips", "0L AS timed_clips")
+    groups = finest.unionByName(nothing, allowMissingColumns=True)
+    rolled_up = groups.rollup(*by).agg(
         F.expr(f"{len(by)} - bit_count(grouping_id()) AS level"),
         F.expr("sum(clips) AS utterances"),
         F.expr("sum(timed_clips) AS timed"),
@@ -69,7 +72,7 @@ def corpus_summary(rows: DataFrame, by: Sequence[str] = ("dataset", "split", "la
         F.expr("try_divide(sum(seconds), sum(timed_clips)) AS mean_duration"),
         F.expr("max(longest) AS max_duration"),
     )
-    return rolled_up.selectExpr("level", "* EXCEPT (level)")
+    return rolled_up.where("utterances > 0 OR level = 0").selectExpr("level", "* EXCEPT (level)")
 
 
 def metric_histogram(rows: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> DataFrame:
@@ -118,20 +121,43 @@ def word_frequencies(rows: DataFrame) -> DataFrame:
 
 
 def unseen_words(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The words of ``rows`` that the ``known`` utterances of the same language never use."""
-    counts = (
+    """The words of ``rows`` that the ``known`` utterances of the same language never use.
+
+    Both sides go through one aggregation, which shrinks frequent words before the shuffle.
+    """
+    lexicon = _plain_word_rows(known, ["lang"]).selectExpr("*", "true AS known")
+    return (
         _word_rows(rows, "lang", "utt_id")
+        .unionByName(lexicon, allowMissingColumns=True)
         .groupBy("lang", "word")
         .agg(
             F.expr("count(*) AS occurrences"),
             F.expr("count_if(first_in_row) AS utterances"),
             F.expr("min(utt_id) AS first_utt_id"),
+            F.expr("count(known) AS known_uses"),
+        )
+        .where("known_uses = 0")
+        .drop("known_uses")
+    )
+
+
+def vocabulary_stats(
+    rows: DataFrame, lexicon: DataFrame, by: Sequence[str] = ("dataset",)
+) -> DataFrame:
+    """Per group and language: its words, and how many a ``lexicon`` of ``lang, word`` lacks."""
+    keys = ["lang", "word"]
+    known = lexicon.select(*keys).distinct().selectExpr("*", "true AS known").hint("shuffle_hash")
+    return (
+        join_null_safe(word_counts(rows, [*by, "lang"]), known, keys, "left")
+        .groupBy(*by, "lang")
+        .agg(
+            F.expr("sum(occurrences) AS words"),
+            F.expr("count(*) AS vocabulary_size"),
+            F.expr("sum(IF(known, 0, occurrences)) AS unseen_words"),
+            F.expr("count_if(known IS NULL) AS unseen_vocabulary"),
         )
+        .selectExpr("*", "unseen_words / words AS unseen_rate")
     )
-    lexicon = _plain_word_rows(known, ["lang"]).distinct().selectExpr("*", "true AS seen")
-    # Spark could push an anti join below the count, where frequent words would skew it.
-    joined = join_null_safe(counts, lexicon.hint("shuffle_hash"), ["lang", "word"], "left")
-    return joined.where("seen IS NULL").drop("seen")
 
 
 def character_coverage(

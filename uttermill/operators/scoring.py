@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, spread
+from uttermill.cluster import collect_bounded, task_count
 from uttermill.functions.edits import char_distance, word_distance
 from uttermill.functions.numbers import count_below, usable_duration
 from uttermill.functions.text import char_count, word_count, words
@@ -51,8 +51,13 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def with_transcripts(hypotheses: DataFrame, utterances: DataFrame) -> DataFrame:
-    """Join each hypothesis to its utterance, leaving out those that have none."""
-    return spread(hypotheses.join(utterances, "utt_id"))
+    """Join each hypothesis, at most one per model, to its utterance; strays are left out.
+
+    Both sides grow with the corpus and compress well, so neither is left to be broadcast on an
+    estimate. The task count is fixed because scoring takes far longer than its bytes suggest.
+    """
+    by_utterance = hypotheses.repartition(task_count(hypotheses.sparkSession), "utt_id")
+    return by_utterance.hint("merge").join(utterances, "utt_id")
 
 
 def score_rows(pairs: DataFrame, *units: Unit) -> DataFrame:

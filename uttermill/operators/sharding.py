@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from uttermill.cluster import materialize
 from uttermill.functions.numbers import random_key
 from uttermill.operators.filtering import duration_problem
-from uttermill.operators.joins import join_listed
+from uttermill.operators.joins import join_listed, keep_listed
 from uttermill.operators.ordering import (
     explode_range,
     number_at_random,
@@ -33,6 +33,7 @@ from uttermill.sources.tar_shards import unpack_shards
 
 SHARD_KEYS = ["dataset", "shard_id"]
 MEMBER_KEYS = [*SHARD_KEYS, "member"]
+MISSING_MEMBER = "missing_member"
 
 
 def assign_shards(
@@ -148,11 +149,8 @@ def resolve_shard_ranges(mixture: DataFrame, rows: DataFrame) -> DataFrame:
 
 def member_listings(manifest: DataFrame, shards: DataFrame) -> DataFrame:
     """The sharded rows of the datasets that have archives, with their path as ``member``."""
-    return (
-        manifest.where("shard_id IS NOT NULL")
-        .join(shards.select("dataset").distinct(), "dataset", "left_semi")
-        .withColumnRenamed("audio_filepath", "member")
-    )
+    rows = keep_listed(manifest.where("shard_id IS NOT NULL"), shards.select("dataset").distinct())
+    return rows.withColumnRenamed("audio_filepath", "member")
 
 
 def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits) -> DataFrame:
@@ -161,21 +159,22 @@ def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits
     Whatever cannot be used comes back with a ``problem``: a row outside the limits or without a
     member, a member without a row, and a damaged archive.
     """
-    members = (
+    members = materialize(
         unpack_shards(shards, audio=False)
         .where("member IS NOT NULL OR problem IS NOT NULL")
-        .groupBy(*MEMBER_KEYS)
-        .agg(F.expr("min(tar_path) AS tar_path"), F.expr("min(problem) AS damage"))
+        .groupBy(*MEMBER_KEYS, "problem")
+        .agg(F.expr("min(tar_path) AS tar_path"))
     )
-    unmatched = """CASE WHEN tar_path IS NULL THEN 'missing_member'
-                        WHEN utt_id IS NULL THEN 'unlisted_member' END"""
-    problem = F.coalesce("damage", F.expr(unmatched), duration_problem(limits))
-    matched = member_listings(manifest, shards).join(members, MEMBER_KEYS, "full")
-    return matched.withColumn("problem", problem).drop("damage")
+    listed = member_listings(manifest, shards)
+    # Two joins, because Spark cannot split a much-listed member within a full outer join.
+    problem = F.when(F.isnull("tar_path"), MISSING_MEMBER).otherwise(duration_problem(limits))
+    rows = listed.join(members, MEMBER_KEYS, "left").withColumn("problem", problem)
+    others = members.join(listed.select(*MEMBER_KEYS).distinct(), MEMBER_KEYS, "left_anti")
+    return rows.unionByName(others.fillna("unlisted_member", "problem"), allowMissingColumns=True)
 
 
 def attach_members(rows: DataFrame, shards: DataFrame) -> DataFrame:
-    """Add ``wav_bytes``, ``n_bytes`` and ``audio_sha256`` to rows matched with their members."""
+    """Add ``wav_bytes`` to rows that have their ``tar_path`` and ``member``."""
     members = unpack_shards(shards.drop(*SHARD_KEYS)).drop("problem")
     return join_listed(members, rows, ["tar_path", "member"])
 

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, ship_library, spread
+from uttermill.functions.numbers import count_below
 from uttermill.functions.subwords import Vocabulary
 from uttermill.functions.text import WORD_START, word_count
 from uttermill.operators.profiling import explode_items
-from uttermill.settings import LANGUAGES
+from uttermill.operators.scoring import with_transcripts
+from uttermill.settings import LANGUAGES, MAIN_BUCKETS, checked_edges
 
 NO_TOKENIZER = "no_tokenizer_for_language"
 
@@ -87,26 +89,40 @@ class Tokenizer:
             )
         )
 
+    @staticmethod
+    def emitted_ids(outputs: DataFrame) -> DataFrame:
+        """Add ``emitted_ids``: ``token_ids`` without nulls, and with CTC repeats collapsed.
+
+        Where ``decoder`` is ``ctc`` there is one id per frame, so a run of equal ids is one token.
+        """
+        is_new = "decoder != 'ctc' OR NOT id <=> get(_ids, at - 1)"
+        present = outputs.selectExpr("*", "array_compact(nvl(token_ids, array())) AS _ids")
+        return present.selectExpr(
+            "* EXCEPT (_ids)", f"filter(_ids, (id, at) -> {is_new}) AS emitted_ids"
+        )
+
     def decode(self, outputs: DataFrame) -> DataFrame:
         """Replace ``token_ids`` by ``pred_text``, with ``n_tokens``, ``null_ids``, ``stray_ids``.
 
-        Where ``decoder`` is ``ctc`` there is one id per frame, so runs of equal ids collapse
-        first. Ids that name no piece are then dropped; all but the blank, which follows the last
-        piece, count as stray.
+        Ids that name no piece are dropped. All but the blank, which follows the last piece, count
+        as stray.
         """
         blank = max(self.pieces, default=-1) + 1
         lookup = _constant([self.pieces.get(index) for index in range(blank)], "array<string>")
-        collapsed = "filter(_ids, (id, at) -> decoder != 'ctc' OR NOT id <=> get(_ids, at - 1))"
-        pieces = F.array_compact(F.transform(F.expr(collapsed), lambda id: F.get(lookup, id)))
+        pieces = F.array_compact(F.transform("emitted_ids", lambda token: F.get(lookup, token)))
+
+        def count_of(test: str) -> str:
+            return f"nvl(array_size(filter(token_ids, id -> {test})), 0)"
+
         return (
-            outputs.selectExpr("*", "array_compact(nvl(token_ids, array())) AS _ids")
+            self.emitted_ids(outputs)
             .withColumn("_pieces", pieces)
             .selectExpr(
-                "* EXCEPT (token_ids, _ids, _pieces)",
+                "* EXCEPT (token_ids, emitted_ids, _pieces)",
                 f"btrim(replace(array_join(_pieces, ''), '{WORD_START}', ' '), ' ') AS pred_text",
                 "size(_pieces) AS n_tokens",
-                "nvl(array_size(token_ids), 0) - size(_ids) AS null_ids",
-                f"size(filter(_ids, id -> id NOT BETWEEN 0 AND {blank})) AS stray_ids",
+                f"{count_of('id IS NULL')} AS null_ids",
+                f"{count_of(f'id < 0 OR id > {blank}')} AS stray_ids",
             )
         )
 
@@ -143,3 +159,44 @@ def piece_usage(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return tokenizer.table.join(used, ["lang", "global_id"], "left").selectExpr(
         "lang", "piece_no", "piece", "nvl(uses, 0) AS occurrences", "nvl(users, 0) AS utterances"
     )
+
+
+def target_lengths_by_bucket(
+    rows: DataFrame, tokenizer: Tokenizer, edges: Sequence[float] = MAIN_BUCKETS.edges
+) -> DataFrame:
+    """Per duration bucket, how long the token targets get.
+
+    A transducer's memory grows with audio length times target length, so these figures say what a
+    bucket's batch size must leave room for.
+    """
+    return (
+        tokenizer.encode(spread(rows.select("duration", "lang", "text")))
+        .groupBy(count_below("duration", checked_edges(edges)).alias("bucket"))
+        .agg(
+            F.expr("count(*) AS utterances"),
+            F.expr("avg(size(token_ids)) AS mean_tokens"),
+            F.expr("max(size(token_ids)) AS max_tokens"),
+            F.expr("max(size(token_ids) / duration) AS max_tokens_per_second"),
+        )
+    )
+
+
+def token_language_mix(
+    outputs: DataFrame, utterances: DataFrame, tokenizer: Tokenizer
+) -> DataFrame:
+    """Per model and spoken ``lang``: the ``tokens`` it emits from each ``token_lang``'s range.
+
+    Nothing stops a model with a combined vocabulary from answering in the wrong language, and the
+    word error rate alone does not tell that apart from mishearing.
+    """
+    emitted = tokenizer.emitted_ids(outputs).select("model_id", "utt_id", "emitted_ids").distinct()
+    # The vocabulary's size was checked when the tokenizer loaded it.
+    owners = F.broadcast(tokenizer.table.selectExpr("global_id", "lang AS token_lang"))
+    return (
+        with_transcripts(emitted, utterances.select("utt_id", "lang"))
+        .selectExpr("model_id", "lang", "explode(emitted_ids) AS global_id")
+        .join(owners, "global_id")
+        .groupBy("model_id", "lang", "token_lang")
+        .agg(F.expr("count(*) AS tokens"))
+        .selectExpr("*", "tokens / sum(tokens) OVER (PARTITION BY model_id, lang) AS share")
+    )

@@ -50,7 +50,7 @@ def realign(examples: DataFrame, model: FrameNetwork | None) -> FrameNetwork:
         if readings:
             partners = align([readings[pitch] for pitch in pitches], list(text))
         else:
-            partners = [(2 * at + 1) * len(text) // (2 * len(pitches)) for at in range(len(pitches))]
+            partners = [int((at + 0.5) * len(text) / len(pitches)) for at in range(len(pitches))]
         yield {"symbols": [BLANK if at == NO_PARTNER else text[at : at + 1] for at in partners]}
 
     rows = examples.select("pitches", "text")
@@ -81,14 +81,14 @@ def network_inputs(rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Schedule:
+class LearningRates:
     """A learning rate that warms up linearly and then falls along half a cosine."""
 
     total_steps: int
     peak_rate: float = 4.0
     warmup_share: float = 0.15
 
-    def rate(self, step_no: int) -> float:
+    def at(self, step_no: int) -> float:
         progress = (step_no + 0.5) / self.total_steps
         if progress < self.warmup_share:
             return self.peak_rate * progress / self.warmup_share
@@ -97,7 +97,7 @@ class Schedule:
 
 
 def train_epoch(
-    batches: DataFrame, model: FrameNetwork, schedule: Schedule, trainers: int
+    batches: DataFrame, model: FrameNetwork, rates: LearningRates, trainers: int
 ) -> tuple[FrameNetwork, float | None]:
     """Run one epoch of ``trainer, step_no, place, inputs, text`` rows; return the mean loss too.
 
@@ -112,7 +112,7 @@ def train_epoch(
         for trainer, rows in groupby(iter_values(arrow_batches, columns), itemgetter(0)):
             own, loss, clips = FrameNetwork(model.characters, model.weights.copy()), 0.0, 0
             for step_no, batch in groupby(rows, itemgetter(1)):
-                losses = _take_step(own, [row[2:] for row in batch], schedule.rate(step_no))
+                losses = _take_step(own, [row[2:] for row in batch], rates.at(step_no))
                 loss, clips = loss + sum(losses), clips + len(losses)
             result = {"trainer": trainer, "clips": clips, "loss": loss}
             yield pa.RecordBatch.from_pylist([{**result, "weights": own.weights.tobytes()}])
@@ -123,7 +123,8 @@ def train_epoch(
         .sortWithinPartitions("trainer", "step_no", "place")
         .mapInArrow(descend, "trainer bigint, clips bigint, loss double, weights binary")
     )
-    results = sorted(collect_bounded(results, "trainers", trainers))
+    # One row per trainer. A limit would make Spark run the trainers a few at a time.
+    results = sorted(results.collect())
     clips = sum(row.clips for row in results)
     if not clips:
         return model, None

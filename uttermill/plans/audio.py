@@ -21,9 +21,7 @@ def attach_audio(manifest: DataFrame, audio: DataFrame | None, output_dir: str)
     Returns, for every row, whether its audio was ``found``, and if so its size and digest.
     """
     folder = JobFolder(manifest.sparkSession, output_dir)
-    attached = operators.attach_audio(manifest, audio).selectExpr(
-        "*", "bigint(octet_length(wav_bytes)) AS n_bytes", "sha2(wav_bytes, 256) AS audio_sha256"
-    )
+    attached = operators.with_digest(operators.attach_audio(manifest, audio))
     clips = folder.table("clips", attached, wide=True)
     listed = manifest.select("utt_id", "audio_filepath")
     missing = folder.table("missing", listed.join(clips.select("utt_id"), "utt_id", "left_anti"))

@@ -32,6 +32,8 @@ from uttermill.sources.tables import SCHEMAS
 
 PREDICTIONS_FILE = "predictions_all.json"
 
+_VERSION_KEYS = [*PREDICTION_KEYS, "written_at"]
+
 
 class Evaluation(NamedTuple):
     """The scored rows of an evaluation, and their totals."""
@@ -138,16 +140,13 @@ class PredictionTable:
     A merge writes only the versions that are new, so retries and late rows change nothing.
     """
 
-    _VERSION_KEYS = (*PREDICTION_KEYS, "written_at")
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._versions = ChangeLog(spark, path, SCHEMAS["predictions"], self._VERSION_KEYS)
+        self._versions = ChangeLog(spark, path, SCHEMAS["predictions"], _VERSION_KEYS)
 
     def merge(self, delivery: DataFrame) -> None:
-        keys = list(self._VERSION_KEYS)
-        # The aggregate makes copies one row before the join, however many of them there are.
-        distinct = delivery.groupBy(*keys).agg(F.expr("any_value(pred_text) AS pred_text"))
-        self._versions.append(distinct.join(self._versions.history(), keys, "left_anti"))
+        """Apply one delivery, either wholly or not at all."""
+        distinct = delivery.select(*_VERSION_KEYS, "pred_text").distinct()
+        self._versions.append(self._versions.unseen(distinct))
 
     def backfill(self, predictions: DataFrame, deliveries: int = 2) -> None:
         """Merge a backlog in even ``deliveries`` by time, newest first, so those show soonest."""

@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize, task_count
 from uttermill.functions.dsp import MelSettings
-from uttermill.operators.audio import attach_audio, pad_waveforms, probe_manifest, resampled_length
-from uttermill.operators.batching import ordered_batches, shuffled_batches, with_batch_maxima
+from uttermill.operators.audio import (
+    FORMAT_COLUMNS,
+    attach_audio,
+    pad_waveforms,
+    probe_manifest,
+    resampled_length,
+)
+from uttermill.operators.batching import (
+    limit_steps,
+    ordered_batches,
+    shuffled_batches,
+    with_batch_maxima,
+)
 from uttermill.operators.features import (
     TRAINING_FEATURES,
     TRAINING_MASKS,
@@ -23,29 +34,59 @@ from uttermill.operators.features import (
     pad_features,
 )
 from uttermill.operators.filtering import filter_duration
+from uttermill.operators.locating import fetch_audio, locate_audio
+from uttermill.operators.mixing import measure_sources, stamp_sources
+from uttermill.operators.sharding import SHARD_KEYS
 from uttermill.operators.tokenizing import Tokenizer
+from uttermill.operators.weighted_feed import DRAW_KEYS, schedule_draws
 from uttermill.settings import (
+    RECOMMENDED_FEED,
     SAMPLE_RATE,
     SEED,
     TRAINING_BATCH_SIZE,
     TRAINING_LIMITS,
     VALIDATION_BATCH_SIZE,
     DurationLimits,
+    FeedSettings,
 )
 from uttermill.sources.audio_files import load_audio
+from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
 
 
-def _audio_by_batch(planned: DataFrame, audio: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The planned rows with their audio, each batch whole and in order within one partition."""
+def _by_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each batch, whole and in order, into one partition."""
+    together = rows.repartition(task_count(rows.sparkSession), *keys)
+    return together.sortWithinPartitions(*keys, "place")
 
-    def by_batch(rows: DataFrame) -> DataFrame:
-        together = rows.repartition(task_count(rows.sparkSession), *keys)
-        return together.sortWithinPartitions(*keys, "place")
 
+def _audio_by_batch(planned: DataFrame, audio: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     if audio is None:
-        return load_audio(by_batch(planned), keep_partitions=True)
-    return by_batch(attach_audio(materialize(planned), audio))
+        return load_audio(_by_batch(planned, keys), keep_partitions=True)
+    return _by_batch(attach_audio(materialize(planned), audio), keys)
+
+
+def _measure(
+    probed: DataFrame, tokenizer: Tokenizer, features: MelSettings, folder: JobFolder
+) -> DataFrame:
+    """Quarantine what cannot be trained on, and give the rest its token ids and true lengths."""
+    checked = probed.withColumn("problem", F.coalesce(tokenizer.language_problem(), "problem"))
+    lengths = {
+        "n_tokens": F.size("token_ids"),
+        "n_frames": (resampled_length(features.sample_rate) / features.hop).cast("int") + 1,
+    }
+    encoded = tokenizer.encode(folder.screen(checked, "utt_id", "audio_filepath"))
+    return materialize(encoded.withColumns(lengths).drop(*FORMAT_COLUMNS, "text", "unknown_tokens"))
+
+
+def _with_padded_lengths(batched: DataFrame) -> DataFrame:
+    maxima = {"padded_frames": "n_frames", "padded_tokens": "n_tokens"}
+    return with_batch_maxima(batched, ["batch_no"], **maxima)
+
+
+def _pad_tokens(rows: DataFrame) -> DataFrame:
+    padded = F.expr("concat(token_ids, array_repeat(0, padded_tokens - n_tokens))")
+    return rows.withColumn("token_ids", padded)
 
 
 def export_training_batches(
@@ -73,27 +114,44 @@ def export_training_batches(
 
     def batches() -> DataFrame:
         rows = filter_duration(manifest, limits).select("utt_id", "audio_filepath", "text", "lang")
-        problem = F.coalesce(tokenizer.language_problem(), "problem")
-        probed = probe_manifest(rows, audio).withColumn("problem", problem)
-        usable = folder.screen(probed, "utt_id", "audio_filepath")
-        measured = (
-            tokenizer.encode(usable)
-            .withColumn("n_samples", resampled_length(features.sample_rate))
-            .selectExpr(
-                "utt_id",
-                "audio_filepath",
-                "token_ids",
-                "size(token_ids) AS n_tokens",
-                f"int(n_samples DIV {features.hop} + 1) AS n_frames",
-            )
-        )
-        batched = shuffled_batches(materialize(measured), batch_size, seed, epoch)
-        planned = with_batch_maxima(
-            batched, ["batch_no"], padded_frames="n_frames", padded_tokens="n_tokens"
-        )
+        measured = _measure(probe_manifest(rows, audio), tokenizer, features, folder)
+        planned = _with_padded_lengths(shuffled_batches(measured, batch_size, seed, epoch))
         clips = _audio_by_batch(planned, audio, ["batch_no"])
-        padded_ids = F.expr("concat(token_ids, array_repeat(0, padded_tokens - n_tokens))")
-        return pad_features(clips, features, masks, seed, epoch).withColumn("token_ids", padded_ids)
+        return _pad_tokens(pad_features(clips, features, masks, seed=seed, epoch=epoch))
+
+    return folder.table("batches", batches, wide=True)
+
+
+def export_bucketed_batches(
+    manifest: DataFrame,
+    mixture: DataFrame,
+    audio: DataFrame | None,
+    archives: DataFrame,
+    tokenizer: Tokenizer,
+    output_dir: str,
+    feed: FeedSettings = RECOMMENDED_FEED,
+    features: MelSettings = TRAINING_FEATURES,
+    masks: MaskSettings | None = TRAINING_MASKS,
+    resume: bool = False,
+) -> DataFrame:
+    """Like :func:`export_training_batches`, for the weighted, bucketed feed of a mixture.
+
+    Audio comes from loose files and tar shards alike. A source's ``lang`` tag picks the tokenizer,
+    weights apply to the rows that are usable, and every draw of a clip is masked differently.
+    """
+    settings = dict(feed=feed, features=features, masks=masks)
+    folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
+
+    def batches() -> DataFrame:
+        rows = filter_duration(manifest, feed.limits)
+        stamped = stamp_sources(rows, measure_sources(rows, mixture))
+        listed = stamped.select("utt_id", *SHARD_KEYS, *MANIFEST_FIELDS)
+        measured = _measure(locate_audio(listed, audio, archives), tokenizer, features, folder)
+        schedule = schedule_draws(measured, measure_sources(measured, mixture), feed)
+        reached = limit_steps(schedule, feed.max_steps).drop("dataset", "duration")
+        planned = materialize(_with_padded_lengths(reached.join(measured, "utt_id")))
+        clips = _by_batch(fetch_audio(planned, audio, archives), ["batch_no"])
+        return _pad_tokens(pad_features(clips, features, masks, DRAW_KEYS, feed.seed))
 
     return folder.table("batches", batches, wide=True)
 

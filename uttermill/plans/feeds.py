@@ -10,27 +10,21 @@ from pyspark.sql import DataFrame
 
 from uttermill.cluster import materialize
 from uttermill.operators import batching, sharding
+from uttermill.operators.audio import with_digest
 from uttermill.operators.filtering import filter_duration
-from uttermill.operators.mixing import (
-    Source,
-    draw_rows,
-    measure_sources,
-    source_table,
-    stamp_sources,
-)
+from uttermill.operators.mixing import measure_sources, source_table, stamp_sources
 from uttermill.operators.sharding import MEMBER_KEYS, SHARD_KEYS
+from uttermill.operators.weighted_feed import schedule_draws
 from uttermill.settings import (
-    MAIN_BUCKETS,
-    MAX_STEPS,
+    RECOMMENDED_FEED,
     SEED,
-    STEPS_PER_EPOCH,
     TAR_SHUFFLE_BUFFER,
     TRAINERS,
     TRAINING_BATCH_SIZE,
     TRAINING_LIMITS,
     VALIDATION_BATCH_SIZE,
-    BucketPlan,
     DurationLimits,
+    FeedSettings,
 )
 from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
@@ -97,7 +91,12 @@ def tarred_feed(
     rows that cannot be fed are listed in ``quarantine``.
     """
     settings = dict(
-        size=batch_size, limits=limits, buffer=buffer_size, epoch=epoch, trainers=trainers, seed=seed
+        size=batch_size,
+        limits=limits,
+        buffer=buffer_size,
+        epoch=epoch,
+        trainers=trainers,
+        seed=seed,
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
 
@@ -113,7 +112,7 @@ def tarred_feed(
         )
         planned = batching.cut_batches(mixed.drop("shard_place", "read_place"), batch_size)
         return (
-            sharding.attach_members(materialize(planned), archives)
+            with_digest(sharding.attach_members(materialize(planned), archives))
             .selectExpr("*", f"batch_no DIV {BATCHES_PER_BLOCK} AS block")
             .repartition("trainer", "block")
             .sortWithinPartitions("trainer", "block", "place")
@@ -150,61 +149,26 @@ def load_mixture(
     return stamp_sources(manifest, sources, tag_columns)
 
 
-def schedule_draws(
-    rows: DataFrame,
-    sources: list[Source],
-    plan: BucketPlan = MAIN_BUCKETS,
-    draws: int | None = None,
-    trainers: int = TRAINERS,
-    steps_per_epoch: int = STEPS_PER_EPOCH,
-    seed: int = SEED,
-) -> DataFrame:
-    """Draw rows by weight, batch them by duration, and give each batch its trainer and step."""
-    drawn = draw_rows(rows.select("utt_id", "dataset", "duration"), sources, draws, seed)
-    drawn = materialize(drawn.select("dataset", "draw_no", "utt_id", "duration"))
-    batched = batching.bucketed_batches(drawn, plan, ["dataset", "draw_no"], seed)
-    numbered = batching.sequence_batches(materialize(batched.drop("duration")), seed)
-    return batching.cut_epochs(batching.deal_batches(numbered, trainers), steps_per_epoch)
-
-
 def bucketed_feed(
     manifest: DataFrame,
     mixture: DataFrame,
     output_dir: str,
-    plan: BucketPlan = MAIN_BUCKETS,
-    limits: DurationLimits = TRAINING_LIMITS,
-    draws: int | None = None,
-    trainers: int = TRAINERS,
-    steps_per_epoch: int = STEPS_PER_EPOCH,
-    max_steps: int = MAX_STEPS,
-    seed: int = SEED,
+    feed: FeedSettings = RECOMMENDED_FEED,
     resume: bool = False,
 ) -> DataFrame:
     """The recommended feed: a weighted mix of sources, in shuffled batches of similar duration.
 
-    Returns the ``schedule`` of all draws, which is worked out on ids alone. Its first
-    ``max_steps`` steps are written with their manifest fields and their source's tags as
-    ``batches``, by trainer and epoch.
+    ``feed`` holds the bucket edges, batch sizes and seed. Returns the ``schedule`` of all draws,
+    which is worked out on ids alone. The steps that training reaches are written with their
+    manifest fields and their source's tags as ``batches``, by trainer and epoch.
     """
-    settings = dict(
-        plan=plan,
-        limits=limits,
-        draws=draws,
-        trainers=trainers,
-        steps_per_epoch=steps_per_epoch,
-        max_steps=max_steps,
-        seed=seed,
-    )
-    folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
-    rows = filter_duration(manifest, limits)
+    folder = JobFolder(manifest.sparkSession, output_dir, resume, dict(feed=feed))
+    rows = filter_duration(manifest, feed.limits)
     sources = measure_sources(rows, mixture)
-    schedule = folder.table(
-        "schedule",
-        lambda: schedule_draws(rows, sources, plan, draws, trainers, steps_per_epoch, seed),
-    )
-    stamped = stamp_sources(rows, sources).drop("dataset", "weight", "draw_chance")
+    schedule = folder.table("schedule", lambda: schedule_draws(rows, sources, feed))
+    stamped = stamp_sources(rows, sources).drop("dataset", "duration", "weight", "draw_chance")
     layout = ["trainer", "epoch_no"]
-    batches = batching.limit_steps(schedule, max_steps).join(stamped, "utt_id")
+    batches = batching.limit_steps(schedule, feed.max_steps).join(stamped.hint("merge"), "utt_id")
     in_order = batches.repartition(*layout).sortWithinPartitions(*layout, "step_no", "place")
     folder.table("batches", in_order, layout)
     return schedule

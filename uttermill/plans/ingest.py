@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
+from uttermill.functions.codecs import Decoder
 from uttermill.functions.wav import UnreadableAudio
 from uttermill.operators.ordering import index_utterances
 from uttermill.operators.routing import (
@@ -34,13 +35,14 @@ def prepare_corpus(
     audio_dir: str | None = None,
     manifest_path: str | None = None,
     strict: bool = False,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Write a 16-bit WAV per readable clip and a manifest per dataset, split and language.
 
     ``dataset``, ``lang`` and ``split`` select registry entries. With exactly one selected,
     ``audio_dir`` and ``manifest_path`` override where it goes. Nothing is resampled, downmixed or
     filtered, and text is copied as it is. Unreadable clips are listed with their reason in
-    ``<lang>_quarantine.json``, or fail the job if ``strict``.
+    ``<lang>_quarantine.json``, or fail the job if ``strict``. ``decoder`` admits other formats.
 
     Files are numbered without gaps, which depends on which earlier clips are readable. So each
     clip is written under a hidden name where it is scanned, and renamed once the rows alone have
@@ -61,7 +63,7 @@ def prepare_corpus(
     routed = route_clips(clips, targets).selectExpr(
         *MANIFEST_KEYS, "clip_id", "text", "wav_bytes", f"{_STAGED_PATH} AS audio_filepath"
     )
-    staged = materialize(write_audio_files(routed).drop("audio_filepath"))
+    staged = materialize(write_audio_files(routed, decoder).drop("audio_filepath"))
     if strict and (bad := staged.where("problem IS NOT NULL").first()):
         raise UnreadableAudio(f"clip {bad.clip_id} of {bad.dataset}: {bad.problem}")
 

@@ -19,16 +19,16 @@ _ENTRY_VALUES = "duration double, text string, lang string"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Parse each line once, keeping the raw form of bad lines only."""
+    """Parse lines, keeping the raw form of bad ones only."""
     raw_if_bad = F.expr("IF(problem IS NULL, NULL, raw_line)")
-    return parse_lines(distinct_lines(lines)).withColumn("raw_line", raw_if_bad)
+    return parse_lines(lines).withColumn("raw_line", raw_if_bad)
 
 
 def load_manifests(lines: DataFrame, output_dir: str) -> DataFrame:
     """Return the good lines of all versions with their origin, and quarantine the bad ones."""
     folder = JobFolder(lines.sparkSession, output_dir)
-    parsed = folder.table("lines", _parsed(lines).where(f"NOT problem <=> '{BLANK}'"))
-    return folder.quarantine(parsed, *LINE_KEYS, "raw_line").drop("raw_line")
+    parsed = _parsed(distinct_lines(lines)).where(f"NOT problem <=> '{BLANK}'")
+    return folder.quarantine(folder.table("lines", parsed), *LINE_KEYS, "raw_line").drop("raw_line")
 
 
 def validate_manifests(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ class CorpusTable:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery's inserts, updates and deletes. Applying it again changes nothing."""
-        self._lines.append(_parsed(delivery.join(self._lines.history(), LINE_KEYS, "left_anti")))
+        self._lines.append(_parsed(self._lines.unseen(distinct_lines(delivery))))
         touched = delivery.select("manifest_path").distinct()
-        wanted = version_changes(self._lines.history().join(touched, "manifest_path", "left_semi"))
+        wanted = version_changes(self._lines.history(matching=touched))
         self._entries.append(wanted.subtract(self._entries.current(matching=touched)))
 
     def changes(self) -> DataFrame:

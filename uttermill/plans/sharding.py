@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
 from uttermill.functions.text import folder_name
-from uttermill.operators.audio import attach_audio, join_file_results, present_files
+from uttermill.operators.audio import attach_audio, join_file_results, present_files, with_digest
 from uttermill.operators.filtering import duration_problem
 from uttermill.operators.joins import join_listed
 from uttermill.operators.sharding import (
@@ -34,6 +34,7 @@ from uttermill.sources.tar_shards import (
 )
 
 _CARRIED = ["utt_id", "duration", "text", "lang"]
+_MEMBER_NAME = "concat(utt_id, '.wav')"
 
 
 def build_tarred_corpus(
@@ -106,21 +107,17 @@ def _pack(
     """
     root = folder.path("shards")
     storage.set_aside(root)
-    member = "concat(utt_id, '.wav')"
     extra = ["new_shard_id AS shard_id", *(name for name in carried if name.endswith("_id"))]
-    planned = materialize(
-        assigned.withColumns(
-            {
-                "shard_dir": F.concat_ws("/", F.lit(root), *map(folder_name, by)),
-                "line": manifest_line(extra, path=member),
-            }
-        ).drop("text")
-    )
+    shard_dir = F.concat_ws("/", F.lit(root), *map(folder_name, by))
+    line = manifest_line(extra, path=_MEMBER_NAME)
+    planned = materialize(assigned.withColumns({"shard_dir": shard_dir, "line": line}).drop("text"))
     folders = materialize(planned.select(*by, "shard_dir").distinct())
-    clips = fetch(planned).withColumns({"shard_id": F.col("new_shard_id"), "member": F.expr(member)})
-    write_tar_shards(clips, folders, shards)
-    combined = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
-    write_line_files(planned.selectExpr(combined, "turn line_index", "group_rows line_count", "line"))
+
+    destination = {"shard_id": F.col("new_shard_id"), "member": F.expr(_MEMBER_NAME)}
+    write_tar_shards(fetch(planned).withColumns(destination), folders, shards)
+    path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
+    write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
+
     fields = assigned.select(*carried).schema.toNullable().toDDL()
     corpora = with_shard_patterns(folders, shards).drop("shard_dir")
     return read_tar_shards(corpora, fields, audio=False)
@@ -136,5 +133,5 @@ def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: s
     listed = member_listings(manifest, archives).selectExpr(
         *MEMBER_KEYS, "utt_id", "nanvl(duration, NULL) AS duration", "text", "lang"
     )
-    clips = folder.table("clips", join_listed(members, listed, MEMBER_KEYS, "left"), wide=True)
-    return folder.quarantine(clips, *SHARD_KEYS, "tar_path")
+    clips = join_listed(with_digest(members), listed, MEMBER_KEYS, "left")
+    return folder.quarantine(folder.table("clips", clips, wide=True), *SHARD_KEYS, "tar_path")

@@ -44,6 +44,11 @@ def build_aggregate_tokenizer(
     return JobFolder(spark, output_dir).table(COMBINED_TABLE, combined)
 
 
+def load_tokenizer(spark: SparkSession, folder: str) -> Tokenizer:
+    """Load the combined vocabulary from the output folder of either job above."""
+    return Tokenizer(spark.read.parquet(f"{folder}/{COMBINED_TABLE}"))
+
+
 def tokenize_corpus(manifest: DataFrame, tokenizer: Tokenizer, output_dir: str) -> DataFrame:
     """Write every transcript as ``tokens``; rows of other languages go to ``quarantine``."""
     folder = JobFolder(manifest.sparkSession, output_dir)
@@ -55,7 +60,7 @@ def tokenize_corpus(manifest: DataFrame, tokenizer: Tokenizer, output_dir: str)
 def detokenize_outputs(outputs: DataFrame, tokenizer: Tokenizer, output_dir: str) -> DataFrame:
     """Write decoder output as ``hypotheses``, and list the rows that had ``bad_ids``."""
     folder = JobFolder(outputs.sparkSession, output_dir)
-    decoded = folder.table("hypotheses", tokenizer.decode(outputs).distinct())
+    decoded = folder.table("hypotheses", tokenizer.decode(spread(outputs)).distinct())
     bad = decoded.where("null_ids > 0 OR stray_ids > 0")
     folder.table("bad_ids", bad.select(*PREDICTION_KEYS, "null_ids", "stray_ids"))
     return decoded

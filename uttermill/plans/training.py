@@ -9,36 +9,36 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from uttermill.cluster import local_table, materialize
 from uttermill.functions.text import WORD_START
-from uttermill.operators import sharding, training
-from uttermill.operators.audio import attach_audio, listed_audio, present_files
+from uttermill.operators import training
+from uttermill.operators.audio import listed_audio
 from uttermill.operators.batching import limit_steps
 from uttermill.operators.filtering import filter_duration
 from uttermill.operators.inference import transcribe_manifest
+from uttermill.operators.locating import fetch_audio, locate_audio
 from uttermill.operators.mixing import measure_sources
 from uttermill.operators.scoring import CHARACTERS, WORDS, error_rates
+from uttermill.operators.sharding import SHARD_KEYS
 from uttermill.operators.tokenizing import Tokenizer
-from uttermill.plans.feeds import schedule_draws
+from uttermill.operators.weighted_feed import schedule_draws
 from uttermill.recognisers.network import FrameNetwork
 from uttermill.settings import (
     CHECKPOINTS_KEPT,
     MAIN_BUCKETS,
-    MAX_STEPS,
-    SEED,
-    STEPS_PER_EPOCH,
-    TRAINERS,
     TRAINING_LIMITS,
     BucketPlan,
     DurationLimits,
+    FeedSettings,
     require_positive,
 )
 from uttermill.sources.outputs import JobFolder
 
-# The recommended buckets, with batches scaled down from GPUs to single cores.
-CPU_BUCKETS = BucketPlan(MAIN_BUCKETS.edges, [-(-size // 256) for size in MAIN_BUCKETS.batch_sizes])
+# The recommended feed, with its batches scaled down from GPUs to single cores.
+CPU_FEED = FeedSettings(
+    BucketPlan(MAIN_BUCKETS.edges, [max(size // 256, 1) for size in MAIN_BUCKETS.batch_sizes])
+)
 
 _CHECKPOINT_SCHEMA = (
     "step_no bigint, model_file string, train_loss double, val_wer double, val_cer double"
@@ -85,46 +85,32 @@ def fine_tune_recogniser(
     audio: DataFrame | None,
     archives: DataFrame,
     output_dir: str,
-    plan: BucketPlan = CPU_BUCKETS,
-    passes: int = 1,
-    trainers: int = TRAINERS,
-    steps_per_epoch: int = STEPS_PER_EPOCH,
-    max_steps: int = MAX_STEPS,
+    feed: FeedSettings = CPU_FEED,
     keep: int = CHECKPOINTS_KEPT,
-    seed: int = SEED,
     resume: bool = True,
 ) -> DataFrame:
     """Fine-tune on the weighted, bucketed feed, and return the table of ``checkpoints``.
 
     The network first gains an output for every single-character piece of the tokenizer. It is
     validated and saved before training and after every epoch; ``keep`` marks the best by word
-    error rate. The feed draws ``passes`` times as many rows as have audio, loose or in archives.
+    error rate. Training audio may be loose or in archives; rows without any go to ``quarantine``.
     """
     spark = manifest.sparkSession
-    settings = dict(
-        plan=plan,
-        passes=passes,
-        trainers=trainers,
-        steps_per_epoch=steps_per_epoch,
-        max_steps=max_steps,
-        seed=seed,
-    )
-    folder = JobFolder(spark, output_dir, resume, settings)
+    folder = JobFolder(spark, output_dir, resume, dict(feed=feed, keep=keep))
 
     def scheduled_inputs() -> DataFrame:
-        rows = _rows_with_audio(manifest, audio, archives)
-        sources = measure_sources(rows, mixture)
-        draws = passes * sum(source.utterances for source in sources if source.share)
-        schedule = schedule_draws(rows, sources, plan, draws, trainers, steps_per_epoch, seed)
-        schedule = limit_steps(schedule, max_steps)
-        drawn = materialize(rows.join(schedule.select("utt_id").distinct(), "utt_id", "left_semi"))
-        inputs = training.network_inputs(_with_audio(drawn, audio, archives))
-        # The hint keeps Spark from broadcasting the inputs, whose size it cannot estimate.
-        return inputs.where("problem IS NULL").join(schedule.hint("shuffle_hash"), "utt_id")
-
-    feed = folder.table("feed", scheduled_inputs, ["epoch_no"], wide=True)
+        rows = filter_duration(manifest, feed.limits).where("text IS NOT NULL")
+        rows = rows.select("utt_id", *SHARD_KEYS, "audio_filepath", "duration", "text")
+        usable = folder.screen(locate_audio(rows, audio, archives), "utt_id")
+        schedule = schedule_draws(usable, measure_sources(usable, mixture), feed)
+        reached = limit_steps(schedule, feed.max_steps).drop("dataset", "duration")
+        clips = fetch_audio(materialize(reached.join(usable, "utt_id")), audio, archives)
+        kept = ["epoch_no", "trainer", "step_no", "place", "text", "wav_bytes"]
+        return training.network_inputs(clips.select(*kept))
+
+    inputs = folder.table("inputs", scheduled_inputs, ["epoch_no"], wide=True)
     held_out = folder.table("validation_audio", lambda: listed_audio(validation, audio), wide=True)
-    total_steps = feed.selectExpr("nvl(max(step_no) + 1, 0)").first()[0]
+    rates = training.LearningRates(inputs.selectExpr("nvl(max(step_no) + 1, 0)").first()[0])
 
     def checkpoint(model: FrameNetwork, step_no: int, loss: float | None) -> dict:
         name = f"models/step_{step_no}.npz"
@@ -135,33 +121,19 @@ def fine_tune_recogniser(
         return dict(step_no=step_no, model_file=name, train_loss=loss, val_wer=wer, val_cer=cer)
 
     def run_epoch(earlier: dict) -> dict:
-        batches = feed.where(f"epoch_no = {earlier['step_no'] // steps_per_epoch}")
+        epoch_no = earlier["step_no"] // feed.steps_per_epoch
         start = FrameNetwork.load(folder.path(earlier["model_file"]))
-        model, loss = training.train_epoch(batches, start, training.Schedule(total_steps), trainers)
-        return checkpoint(model, min(earlier["step_no"] + steps_per_epoch, total_steps), loss)
+        batches = inputs.where(f"epoch_no = {epoch_no}")
+        model, loss = training.train_epoch(batches, start, rates, feed.trainers)
+        last_step = min((epoch_no + 1) * feed.steps_per_epoch, rates.total_steps)
+        return checkpoint(model, last_step, loss)
 
     letters = (p.replace(WORD_START, " ") for p in tokenizer.pieces.values() if len(p) == 1)
-    saved = [folder.stage("start", partial(checkpoint, pretrained.with_characters(letters), 0, None))]
-    while saved[-1]["step_no"] < total_steps:
+    widened = pretrained.with_characters(letters)
+    saved = [folder.stage("start", partial(checkpoint, widened, 0, None))]
+    while saved[-1]["step_no"] < rates.total_steps:
         saved.append(folder.stage(f"epoch_{len(saved)}", partial(run_epoch, saved[-1])))
 
     place = "row_number() OVER (ORDER BY val_wer NULLS LAST, step_no DESC)"
     ranked = local_table(spark, saved, _CHECKPOINT_SCHEMA).selectExpr("*", f"{place} AS place")
-    return folder.table("checkpoints", ranked).selectExpr("*", f"place <= {int(keep)} AS keep")
-
-
-def _rows_with_audio(manifest: DataFrame, audio: DataFrame | None, archives: DataFrame) -> DataFrame:
-    """The trainable rows whose audio is at hand, as a file or as a ``member`` of an archive."""
-    rows = filter_duration(manifest, TRAINING_LIMITS).where("text IS NOT NULL")
-    rows = rows.select("utt_id", "dataset", "shard_id", "audio_filepath", "duration", "text")
-    loose = rows.where("shard_id IS NULL")
-    loose = loose.join(present_files(loose, audio), "audio_filepath", "left_semi")
-    packed = sharding.match_members(archives, rows, TRAINING_LIMITS).where("problem IS NULL")
-    return materialize(loose.unionByName(packed.drop("problem"), allowMissingColumns=True))
-
-
-def _with_audio(rows: DataFrame, audio: DataFrame | None, archives: DataFrame) -> DataFrame:
-    columns, packed = ["utt_id", "text", "wav_bytes"], F.col("member").isNotNull()
-    from_files = attach_audio(rows.where(~packed), audio).select(*columns)
-    from_archives = sharding.attach_members(rows.where(packed), archives).select(*columns)
-    return from_files.unionByName(from_archives)
+    return folder.table("checkpoints", ranked.selectExpr("*", f"place <= {int(keep)} AS keep"))

@@ -8,16 +8,17 @@ from uttermill.cluster import scratch_folder
 from uttermill.functions.dsp import MelSettings
 from uttermill.operators import audio
 from uttermill.operators.features import TRAINING_MASKS, band_summaries
+from uttermill.operators.joins import keep_listed
 from uttermill.plans import audio as jobs
 from uttermill.plans import export
 from uttermill.sources.tables import read_split, read_table
 
 
 def attach_audio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Resolve each path to its bytes, for the datasets that have files, and list what is missing."""
+    """Resolve the paths of the datasets that have files to bytes, and list what is missing."""
     files = read_table(spark, data_dir, "audio_files")
-    rows = read_table(spark, data_dir, "utterances")
-    rows = rows.join(files.select("dataset").distinct(), "dataset", "left_semi")
+    datasets = files.select("dataset").distinct()
+    rows = keep_listed(read_table(spark, data_dir, "utterances"), datasets)
     return jobs.attach_audio(rows, files, output_dir or scratch_folder(spark, "attached"))
 
 

@@ -82,7 +82,8 @@ def estimate_mixture_bins(
 
 
 _MIXTURE_MASSES_SQL = f"""
-SELECT 'all' AS dataset, duration, duration * weight / count(*) OVER (PARTITION BY u.dataset) AS mass
+SELECT 'all' AS dataset, duration,
+    duration * weight / count(*) OVER (PARTITION BY u.dataset) AS mass
 FROM {sql.TRAIN_UP_TO_20} u JOIN {sql.WEIGHTED_SOURCES} USING (dataset)
 """
 MIXTURE_BINS_SQL = f"""

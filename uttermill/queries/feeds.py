@@ -110,3 +110,21 @@ def export_training_batches(
     return batches.select(
         "utt_id", "n_samples", "n_frames", "n_tokens", "batch_no", "padded_frames", "padded_tokens"
     )
+
+
+def export_bucketed_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the recommended feed as trainer-ready batches, from files and tar shards alike."""
+    batches = export.export_bucketed_batches(
+        read_split(spark, data_dir, "train"),
+        read_table(spark, data_dir, "mixture_sources"),
+        read_table(spark, data_dir, "audio_files"),
+        read_table(spark, data_dir, "tar_shards"),
+        pretrained_tokenizer(spark, data_dir),
+        output_dir or scratch_folder(spark, "bucketed-export"),
+    )
+    return batches.select(
+        *("dataset", "draw_no", "utt_id", "bucket", "batch_no", "trainer", "step_no"),
+        *("n_frames", "n_tokens", "padded_frames", "padded_tokens"),
+    )

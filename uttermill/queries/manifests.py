@@ -80,7 +80,8 @@ WITH held AS (
 )
 SELECT manifest_path, audio_filepath,
     CASE WHEN NOT present THEN 'deleted' WHEN len(entries) = 1 THEN 'inserted'
-        WHEN entries[1] IS NOT DISTINCT FROM entries[2] THEN 'unchanged' ELSE 'updated' END AS status,
+        WHEN entries[1] IS NOT DISTINCT FROM entries[2] THEN 'unchanged'
+        ELSE 'updated' END AS status,
     if(present, entries[1].duration, NULL) AS duration, if(present, entries[1].text, NULL) AS text,
     if(present, entries[1].lang, NULL) AS lang
 FROM histories
@@ -119,7 +120,9 @@ def filter_duration(spark: SparkSession, data_dir: str, output_dir: str | None =
     return jobs.filter_manifest(rows, output_dir or scratch_folder(spark, "filtered"))
 
 
-KEPT_UTTERANCES_SQL = "SELECT * EXCLUDE (shard_id) FROM utterances WHERE duration BETWEEN 0.1 AND 20"
+KEPT_UTTERANCES_SQL = """
+SELECT * EXCLUDE (shard_id) FROM utterances WHERE duration BETWEEN 0.1 AND 20
+"""
 
 
 def duration_limit_report(spark: SparkSession, data_dir: str) -> DataFrame:

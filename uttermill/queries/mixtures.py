@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from uttermill.cluster import scratch_folder
-from uttermill.operators import mixing
+from uttermill.operators import mixing, weighted_feed
 from uttermill.operators.filtering import filter_duration
 from uttermill.plans import feeds
 from uttermill.queries.duckdb_sql import TRAIN_UP_TO_30, WEIGHTED_SOURCES
@@ -48,6 +48,13 @@ def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("dataset", "draw_no", "pass_no", "utt_id", "place")
 
 
+def trainer_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each trainer's load under the recommended feed, and how long it waits for the others."""
+    rows, mixture = _trainable(spark, data_dir)
+    schedule = weighted_feed.schedule_draws(rows, mixing.measure_sources(rows, mixture))
+    return weighted_feed.trainer_loads(schedule)
+
+
 def mixture_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each source's share of draws and of audio time, and how often its rows repeat."""
     return mixing.mixture_exposure(*_trainable(spark, data_dir))

@@ -67,6 +67,21 @@ GROUP BY lang, word HAVING bool_and(split = 'valid')
 """
 
 
+def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each validation set's vocabulary training never sees."""
+    train, valid = (read_split(spark, data_dir, split) for split in ("train", "valid"))
+    return profiling.vocabulary_stats(valid, lexicon=profiling.word_counts(train))
+
+
+VOCABULARY_STATS_SQL = f"""
+SELECT dataset, lang, count(*) AS words, count(DISTINCT word) AS vocabulary_size,
+    count(*) FILTER (NOT seen) AS unseen_words,
+    count(DISTINCT word) FILTER (NOT seen) AS unseen_vocabulary, unseen_words / words AS unseen_rate
+FROM (SELECT *, bool_or(split = 'train') OVER (PARTITION BY lang, word) seen FROM {_WORD_ROWS_SQL})
+WHERE split = 'valid' GROUP BY dataset, lang
+"""
+
+
 def character_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, per language, the most frequent characters that cover 99% of the training text."""
     return profiling.character_coverage(read_split(spark, data_dir, "train"))

@@ -232,7 +232,7 @@ def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEAD_TO_HEAD_SQL = f"""
-WITH scored AS MATERIALIZED (SELECT model_id, utt_id, word_errors AS errors FROM {sql.word_scored()})
+WITH scored AS (SELECT model_id, utt_id, word_errors AS errors FROM {sql.word_scored()})
 SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS shared,
     sum(a.errors)::BIGINT AS errors_a, sum(b.errors)::BIGINT AS errors_b,
     count(*) FILTER (a.errors < b.errors) AS a_better,

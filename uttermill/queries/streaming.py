@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uttermill.cluster import scratch_folder
 from uttermill.queries.duckdb_sql import PARSED_LINES, WORD_TOTALS, word_scored
 from uttermill.recognisers.tones import tone_model_loader
+from uttermill.settings import TRAINERS
 from uttermill.sources.tables import read_table, stream_table
 from uttermill.streaming.batching import BucketBatcher
 from uttermill.streaming.ingest import ClipIngest
@@ -47,7 +48,7 @@ def stream_bucketed_batches(
 ) -> DataFrame:
     """Batch arriving training utterances by duration bucket, flushing leftovers at the end."""
     job = BucketBatcher(spark, output_dir or scratch_folder(spark, "streamed-batches"))
-    job.finish(stream_table(spark, data_dir, "utterances").where("split = 'train'"))
+    job.finish(stream_table(spark, data_dir, "utterances", cores=TRAINERS).where("split = 'train'"))
     return job.batches()
 
 

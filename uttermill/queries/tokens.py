@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uttermill.cluster import scratch_folder
+from uttermill.cluster import scratch_folder, spread
 from uttermill.operators import batching, scoring, tokenizing
+from uttermill.operators.filtering import filter_duration
 from uttermill.plans import tokenizers as jobs
 from uttermill.queries.duckdb_sql import WORD_TOTALS, word_scored
 from uttermill.settings import (
     FIRST_TOKEN_IDS,
     FULL_VOCABULARY_SIZE,
     LANGUAGES,
+    TRAINING_LIMITS,
     VALIDATION_BATCH_SIZE,
 )
 from uttermill.sources.tables import read_split, read_table
@@ -88,6 +90,12 @@ def piece_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizing.piece_usage(rows, pretrained_tokenizer(spark, data_dir))
 
 
+def target_lengths_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long the token targets of each duration bucket get."""
+    rows = filter_duration(read_split(spark, data_dir, "train"), TRAINING_LIMITS)
+    return tokenizing.target_lengths_by_bucket(rows, pretrained_tokenizer(spark, data_dir))
+
+
 def detokenize_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,32 +108,46 @@ def detokenize_outputs(
     return decoded.select("model_id", "utt_id", "pred_text", "n_tokens")
 
 
-DECODED_OUTPUTS_SQL = """
-WITH outputs AS (SELECT DISTINCT * FROM decoder_outputs),
-frames AS (
-    SELECT model_id, utt_id, decoder, unnest(token_ids) AS id,
-        generate_subscripts(token_ids, 1) AS frame
-    FROM outputs
-), collapsed AS (
-    FROM frames WHERE id IS NOT NULL
-    QUALIFY decoder <> 'ctc'
-        OR id IS DISTINCT FROM lag(id) OVER (PARTITION BY model_id, utt_id ORDER BY frame)
-), spelled AS (
-    SELECT model_id, utt_id, string_agg(piece, '' ORDER BY frame) AS pieces, count(*) AS n
-    FROM collapsed JOIN vocab_pieces
-        ON id = piece_no + CASE lang WHEN 'en' THEN 0 WHEN 'hi' THEN 1024 END
-    GROUP BY ALL
-)
-SELECT model_id, utt_id, trim(replace(coalesce(pieces, ''), '▁', ' '), ' ') AS pred_text,
-    coalesce(n, 0)::INTEGER AS n_tokens
-FROM outputs LEFT JOIN spelled USING (model_id, utt_id)
+_EMITTED_PIECES_SQL = """(
+    FROM (
+        FROM (
+            SELECT model_id, utt_id, decoder, unnest(token_ids) AS id,
+                generate_subscripts(token_ids, 1) AS frame
+            FROM (SELECT DISTINCT * FROM decoder_outputs)
+        ) WHERE id IS NOT NULL
+        QUALIFY decoder <> 'ctc'
+            OR id IS DISTINCT FROM lag(id) OVER (PARTITION BY model_id, utt_id ORDER BY frame)
+    ) JOIN vocab_pieces ON id = piece_no + CASE lang WHEN 'en' THEN 0 WHEN 'hi' THEN 1024 END
+)"""
+DECODED_OUTPUTS_SQL = f"""
+SELECT model_id, utt_id,
+    trim(replace(coalesce(string_agg(piece, '' ORDER BY frame), ''), '▁', ' '), ' ') AS pred_text,
+    count(piece)::INTEGER AS n_tokens
+FROM (SELECT DISTINCT model_id, utt_id FROM decoder_outputs)
+LEFT JOIN {_EMITTED_PIECES_SQL} USING (model_id, utt_id) GROUP BY model_id, utt_id
+"""
+
+
+def token_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a model answers speech in one language with pieces of another."""
+    return tokenizing.token_language_mix(
+        spread(read_table(spark, data_dir, "decoder_outputs")),
+        read_table(spark, data_dir, "utterances"),
+        pretrained_tokenizer(spark, data_dir),
+    )
+
+
+TOKEN_LANGUAGES_SQL = f"""
+SELECT model_id, u.lang, p.lang AS token_lang, count(*) AS tokens,
+    count(*) / sum(count(*)) OVER (PARTITION BY model_id, u.lang) AS share
+FROM {_EMITTED_PIECES_SQL} p JOIN utterances u USING (utt_id) GROUP BY model_id, u.lang, p.lang
 """
 
 
 def score_decoder_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode raw token output and score it against the transcripts, per model and language."""
     outputs = read_table(spark, data_dir, "decoder_outputs")
-    decoded = pretrained_tokenizer(spark, data_dir).decode(outputs)
+    decoded = pretrained_tokenizer(spark, data_dir).decode(spread(outputs))
     hypotheses = decoded.select("model_id", "utt_id", "pred_text").distinct()
     pairs = scoring.with_transcripts(hypotheses, read_table(spark, data_dir, "utterances"))
     return scoring.error_rates(pairs, ["model_id", "lang"], scoring.WORDS)

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # A 20 s clip is 640 KB, so the default of 4,096 rows would need gigabytes per reading task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A manifest below this size is broadcast, which spares its audio a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Lets Spark drop the intermediate results of a job once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are aggregated per corpus; beyond this many groups Spark falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of each column expression dominates planning time.

@@ -102,6 +102,26 @@ FINE_BUCKETS = BucketPlan(
     ),
 )
 
+
+@dataclass(frozen=True)
+class FeedSettings:
+    """The weighted, bucketed feed. ``passes`` is the number of draws per row of the mixture."""
+
+    plan: BucketPlan = MAIN_BUCKETS
+    limits: DurationLimits = TRAINING_LIMITS
+    passes: float = 1.0
+    trainers: int = TRAINERS
+    steps_per_epoch: int = STEPS_PER_EPOCH
+    max_steps: int = MAX_STEPS
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        names = ("passes", "trainers", "steps_per_epoch", "max_steps")
+        require_positive(**{name: getattr(self, name) for name in names})
+
+
+RECOMMENDED_FEED = FeedSettings()
+
 # Languages in the order of the combined tokenizer, and where each one's ids start in the model.
 LANGUAGES = ("en", "hi")
 FIRST_TOKEN_IDS = {"en": 0, "hi": 1024}

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from uttermill.cluster import task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
-from uttermill.functions.wav import UnreadableAudio, parse_wav
+from uttermill.functions.codecs import Decoder, parse_clip
+from uttermill.functions.wav import UnreadableAudio
 from uttermill.sources import storage
 
 
@@ -38,7 +39,7 @@ def existing_files(rows: DataFrame) -> DataFrame:
     return expand_rows(_across_tasks(rows), measure, ["audio_filepath"], "n_bytes bigint")
 
 
-def write_audio_files(rows: DataFrame) -> DataFrame:
+def write_audio_files(rows: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """Write each row's ``wav_bytes`` to its ``audio_filepath`` as 16-bit PCM.
 
     The rows come back with ``duration`` in place of the audio, or with a ``problem`` and no file.
@@ -47,7 +48,7 @@ def write_audio_files(rows: DataFrame) -> DataFrame:
 
     def write(content: bytes | None, path: str) -> Iterator[Record]:
         try:
-            wav = parse_wav(content)
+            wav = parse_clip(content, decoder)
         except UnreadableAudio as reason:
             yield {"problem": str(reason)}
             return

@@ -1,7 +1,7 @@
 """A keyed Parquet table that is updated by appending its changed rows.
 
 Plain Parquet has no MERGE, and rewriting a large table for every delivery does not scale. Each
-update is therefore one numbered folder, which counts only once Spark has marked it complete.
+update is therefore one numbered folder, which counts only once it is marked as complete.
 A stop during an update leaves the earlier state readable.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uttermill.cluster import local_table
+from uttermill.operators.joins import keep_listed
 from uttermill.sources import storage
 from uttermill.sources.outputs import write_parquet
 
@@ -86,20 +87,26 @@ class ChangeLog:
                 self._commit(self.current(), update_no, "snapshot")
         return self._read([self._folder(update_no, "changes")]).drop("update_no")
 
-    def history(self) -> DataFrame:
-        """All live rows without resolving keys, which suffices where keys are only ever added."""
-        return self._read([folder for _, folder in self._live_folders()]).drop("update_no")
+    def _matching(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
+        rows = self._read(folders)
+        return keep_listed(rows, keys) if folders and keys is not None else rows
 
-    def current(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The newest row of each key.
+    def history(self, matching: DataFrame | None = None) -> DataFrame:
+        """All live rows without resolving keys, which suffices where keys are only ever added.
 
-        ``matching`` holds some key columns and narrows the table before it is shuffled.
-        ``before`` gives the state that preceded that update.
+        ``matching`` holds some key columns, and narrows the table before it is shuffled.
         """
+        folders = [folder for _, folder in self._live_folders()]
+        return self._matching(folders, matching).select(*self._columns)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, at most one per key, whose keys are not stored yet."""
+        return rows.join(self.history(rows.select(*self._keys)), self._keys, "left_anti")
+
+    def current(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The newest row of each ``matching`` key, as things stood ``before`` that update."""
         folders = [folder for _, folder in self._live_folders(before)]
-        rows = self._read(folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = self._matching(folders, matching)
         if len(folders) > 1:
             values = F.struct(*(name for name in self._columns if name not in self._keys))
             newest = rows.groupBy(*self._keys).agg(F.max_by(values, "update_no").alias("newest"))

@@ -53,9 +53,11 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return utterances.where(utterances["split"] == split)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream of its files, in micro-batches sized to the cluster."""
-    delivery_bytes = spark.sparkContext.defaultParallelism * _DELIVERY_BYTES_PER_CORE
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, cores: int | None = None
+) -> DataFrame:
+    """Read a table as a stream of its files, in micro-batches sized for ``cores``, or for all."""
+    delivery_bytes = (cores or spark.sparkContext.defaultParallelism) * _DELIVERY_BYTES_PER_CORE
     # The file source accepts a single file only when it is named by a pattern.
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", delivery_bytes)

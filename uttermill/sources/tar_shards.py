@@ -6,12 +6,12 @@ one combined ``tarred_audio_manifest.json``. In its manifests ``audio_filepath``
 
 from __future__ import annotations
 
-import hashlib
 import io
 import json
 import tarfile
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -29,15 +29,13 @@ ARCHIVE_NAME = "audio_{}.tar"
 SHARD_MANIFEST_NAME = "sharded_manifests/manifest_{}.json"
 COMBINED_MANIFEST_NAME = "tarred_audio_manifest.json"
 
-_CONTENT_COLUMNS = "n_bytes bigint, audio_sha256 string"
-
 
 class DamagedArchive(ValueError):
     """An archive cannot be read to its end. The message is a short reason code."""
 
 
-def _members(file: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
-    """Yield the regular files up to the first damage, then raise. A name counts once.
+def _members(file: BinaryIO) -> Iterator[tuple[str, Callable[[], BinaryIO]]]:
+    """Yield each regular file's name and opener, once per name, and raise at the first damage.
 
     ``tarfile`` takes a bad header for the end of the archive, so the end is checked separately.
     """
@@ -57,7 +55,7 @@ def _members(file: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
                 raise DamagedArchive("cut_off")
             if entry.isreg() and entry.name not in seen:
                 seen.add(entry.name)
-                yield entry.name, archive.extractfile(entry)
+                yield entry.name, partial(archive.extractfile, entry)
             if ends_at(archive.offset):
                 return
     except tarfile.TarError as error:
@@ -65,12 +63,6 @@ def _members(file: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
     raise DamagedArchive("bad_header")
 
 
-def _content(member: BinaryIO, audio: bool) -> Record:
-    content = member.read()
-    digest = {"n_bytes": len(content), "audio_sha256": hashlib.sha256(content).hexdigest()}
-    return {**digest, "wav_bytes": content} if audio else digest
-
-
 def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
     """One row per ``member`` of each archive, and a closing row per archive.
 
@@ -82,8 +74,8 @@ def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
     def unpack(path: str, stored: bytes | None = None) -> Iterator[Record]:
         try:
             with storage.open_file(path) if stored is None else io.BytesIO(stored) as file:
-                for name, member in _members(file):
-                    yield {"member": name, **(_content(member, audio) if audio else {})}
+                for name, open_member in _members(file):
+                    yield {"member": name, "wav_bytes": open_member().read() if audio else None}
         except DamagedArchive as reason:
             yield {"problem": str(reason)}
         except FileNotFoundError:
@@ -92,8 +84,7 @@ def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
             yield {}
 
     inputs = [name for name in ("tar_path", "tar_bytes") if name in shards.columns]
-    contents = f"{_CONTENT_COLUMNS}, wav_bytes binary, " if audio else ""
-    outputs = f"member string, {contents}problem string"
+    outputs = "member string, problem string" + (", wav_bytes binary" if audio else "")
     return expand_rows(shards, unpack, inputs, outputs, drop=["tar_bytes"])
 
 
@@ -129,23 +120,25 @@ def read_tar_shards(
     """Read sharded corpora through their range patterns, one row per listed member.
 
     Each task pairs an archive with that shard's own manifest, taking ``fields`` from it, so no
-    audio is shuffled. Damage fails the job; :func:`unpack_shards` tolerates it.
+    audio is shuffled. Without ``audio``, rows carry its digest instead. Damage fails the job;
+    :func:`unpack_shards` tolerates it.
     """
 
     def read(tar_path: str, manifest_path: str) -> Iterator[Record]:
-        listed = defaultdict(list)
-        for line in filter(bytes.strip, storage.read_bytes(manifest_path).split(b"\n")):
-            entry = json.loads(line)
-            listed[entry["audio_filepath"]].append(entry)
-        with storage.open_file(tar_path) as file:
-            for name, member in _members(file):
-                content = _content(member, audio)
-                for entry in listed.pop(name, ()):
-                    yield {**entry, "member": name, **content}
-        if listed:
-            raise DamagedArchive(f"{tar_path} lacks {len(listed)} listed members")
-
-    outputs = f"member string, {fields}, {_CONTENT_COLUMNS}{', wav_bytes binary' if audio else ''}"
+        with storage.open_file(tar_path) as file, storage.open_file(manifest_path) as manifest:
+            ahead, passed = _members(file), {}
+            for entry in map(json.loads, filter(bytes.strip, io.BufferedReader(manifest))):
+                while (name := entry["audio_filepath"]) not in passed:
+                    if (member := next(ahead, None)) is None:
+                        raise DamagedArchive(f"{tar_path} lacks the listed member {name}")
+                    passed.update([member])
+                content = passed[name]().read()
+                if audio:
+                    yield {**entry, "member": name, "wav_bytes": content}
+                else:
+                    yield {**entry, "member": name, "audio_sha256": sha256(content).hexdigest()}
+
+    outputs = f"member string, {fields}, {'wav_bytes binary' if audio else 'audio_sha256 string'}"
     paths = ["tar_path", "manifest_path"]
     return expand_rows(shard_files(corpora), read, paths, outputs, drop=paths)
 

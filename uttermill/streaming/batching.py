@@ -39,6 +39,7 @@ class BucketBatcher(StreamJob):
 
     The buffers live in Spark's state store, so they survive a restart. They hold ids only, and
     less than one batch each, so a trainer never has more than ``buffer_size`` rows held back.
+    A busy bucket is split between the trainers only, so size micro-batches for that many cores.
     """
 
     def __init__(

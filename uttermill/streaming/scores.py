@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from uttermill.operators.joins import keep_listed
 from uttermill.operators.scoring import (
     PREDICTION_KEYS,
     WORDS,
@@ -42,8 +43,8 @@ class CheckpointScores(StreamJob):
 
     def apply_delivery(self, predictions: DataFrame, batch_id: int) -> None:
         """Fold one delivery into the tables. Applying the same ``batch_id`` again is harmless."""
-        stored = self._pairs.current(predictions.select("model_id").distinct(), batch_id)
-        stored = stored.selectExpr(
+        touched = predictions.select("utt_id")
+        stored = self._pairs.current(matching=touched, before=batch_id).selectExpr(
             *PREDICTION_KEYS, "written_at AS replaced_at", "word_errors AS replaced_errors"
         )
         newer = (
@@ -51,7 +52,7 @@ class CheckpointScores(StreamJob):
             .join(stored, PREDICTION_KEYS, "left")
             .where("replaced_at IS NULL OR written_at > replaced_at")
         )
-        scored = score_rows(with_transcripts(newer, self._transcripts), WORDS)
+        scored = score_rows(with_transcripts(newer, keep_listed(self._transcripts, touched)), WORDS)
         differences = self._pairs.append(scored, batch_id).selectExpr(
             "model_id",
             "IF(replaced_errors IS NULL, 1, 0) AS utterances",

@@ -70,6 +70,7 @@ def settings_for_test(spark):
 
 
 @pytest.fixture
-def nothing_is_small(settings_for_test):
+def nothing_is_small(settings_for_test, monkeypatch):
     """Make every size check fail, as it would on a full-sized corpus."""
     settings_for_test({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("uttermill.cluster.SMALL_BYTES_PER_CORE", 0)

@@ -107,7 +107,7 @@ def test_beside_a_large_manifest_audio_is_reduced_first(handmade_corpus, nothing
     for rows in (
         audio.verify_durations(manifest, files),
         audio.find_stale_audio(files, manifest),
-        audio.listed_audio(manifest, files.checkpoint()),
+        audio.listed_audio(manifest, files),
     ):
         assert not any("wav_bytes" in section for section in plan_of(rows, r"\w*Exchange"))
 
@@ -139,10 +139,9 @@ def test_size_checks(spark, settings_for_test):
         collect_bounded(spark.range(4), "rows", limit=3)
 
 
-def test_an_input_with_a_file_per_core_is_not_spread(spark, tmp_path):
-    spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/t")
-    rows = spark.read.parquet(f"{tmp_path}/t")
-    assert spread(rows) is rows
+def test_only_small_inputs_are_spread(spark, plan_of):
+    assert plan_of(spread(spark.range(1_000)), "Exchange")
+    assert not plan_of(spread(spark.range(1_000_000_000)), "Exchange")
 
 
 def test_scratch_space_follows_the_session(spark, tmp_path, settings_for_test):

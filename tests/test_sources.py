@@ -101,6 +101,9 @@ def test_change_log_updates_snapshots_and_replays(spark, tmp_path):
     assert_rows(log.current(), [(0, "v3"), *((key, "new") for key in range(1, 5))])
     assert_rows(log.current(matching=frame(spark, "key int", [(0,)]), before=2), [(0, "v1")])
 
+    log.replace(frame(spark, schema, [(1, "edited")]), frame(spark, "key int", [(0,), (1,), (2,)]))
+    assert_rows(log.current(), [(1, "edited"), (3, "new"), (4, "new")])
+
 
 def test_a_stop_during_an_update_leaves_the_earlier_state(spark, tmp_path):
     log = ChangeLog(spark, tmp_path, "id bigint, value bigint", ["id"])
@@ -121,6 +124,6 @@ def test_merging_in_pieces_and_twice_gives_the_same_corpus(handmade_corpus, spar
         table.merge(delivery)
 
     assert_rows(table.changes(), whole)
-    assert table.rows().count() == sum(row.status != "deleted" for row in whole)
-    assert not written(tmp_path / "entries/0000000002-changes")
+    assert_rows(table.rows(), [row[:2] + row[3:] for row in whole if row.status != "deleted"])
+    assert not written(tmp_path / "corpus/0000000002-changes")
     assert "broken" in {row.raw_line for row in fetch(table.quarantine())}

@@ -9,7 +9,6 @@ import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
-from urllib.parse import unquote
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -22,8 +21,8 @@ from uttermill.sources import storage
 
 # Registries, mixtures, vocabularies and checkpoint lists are settings and stay far below this.
 MAX_SETTINGS_ROWS = 100_000
-# Spark gives a scan at most one task per this many stored bytes.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark gives a scan one task per 4 MB at most, so an input below this leaves most cores idle.
+SMALL_BYTES_PER_CORE = 1 << 20
 
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
@@ -82,13 +81,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    sizes = (storage.file_size(storage.absolute(spark, unquote(file))) or 0 for file in files)
-    return rows.repartition(cores) if sum(sizes) < cores * _SMALLEST_SPLIT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if stored_bytes < cores * SMALL_BYTES_PER_CORE else rows
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:

@@ -13,14 +13,18 @@ from uttermill.settings import SAMPLE_RATE, require_positive
 
 _LOG_GUARD = 2.0**-24
 _STD_GUARD = 1e-5
-_FRAMES_PER_BLOCK = 512
+_FRAMES_PER_BLOCK = 128
 # Slaney's mel scale is linear up to 1 kHz, which is mel 15, and logarithmic above.
 _KNEE_HZ, _KNEE_MEL, _LOG_STEP = 1000.0, 15.0, math.log(6.4) / 27
 
 
 @dataclass(frozen=True)
 class MelSettings:
-    """The acoustic front end: 25 ms Hann windows every 10 ms, given here in samples."""
+    """The acoustic front end: 25 ms Hann windows every 10 ms, given here in samples.
+
+    ``precision`` is the NumPy type to compute in; ``float32`` is twice as fast and ample for
+    training.
+    """
 
     bands: int = 128
     sample_rate: int = SAMPLE_RATE
@@ -29,6 +33,7 @@ class MelSettings:
     fft_size: int = 512
     dither: float = 0.0
     normalize: bool = False
+    precision: str = "float64"
 
     def __post_init__(self) -> None:
         require_positive(bands=self.bands, window=self.window, hop=self.hop)
@@ -49,11 +54,11 @@ def resample(signal: np.ndarray, source_rate: int, target_rate: int) -> np.ndarr
     # Silence after the clip keeps the filter's ringing from spilling over to the other end.
     guard = 128 * source_rate // lower
     periods = _fast_length(math.ceil((len(signal) + guard) / down))
-    spectrum = np.fft.rfft(signal, periods * down)[: periods * min(up, down) // 2 + 1]
-    share_of_lower = np.arange(len(spectrum)) / (periods * min(up, down))
-    fade = np.clip((share_of_lower - 0.45) / 0.05, 0.0, 1.0)
-    spectrum *= np.cos(fade * np.pi / 2) ** 2 * (up / down)
-    return np.fft.irfft(spectrum, periods * up)[: -(-len(signal) * up // down)]
+    spectrum = np.fft.rfft(signal, periods * down, norm="ortho")[: periods * min(up, down) // 2 + 1]
+    spectrum *= math.sqrt(up / down)
+    top_tenth = spectrum[len(spectrum) * 9 // 10 :]
+    top_tenth *= np.cos(np.linspace(0, np.pi / 2, len(top_tenth))) ** 2
+    return np.fft.irfft(spectrum, periods * up, norm="ortho")[: -(-len(signal) * up // down)]
 
 
 def _fast_length(least: int) -> int:
@@ -74,7 +79,7 @@ def mel_filters(settings: MelSettings) -> np.ndarray:
     low, peak, high = corners[:-2], corners[1:-1], corners[2:]
     bin_hz = np.fft.rfftfreq(settings.fft_size, 1 / settings.sample_rate)[:, None]
     slopes = np.minimum((bin_hz - low) / (peak - low), (high - bin_hz) / (high - peak))
-    return np.maximum(slopes, 0.0) * (2.0 / (high - low))
+    return (np.maximum(slopes, 0.0) * (2.0 / (high - low))).astype(settings.precision)
 
 
 def log_mel(signal: np.ndarray, settings: MelSettings) -> np.ndarray:
@@ -82,18 +87,22 @@ def log_mel(signal: np.ndarray, settings: MelSettings) -> np.ndarray:
     before = settings.window // 2
     padded = np.pad(signal, (before, settings.window - before))
     frames = sliding_window_view(padded, settings.window)[:: settings.hop]
-    taper, filters = np.hanning(settings.window), mel_filters(settings)
-    energy = np.empty((len(frames), settings.bands))
+    taper, filters = np.hanning(settings.window).astype(settings.precision), mel_filters(settings)
+    energy = np.empty((len(frames), settings.bands), settings.precision)
+    # NumPy's FFT is fastest on input that is already padded, and with a normalisation to apply.
+    buffer = np.zeros((_FRAMES_PER_BLOCK, settings.fft_size), settings.precision)
     for start in range(0, len(frames), _FRAMES_PER_BLOCK):
-        block = slice(start, start + _FRAMES_PER_BLOCK)
-        spectrum = np.fft.rfft(frames[block] * taper, settings.fft_size)
-        energy[block] = (spectrum.real**2 + spectrum.imag**2) @ filters
-    return np.log(energy + _LOG_GUARD)
+        block = frames[start : start + _FRAMES_PER_BLOCK]
+        np.multiply(block, taper, out=buffer[: len(block), : settings.window])
+        spectrum = np.fft.rfft(buffer[: len(block)], norm="ortho")
+        energy[start : start + len(block)] = (spectrum.real**2 + spectrum.imag**2) @ filters
+    return np.log(energy * settings.fft_size + _LOG_GUARD, out=energy)
 
 
 def normalize_bands(matrix: np.ndarray) -> np.ndarray:
     """Give each band zero mean and unit deviation. A constant band becomes exact zeros."""
-    if len(matrix) < 2:
-        return np.zeros_like(matrix)
-    shifted = matrix - matrix[0]
-    return (shifted - shifted.mean(axis=0)) / (shifted.std(axis=0, ddof=1) + _STD_GUARD)
+    centred = matrix - matrix[0]
+    centred -= centred.mean(axis=0)
+    variance = np.einsum("fb,fb->b", centred, centred) / max(len(matrix) - 1, 1)
+    centred /= np.sqrt(variance) + _STD_GUARD
+    return centred

@@ -8,6 +8,8 @@ import wave
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # RIFF format tags with the sample widths, in bits, that each may have.
 _CODINGS = {1: ("pcm", (8, 16, 24, 32)), 3: ("float", (32, 64))}
@@ -26,12 +28,9 @@ class Wav:
     bits: int
     sample_rate: int
     channels: int
+    frames: int
     data: memoryview
 
-    @property
-    def frames(self) -> int:
-        return len(self.data) // (self.channels * self.bits // 8)
-
     def samples(self) -> np.ndarray:
         """Frames by channels, with the full range scaled to ±1."""
         count, width = self.frames * self.channels, self.bits // 8
@@ -61,13 +60,26 @@ class Wav:
         return encode_pcm16(self.samples(), self.sample_rate)
 
 
-def parse_wav(content: bytes | None) -> Wav:
-    """Check a file and locate its samples, or raise :class:`UnreadableAudio`."""
+def without_samples(wav_bytes: str) -> Column:
+    """The named column cut to its header if that has the usual 44-byte layout, else whole."""
+    usual = (
+        f"substring({wav_bytes}, 13, 8) = concat(binary('fmt '), X'10000000') "
+        f"AND substring({wav_bytes}, 37, 4) = binary('data')"
+    )
+    return F.expr(f"IF({usual}, substring({wav_bytes}, 1, 44), {wav_bytes})")
+
+
+def parse_wav(content: bytes | None, file_size: int | None = None) -> Wav:
+    """Check a file and locate its samples, or raise :class:`UnreadableAudio`.
+
+    Given the ``file_size``, the headers alone are enough to check the file and learn its format.
+    """
     if not content:
         raise UnreadableAudio("no_audio")
     if content[:4] != b"RIFF" or content[8:12] != b"WAVE":
         raise UnreadableAudio("not_wav")
-    layout, data = _chunk(content, b"fmt "), _chunk(content, b"data")
+    layout, _ = _chunk(content, b"fmt ", len(content))
+    data, data_size = _chunk(content, b"data", file_size or len(content))
     if len(layout) < 16:
         raise UnreadableAudio("bad_format")
     tag, channels, rate, _, _, bits = struct.unpack_from("<HHiIHH", layout)
@@ -78,15 +90,15 @@ def parse_wav(content: bytes | None) -> Wav:
         raise UnreadableAudio("unsupported_coding")
     if not 0 < channels < 2**15 or not 0 < rate * channels < 2**31:
         raise UnreadableAudio("bad_format")
-    return Wav(coding, bits, rate, channels, data)
+    return Wav(coding, bits, rate, channels, data_size // (channels * bits // 8), data)
 
 
-def _chunk(content: bytes, wanted: bytes) -> memoryview:
+def _chunk(content: bytes, wanted: bytes, file_size: int) -> tuple[memoryview, int]:
     start = 20
     while start <= len(content):
         name, size = struct.unpack_from("<4sI", content, start - 8)
-        if name == wanted and start + size <= len(content):
-            return memoryview(content)[start : start + size]
+        if name == wanted and start + size <= file_size:
+            return memoryview(content)[start : start + size], size
         start += size + size % 2 + 8
     raise UnreadableAudio("cut_off")
 

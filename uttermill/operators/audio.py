@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from uttermill.cluster import materialize, spread
 from uttermill.functions import dsp
 from uttermill.functions.arrow_rows import Record, expand_rows
-from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav
+from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav, without_samples
 from uttermill.operators.joins import fits_broadcast, join_listed, join_null_safe, keep_listed
 from uttermill.settings import SAMPLE_RATE
 from uttermill.sources.audio_files import existing_files, load_audio
@@ -51,12 +51,19 @@ def _shape(wav: Wav) -> Record:
 
 
 def probe_audio(rows: DataFrame) -> DataFrame:
-    """Replace the audio by its ``coding, bits, sample_rate, channels, frames``."""
-    return map_clips(
-        rows,
-        lambda wav: {"coding": wav.coding, "bits": wav.bits, **_shape(wav)},
-        f"coding string, bits int, {_SHAPE_COLUMNS}",
-    )
+    """Replace the audio by the ``FORMAT_COLUMNS``. Samples need not leave the JVM for that."""
+
+    def probe(headers: bytes | None, file_size: int | None) -> Iterator[Record]:
+        try:
+            wav = parse_wav(headers, file_size)
+            yield {name: getattr(wav, name) for name in FORMAT_COLUMNS}
+        except UnreadableAudio as reason:
+            yield {"problem": str(reason)}
+
+    inputs = {"_headers": without_samples("wav_bytes"), "_size": F.octet_length("wav_bytes")}
+    outputs = f"coding string, bits int, {_SHAPE_COLUMNS}, problem string"
+    light = rows.withColumns(inputs).drop("wav_bytes")
+    return expand_rows(light, probe, list(inputs), outputs, drop=list(inputs))
 
 
 def transcode_audio(rows: DataFrame) -> DataFrame:
@@ -68,9 +75,9 @@ def transcode_audio(rows: DataFrame) -> DataFrame:
     )
 
 
-def model_signal(wav: Wav, sample_rate: int = SAMPLE_RATE) -> np.ndarray:
+def model_signal(wav: Wav, sample_rate: int, precision: str = "float32") -> np.ndarray:
     """One clip as the model hears it: mono, at the model's rate."""
-    return dsp.resample(wav.mono(), wav.sample_rate, sample_rate)
+    return dsp.resample(wav.mono().astype(precision, copy=False), wav.sample_rate, sample_rate)
 
 
 def resampled_length(sample_rate: int = SAMPLE_RATE) -> Column:

@@ -50,7 +50,7 @@ class MaskSettings:
 
 
 PLAIN_FEATURES = MelSettings()
-TRAINING_FEATURES = MelSettings(dither=1e-5, normalize=True)
+TRAINING_FEATURES = MelSettings(dither=1e-5, normalize=True, precision="float32")
 TRAINING_MASKS = MaskSettings()
 
 
@@ -79,7 +79,7 @@ def _featurise(
     wav: Wav, key: int, settings: MelSettings, masks: MaskSettings | None
 ) -> tuple[np.ndarray, Record]:
     noise, masking = np.random.default_rng(key % 2**64).spawn(2)
-    signal = model_signal(wav, settings.sample_rate)
+    signal = model_signal(wav, settings.sample_rate, settings.precision)
     if settings.dither:
         signal = signal + settings.dither * noise.standard_normal(len(signal), np.float32)
     matrix = log_mel(signal, settings)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uttermill.cluster import spread
 from uttermill.operators.joins import join_null_safe
 from uttermill.settings import LANGUAGES
 from uttermill.sources.manifests import BLANK, parse_lines
@@ -18,7 +19,7 @@ LINE_KEYS = ["manifest_path", "written_at", "line_no"]
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each delivered line once. Rows with the same keys are copies, so any of them will do."""
-    return lines.select(*LINE_KEYS, "raw_line").distinct()
+    return spread(lines.select(*LINE_KEYS, "raw_line").distinct())
 
 
 def _latest_versions(lines: DataFrame, name: str) -> DataFrame:

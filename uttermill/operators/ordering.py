@@ -37,8 +37,9 @@ def quantile_span(rows: DataFrame, key: str, spans: int | None = None) -> Column
     The quantiles are approximate, but they only balance the work and never affect a result.
     """
     spans = spans or span_count(rows.sparkSession)
-    shares = [index / spans for index in range(1, spans)]
-    return count_below(key, sorted(set(rows.approxQuantile(key, shares, 1 / (4 * spans + 100)))))
+    shares = ", ".join(f"{index / spans}D" for index in range(1, spans + 1))
+    ends = rows.selectExpr(f"percentile_approx({key}, array({shares}), {4 * spans + 100})").first()
+    return count_below(key, sorted(set((ends[0] or [])[:-1])))
 
 
 def running_totals(

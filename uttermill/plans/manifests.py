@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uttermill.cluster import materialize
 from uttermill.operators import manifests
 from uttermill.operators.filtering import dropped_counts, filter_duration
 from uttermill.operators.manifests import LINE_KEYS, distinct_lines, version_changes
@@ -15,7 +16,7 @@ from uttermill.sources.outputs import JobFolder
 from uttermill.sources.tables import SCHEMAS
 
 _ENTRY_KEYS = ["manifest_path", "audio_filepath"]
-_ENTRY_VALUES = "duration double, text string, lang string"
+_FIELDS = "audio_filepath string, duration double, text string, lang string"
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -53,29 +54,29 @@ class CorpusTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        line_values = f"audio_filepath string, {_ENTRY_VALUES}, problem string"
-        entry = f"manifest_path string, audio_filepath string, status string, {_ENTRY_VALUES}"
-        self._lines = ChangeLog(
-            spark, f"{path}/lines", f"{SCHEMAS['manifest_lines']}, {line_values}", LINE_KEYS
+        line = f"{SCHEMAS['manifest_lines']}, problem string"
+        self._lines = ChangeLog(spark, f"{path}/lines", f"{line}, {_FIELDS}", LINE_KEYS)
+        self._quarantine = ChangeLog(spark, f"{path}/quarantine", line, LINE_KEYS)
+        self._corpus = ChangeLog(
+            spark, f"{path}/corpus", f"manifest_path string, {_FIELDS}", _ENTRY_KEYS
         )
-        self._entries = ChangeLog(spark, f"{path}/entries", entry, _ENTRY_KEYS)
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery's inserts, updates and deletes. Applying it again changes nothing."""
         self._lines.append(_parsed(self._lines.unseen(distinct_lines(delivery))))
-        touched = delivery.select("manifest_path").distinct()
-        wanted = version_changes(self._lines.history(matching=touched))
-        self._entries.append(wanted.subtract(self._entries.current(matching=touched)))
-
-    def changes(self) -> DataFrame:
-        """Every path that a manifest ever held, with the ``status`` its latest version gives it."""
-        return self._entries.current()
+        touched = materialize(delivery.select("manifest_path").distinct())
+        lines = self._lines.history(matching=touched)
+        self._quarantine.append(self._quarantine.unseen(lines.where(f"problem != '{BLANK}'")))
+        self._corpus.replace(version_changes(lines).where("status != 'deleted'"), matching=touched)
 
     def rows(self) -> DataFrame:
         """The corpus as it stands."""
-        return self.changes().where("status != 'deleted'").drop("status")
+        return self._corpus.current()
+
+    def changes(self) -> DataFrame:
+        """Every path that a manifest ever held, with the ``status`` its latest version gives it."""
+        return version_changes(self._lines.history())
 
     def quarantine(self) -> DataFrame:
         """The bad lines of all deliveries, with their reason."""
-        bad = self._lines.history().where(f"problem != '{BLANK}'")
-        return bad.select(*LINE_KEYS, "raw_line", "problem")
+        return self._quarantine.history()

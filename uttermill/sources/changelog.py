@@ -1,14 +1,14 @@
 """A keyed Parquet table that is updated by appending its changed rows.
 
 Plain Parquet has no MERGE, and rewriting a large table for every delivery does not scale. Each
-update is therefore one numbered folder, which counts only once it is marked as complete.
-A stop during an update leaves the earlier state readable.
+update is therefore one numbered folder, which counts only once it is marked as complete. A stop
+during an update leaves the earlier state readable.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,17 @@ from uttermill.sources import storage
 from uttermill.sources.outputs import write_parquet
 
 _FOLDER = re.compile(r"(\d{10})-(changes|snapshot)")
+_COMPLETE_MARK = "_COMMITTED"
 
 
 class ChangeLog:
     """A table with one writer, in which the newest row of each key is the current one.
 
     After ``snapshot_every`` updates the current rows are written out whole, so that readers open
-    a bounded number of folders. Folders older than the newest snapshot are no longer needed.
+    a bounded number of folders. Folders from before the last two snapshots are never read again.
+
+    Where a method takes ``matching``, that is a DataFrame of some key columns. It narrows the
+    table before any shuffle, so that the cost of an update follows the size of the delivery.
     """
 
     def __init__(
@@ -39,76 +43,81 @@ class ChangeLog:
     ) -> None:
         self.spark = spark
         self.path = storage.absolute(spark, path)
-        self._stored_schema = StructType.fromDDL(f"{schema}, update_no bigint")
-        self._columns = self._stored_schema.names[:-1]
+        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean, update_no bigint")
+        self._columns = self._stored_schema.names[:-2]
         self._keys = list(keys)
+        self._values = ", ".join(name for name in self._columns if name not in keys)
         self._snapshot_every = snapshot_every
 
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Complete folders with their update numbers, from the newest back to a snapshot."""
-        live = []
-        for name in reversed(storage.list_names(self.path)):
-            match, folder = _FOLDER.fullmatch(name), f"{self.path}/{name}"
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if storage.exists(f"{folder}/_COMMITTED"):
-                live.append((int(match[1]), folder))
-                if match[2] == "snapshot":
-                    break
-        return live
-
-    def _folder(self, update_no: int, kind: str) -> str:
-        return f"{self.path}/{update_no:010d}-{kind}"
+    def current(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The newest row of each key, optionally as things stood ``before`` an update."""
+        folders = self._live_folders(before)
+        rows = self._read(folders.values(), matching)
+        if len(folders) > 1:
+            newest = F.expr(f"max_by(struct({self._values}, deleted), update_no) AS newest")
+            rows = rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        return rows.where("NOT deleted").select(*self._columns)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema)
-        return reader.parquet(*map(storage.literal_path, folders))
+    def history(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`current` without its shuffle, for tables whose keys are only ever added."""
+        return self._read(self._live_folders().values(), matching).select(*self._columns)
 
-    def _commit(self, rows: DataFrame, update_no: int, kind: str) -> None:
-        folder = self._folder(update_no, kind)
-        write_parquet(rows.selectExpr(*self._columns, f"{update_no}L AS update_no"), folder)
-        storage.write_bytes(f"{folder}/_COMMITTED", b"")
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose keys have never been stored."""
+        if not self._live_folders():
+            return rows
+        return rows.join(self.history(rows.select(*self._keys)), self._keys, "left_anti")
 
-    def append(self, changes: DataFrame, update_no: int | None = None) -> DataFrame:
-        """Store ``changes``, at most one row per key, and return them as stored.
+    def append(self, rows: DataFrame, update_no: int | None = None) -> DataFrame:
+        """Insert or update ``rows``, at most one per key, and return them as stored.
 
         A stream passes its batch id as ``update_no``; a replayed batch then stores nothing and
         gets back the rows of its first attempt.
         """
+        folder = self._update(rows.withColumn("deleted", F.lit(False)), update_no)
+        return self._read([folder]).select(*self._columns)
+
+    def replace(self, rows: DataFrame, matching: DataFrame) -> None:
+        """Make ``rows`` the ``matching`` part of the table, storing only what differs."""
+        new = rows.selectExpr(*self._keys, f"struct({self._values}) AS new")
+        old = self.current(matching).selectExpr(*self._keys, f"struct({self._values}) AS old")
+        differing = new.join(old, self._keys, "full").where("NOT new <=> old")
+        self._update(differing.selectExpr(*self._keys, "new.*", "new IS NULL AS deleted"))
+
+    def _update(self, changes: DataFrame, update_no: int | None = None) -> str:
         live = self._live_folders()
-        newest = live[0][0] if live else -1
-        if update_no is None:
-            update_no = newest + 1
-        if update_no > newest:
+        following = max(live, default=-1) + 1
+        update_no = following if update_no is None else update_no
+        if update_no >= following:
             self._commit(changes, update_no, "changes")
             if len(live) >= self._snapshot_every:
-                self._commit(self.current(), update_no, "snapshot")
-        return self._read([self._folder(update_no, "changes")]).drop("update_no")
-
-    def _matching(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
-        rows = self._read(folders)
-        return keep_listed(rows, keys) if folders and keys is not None else rows
+                self._commit(self.current().selectExpr("*", "false deleted"), update_no, "snapshot")
+        return self._folder(update_no, "changes")
 
-    def history(self, matching: DataFrame | None = None) -> DataFrame:
-        """All live rows without resolving keys, which suffices where keys are only ever added.
+    def _commit(self, rows: DataFrame, update_no: int, kind: str) -> None:
+        folder = self._folder(update_no, kind)
+        write_parquet(rows.selectExpr(*self._columns, "deleted", f"{update_no}L update_no"), folder)
+        storage.write_bytes(f"{folder}/{_COMPLETE_MARK}", b"")
 
-        ``matching`` holds some key columns, and narrows the table before it is shuffled.
-        """
-        folders = [folder for _, folder in self._live_folders()]
-        return self._matching(folders, matching).select(*self._columns)
+    def _folder(self, update_no: int, kind: str) -> str:
+        return f"{self.path}/{update_no:010d}-{kind}"
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, at most one per key, whose keys are not stored yet."""
-        return rows.join(self.history(rows.select(*self._keys)), self._keys, "left_anti")
+    def _live_folders(self, before: int | None = None) -> dict[int, str]:
+        """Complete folders by update number, from the newest back to a snapshot."""
+        live = {}
+        for name in reversed(storage.list_names(self.path)):
+            match, folder = _FOLDER.fullmatch(name), f"{self.path}/{name}"
+            if not match or (before is not None and int(match[1]) >= before):
+                continue
+            if storage.exists(f"{folder}/{_COMPLETE_MARK}"):
+                live[int(match[1])] = folder
+                if match[2] == "snapshot":
+                    break
+        return live
 
-    def current(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The newest row of each ``matching`` key, as things stood ``before`` that update."""
-        folders = [folder for _, folder in self._live_folders(before)]
-        rows = self._matching(folders, matching)
-        if len(folders) > 1:
-            values = F.struct(*(name for name in self._columns if name not in self._keys))
-            newest = rows.groupBy(*self._keys).agg(F.max_by(values, "update_no").alias("newest"))
-            rows = newest.select(*self._keys, "newest.*")
-        return rows.select(*self._columns)
+    def _read(self, folders: Collection[str], matching: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema)
+        rows = reader.parquet(*map(storage.literal_path, folders))
+        return rows if matching is None else keep_listed(rows, matching)

@@ -73,4 +73,4 @@ def settings_for_test(spark):
 def nothing_is_small(settings_for_test, monkeypatch):
     """Make every size check fail, as it would on a full-sized corpus."""
     settings_for_test({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("uttermill.cluster.SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr("uttermill.cluster.SMALL_INPUT_BYTES", 0)

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.handmade import spoken, tone, wav_file
 from tests.support import assert_rows, counts_from_zero, fetch, frame, grouped, keyed, written
 from uttermill.functions import dsp
-from uttermill.operators.features import MaskSettings, as_arrays, extract_features
+from uttermill.operators import features
 from uttermill.queries import audio, feeds
 
 RATES = [8000, 11025, 16001, 22050, 44100, 48000]
@@ -23,7 +23,8 @@ def readable_files(corpus):
 
 
 def written_matrices(spark, folder):
-    return keyed(fetch(as_arrays(spark.read.parquet(str(folder / "features")))), "audio_filepath")
+    stored = spark.read.parquet(str(folder / "features"))
+    return keyed(fetch(features.as_arrays(stored)), "audio_filepath")
 
 
 def normalised(matrix):
@@ -125,7 +126,7 @@ def test_spec_augment(corpus, tmp_path):
 def test_masks_spread_evenly_and_can_be_turned_off(spark):
     clips = [(str(number), wav_file(spoken("a"))) for number in range(700)]
     files = frame(spark, "audio_filepath string, wav_bytes binary", clips)
-    masked = extract_features(files, masks=MaskSettings(time_masks=0))
+    masked = features.extract_features(files, masks=features.MaskSettings(time_masks=0))
     rows = fetch(masked.select("freq_masks", "time_masks"))
     masks = [mask for row in rows for mask in row.freq_masks]
     widths = np.bincount([mask["width"] for mask in masks])
@@ -134,6 +135,21 @@ def test_masks_spread_evenly_and_can_be_turned_off(spark):
     assert not any(row.time_masks for row in rows)
 
 
+def test_separate_steps_equal_the_fused_ones(handmade_corpus):
+    def matrices(rows):
+        return keyed(fetch(features.as_arrays(rows).where("problem IS NULL")), "audio_filepath")
+
+    files = handmade_corpus.table("audio_files")
+    settings = dsp.MelSettings(normalize=True)
+    fused = matrices(features.extract_features(files, settings, features.TRAINING_MASKS))
+    stored = features.normalize_features(features.extract_features(files))
+    first, second = (matrices(features.spec_augment(stored, epoch=epoch)) for epoch in (0, 1))
+    for path, row in fused.items():
+        assert first[path].freq_masks == row.freq_masks != second[path].freq_masks
+        # Nearly constant bands magnify the rounding of the stored matrix.
+        np.testing.assert_allclose(first[path].features, row.features, atol=0.01)
+
+
 def test_collate_audio_batches(corpus, tmp_path):
     clips, expected = brute_force.with_readable_audio(corpus, corpus.split("valid")), []
     wavs = {row.utt_id: wav for row, wav in clips}

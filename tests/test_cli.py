@@ -38,9 +38,9 @@ def home(spark, tmp_path_factory):
     download(home / "voices/hindi/train-00001-of-00002.parquet", HINDI[20:])
     download(home / "voices/hindi/valid-00000-of-00001.parquet", ["क"])
     download(home / "accents/data/test-00000-of-00001.parquet", ENGLISH)
-    for name, lang, weight, *choice in (
-        ("voices", "hi", 0.8, "--subset", "hindi"),
-        ("accents", "en", 0.2, "--stored-split", "test"),
+    for name, lang, weight, numbers, *choice in (
+        ("voices", "hi", 0.8, "_OP_0..11_CL_", "--subset", "hindi"),
+        ("accents", "en", 0.2, "*", "--stored-split", "test"),
     ):
         names = ("--dataset", name, "--lang", lang, "--split", "train", *choice)
         run("prepare", "--data-path", home / name, *names, "--output-dir", home / "dataset")
@@ -48,8 +48,8 @@ def home(spark, tmp_path_factory):
         tarred = home / f"{lang}_tarred"
         run("pack", "--manifest", manifest, "--output-dir", tarred, "--shards", 12)
         patterns = {
-            "manifest_filepath": f"{tarred}/shards/sharded_manifests/manifest__OP_0..11_CL_.json",
-            "tarred_audio_filepaths": f"{tarred}/shards/audio__OP_0..11_CL_.tar",
+            "manifest_filepath": f"{tarred}/shards/sharded_manifests/manifest_{numbers}.json",
+            "tarred_audio_filepaths": f"{tarred}/shards/audio_{numbers}.tar",
         }
         sources.append({"type": "tarred", **patterns, "weight": weight, "tags": {"lang": lang}})
     (home / "mixture.yaml").write_text(yaml.safe_dump(sources))

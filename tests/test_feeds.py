@@ -98,6 +98,14 @@ def test_bucketed_batches(corpus):
         assert is_unrelated([b.place for b in batches], [b.bucket for b in batches])
 
 
+def test_short_batches_can_be_dropped(spark):
+    rows = frame(spark, TIMED, [(n, "d", 1.0 if n < 8 else 9.0) for n in range(13)])
+    bucketed = batching.bucketed_batches(rows, BucketPlan([5], [4, 2]), drop_last=True)
+    assert_rows(bucketed.groupBy("bucket").count(), [(0, 8), (1, 4)])
+    ordered = batching.ordered_batches(rows, 5, drop_last=True)
+    assert_rows(ordered.select("utt_id"), [(n,) for n in range(10)])
+
+
 def test_weighted_mix(corpus):
     draws = sorted(fetch(corpus.run(mixtures.weighted_mix)), key=lambda draw: draw.place)
     sources = assert_fair_draws(corpus, draws)

@@ -89,6 +89,13 @@ def test_a_failed_write_leaves_no_file(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_only_the_unfinished_files_of_this_run_are_discarded(tmp_path):
+    for name in (".1mine.tmp", ".2other.tmp", "mine.tmp", "audio_0.tar"):
+        (tmp_path / name).touch()
+    storage.discard_attempts(str(tmp_path), "mine")
+    assert storage.list_names(str(tmp_path)) == [".2other.tmp", "audio_0.tar", "mine.tmp"]
+
+
 def test_change_log_updates_snapshots_and_replays(spark, tmp_path):
     schema = "key int, value string"
     log = ChangeLog(spark, tmp_path, schema, ["key"], snapshot_every=2)

@@ -79,6 +79,8 @@ def test_a_saved_tokenizer_loads_and_restores_text(spark, tmp_path):
     assert [row.pred_text for row in fetch(decoded)] == texts
     model = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "hi/tokenizer.model"))
     assert model.encode(texts) == [row.token_ids for row in fetch(encoded)]
+    framed = [row.token_ids for row in fetch(tokenizer.encode(rows, start_and_end=(98, 99)))]
+    assert framed == [[98, *ids, 99] for ids in model.encode(texts)]
 
 
 def unknown_count(ids):

@@ -22,7 +22,7 @@ from uttermill.sources import storage
 # Registries, mixtures, vocabularies and checkpoint lists are settings and stay far below this.
 MAX_SETTINGS_ROWS = 100_000
 # Spark gives a scan one task per 4 MB at most, so an input below this leaves most cores idle.
-SMALL_BYTES_PER_CORE = 1 << 20
+SMALL_INPUT_BYTES = 8 << 20
 
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
@@ -83,7 +83,7 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if stored_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if stored_bytes < SMALL_INPUT_BYTES else rows
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +64,8 @@ def random_key(purpose: str, ids: Sequence[str], seed: int, epoch: int | str = 0
     random steps of a job independent of each other. ``epoch`` is a number or a column name.
     """
     return F.expr(f"xxhash64('{purpose}', {int(seed)}L, bigint({epoch}), {', '.join(ids)})")
+
+
+def seeded_generator(key: int, stream: int = 0) -> np.random.Generator:
+    """Random numbers for use inside a task, from a :func:`random_key`. Streams are independent."""
+    return np.random.default_rng([stream, key % 2**64])

@@ -1,6 +1,7 @@
 """Cut utterances into batches, deal the batches to trainers and measure their padding.
 
-Everything here works on ids and durations. Audio is attached afterwards, if at all.
+Everything here works on ids and durations. Audio is attached afterwards, if at all. The last batch
+of a group may be short, and is kept unless ``drop_last`` says otherwise.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from uttermill.settings import (
     require_positive,
 )
 
+_GROUP_ROWS = "_group_rows"
+
 
 def cut_batches(rows: DataFrame, batch_size: int | str) -> DataFrame:
     """Add ``batch_no`` to rows that have a ``place``. The size is a number or a column name."""
@@ -32,16 +35,27 @@ def cut_batches(rows: DataFrame, batch_size: int | str) -> DataFrame:
     return rows.selectExpr("*", f"place DIV {batch_size} AS batch_no")
 
 
-def ordered_batches(rows: DataFrame, batch_size: int | str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``place`` and ``batch_no`` in ``utt_id`` order. A group's last batch may be short."""
-    return cut_batches(number_in_order(rows, "place", by=by), batch_size)
+def _cut_counted(rows: DataFrame, batch_size: int | str, drop_last: bool) -> DataFrame:
+    batched = cut_batches(rows, batch_size)
+    if drop_last:
+        batched = batched.where(f"batch_no < {_GROUP_ROWS} DIV {batch_size}")
+    return batched.drop(_GROUP_ROWS)
+
+
+def ordered_batches(
+    rows: DataFrame, batch_size: int | str, by: Sequence[str] = (), drop_last: bool = False
+) -> DataFrame:
+    """Add ``place`` and ``batch_no`` in ``utt_id`` order within each ``by`` group."""
+    placed = number_in_order(rows, "place", by=by, count_as=_GROUP_ROWS)
+    return _cut_counted(placed, batch_size, drop_last)
 
 
 def shuffled_batches(
-    rows: DataFrame, batch_size: int, seed: int = SEED, epoch: int = 0
+    rows: DataFrame, batch_size: int, seed: int = SEED, epoch: int = 0, drop_last: bool = False
 ) -> DataFrame:
-    """Add ``place`` and ``batch_no`` in a random order. The last batch may be short."""
-    return cut_batches(number_at_random(rows, "place", "epoch", seed=seed, epoch=epoch), batch_size)
+    """Add ``place`` and ``batch_no`` in a random order."""
+    placed = number_at_random(rows, "place", "epoch", seed=seed, epoch=epoch, count_as=_GROUP_ROWS)
+    return _cut_counted(placed, batch_size, drop_last)
 
 
 def bucketed_batches(
@@ -50,15 +64,16 @@ def bucketed_batches(
     ids: Sequence[str] = ("utt_id",),
     seed: int = SEED,
     epoch: int = 0,
+    drop_last: bool = False,
 ) -> DataFrame:
     """Add ``bucket``, and a random ``place`` and ``batch_no`` within it.
 
     Where a mixture repeats utterances, ``ids`` must tell the copies apart, or they would all land
     in one batch.
     """
-    bucketed = assign_buckets(rows, plan)
-    placed = number_at_random(bucketed, "place", "bucket", ids, ["bucket"], seed, epoch)
-    return cut_batches(placed, "batch_size")
+    rows = assign_buckets(rows, plan)
+    placed = number_at_random(rows, "place", "bucket", ids, ["bucket"], seed, epoch, _GROUP_ROWS)
+    return _cut_counted(placed, "batch_size", drop_last)
 
 
 def interleave_buckets(batches: DataFrame, seed: int = SEED, epoch: int = 0) -> DataFrame:

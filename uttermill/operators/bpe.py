@@ -141,6 +141,7 @@ def _measure_corrections(words: DataFrame, drafts: Mapping[str, _Draft]) -> None
         "lang string, threshold double",
     )
     sample_weight = "IF(priority > threshold, greatest(occurrences, floor(threshold)), 0)"
+    # A join changes at most four pairs per piece, which bounds the result by the vocabulary size.
     measured = (
         words.join(F.broadcast(thresholds), "lang")
         .selectExpr("lang", "word", f"occurrences - {sample_weight} AS weight")

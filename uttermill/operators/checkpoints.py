@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize, ship_library, task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
-from uttermill.functions.numbers import random_key
+from uttermill.functions.numbers import random_key, seeded_generator
 from uttermill.operators.scoring import WORDS, score_on_set, score_rows
 from uttermill.settings import CHECKPOINTS_KEPT, SEED
 
@@ -121,13 +121,11 @@ def wer_confidence_intervals(
     def redraw(key: int, block: int, sizes: list[Record], cells: list[Record]) -> Iterator[Record]:
         weights = np.array([size["clips"] for size in sizes])
         # Every block of a model repeats this draw from the same seed, and takes its own column.
-        between = np.random.default_rng(key % 2**64).multinomial(
-            weights.sum(), weights / weights.sum(), replicates
-        )
+        total = weights.sum()
+        between = seeded_generator(key).multinomial(total, weights / total, replicates)
         own = between[:, [size["block"] for size in sizes].index(block)]
         errors, lengths, clips = np.array([list(cell.values()) for cell in cells]).T
-        within = np.random.default_rng([key % 2**64, block + 1])
-        drawn = within.multinomial(own, clips / clips.sum())
+        drawn = seeded_generator(key, stream=block + 1).multinomial(own, clips / clips.sum())
         yield {"errors": drawn @ errors, "lengths": drawn @ lengths}
 
     blocks = materialize(

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from uttermill.cluster import spread
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.dsp import MelSettings, log_mel, normalize_bands
-from uttermill.functions.numbers import random_key
+from uttermill.functions.numbers import random_key, seeded_generator
 from uttermill.functions.wav import UnreadableAudio, Wav
 from uttermill.operators.audio import map_clips, model_signal
 from uttermill.settings import SEED
 
+_MATRIX = ["features", "n_bands"]
 _MATRIX_COLUMNS = "n_samples bigint, n_frames int, n_bands int, features binary"
 _MASKS = "array<struct<start: int, width: int>>"
 _MASK_COLUMNS = f"freq_masks {_MASKS}, time_masks {_MASKS}, masked_cells bigint"
@@ -65,7 +66,8 @@ def _draw_masks(
     return [{"start": start, "width": width} for start, width in zip(starts, widths)], covered
 
 
-def _apply_masks(matrix: np.ndarray, masks: MaskSettings, random: np.random.Generator) -> Record:
+def _apply_masks(matrix: np.ndarray, masks: MaskSettings, key: int) -> Record:
+    random = seeded_generator(key, stream=1)
     frames, bands = matrix.shape
     longest = int(frames * Fraction(repr(masks.time_width)))
     freq_masks, masked_bands = _draw_masks(random, masks.freq_masks, masks.freq_width, bands)
@@ -78,16 +80,16 @@ def _apply_masks(matrix: np.ndarray, masks: MaskSettings, random: np.random.Gene
 def _featurise(
     wav: Wav, key: int, settings: MelSettings, masks: MaskSettings | None
 ) -> tuple[np.ndarray, Record]:
-    noise, masking = np.random.default_rng(key % 2**64).spawn(2)
     signal = model_signal(wav, settings.sample_rate, settings.precision)
     if settings.dither:
-        signal = signal + settings.dither * noise.standard_normal(len(signal), np.float32)
+        noise = seeded_generator(key).standard_normal(len(signal), np.float32)
+        signal = signal + settings.dither * noise
     matrix = log_mel(signal, settings)
     if settings.normalize:
         matrix = normalize_bands(matrix)
     facts = {"n_samples": len(signal), "n_frames": len(matrix), "n_bands": settings.bands}
     if masks:
-        facts.update(_apply_masks(matrix, masks, masking))
+        facts.update(_apply_masks(matrix, masks, key))
     return matrix, facts
 
 
@@ -110,13 +112,7 @@ def extract_features(
         if not resample and wav.sample_rate != settings.sample_rate:
             raise UnreadableAudio("other_sample_rate")
         matrix, facts = _featurise(wav, key, settings, masks)
-        return {
-            **facts,
-            "features": matrix.astype("<f4").tobytes(),
-            "band_min": matrix.min(axis=0),
-            "band_mean": matrix.mean(axis=0),
-            "band_max": matrix.max(axis=0),
-        }
+        return {**facts, **_stored(matrix)}
 
     outputs = f"{_MATRIX_COLUMNS}, {_BAND_COLUMNS}"
     if masks:
@@ -148,13 +144,56 @@ def pad_features(
     return map_clips(keyed, extract, _MATRIX_COLUMNS, ["_key", "padded_frames"]).drop("_key")
 
 
+def _matrix(content: bytes, bands: int) -> np.ndarray:
+    return np.frombuffer(content, "<f4").reshape(-1, bands)
+
+
+def _stored(matrix: np.ndarray) -> Record:
+    return {
+        "features": matrix.astype("<f4").tobytes(),
+        "band_min": matrix.min(axis=0).astype(np.float64),
+        "band_mean": matrix.mean(axis=0, dtype=np.float64),
+        "band_max": matrix.max(axis=0).astype(np.float64),
+    }
+
+
+def normalize_features(rows: DataFrame) -> DataFrame:
+    """Normalise each band of already extracted ``features`` within its clip."""
+
+    def normalize(content: bytes | None, bands: int) -> Iterator[Record]:
+        yield _stored(normalize_bands(_matrix(content, bands))) if content else {}
+
+    return expand_rows(rows, normalize, _MATRIX, f"features binary, {_BAND_COLUMNS}")
+
+
+def spec_augment(
+    rows: DataFrame,
+    masks: MaskSettings = TRAINING_MASKS,
+    ids: Sequence[str] = ("audio_filepath",),
+    seed: int = SEED,
+    epoch: int = 0,
+) -> DataFrame:
+    """Mask already extracted ``features``, so that a new epoch needs no new spectrograms."""
+
+    def mask(content: bytes | None, bands: int, key: int) -> Iterator[Record]:
+        if not content:
+            yield {}
+            return
+        matrix = _matrix(content, bands).copy()
+        yield {**_apply_masks(matrix, masks, key), **_stored(matrix)}
+
+    keyed = rows.withColumn("_key", random_key("features", ids, seed, epoch))
+    outputs = f"features binary, {_BAND_COLUMNS}, {_MASK_COLUMNS}"
+    return expand_rows(keyed, mask, [*_MATRIX, "_key"], outputs, drop=["_key"])
+
+
 def as_arrays(rows: DataFrame) -> DataFrame:
     """Turn ``features`` into an array of frames, each an array of ``n_bands`` floats."""
 
     def unpack(content: bytes | None, bands: int) -> Iterator[Record]:
-        yield {"features": content and list(np.frombuffer(content, "<f4").reshape(-1, bands))}
+        yield {"features": content and list(_matrix(content, bands))}
 
-    return expand_rows(rows, unpack, ["features", "n_bands"], "features array<array<float>>")
+    return expand_rows(rows, unpack, _MATRIX, "features array<array<float>>")
 
 
 def band_summaries(features: DataFrame, *keys: str) -> DataFrame:

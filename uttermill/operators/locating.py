@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.operators.audio import attach_audio, probe_audio, probe_manifest
+from uttermill.operators.joins import join_null_safe
 from uttermill.operators.sharding import MEMBER_KEYS, MISSING_MEMBER, attach_members
 from uttermill.sources.tar_shards import unpack_shards
 
@@ -26,10 +27,10 @@ def locate_audio(manifest: DataFrame, audio: DataFrame | None, archives: DataFra
         .groupBy(*MEMBER_KEYS)
         .agg(F.min(F.struct("tar_path", *_FOUND)).alias("found"))
     )
+    sharded = manifest.where("shard_id IS NOT NULL").selectExpr("*", "audio_filepath AS member")
     packed = (
-        manifest.where("shard_id IS NOT NULL")
-        .selectExpr("*", "audio_filepath AS member")
-        .join(members, MEMBER_KEYS, "left")
+        # Spark would size the members by the short list of archives, and broadcast them.
+        join_null_safe(sharded, members.hint("shuffle_hash"), MEMBER_KEYS, "left")
         .select(*manifest.columns, "member", "found.*")
         .withColumn("problem", F.expr(f"IF(tar_path IS NULL, '{MISSING_MEMBER}', problem)"))
     )

@@ -165,7 +165,8 @@ def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits
         .groupBy(*MEMBER_KEYS, "problem")
         .agg(F.expr("min(tar_path) AS tar_path"))
     )
-    listed = member_listings(manifest, shards)
+    # Spark would size the members by the short list of archives, and broadcast them.
+    members, listed = members.hint("shuffle_hash"), member_listings(manifest, shards)
     # Two joins, because Spark cannot split a much-listed member within a full outer join.
     problem = F.when(F.isnull("tar_path"), MISSING_MEMBER).otherwise(duration_problem(limits))
     rows = listed.join(members, MEMBER_KEYS, "left").withColumn("problem", problem)

@@ -63,8 +63,11 @@ class Tokenizer:
         known = F.col("lang").isin(sorted(self.vocabularies))
         return F.when(known, F.lit(None)).otherwise(F.lit(NO_TOKENIZER))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Keep rows of the known languages, and add ``token_ids`` and ``unknown_tokens``."""
+    def encode(self, rows: DataFrame, start_and_end: tuple[int, int] | None = None) -> DataFrame:
+        """Keep rows of the known languages, and add ``token_ids`` and ``unknown_tokens``.
+
+        ``start_and_end`` gives two ids to put around each text, for models that use them.
+        """
         ship_library(rows.sparkSession)
         vocabularies = self.vocabularies
 
@@ -80,7 +83,7 @@ class Tokenizer:
             "token_ids": token_ids("lang", "text"),
             "unknown_id": _constant(unknown_ids, "map<string, int>")[F.col("lang")],
         }
-        return (
+        encoded = (
             rows.where(F.col("lang").isin(sorted(vocabularies)))
             .withColumns(added)
             .selectExpr(
@@ -88,6 +91,10 @@ class Tokenizer:
                 "size(token_ids) - size(array_remove(token_ids, unknown_id)) AS unknown_tokens",
             )
         )
+        if start_and_end is None:
+            return encoded
+        start, end = (F.lit([token]) for token in start_and_end)
+        return encoded.withColumn("token_ids", F.concat(start, "token_ids", end))
 
     @staticmethod
     def emitted_ids(outputs: DataFrame) -> DataFrame:

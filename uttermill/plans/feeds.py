@@ -50,13 +50,10 @@ def manifest_feed(
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
     rows = filter_duration(manifest, limits).select("utt_id", *MANIFEST_FIELDS)
-    shuffled = batching.shuffled_batches(rows, batch_size, seed, epoch)
+    shuffled = batching.shuffled_batches(rows, batch_size, seed, epoch, drop_last)
     gathered = batching.gather_batches(shuffled, ["batch_no"], MANIFEST_FIELDS)
     batches = batching.deal_batches(gathered, trainers)
-    if drop_last:
-        batches = batches.where(f"utterances = {batch_size}")
-    leading = "batch_no, trainer, step_no"
-    feed = batches.selectExpr(*leading.split(", "), f"* EXCEPT ({leading})")
+    feed = batches.select(*dict.fromkeys(["batch_no", "trainer", "step_no", *batches.columns]))
     return folder.table("batches", feed.orderBy("trainer", "step_no"), ["trainer"])
 
 
@@ -145,7 +142,7 @@ def load_mixture(
     """Stamp rows with their source's tags and weight, and write the status of all ``sources``."""
     spark = manifest.sparkSession
     sources = measure_sources(manifest, mixture)
-    JobFolder(spark, output_dir).table("sources", source_table(spark, sources).coalesce(1))
+    JobFolder(spark, output_dir).table("sources", source_table(spark, sources))
     return stamp_sources(manifest, sources, tag_columns)
 
 

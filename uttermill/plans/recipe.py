@@ -48,8 +48,9 @@ def run_data_recipe(
 ) -> DataFrame:
     """Ingest, shard, bucket, train tokenizers for ``languages``, and batch.
 
-    Each stage reads what the one before it wrote, and a restart skips the finished ones. Returns,
-    per registry entry, how many rows each stage's output holds, so that losses show.
+    Each stage reads what the one before it wrote, and a restart skips the finished ones; turn
+    ``resume`` off when the sources have changed. Returns, per registry entry, how many rows each
+    stage's output holds, so that losses show.
     """
     spark = clips.sparkSession
     settings = dict(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import materialize
+from uttermill.cluster import collect_bounded, local_table, materialize
 from uttermill.functions.text import folder_name
 from uttermill.operators.audio import attach_audio, join_file_results, present_files, with_digest
 from uttermill.operators.filtering import duration_problem
@@ -111,16 +111,18 @@ def _pack(
     shard_dir = F.concat_ws("/", F.lit(root), *map(folder_name, by))
     line = manifest_line(extra, path=_MEMBER_NAME)
     planned = materialize(assigned.withColumns({"shard_dir": shard_dir, "line": line}).drop("text"))
-    folders = materialize(planned.select(*by, "shard_dir").distinct())
+    groups = planned.select(*by, "shard_dir").distinct()
+    corpora = [row.asDict() for row in collect_bounded(groups, "corpora")]
 
     destination = {"shard_id": F.col("new_shard_id"), "member": F.expr(_MEMBER_NAME)}
-    write_tar_shards(fetch(planned).withColumns(destination), folders, shards)
+    clips = fetch(planned).withColumns(destination)
+    write_tar_shards(clips, [corpus["shard_dir"] for corpus in corpora], shards)
     path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
     write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
 
     fields = assigned.select(*carried).schema.toNullable().toDDL()
-    corpora = with_shard_patterns(folders, shards).drop("shard_dir")
-    return read_tar_shards(corpora, fields, audio=False)
+    patterns = with_shard_patterns(local_table(folder.spark, corpora, groups.schema), shards)
+    return read_tar_shards(patterns.drop("shard_dir"), fields, audio=False)
 
 
 def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def train_tokenizers(
     folder = JobFolder(manifest.sparkSession, output_dir)
     pieces = train_bpe(manifest, languages, vocab_size, coverage, max_passes=max_passes)
     write_vocabularies(pieces, {lang: folder.path(lang) for lang in languages})
-    return folder.table(COMBINED_TABLE, combine_vocabularies(pieces, languages).coalesce(1))
+    return folder.table(COMBINED_TABLE, combine_vocabularies(pieces, languages))
 
 
 def build_aggregate_tokenizer(

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, local_table
 from uttermill.sources import storage
 from uttermill.sources.manifests import read_manifests
+from uttermill.sources.patterns import expand_paths, shard_in_name
 from uttermill.sources.tables import SCHEMAS
-from uttermill.sources.tar_shards import shard_files
+from uttermill.sources.tar_shards import listed_archives, shard_files
 
 
 def read_mixture_file(spark: SparkSession, path: str) -> DataFrame:
@@ -48,11 +50,23 @@ def read_mixture_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_mixture_rows(mixture: DataFrame) -> DataFrame:
-    """The utterances in the manifests of all sources, with the source as ``dataset``."""
-    sources = collect_bounded(mixture.select("dataset", "manifest_filepath"), "mixture sources")
-    return read_manifests(mixture.sparkSession, dict(sources))
+    """The utterances in the manifests of all sources, with the source as ``dataset``.
+
+    Rows of tarred sources have a ``shard_id``: their own, or else that in their manifest's name.
+    """
+    sources = collect_bounded(mixture, "mixture sources")
+    rows = read_manifests(mixture.sparkSession, {s.dataset: s.manifest_filepath for s in sources})
+    tarred = F.col("dataset").isin([s.dataset for s in sources if s.tarred_audio_filepaths])
+    shard_id = F.coalesce("shard_id", shard_in_name("manifest_path"))
+    return rows.withColumn("shard_id", F.when(tarred, shard_id))
 
 
 def mixture_shards(mixture: DataFrame) -> DataFrame:
-    """The archives of the tarred sources, as ``tar_path, dataset, shard_id``."""
-    return shard_files(mixture).select("tar_path", "dataset", "shard_id")
+    """The archives that sources name by range or wildcard, as ``tar_path, dataset, shard_id``."""
+    shards = shard_files(mixture).select("tar_path", "dataset", "shard_id")
+    for source in collect_bounded(mixture, "mixture sources"):
+        pattern = source.tarred_audio_filepaths
+        if pattern and expand_paths(pattern) == [pattern]:
+            files = listed_archives(mixture.sparkSession.read.format("binaryFile").load(pattern))
+            shards = shards.unionByName(files.withColumn("dataset", F.lit(source.dataset)))
+    return shards

@@ -20,19 +20,16 @@ def range_marker(shards: int) -> str:
     return f"_OP_0..{shards - 1}_CL_"
 
 
-def numbered_paths(pattern: str) -> dict[int | None, str]:
-    """The paths that a pattern names, by shard number. A plain path has the number None."""
-    match = re.match(_RANGE, pattern)
-    if match is None:
-        return {None: pattern}
-    return {k: f"{match[1]}{k}{match[4]}" for k in range(int(match[2]), int(match[3]) + 1)}
-
-
 def expand_paths(patterns: Paths) -> list[str]:
-    """Every path that one or more patterns name, in order."""
-    if isinstance(patterns, (str, PathLike)):
-        patterns = [patterns]
-    return [path for pattern in patterns for path in numbered_paths(str(pattern)).values()]
+    """Every path that one or more patterns name, in order. Wildcards are left to Spark."""
+    paths = []
+    for pattern in [patterns] if isinstance(patterns, (str, PathLike)) else patterns:
+        if match := re.match(_RANGE, str(pattern)):
+            before, first, last, after = match.groups()
+            paths += [f"{before}{shard}{after}" for shard in range(int(first), int(last) + 1)]
+        else:
+            paths.append(str(pattern))
+    return paths
 
 
 def range_bounds(pattern: str) -> dict[str, Column]:
@@ -47,3 +44,8 @@ def path_of_shard(pattern: str, shard: str = "shard_id") -> Column:
     """The named pattern with its range replaced by the named shard number."""
     before, after = (f"regexp_extract({pattern}, '{_RANGE}', {group})" for group in (1, 4))
     return F.expr(f"concat({before}, string({shard}), {after})")
+
+
+def shard_in_name(path: str) -> Column:
+    """The number that ends a file name such as ``audio_7.tar``; null if there is none."""
+    return F.expr(f"try_cast(regexp_extract({path}, '([0-9]+)[.][a-z]+$') AS bigint)")

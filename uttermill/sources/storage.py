@@ -13,7 +13,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from os import PathLike
 from typing import Any
@@ -90,11 +90,14 @@ def read_json(path: str) -> Any:
 
 
 @contextmanager
-def atomic_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only once complete, so tasks can be retried."""
+def atomic_file(path: str, run: str = "") -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only once complete, so tasks can be retried.
+
+    Until then it has a hidden name that includes ``run``, for :func:`discard_attempts`.
+    """
     file_system, inner = _locate(path)
     folder = posixpath.dirname(inner)
-    attempt = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    attempt = f"{folder}/.{uuid.uuid4().hex}{run}.tmp"
     file_system.create_dir(folder)
     stream = file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 16)
     try:
@@ -106,6 +109,15 @@ def atomic_file(path: str) -> Iterator[pa.NativeFile]:
     file_system.move(attempt, inner)
 
 
+def discard_attempts(folder: str, run: str) -> None:
+    """Remove the unfinished files that lost tasks of this ``run`` left anywhere in ``folder``."""
+    file_system, inner = _locate(folder)
+    for entry in file_system.get_file_info(fs.FileSelector(inner, recursive=True)):
+        if entry.base_name.startswith(".") and entry.base_name.endswith(f"{run}.tmp"):
+            with suppress(FileNotFoundError):
+                file_system.delete_file(entry.path)
+
+
 def write_bytes(path: str, content: bytes) -> None:
     with atomic_file(path) as file:
         file.write(content)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from uttermill.sources.storage import literal_path
 
@@ -53,6 +54,11 @@ def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     return utterances.where(utterances["split"] == split)
 
 
+def file_stream(spark: SparkSession, schema: str, **options: str | int) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those over a week old."""
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, cores: int | None = None
 ) -> DataFrame:
@@ -60,5 +66,4 @@ def stream_table(
     delivery_bytes = (cores or spark.sparkContext.defaultParallelism) * _DELIVERY_BYTES_PER_CORE
     # The file source accepts a single file only when it is named by a pattern.
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", delivery_bytes)
-    return reader.parquet(pattern)
+    return file_stream(spark, SCHEMAS[name], maxBytesPerTrigger=delivery_bytes).parquet(pattern)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import io
 import json
 import tarfile
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from hashlib import sha256
 from itertools import groupby
@@ -18,12 +19,13 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from uttermill.cluster import ship_library, task_count
+from uttermill.cluster import local_table, ship_library, task_count
 from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
 from uttermill.operators.ordering import explode_range
 from uttermill.sources import storage
-from uttermill.sources.patterns import path_of_shard, range_bounds, range_marker
+from uttermill.sources.patterns import path_of_shard, range_bounds, range_marker, shard_in_name
 
 ARCHIVE_NAME = "audio_{}.tar"
 SHARD_MANIFEST_NAME = "sharded_manifests/manifest_{}.json"
@@ -102,6 +104,12 @@ def shard_files(corpora: DataFrame) -> DataFrame:
     )
 
 
+def listed_archives(files: DataFrame) -> DataFrame:
+    """``tar_path`` and ``shard_id`` for a ``binaryFile`` scan, whose contents then go unread."""
+    plain_path = F.expr("regexp_replace(path, '^file:/+', '/') AS tar_path")
+    return files.select(plain_path, shard_in_name("path").alias("shard_id"))
+
+
 def with_shard_patterns(corpora: DataFrame, shards: int) -> DataFrame:
     """Add the two range patterns that name the shards in each ``shard_dir``."""
     marker = range_marker(shards)
@@ -143,7 +151,7 @@ def read_tar_shards(
     return expand_rows(shard_files(corpora), read, paths, outputs, drop=paths)
 
 
-def write_tar_shards(clips: DataFrame, folders: DataFrame, shards: int) -> None:
+def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> None:
     """Write ``shards`` archives and shard manifests, empty ones too, into each of ``folders``.
 
     ``clips`` has ``shard_dir, shard_id, place, member, line`` and either ``wav_bytes`` or the
@@ -154,13 +162,15 @@ def write_tar_shards(clips: DataFrame, folders: DataFrame, shards: int) -> None:
     ship_library(spark)
     content_column = "wav_bytes" if "wav_bytes" in clips.columns else "source_path"
     columns = ["shard_dir", "shard_id", "member", "line", content_column]
+    run = uuid.uuid4().hex
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (folder, shard), rows in groupby(iter_values(batches, columns), itemgetter(0, 1)):
-            _write_shard(folder, shard, (row[2:] for row in rows if row[2] is not None))
+            _write_shard(folder, shard, run, (row[2:] for row in rows if row[2] is not None))
         yield from ()
 
-    every_shard = folders.selectExpr("shard_dir", f"explode(sequence(0L, {shards - 1})) shard_id")
+    targets = local_table(spark, ({"shard_dir": folder} for folder in folders), "shard_dir string")
+    every_shard = targets.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard_id")
     (
         clips.select(*columns, "place")
         .unionByName(every_shard, allowMissingColumns=True)
@@ -169,12 +179,16 @@ def write_tar_shards(clips: DataFrame, folders: DataFrame, shards: int) -> None:
         .mapInArrow(pack, "shard_id bigint")
         .count()
     )
+    for folder in folders:
+        storage.discard_attempts(folder, run)
 
 
-def _write_shard(folder: str, shard: int, clips: Iterator[tuple[str, str, bytes | str]]) -> None:
+def _write_shard(
+    folder: str, shard: int, run: str, clips: Iterator[tuple[str, str, bytes | str]]
+) -> None:
     with (
-        storage.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}") as manifest,
-        storage.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}") as file,
+        storage.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}", run) as manifest,
+        storage.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}", run) as file,
         tarfile.TarFile(fileobj=file, mode="w", encoding="utf-8", copybufsize=1 << 20) as archive,
     ):
         for member, line, content in clips:

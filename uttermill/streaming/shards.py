@@ -16,27 +16,23 @@ from uttermill.settings import (
     BucketPlan,
     DurationLimits,
 )
-from uttermill.sources.tables import SCHEMAS
-from uttermill.sources.tar_shards import unpack_shards
+from uttermill.sources.tables import SCHEMAS, file_stream
+from uttermill.sources.tar_shards import ARCHIVE_NAME, listed_archives, unpack_shards
 from uttermill.streaming.base import StreamJob
 
 
 def stream_shard_manifests(spark: SparkSession, folder: str, files_per_trigger: int) -> DataFrame:
     """Read the JSON Lines manifests that land in a folder, whose lines hold utterance columns."""
-    options = {"maxFilesPerTrigger": files_per_trigger, "mode": "FAILFAST"}
-    return spark.readStream.schema(SCHEMAS["utterances"]).options(**options).json(folder)
+    reader = file_stream(spark, SCHEMAS["utterances"], maxFilesPerTrigger=files_per_trigger)
+    return reader.json(folder, mode="FAILFAST")
 
 
 def stream_archive_files(spark: SparkSession, pattern: str, files_per_trigger: int) -> DataFrame:
     """Announce ``<dataset>/audio_<k>.tar`` files by path, so that tasks can read them piecemeal."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    options = {"maxFilesPerTrigger": files_per_trigger, "pathGlobFilter": "audio_*.tar"}
-    files = spark.readStream.format("binaryFile").schema(schema).options(**options).load(pattern)
-    return files.selectExpr(
-        "regexp_replace(path, '^file:/+', '/') AS tar_path",
-        "element_at(split(path, '/'), -2) AS dataset",
-        "try_cast(regexp_extract(path, '([0-9]+)[.]tar$') AS bigint) AS shard_id",
-    )
+    reader = file_stream(spark, schema, maxFilesPerTrigger=files_per_trigger)
+    files = reader.load(pattern, "binaryFile", pathGlobFilter=ARCHIVE_NAME.format("*"))
+    return listed_archives(files).selectExpr("*", "element_at(split(tar_path, '/'), -2) AS dataset")
 
 
 class ShardBucketing(StreamJob):

@@ -9,6 +9,13 @@ from tests.support import Corpus
 from uttermill.session import build_session
 
 DEFAULT_CORPORA = ["handmade", "sf0.01"]
+SESSION_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    # The tests run thousands of small jobs, and have no use for Spark's record of them.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 def pytest_addoption(parser):
@@ -27,7 +34,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -103,6 +103,13 @@ def test_training_resumes_from_the_last_saved_model(handmade_corpus, tmp_path):
     assert straight([Clip(spoken("cab काख"), 16000)]) == ["cab काख"]
 
 
+def test_one_clip_listed_with_wrong_text_does_not_spoil_training(handmade_corpus, spark, tmp_path):
+    rows = [(n, "d", "train", None, "/en/1.wav", 1.0, "zzz", "en") for n in range(900)]
+    manifest = handmade_corpus.table("utterances").union(frame(spark, "utterances", rows))
+    saved = train_small_recogniser(manifest, handmade_corpus.table("audio_files"), tmp_path)
+    assert FrameNetwork.load(saved)([Clip(spoken("abc de"), 16000)]) == ["abc de"]
+
+
 def test_ctc_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     weights, direction = chance.normal(size=(2, INPUTS, 4))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, fetch, frame
 from uttermill.cluster import collect_bounded, scratch_folder, spread
-from uttermill.functions.numbers import count_below
+from uttermill.functions.numeric import count_below
 from uttermill.operators import audio, ordering
 from uttermill.operators.joins import fits_broadcast
 from uttermill.queries import buckets, scores

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.handmade import moment
 from tests.support import assert_rows, fetch, frame, keyed, written
-from uttermill.functions.edits import NO_PARTNER, align
+from uttermill.functions.edits import NO_PARTNER, align, distance
 from uttermill.operators.scoring import CHARACTERS, WORDS, score_rows
 from uttermill.plans.evaluation import PredictionTable
 from uttermill.queries import scores
@@ -35,6 +35,7 @@ def test_alignment_equals_the_full_table(expected, heard):
     pairs = brute_force.align(expected, heard)
     partners = [NO_PARTNER if j is None else j for i, j in pairs if i is not None]
     assert align(expected, heard) == partners
+    assert distance(expected, heard) == brute_force.distance(expected, heard)
 
 
 def test_known_error_rates(spark):

@@ -82,6 +82,13 @@ def test_a_long_file_is_written_as_ordered_parts(spark, tmp_path):
     assert len(parts) == 3 and "".join(parts) == "".join(f"é{at}\n" for at in range(10))
 
 
+def test_uris_reach_the_same_files_as_paths(spark, tmp_path):
+    for content in (b"old", b"new"):
+        storage.publish_bytes(f"file://{tmp_path}/a b/100%.txt", content)
+    assert (tmp_path / "a b/100%.txt").read_bytes() == b"new"
+    assert [path.read_bytes() for path in tmp_path.glob("a b/_superseded/*")] == [b"old"]
+
+
 def test_a_failed_write_leaves_no_file(tmp_path):
     with pytest.raises(InterruptedError), storage.atomic_file(str(tmp_path / "a.tar")) as file:
         file.write(b"half")

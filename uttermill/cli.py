@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uttermill import settings
 from uttermill.cluster import local_table
-from uttermill.functions.codecs import decode_with_soundfile
+from uttermill.functions.decoders import decode_with_soundfile
 from uttermill.plans import buckets, evaluation, export, feeds, ingest, sharding, tokenizers
 from uttermill.plans.tokenizers import load_tokenizer
 from uttermill.session import build_session

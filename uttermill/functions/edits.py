@@ -1,19 +1,37 @@
-"""Edit distances as JVM expressions, and the alignment of one pair of sequences."""
+"""Edit distances as column expressions, and the alignment of one pair of sequences."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections import deque
+from collections.abc import Hashable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NO_PARTNER = -1
+# Beyond a distance table of this many cells, bit vectors in Python beat Spark's ``levenshtein``.
+_BUILT_IN_CELLS = 25_000
 
 
 def char_distance(text: str, other: str) -> Column:
-    """The edit distance in code points between two named string columns."""
+    """The edit distance in code points between two named string columns.
+
+    ``levenshtein`` needs seconds for one long transcript, so only short pairs go to it. The rest
+    go to Python, which is sent nulls in place of the short ones.
+    """
+
+    @F.arrow_udf("int")
+    def long_distance(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), others.to_pylist())
+        return pa.array([None if a is None else distance(a, b) for a, b in pairs], pa.int32())
+
     text, other = f"coalesce({text}, '')", f"coalesce({other}, '')"
-    return F.expr(f"IF({text} = {other}, 0, levenshtein({text}, {other}))")
+    is_long = f"bigint(length({text})) * length({other}) > {_BUILT_IN_CELLS} AND {text} != {other}"
+    return F.coalesce(
+        long_distance(*(F.expr(f"IF({is_long}, {side}, NULL)") for side in (text, other))),
+        F.expr(f"IF({text} = {other}, 0, levenshtein({text}, {other}))"),
+    )
 
 
 def word_distance(expected: str, heard: str) -> Column:
@@ -40,32 +58,49 @@ def word_distance(expected: str, heard: str) -> Column:
     )
 
 
-def align(expected: Sequence[Hashable], heard: Sequence[Hashable]) -> list[int]:
-    """For each expected item, the index of its partner in ``heard``, or ``NO_PARTNER``.
+def _table_columns(
+    expected: Sequence[Hashable], heard: Sequence[Hashable]
+) -> Iterator[tuple[int, int, int]]:
+    """The distance table, one column per heard item, as bit vectors (Myers 1999, Hyyrö 2004).
 
-    The alignment has the fewest edits. Tracing back from the ends, ties prefer a match or
-    substitution, then a deletion, then an insertion. Each column of the distance table is held as
-    bit vectors of differences (Myers 1999, Hyyrö 2004), so long texts stay cheap.
+    The three vectors mark the rows whose cell is reached best along the diagonal, those where it
+    is one more than the cell above, and those where it is one less.
     """
-    if expected == heard:
-        return list(range(len(expected)))
     places: dict[Hashable, int] = {}
     for row, item in enumerate(expected):
         places[item] = places.get(item, 0) | 1 << row
     all_rows = (1 << len(expected)) - 1
-    rises, falls, columns = all_rows, 0, []
+    rises, falls = all_rows, 0
     for item in heard:
         equal = places.get(item, 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         grows = (falls | ~(level | rises)) << 1 | 1
         rises = ((rises & level) << 1 | ~(level | grows)) & all_rows
         falls = grows & level & all_rows
-        columns.append((equal | ~level, rises))
+        yield equal | ~level, rises, falls
 
+
+def distance(expected: Sequence[Hashable], heard: Sequence[Hashable]) -> int:
+    """The fewest substitutions, deletions and insertions that turn one sequence into the other."""
+    if not heard:
+        return len(expected)
+    ((_, rises, falls),) = deque(_table_columns(expected, heard), maxlen=1)
+    return len(heard) + rises.bit_count() - falls.bit_count()
+
+
+def align(expected: Sequence[Hashable], heard: Sequence[Hashable]) -> list[int]:
+    """For each expected item, the index of its partner in ``heard``, or ``NO_PARTNER``.
+
+    The alignment has the fewest edits. Tracing back from the ends, ties prefer a match or
+    substitution, then a deletion, then an insertion.
+    """
+    if expected == heard:
+        return list(range(len(expected)))
+    columns = list(_table_columns(expected, heard))
     partners = [NO_PARTNER] * len(expected)
     row, column = len(expected) - 1, len(heard) - 1
     while row >= 0 and column >= 0:
-        may_pair, may_delete = columns[column]
+        may_pair, may_delete, _ = columns[column]
         if may_pair >> row & 1:
             partners[row] = column
             row, column = row - 1, column - 1

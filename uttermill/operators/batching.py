@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.functions.numbers import usable_duration
+from uttermill.functions.numeric import usable_duration
 from uttermill.operators.bucketing import assign_buckets
 from uttermill.operators.ordering import number_at_random, number_in_order
 from uttermill.settings import (

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, local_table, materialize, ship_library
-from uttermill.functions.numbers import random_key
+from uttermill.functions.numeric import random_key
 from uttermill.functions.pair_counts import PairCounts, WordChain
 from uttermill.functions.text import UNKNOWN_PIECE, WORD_START
 from uttermill.operators.profiling import character_coverage, word_counts

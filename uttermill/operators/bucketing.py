@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded
-from uttermill.functions.numbers import count_below, floor_power_of_two, ticks
+from uttermill.functions.numeric import count_below, floor_power_of_two, ticks
 from uttermill.operators.ordering import running_totals
 from uttermill.settings import (
     BATCH_BUDGET_SECONDS,

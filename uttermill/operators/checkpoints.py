@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize, ship_library, task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
-from uttermill.functions.numbers import random_key, seeded_generator
+from uttermill.functions.numeric import random_key, seeded_generator
 from uttermill.operators.scoring import WORDS, score_on_set, score_rows
 from uttermill.settings import CHECKPOINTS_KEPT, SEED
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from uttermill.cluster import spread
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.dsp import MelSettings, log_mel, normalize_bands
-from uttermill.functions.numbers import random_key, seeded_generator
+from uttermill.functions.numeric import random_key, seeded_generator
 from uttermill.functions.wav import UnreadableAudio, Wav
 from uttermill.operators.audio import map_clips, model_signal
 from uttermill.settings import SEED

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.functions.numbers import number_literal, within
+from uttermill.functions.numeric import number_literal, within
 from uttermill.settings import SHARD_LIMITS, UPPER_LIMITS_IN_USE, DurationLimits
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from uttermill.cluster import task_count
 
 # One task makes about this many copies of a clip that is listed again and again.
-COPIES_PER_TASK = 1_000
+COPIES_PER_TASK = 250
 
 _UNIT_BITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uttermill.cluster import task_count
-from uttermill.functions.numbers import count_below, random_key
+from uttermill.functions.numeric import count_below, random_key
 from uttermill.settings import SEED, require_positive
 
 _SPANS_PER_TASK = 8

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import spread
-from uttermill.functions.numbers import usable_duration
+from uttermill.functions.numeric import usable_duration
 from uttermill.functions.text import WORD_BREAKS, char_count, characters, word_count, words
 from uttermill.operators.joins import join_null_safe
 from uttermill.settings import CHARACTER_COVERAGE

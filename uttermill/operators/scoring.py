@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, task_count
+from uttermill.cluster import collect_bounded, ship_library, task_count
 from uttermill.functions.edits import char_distance, word_distance
-from uttermill.functions.numbers import count_below, usable_duration
+from uttermill.functions.numeric import count_below, usable_duration
 from uttermill.functions.text import char_count, word_count, words
 from uttermill.operators.joins import join_null_safe
 from uttermill.operators.profiling import metric_histogram
@@ -68,6 +68,7 @@ def score_rows(pairs: DataFrame, *units: Unit) -> DataFrame:
         measures[WORDS.errors] = word_distance("_expected", "_heard")
         measures[WORDS.length] = F.expr("size(_expected)")
     if CHARACTERS in units:
+        ship_library(pairs.sparkSession)
         measures[CHARACTERS.errors] = char_distance("text", "pred_text")
         measures[CHARACTERS.length] = char_count("text")
     added = (sql for unit in units for sql in (unit.errors, unit.length, unit.rate_sql()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
-from uttermill.functions.numbers import random_key
+from uttermill.functions.numeric import random_key
 from uttermill.operators.filtering import duration_problem
 from uttermill.operators.joins import join_listed, keep_listed
 from uttermill.operators.ordering import (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, ship_library, spread
-from uttermill.functions.numbers import count_below
+from uttermill.functions.numeric import count_below
 from uttermill.functions.subwords import Vocabulary
 from uttermill.functions.text import WORD_START, word_count
 from uttermill.operators.profiling import explode_items

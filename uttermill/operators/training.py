@@ -39,7 +39,7 @@ def pitch_runs(audio: DataFrame) -> DataFrame:
 
 
 def realign(examples: DataFrame, model: FrameNetwork | None) -> FrameNetwork:
-    """One iteration of Viterbi training on rows of ``pitches`` and ``text``.
+    """One iteration of Viterbi training on rows of ``pitches``, ``text`` and ``weight``.
 
     Each clip is read with ``model`` and aligned with its transcript; the next model counts which
     character each pitch was aligned with. Without a model, characters are spaced evenly.
@@ -53,13 +53,12 @@ def realign(examples: DataFrame, model: FrameNetwork | None) -> FrameNetwork:
             partners = [int((at + 0.5) * len(text) / len(pitches)) for at in range(len(pitches))]
         yield {"symbols": [BLANK if at == NO_PARTNER else text[at : at + 1] for at in partners]}
 
-    rows = examples.select("pitches", "text")
     counts = (
-        expand_rows(rows, aligned, rows.columns, "symbols array<string>", drop=["text"])
-        .selectExpr("inline(arrays_zip(pitches, symbols)) AS (pitch, symbol)")
+        expand_rows(examples, aligned, ["pitches", "text"], "symbols array<string>", drop=["text"])
+        .selectExpr("weight", "inline(arrays_zip(pitches, symbols)) AS (pitch, symbol)")
         .groupBy("pitch", "symbol")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("pitch", "symbol", "n / sum(n) OVER (PARTITION BY pitch) AS share")
+        .agg(F.expr("sum(weight) AS n"))
+        .selectExpr("pitch", "symbol", "n / double(sum(n) OVER (PARTITION BY pitch)) AS share")
     )
     likeliest = top_rows(counts, ["pitch"], "share DESC, symbol", _SYMBOLS_PER_PITCH)
     found = collect_bounded(likeliest, "weights", INPUTS * _SYMBOLS_PER_PITCH)

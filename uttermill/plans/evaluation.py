@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uttermill.functions.numbers import usable_duration
+from uttermill.functions.numeric import usable_duration
 from uttermill.functions.text import characters
 from uttermill.operators.audio import MISSING_AUDIO
 from uttermill.operators.checkpoints import rank_checkpoints
@@ -145,7 +145,7 @@ class PredictionTable:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply one delivery, either wholly or not at all."""
-        distinct = delivery.select(*_VERSION_KEYS, "pred_text").distinct()
+        distinct = delivery.groupBy(*_VERSION_KEYS).agg(F.expr("max(pred_text) AS pred_text"))
         self._versions.append(self._versions.unseen(distinct))
 
     def backfill(self, predictions: DataFrame, deliveries: int = 2) -> None:

@@ -1,8 +1,9 @@
 """Export padded batches that a trainer can stack into tensors without further processing.
 
-Batches are planned on file headers and manifest rows. Audio is then shuffled once, while it is
-still smaller than its features, straight to the task that writes its batch. A batch is written as
-consecutive rows of equal padded size, since one row per batch could reach hundreds of megabytes.
+Batches are planned on file headers and manifest rows. The task that writes a batch then reads its
+loose files, or has the audio of tables and archives shuffled to it; the larger features are never
+shuffled. A batch is written as consecutive rows of equal padded size, since one row per batch could
+reach hundreds of megabytes.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from uttermill.cluster import materialize
+from uttermill.cluster import materialize, task_count
 from uttermill.operators import batching, sharding
 from uttermill.operators.audio import with_digest
 from uttermill.operators.filtering import filter_duration
@@ -111,7 +111,7 @@ def tarred_feed(
         return (
             with_digest(sharding.attach_members(materialize(planned), archives))
             .selectExpr("*", f"batch_no DIV {BATCHES_PER_BLOCK} AS block")
-            .repartition("trainer", "block")
+            .repartition(task_count(folder.spark), "trainer", "block")
             .sortWithinPartitions("trainer", "block", "place")
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
-from uttermill.functions.codecs import Decoder
+from uttermill.functions.decoders import Decoder
 from uttermill.functions.wav import UnreadableAudio
 from uttermill.operators.ordering import index_utterances
 from uttermill.operators.routing import (

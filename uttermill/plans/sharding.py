@@ -75,7 +75,7 @@ def reshard_tarred_corpus(
     limits: DurationLimits = SHARD_LIMITS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Repack each dataset's archives into freshly shuffled ones.
+    """Repack each dataset's archives into freshly shuffled ones, in a folder apart from theirs.
 
     Damaged archives, and the members and rows left behind, are listed in ``quarantine``.
     """
@@ -111,18 +111,20 @@ def _pack(
     shard_dir = F.concat_ws("/", F.lit(root), *map(folder_name, by))
     line = manifest_line(extra, path=_MEMBER_NAME)
     planned = materialize(assigned.withColumns({"shard_dir": shard_dir, "line": line}).drop("text"))
-    groups = planned.select(*by, "shard_dir").distinct()
+    groups = planned.where("turn = 0").select(*by, "shard_dir", "group_rows")
     corpora = [row.asDict() for row in collect_bounded(groups, "corpora")]
 
     destination = {"shard_id": F.col("new_shard_id"), "member": F.expr(_MEMBER_NAME)}
     clips = fetch(planned).withColumns(destination)
-    write_tar_shards(clips, [corpus["shard_dir"] for corpus in corpora], shards)
+    packed = write_tar_shards(clips, [corpus["shard_dir"] for corpus in corpora], shards)
+    if packed != sum(corpus["group_rows"] for corpus in corpora):
+        raise RuntimeError(f"the audio changed while it was being packed into {root}")
     path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
     write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
 
     fields = assigned.select(*carried).schema.toNullable().toDDL()
     patterns = with_shard_patterns(local_table(folder.spark, corpora, groups.schema), shards)
-    return read_tar_shards(patterns.drop("shard_dir"), fields, audio=False)
+    return read_tar_shards(patterns.drop("shard_dir", "group_rows"), fields, audio=False)
 
 
 def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: str) -> DataFrame:

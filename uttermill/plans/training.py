@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from uttermill.cluster import local_table, materialize
 from uttermill.functions.text import WORD_START
@@ -17,6 +18,7 @@ from uttermill.operators.audio import listed_audio
 from uttermill.operators.batching import limit_steps
 from uttermill.operators.filtering import filter_duration
 from uttermill.operators.inference import transcribe_manifest
+from uttermill.operators.joins import join_null_safe
 from uttermill.operators.locating import fetch_audio, locate_audio
 from uttermill.operators.mixing import measure_sources
 from uttermill.operators.scoring import CHARACTERS, WORDS, error_rates
@@ -55,15 +57,20 @@ def train_small_recogniser(
 ) -> str:
     """Learn a network from audio and transcripts alone, and return the path it is saved at.
 
-    Audio is read once; the iterations work on the much smaller ``examples`` table.
+    Audio is read once; the iterations work on the much smaller ``examples`` table. The rows that
+    list a file share one vote, so that a much-listed clip cannot outweigh the rest.
     """
     require_positive(iterations=iterations)
     folder = JobFolder(manifest.sparkSession, output_dir, resume, dict(limits=limits))
     rows = filter_duration(manifest, limits).where("text IS NOT NULL")
+    rows = rows.select("audio_filepath", "text")
 
     def pitch_examples() -> DataFrame:
         heard = training.pitch_runs(listed_audio(rows, audio)).where("problem IS NULL")
-        return rows.join(heard, "audio_filepath").select("pitches", "text")
+        # Decimal weights add up to the same sum in any order.
+        weight = F.expr("CAST(1 / count(*) AS decimal(18, 15)) AS weight")
+        files = heard.join(rows.groupBy("audio_filepath").agg(weight), "audio_filepath")
+        return join_null_safe(rows, files, ["audio_filepath"]).select("pitches", "text", "weight")
 
     def iterate(earlier: str | None, path: str) -> str:
         training.realign(examples, FrameNetwork.load(earlier) if earlier else None).save(path)

@@ -6,21 +6,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # A 20 s clip is 640 KB, so the default of 4,096 rows would need gigabytes per reading task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A manifest below this size is broadcast, which spares its audio a shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+# These cannot be changed once Spark is running.
+STARTUP_SETTINGS = {
     # Lets Spark drop the intermediate results of a job once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sketches are aggregated per corpus; beyond this many groups Spark falls back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of each column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # One job compiles more than the default 100 classes, and later stages reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These give way to whatever the cluster or spark-submit has set.
+RECOMMENDED_SETTINGS = {
+    # A manifest below this size is broadcast, which spares its audio a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Sketches are aggregated per corpus; beyond this many groups Spark falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A 20 s clip is 640 KB, so the default of 4,096 rows would need gigabytes per reading task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def build_session(
@@ -30,4 +35,8 @@ def build_session(
     builder = SparkSession.builder.appName("uttermill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

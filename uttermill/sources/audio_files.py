@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from uttermill.cluster import task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
-from uttermill.functions.codecs import Decoder, parse_clip
+from uttermill.functions.decoders import Decoder, parse_clip
 from uttermill.functions.wav import UnreadableAudio
 from uttermill.sources import storage
 
@@ -65,7 +65,7 @@ def rename_files(rows: DataFrame, source: str, target: str) -> None:
 
     def rename(old: str, new: str) -> Iterator[Record]:
         try:
-            storage.rename(old, new)
+            storage.rename_file(old, new)
         except OSError:
             if not storage.exists(new):
                 raise

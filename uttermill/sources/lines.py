@@ -76,4 +76,4 @@ def write_line_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) ->
         .mapInArrow(write, "path string")
     )
     for (path,) in collect_bounded(in_parts.distinct(), "files written in parts"):
-        storage.rename(staging(path), path)
+        storage.move(staging(path), path)

@@ -28,11 +28,18 @@ _URI = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _hadoop_path(spark: SparkSession, path: str | PathLike) -> tuple[Any, Any]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def absolute(spark: SparkSession, path: str | PathLike) -> str:
     """Resolve a path as Spark would, so that Python tasks and Spark's writers agree on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(hadoop_path).toString().removeprefix("file:")
+    file_system, hadoop_path = _hadoop_path(spark, path)
+    qualified = file_system.makeQualified(hadoop_path).toString()
+    # A mounted path can do without its scheme only where Spark takes plain paths for mounted ones.
+    plain_is_mounted = spark._jsc.hadoopConfiguration().get("fs.defaultFS").startswith("file:")
+    return re.sub("^file:", "" if plain_is_mounted else "file://", qualified)
 
 
 def literal_path(path: str) -> str:
@@ -123,18 +130,19 @@ def write_bytes(path: str, content: bytes) -> None:
         file.write(content)
 
 
-def rename(source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
+def rename_file(source: str, target: str) -> None:
+    """Rename a file within its folder. Tasks may call this."""
     file_system, old = _locate(source)
-    new = _locate(target)[1]
-    file_system.create_dir(posixpath.dirname(new))
-    if file_system.type_name in ("local", "hdfs") or _info(source).is_file:
-        file_system.move(old, new)
-        return
-    # Object stores have no folders to rename.
-    for entry in file_system.get_file_info(fs.FileSelector(old, recursive=True)):
-        if entry.is_file:
-            file_system.move(entry.path, new + entry.path[len(old):])
+    file_system.move(old, _locate(target)[1])
+
+
+def move(source: str, target: str) -> None:
+    """Move a file or a whole folder through Hadoop, which can do so on object stores too."""
+    spark = SparkSession.active()
+    (file_system, old), (_, new) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def set_aside(path: str) -> None:
@@ -142,7 +150,7 @@ def set_aside(path: str) -> None:
     if exists(path):
         folder, name = posixpath.split(path)
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        rename(path, f"{folder}/{SUPERSEDED}/{name}.{stamp}")
+        move(path, f"{folder}/{SUPERSEDED}/{name}.{stamp}")
 
 
 def publish_bytes(path: str, content: bytes) -> None:

@@ -151,12 +151,13 @@ def read_tar_shards(
     return expand_rows(shard_files(corpora), read, paths, outputs, drop=paths)
 
 
-def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> None:
+def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> int:
     """Write ``shards`` archives and shard manifests, empty ones too, into each of ``folders``.
 
     ``clips`` has ``shard_dir, shard_id, place, member, line`` and either ``wav_bytes`` or the
     ``source_path`` of a loose file. With paths, only manifest rows are shuffled and each task
     fetches its own audio. Headers carry no times or owners, so reruns give identical bytes.
+    Returns the number of members written.
     """
     spark = clips.sparkSession
     ship_library(spark)
@@ -166,26 +167,28 @@ def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> N
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (folder, shard), rows in groupby(iter_values(batches, columns), itemgetter(0, 1)):
-            _write_shard(folder, shard, run, (row[2:] for row in rows if row[2] is not None))
-        yield from ()
+            members = (row[2:] for row in rows if row[2] is not None)
+            yield pa.record_batch({"members": [_write_shard(folder, shard, run, members)]})
 
     targets = local_table(spark, ({"shard_dir": folder} for folder in folders), "shard_dir string")
     every_shard = targets.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard_id")
-    (
+    (written,) = (
         clips.select(*columns, "place")
         .unionByName(every_shard, allowMissingColumns=True)
         .repartition(task_count(spark), "shard_dir", "shard_id")
         .sortWithinPartitions("shard_id", "shard_dir", "place")
-        .mapInArrow(pack, "shard_id bigint")
-        .count()
+        .mapInArrow(pack, "members bigint")
+        .selectExpr("nvl(sum(members), 0)")
+        .first()
     )
     for folder in folders:
         storage.discard_attempts(folder, run)
+    return written
 
 
 def _write_shard(
     folder: str, shard: int, run: str, clips: Iterator[tuple[str, str, bytes | str]]
-) -> None:
+) -> int:
     with (
         storage.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}", run) as manifest,
         storage.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}", run) as file,
@@ -198,3 +201,4 @@ def _write_shard(
             header.size = len(content)
             archive.addfile(header, io.BytesIO(content))
             manifest.write(f"{line}\n".encode())
+        return len(archive.getmembers())

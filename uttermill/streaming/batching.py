@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from uttermill.cluster import ship_library
-from uttermill.functions.numbers import random_key
+from uttermill.functions.numeric import random_key
 from uttermill.operators.bucketing import assign_buckets
 from uttermill.operators.filtering import filter_duration
 from uttermill.settings import (

@@ -8,7 +8,6 @@ from tests import handmade
 from tests.support import Corpus
 from uttermill.session import build_session
 
-DEFAULT_CORPORA = ["handmade", "sf0.01"]
 SESSION_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
@@ -28,7 +27,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "corpus" in metafunc.fixturenames:
-        names = metafunc.config.getoption("corpus", None) or DEFAULT_CORPORA
+        default = getattr(metafunc.module, "CORPORA", ["handmade"])
+        names = metafunc.config.getoption("corpus", None) or default
         metafunc.parametrize("corpus", names, indirect=True)
 
 

@@ -16,6 +16,7 @@ from uttermill.queries import (
     tokens,
 )
 
+CORPORA = ["handmade", "sf0.01"]
 STATEMENTS = {
     ingest.resolve_source_splits: ingest.SOURCE_SPLITS_SQL,
     manifests.read_manifests: manifests.GOOD_LINES_SQL,

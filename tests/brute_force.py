@@ -81,7 +81,8 @@ def read_tar(content):
             long_name = next(iter(re.findall(rb"\d+ path=(.*)\n", data)), None)
         elif kind == b"0":
             members.setdefault(name.decode(), data)
-    return members, False
+    # A long name without the entry that it belongs to is half a header.
+    return members, long_name is not None
 
 
 def archive_members(corpus):

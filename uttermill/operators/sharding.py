@@ -14,8 +14,8 @@ from uttermill.operators.joins import join_listed, keep_listed
 from uttermill.operators.ordering import (
     explode_range,
     number_at_random,
-    number_in_order,
     number_rows,
+    quantile_span,
     random_span,
     running_totals,
     shuffle_within_buffer,
@@ -67,21 +67,24 @@ def shard_local_shuffle(
 
     Within each ``by`` group, adds the shard's random ``shard_place``, the row's ``read_place``
     when shards are read in that order, and its ``place`` after mixing.
+
+    Shards are handled in parts by ``utt_id``, so one very large shard is spread over many tasks.
     """
-    keys = [*by, *shard_keys]
+    keys = [*by, *shard_keys, "part"]
+    parts = rows.withColumn("part", quantile_span(rows, "utt_id"))
+    ends_shard = f"int(part = max(part) OVER (PARTITION BY {', '.join(shard_keys)})) AS ends_shard"
+    sizes = parts.groupBy(*keys).agg(F.expr("count(*) AS size")).selectExpr("*", ends_shard)
     draw = random_key("shard order", shard_keys, seed, epoch)
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS size"))
     starts = running_totals(
         sizes,
-        {"shards": "1", "clips": "size"},
-        [draw, *shard_keys],
+        {"shards": "ends_shard", "clips": "size"},
+        [draw, *shard_keys, "part"],
         random_span(rows.sparkSession, draw),
         by,
-    ).selectExpr(*keys, "shards_before AS shard_place", "clips_before")
-    in_reading_order = (
-        number_in_order(rows, "in_shard", by=shard_keys)
-        .join(starts, keys)
-        .selectExpr(*rows.columns, "shard_place", "clips_before + in_shard AS read_place")
+    ).select(*keys, "shards_before", "clips_before")
+    in_part = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY utt_id) - 1"
+    in_reading_order = parts.join(starts.hint("shuffle_hash"), keys).selectExpr(
+        *rows.columns, "shards_before AS shard_place", f"clips_before + {in_part} AS read_place"
     )
     return shuffle_within_buffer(in_reading_order, buffer_size, by, seed, epoch)
 

@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_rows, fetch, frame, written
 from uttermill.plans.manifests import CorpusTable
 from uttermill.queries import manifests
-from uttermill.sources import storage
+from uttermill.sources import storage, task_files
 from uttermill.sources.changelog import ChangeLog
 from uttermill.sources.lines import write_line_files
 from uttermill.sources.manifests import parse_lines, read_manifests, write_manifests
@@ -84,13 +84,24 @@ def test_a_long_file_is_written_as_ordered_parts(spark, tmp_path):
 
 def test_uris_reach_the_same_files_as_paths(spark, tmp_path):
     for content in (b"old", b"new"):
-        storage.publish_bytes(f"file://{tmp_path}/a b/100%.txt", content)
-    assert (tmp_path / "a b/100%.txt").read_bytes() == b"new"
-    assert [path.read_bytes() for path in tmp_path.glob("a b/_superseded/*")] == [b"old"]
+        storage.write_bytes(f"file://{tmp_path}/a b/100%.txt", content)
+    for prefix in ("", "file:", "file://"):
+        path = f"{prefix}{tmp_path}/a b/100%.txt"
+        assert storage.read_bytes(path) == task_files.read_bytes(path) == b"new"
+    assert [path.read_bytes() for path in tmp_path.glob("*/_superseded/100%*")] == [b"old"]
+
+
+def test_table_jobs_work_on_file_systems_that_only_hadoop_knows(handmade_corpus, spark, tmp_path):
+    mount = "fs.viewfs.mounttable.warehouse.link./jobs"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    for _ in range(2):
+        report = handmade_corpus.run(manifests.validate_manifests, "viewfs://warehouse/jobs/check")
+    assert report.count() == len(written(tmp_path / "check/report")) > 0
+    assert len(list(tmp_path.glob("check/_superseded/report.*"))) == 1
 
 
 def test_a_failed_write_leaves_no_file(tmp_path):
-    with pytest.raises(InterruptedError), storage.atomic_file(str(tmp_path / "a.tar")) as file:
+    with pytest.raises(InterruptedError), task_files.atomic_file(f"{tmp_path}/a.tar") as file:
         file.write(b"half")
         raise InterruptedError
     assert not list(tmp_path.iterdir())
@@ -99,8 +110,8 @@ def test_a_failed_write_leaves_no_file(tmp_path):
 def test_only_the_unfinished_files_of_this_run_are_discarded(tmp_path):
     for name in (".1mine.tmp", ".2other.tmp", "mine.tmp", "audio_0.tar"):
         (tmp_path / name).touch()
-    storage.discard_attempts(str(tmp_path), "mine")
-    assert storage.list_names(str(tmp_path)) == [".2other.tmp", "audio_0.tar", "mine.tmp"]
+    task_files.discard_attempts(str(tmp_path), "mine")
+    assert {path.name for path in tmp_path.iterdir()} == {".2other.tmp", "audio_0.tar", "mine.tmp"}
 
 
 def test_change_log_updates_snapshots_and_replays(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is split, and wherever they are stopped."""
 
 import math
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -80,6 +81,19 @@ def test_buffered_rows_survive_a_crash_and_wait_for_the_flush(handmade_corpus, s
     assert_batched(fetch(job.batches()), plan, wanted)
 
 
+def test_a_running_job_flushes_idle_buffers(handmade_corpus, spark, tmp_path):
+    job, wanted = BucketBatcher(spark, tmp_path, idle_seconds=0.2), handmade_corpus.trainable(30)
+    stream = stream_table(spark, handmade_corpus.path, "utterances").where("split = 'train'")
+    query, deadline = job.start(stream, every="1 second"), time.monotonic() + 120
+    try:
+        while not query.awaitTermination(0.5) and time.monotonic() < deadline:
+            if query.lastProgress and job.batches().count() == len(wanted):
+                break
+    finally:
+        query.stop()
+    assert_batched(fetch(job.batches()), MAIN_BUCKETS, wanted)
+
+
 def test_a_plan_that_overflows_the_buffer_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError):
         BucketBatcher(spark, tmp_path, buffer_size=1000)

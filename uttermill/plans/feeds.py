@@ -29,8 +29,17 @@ from uttermill.settings import (
 from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
 
-# Batches with audio are written in folders of this many, each by one task.
-BATCHES_PER_BLOCK = 128
+# A trainer's batches are written in order in numbered folders of this many, each by one task.
+LISTED_BATCHES_PER_BLOCK = 2_048
+AUDIO_BATCHES_PER_BLOCK = 128
+
+_BLOCK = ["trainer", "block"]
+
+
+def _by_folder(rows: DataFrame, block: str, trainers: int) -> DataFrame:
+    """Deal the output folders, numbered as ``_folder``, to tasks in turn; hashing is uneven."""
+    numbered = rows.selectExpr("*", f"int({block} * {trainers} + trainer) AS _folder")
+    return numbered.repartitionById(task_count(rows.sparkSession), "_folder")
 
 
 def manifest_feed(
@@ -44,17 +53,22 @@ def manifest_feed(
     drop_last: bool = False,
     resume: bool = False,
 ) -> DataFrame:
-    """One epoch over all corpora, unweighted and shuffled, as one row per batch."""
+    """One epoch over all corpora, unweighted and shuffled.
+
+    Each batch is one row that lists its ``clips``, written under ``trainer=<t>/block=<b>``.
+    """
     settings = dict(
         size=batch_size, limits=limits, epoch=epoch, trainers=trainers, seed=seed, drop=drop_last
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
     rows = filter_duration(manifest, limits).select("utt_id", *MANIFEST_FIELDS)
     shuffled = batching.shuffled_batches(rows, batch_size, seed, epoch, drop_last)
-    gathered = batching.gather_batches(shuffled, ["batch_no"], MANIFEST_FIELDS)
-    batches = batching.deal_batches(gathered, trainers)
-    feed = batches.select(*dict.fromkeys(["batch_no", "trainer", "step_no", *batches.columns]))
-    return folder.table("batches", feed.orderBy("trainer", "step_no"), ["trainer"])
+    dealt = batching.deal_batches(shuffled, trainers)
+    blocks = dealt.selectExpr("*", f"step_no DIV {LISTED_BATCHES_PER_BLOCK} AS block")
+    keys = ["_folder", "batch_no", "trainer", "step_no", "block"]
+    batches = batching.gather_batches(_by_folder(blocks, "block", trainers), keys, MANIFEST_FIELDS)
+    in_order = batches.drop("_folder").sortWithinPartitions(*_BLOCK, "step_no")
+    return folder.table("batches", in_order, _BLOCK)
 
 
 def validation_feed(
@@ -108,14 +122,12 @@ def tarred_feed(
             kept, buffer_size, ["tar_path"], ["trainer"], seed, epoch
         )
         planned = batching.cut_batches(mixed.drop("shard_place", "read_place"), batch_size)
-        return (
-            with_digest(sharding.attach_members(materialize(planned), archives))
-            .selectExpr("*", f"batch_no DIV {BATCHES_PER_BLOCK} AS block")
-            .repartition(task_count(folder.spark), "trainer", "block")
-            .sortWithinPartitions("trainer", "block", "place")
-        )
+        clips = with_digest(sharding.attach_members(materialize(planned), archives))
+        blocks = clips.selectExpr("*", f"batch_no DIV {AUDIO_BATCHES_PER_BLOCK} AS block")
+        by_folder = _by_folder(blocks, "block", trainers).drop("_folder")
+        return by_folder.sortWithinPartitions(*_BLOCK, "place")
 
-    return folder.table("batches", batches, ["trainer", "block"], wide=True)
+    return folder.table("batches", batches, _BLOCK, wide=True)
 
 
 def shard_lists(
@@ -166,6 +178,6 @@ def bucketed_feed(
     stamped = stamp_sources(rows, sources).drop("dataset", "duration", "weight", "draw_chance")
     layout = ["trainer", "epoch_no"]
     batches = batching.limit_steps(schedule, feed.max_steps).join(stamped.hint("merge"), "utt_id")
-    in_order = batches.repartition(*layout).sortWithinPartitions(*layout, "step_no", "place")
-    folder.table("batches", in_order, layout)
+    by_folder = _by_folder(batches, "epoch_no", feed.trainers).drop("_folder")
+    folder.table("batches", by_folder.sortWithinPartitions(*layout, "step_no", "place"), layout)
     return schedule

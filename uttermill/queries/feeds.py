@@ -25,7 +25,7 @@ def manifest_training_feed(
     """Lay out one epoch of plain-manifest training: shuffled batches of 32 for 8 trainers."""
     rows = read_split(spark, data_dir, "train")
     output_dir = output_dir or scratch_folder(spark, "manifest-feed")
-    return feeds.manifest_feed(rows, output_dir).drop("clips")
+    return feeds.manifest_feed(rows, output_dir).drop("block", "clips")
 
 
 def tarred_training_feed(

@@ -10,7 +10,7 @@ import numpy as np
 
 from uttermill.operators.inference import Clip
 from uttermill.recognisers.frames import BLANK, collapse, cut_frames
-from uttermill.sources import storage
+from uttermill.sources import storage, task_files
 
 # Input k is the share of a frame's energy at k * 25 Hz, except that input 0 stands for silence.
 INPUTS = 320
@@ -76,11 +76,11 @@ class FrameNetwork:
         content = io.BytesIO()
         code_points = np.array([ord(character) for character in self.characters], dtype=np.int32)
         np.savez(content, code_points=code_points, weights=self.weights)
-        storage.publish_bytes(path, content.getvalue())
+        storage.write_bytes(path, content.getvalue())
 
     @classmethod
     def load(cls, path: str) -> FrameNetwork:
-        with np.load(io.BytesIO(storage.read_bytes(path))) as saved:
+        with np.load(io.BytesIO(task_files.read_bytes(path))) as saved:
             return cls("".join(map(chr, saved["code_points"])), saved["weights"])
 
 

@@ -10,7 +10,7 @@ from uttermill.cluster import task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.decoders import Decoder, parse_clip
 from uttermill.functions.wav import UnreadableAudio
-from uttermill.sources import storage
+from uttermill.sources import task_files
 
 
 def _across_tasks(rows: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def load_audio(rows: DataFrame, keep_partitions: bool = False) -> DataFrame:
     """Add ``wav_bytes`` from each row's ``audio_filepath``. Rows whose file is missing go."""
 
     def load(path: str) -> Iterator[Record]:
-        if storage.file_size(path) is not None:
-            yield {"wav_bytes": storage.read_bytes(path)}
+        if task_files.file_size(path) is not None:
+            yield {"wav_bytes": task_files.read_bytes(path)}
 
     listed = rows if keep_partitions else _across_tasks(rows)
     return expand_rows(listed, load, ["audio_filepath"], "wav_bytes binary")
@@ -33,7 +33,7 @@ def existing_files(rows: DataFrame) -> DataFrame:
     """Add ``n_bytes`` without reading the files. Rows whose file is missing go."""
 
     def measure(path: str) -> Iterator[Record]:
-        if (size := storage.file_size(path)) is not None:
+        if (size := task_files.file_size(path)) is not None:
             yield {"n_bytes": size}
 
     return expand_rows(_across_tasks(rows), measure, ["audio_filepath"], "n_bytes bigint")
@@ -52,7 +52,7 @@ def write_audio_files(rows: DataFrame, decoder: Decoder | None = None) -> DataFr
         except UnreadableAudio as reason:
             yield {"problem": str(reason)}
             return
-        storage.write_bytes(path, wav.as_pcm16())
+        task_files.write_bytes(path, wav.as_pcm16())
         # Python rounds the exact binary value; Spark would round its shortest decimal form.
         yield {"duration": round(wav.frames / wav.sample_rate, 4)}
 
@@ -65,9 +65,9 @@ def rename_files(rows: DataFrame, source: str, target: str) -> None:
 
     def rename(old: str, new: str) -> Iterator[Record]:
         try:
-            storage.rename_file(old, new)
+            task_files.rename(old, new)
         except OSError:
-            if not storage.exists(new):
+            if task_files.file_size(new) is None:
                 raise
         yield {"renamed": True}
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from uttermill.cluster import collect_bounded, materialize, ship_library
 from uttermill.functions.arrow_rows import iter_values
 from uttermill.operators.ordering import number_rows
-from uttermill.sources import storage
+from uttermill.sources import storage, task_files
 
 LINES_PER_FILE = 2_000_000
 
@@ -62,7 +62,7 @@ def write_line_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) ->
         values = iter_values(batches, ["path", "part", "line"])
         for (path, part), rows in groupby(values, itemgetter(0, 1)):
             target = path if part is None else f"{staging(path)}/part-{part:06d}.json"
-            with storage.atomic_file(target) as file:
+            with task_files.atomic_file(target) as file:
                 for _, _, line in rows:
                     file.write(f"{line}\n".encode())
             if part == 0:

@@ -58,7 +58,7 @@ class JobFolder:
                 raise ValueError(f"cannot resume {self.root}: it was started with {earlier}")
             return runs[-1]
         run = self.path("_runs", f"{len(runs):06d}-{uuid.uuid4().hex[:8]}")
-        storage.publish_json(f"{run}/settings.json", settings)
+        storage.write_json(f"{run}/settings.json", settings)
         return run
 
     def path(self, *names: str) -> str:
@@ -68,7 +68,7 @@ class JobFolder:
         """Run ``action`` unless this run already finished it, and return its JSON result."""
         marker = f"{self._run}/finished/{name}.json"
         if not storage.exists(marker):
-            storage.publish_json(marker, action())
+            storage.write_json(marker, action())
         return storage.read_json(marker)
 
     def table(
@@ -109,4 +109,4 @@ class JobFolder:
 
     def document(self, name: str, value: Any) -> None:
         """Write a small JSON file, such as a list of settings for the next job."""
-        storage.publish_json(self.path(name), value)
+        storage.write_json(self.path(name), value)

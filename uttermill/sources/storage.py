@@ -1,8 +1,8 @@
-"""File access that works alike in the application and in tasks, on any shared file system.
+"""Folders and small files, as the application itself handles them between Spark stages.
 
-Paths are either absolute POSIX paths or URIs (``hdfs://``, ``s3a://``, ``gs://``). Earlier output
-is never deleted: :func:`set_aside` keeps it in a ``_superseded`` folder, which Spark's readers
-ignore and its owner may clear at any time.
+This goes through Hadoop, so it reaches every file system that Spark does. Earlier output is never
+deleted: :func:`set_aside` keeps it in a ``_superseded`` folder, which Spark's readers ignore and
+its owner may clear at any time.
 """
 
 from __future__ import annotations
@@ -12,34 +12,35 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from functools import lru_cache
+from contextlib import closing
 from os import PathLike
 from typing import Any
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-SUPERSEDED = "_superseded"
+from uttermill.sources import task_files
 
-_URI = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+SUPERSEDED = "_superseded"
 
 
-def _hadoop_path(spark: SparkSession, path: str | PathLike) -> tuple[Any, Any]:
+def _hadoop(path: str | PathLike, spark: SparkSession | None = None) -> tuple[Any, Any]:
+    spark = spark or SparkSession.active()
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _is_mounted(path: str) -> bool:
+    """Such files bypass Hadoop, whose checksum files would break when someone edits them."""
+    return path.startswith("/")
+
+
 def absolute(spark: SparkSession, path: str | PathLike) -> str:
     """Resolve a path as Spark would, so that Python tasks and Spark's writers agree on it."""
-    file_system, hadoop_path = _hadoop_path(spark, path)
+    file_system, hadoop_path = _hadoop(path, spark)
     qualified = file_system.makeQualified(hadoop_path).toString()
     # A mounted path can do without its scheme only where Spark takes plain paths for mounted ones.
     plain_is_mounted = spark._jsc.hadoopConfiguration().get("fs.defaultFS").startswith("file:")
-    return re.sub("^file:", "" if plain_is_mounted else "file://", qualified)
+    return qualified.removeprefix("file:") if plain_is_mounted else qualified
 
 
 def literal_path(path: str) -> str:
@@ -47,99 +48,50 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-@lru_cache(maxsize=16)
-def _remote_root(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    uri = _URI.fullmatch(path)
-    if uri is None:
-        return fs.LocalFileSystem(), path
-    file_system, root = _remote_root(uri[1], uri[2])
-    return file_system, root.rstrip("/") + uri[3]
-
-
-def _info(path: str) -> fs.FileInfo:
-    file_system, inner = _locate(path)
-    return file_system.get_file_info(inner)
-
-
 def exists(path: str) -> bool:
-    return _info(path).type != fs.FileType.NotFound
-
-
-def file_size(path: str) -> int | None:
-    """The size in bytes, or None if ``path`` is not a file."""
-    return _info(path).size
+    file_system, hadoop_path = _hadoop(path)
+    return file_system.exists(hadoop_path)
 
 
 def list_names(folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, inner = _locate(folder)
-    entries = file_system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for random-access reading."""
-    file_system, inner = _locate(path)
-    return file_system.open_input_file(inner)
+    file_system, hadoop_path = _hadoop(folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def read_bytes(path: str) -> bytes:
-    with open_file(path) as file:
-        return file.read()
+    if _is_mounted(path):
+        return task_files.read_bytes(path)
+    file_system, hadoop_path = _hadoop(path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes())
 
 
 def read_json(path: str) -> Any:
     return json.loads(read_bytes(path))
 
 
-@contextmanager
-def atomic_file(path: str, run: str = "") -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only once complete, so tasks can be retried.
-
-    Until then it has a hidden name that includes ``run``, for :func:`discard_attempts`.
-    """
-    file_system, inner = _locate(path)
-    folder = posixpath.dirname(inner)
-    attempt = f"{folder}/.{uuid.uuid4().hex}{run}.tmp"
-    file_system.create_dir(folder)
-    stream = file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 16)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        file_system.delete_file(attempt)
-        raise
-    file_system.move(attempt, inner)
-
-
-def discard_attempts(folder: str, run: str) -> None:
-    """Remove the unfinished files that lost tasks of this ``run`` left anywhere in ``folder``."""
-    file_system, inner = _locate(folder)
-    for entry in file_system.get_file_info(fs.FileSelector(inner, recursive=True)):
-        if entry.base_name.startswith(".") and entry.base_name.endswith(f"{run}.tmp"):
-            with suppress(FileNotFoundError):
-                file_system.delete_file(entry.path)
-
-
 def write_bytes(path: str, content: bytes) -> None:
-    with atomic_file(path) as file:
+    """Write a small file so that it appears whole, setting an earlier one aside."""
+    set_aside(path)
+    if _is_mounted(path):
+        task_files.write_bytes(path, content)
+        return
+    attempt = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
+    file_system, hadoop_path = _hadoop(attempt)
+    with closing(file_system.create(hadoop_path)) as file:
         file.write(content)
+    move(attempt, path)
 
 
-def rename_file(source: str, target: str) -> None:
-    """Rename a file within its folder. Tasks may call this."""
-    file_system, old = _locate(source)
-    file_system.move(old, _locate(target)[1])
+def write_json(path: str, value: Any) -> None:
+    write_bytes(path, (json.dumps(value, ensure_ascii=False) + "\n").encode())
 
 
 def move(source: str, target: str) -> None:
-    """Move a file or a whole folder through Hadoop, which can do so on object stores too."""
-    spark = SparkSession.active()
-    (file_system, old), (_, new) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    """Move a file or a whole folder to a path that is free."""
+    (file_system, old), (_, new) = _hadoop(source), _hadoop(target)
     file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
@@ -151,13 +103,3 @@ def set_aside(path: str) -> None:
         folder, name = posixpath.split(path)
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         move(path, f"{folder}/{SUPERSEDED}/{name}.{stamp}")
-
-
-def publish_bytes(path: str, content: bytes) -> None:
-    """Write a small file, setting an earlier one aside."""
-    set_aside(path)
-    write_bytes(path, content)
-
-
-def publish_json(path: str, value: Any) -> None:
-    publish_bytes(path, (json.dumps(value, ensure_ascii=False) + "\n").encode())

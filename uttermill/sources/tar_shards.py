@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from uttermill.cluster import local_table, ship_library, task_count
 from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
 from uttermill.operators.ordering import explode_range
-from uttermill.sources import storage
+from uttermill.sources import task_files
 from uttermill.sources.patterns import path_of_shard, range_bounds, range_marker, shard_in_name
 
 ARCHIVE_NAME = "audio_{}.tar"
@@ -75,7 +75,7 @@ def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
 
     def unpack(path: str, stored: bytes | None = None) -> Iterator[Record]:
         try:
-            with storage.open_file(path) if stored is None else io.BytesIO(stored) as file:
+            with task_files.open_file(path) if stored is None else io.BytesIO(stored) as file:
                 for name, open_member in _members(file):
                     yield {"member": name, "wav_bytes": open_member().read() if audio else None}
         except DamagedArchive as reason:
@@ -133,9 +133,9 @@ def read_tar_shards(
     """
 
     def read(tar_path: str, manifest_path: str) -> Iterator[Record]:
-        with storage.open_file(tar_path) as file, storage.open_file(manifest_path) as manifest:
+        with task_files.open_file(tar_path) as file, task_files.open_file(manifest_path) as lines:
             ahead, passed = _members(file), {}
-            for entry in map(json.loads, filter(bytes.strip, io.BufferedReader(manifest))):
+            for entry in map(json.loads, filter(bytes.strip, io.BufferedReader(lines))):
                 while (name := entry["audio_filepath"]) not in passed:
                     if (member := next(ahead, None)) is None:
                         raise DamagedArchive(f"{tar_path} lacks the listed member {name}")
@@ -182,7 +182,7 @@ def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> i
         .first()
     )
     for folder in folders:
-        storage.discard_attempts(folder, run)
+        task_files.discard_attempts(folder, run)
     return written
 
 
@@ -190,13 +190,13 @@ def _write_shard(
     folder: str, shard: int, run: str, clips: Iterator[tuple[str, str, bytes | str]]
 ) -> int:
     with (
-        storage.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}", run) as manifest,
-        storage.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}", run) as file,
+        task_files.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}", run) as manifest,
+        task_files.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}", run) as file,
         tarfile.TarFile(fileobj=file, mode="w", encoding="utf-8", copybufsize=1 << 20) as archive,
     ):
         for member, line, content in clips:
             if isinstance(content, str):
-                content = storage.read_bytes(content)
+                content = task_files.read_bytes(content)
             header = tarfile.TarInfo(member)
             header.size = len(content)
             archive.addfile(header, io.BytesIO(content))

@@ -49,7 +49,7 @@ def write_vocabularies(vocabularies: DataFrame, folders: Mapping[str, str]) -> N
             _log.warning("not writing %s: sentencepiece or protobuf is missing", MODEL_FILE)
         folder = storage.absolute(vocabularies.sparkSession, folder)
         for name, content in files.items():
-            storage.publish_bytes(f"{folder}/{name}", content)
+            storage.write_bytes(f"{folder}/{name}", content)
 
 
 def _sentencepiece_model(pieces: Sequence[Row]) -> bytes:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from uttermill.cluster import ship_library
 from uttermill.functions.numeric import random_key
@@ -30,7 +31,7 @@ from uttermill.sources import storage
 from uttermill.streaming.base import StreamJob
 
 _LANE = ["trainer", "bucket", "batch_size"]
-_BATCH_SCHEMA = "utt_id bigint, bucket int, batch_size int, trainer int, batch_no bigint"
+_ROW_SCHEMA = "utt_id bigint, bucket int, batch_size int, trainer int, batch_no bigint"
 _STATE_SCHEMA = "next_batch_no bigint, waiting array<bigint>"
 
 
@@ -40,6 +41,9 @@ class BucketBatcher(StreamJob):
     The buffers live in Spark's state store, so they survive a restart. They hold ids only, and
     less than one batch each, so a trainer never has more than ``buffer_size`` rows held back.
     A busy bucket is split between the trainers only, so size micro-batches for that many cores.
+
+    Leftovers come out on :meth:`request_flush`. In a job that keeps running, ``idle_seconds`` also
+    flushes any buffer that has had no new row for that long.
     """
 
     def __init__(
@@ -51,12 +55,14 @@ class BucketBatcher(StreamJob):
         trainers: int = TRAINERS,
         buffer_size: int = STREAM_BUFFER,
         seed: int = SEED,
+        idle_seconds: float | None = None,
     ) -> None:
         require_positive(trainers=trainers)
         if sum(plan.batch_sizes) > buffer_size:
             raise ValueError(f"one batch per bucket does not fit a buffer of {buffer_size} rows")
         super().__init__(spark, output_dir)
         self._plan, self._limits, self._trainers, self._seed = plan, limits, trainers, seed
+        self._idle_ms = round(idle_seconds * 1000) if idle_seconds else None
         self._requests = f"{self.root}/flush_requests"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -67,13 +73,10 @@ class BucketBatcher(StreamJob):
             .withColumn("trainer", trainer.cast("int"))
             .selectExpr(*_LANE, "utt_id", "false AS flush")
         )
-        batches = (
-            rows.unionByName(self._flush_signals())
-            .groupBy(*_LANE)
-            .applyInPandasWithState(
-                _fill_batches, _BATCH_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-            )
-        )
+        fill = partial(_fill_batches, self._idle_ms)
+        timeout = "ProcessingTimeTimeout" if self._idle_ms else "NoTimeout"
+        lanes = rows.unionByName(self._flush_signals()).groupBy(*_LANE)
+        batches = lanes.applyInPandasWithState(fill, _ROW_SCHEMA, _STATE_SCHEMA, "append", timeout)
         return self._append_to("batches", batches)
 
     def _flush_signals(self) -> DataFrame:
@@ -99,21 +102,21 @@ class BucketBatcher(StreamJob):
         self.catch_up(stream)
 
     def batches(self) -> DataFrame:
-        return self._read("batches", _BATCH_SCHEMA)
+        return self._read("batches", _ROW_SCHEMA)
 
 
 def _fill_batches(
-    lane: tuple[int, int, int], chunks: Iterator[pd.DataFrame], state: GroupState
+    idle_ms: int | None, lane: tuple[int, ...], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     size = int(lane[-1])
     batch_no, waiting = state.get if state.exists else (0, [])
-    waiting, flush = np.array(waiting, np.int64), False
+    waiting, flush = np.array(waiting, np.int64), state.hasTimedOut
 
     def numbered(ids: np.ndarray) -> pd.DataFrame:
         numbers = batch_no + np.arange(len(ids)) // size
         return pd.DataFrame({"utt_id": ids, "batch_no": numbers, **dict(zip(_LANE, lane))})
 
-    for chunk in chunks:
+    for chunk in () if state.hasTimedOut else chunks:
         signals = chunk["flush"].to_numpy(bool)
         flush = flush or signals.any()
         waiting = np.concatenate((waiting, chunk["utt_id"].to_numpy(np.int64)[~signals]))
@@ -124,3 +127,5 @@ def _fill_batches(
         yield numbered(waiting)
         batch_no, waiting = batch_no + 1, waiting[:0]
     state.update((batch_no, waiting.tolist()))
+    if idle_ms and len(waiting):
+        state.setTimeoutDuration(idle_ms)

@@ -2,16 +2,18 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.handmade import spoken, tone, wav_file
+from tests.handmade import odd_audio, spoken, tone, wav_file
 from tests.support import assert_rows, counts_from_zero, fetch, frame, grouped, keyed, written
 from uttermill.functions import dsp
 from uttermill.operators import features
+from uttermill.operators.audio import probe_manifest
 from uttermill.queries import audio, feeds
 
 RATES = [8000, 11025, 16001, 22050, 44100, 48000]
@@ -51,6 +53,17 @@ def test_verify_manifest_durations(corpus):
     assert_rows(corpus.run(audio.verify_manifest_durations), expected)
 
 
+def test_loose_files_are_probed_like_a_table_of_them(spark, tmp_path):
+    long_header = wav_file([0.1] * 9, chunks=b"JUNK\0\4\0\0" + bytes(1024))
+    files = {f"{tmp_path}/{n}.wav": clip for n, clip in enumerate([*odd_audio(), long_header])}
+    present = [(path, content) for path, content in files.items() if content is not None]
+    for path, content in present:
+        Path(path).write_bytes(content)
+    manifest = frame(spark, "audio_filepath string", [(path,) for path in files])
+    table = frame(spark, "audio_filepath string, wav_bytes binary", present)
+    assert_rows(probe_manifest(manifest, None), probe_manifest(manifest, table).collect())
+
+
 @pytest.mark.parametrize("rate", RATES)
 @pytest.mark.parametrize("share_of_lower_rate", [0.01, 0.2, 0.4])
 def test_resampling_keeps_pitch_timing_and_amplitude(rate, share_of_lower_rate):

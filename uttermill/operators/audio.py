@@ -20,7 +20,7 @@ from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav, without_samples
 from uttermill.operators.joins import fits_broadcast, join_listed, join_null_safe, keep_listed
 from uttermill.settings import SAMPLE_RATE
-from uttermill.sources.audio_files import existing_files, load_audio
+from uttermill.sources.audio_files import existing_files, load_audio, load_headers
 
 MISSING_AUDIO = "missing_audio"
 FORMAT_COLUMNS = ["coding", "bits", "sample_rate", "channels", "frames"]
@@ -50,9 +50,7 @@ def _shape(wav: Wav) -> Record:
     return {"sample_rate": wav.sample_rate, "channels": wav.channels, "frames": wav.frames}
 
 
-def probe_audio(rows: DataFrame) -> DataFrame:
-    """Replace the audio by the ``FORMAT_COLUMNS``. Samples need not leave the JVM for that."""
-
+def _probe_headers(rows: DataFrame) -> DataFrame:
     def probe(headers: bytes | None, file_size: int | None) -> Iterator[Record]:
         try:
             wav = parse_wav(headers, file_size)
@@ -60,10 +58,15 @@ def probe_audio(rows: DataFrame) -> DataFrame:
         except UnreadableAudio as reason:
             yield {"problem": str(reason)}
 
-    inputs = {"_headers": without_samples("wav_bytes"), "_size": F.octet_length("wav_bytes")}
+    inputs = ["headers", "file_size"]
     outputs = f"coding string, bits int, {_SHAPE_COLUMNS}, problem string"
-    light = rows.withColumns(inputs).drop("wav_bytes")
-    return expand_rows(light, probe, list(inputs), outputs, drop=list(inputs))
+    return expand_rows(rows, probe, inputs, outputs, drop=inputs)
+
+
+def probe_audio(rows: DataFrame) -> DataFrame:
+    """Replace the audio by the ``FORMAT_COLUMNS``. Samples need not leave the JVM for that."""
+    light = {"headers": without_samples("wav_bytes"), "file_size": F.octet_length("wav_bytes")}
+    return _probe_headers(rows.withColumns(light).drop("wav_bytes"))
 
 
 def transcode_audio(rows: DataFrame) -> DataFrame:
@@ -134,8 +137,11 @@ def join_file_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
 
 def probe_manifest(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
     """Add the probed format of each row's file. Only headers, not audio, reach the join."""
-    files = listed_audio(manifest, None) if audio is None else audio.select(*_PATH, "wav_bytes")
-    return join_file_results(manifest, probe_audio(files))
+    if audio is None:
+        probed = _probe_headers(load_headers(manifest.select(*_PATH).distinct()))
+    else:
+        probed = probe_audio(audio.select(*_PATH, "wav_bytes"))
+    return join_file_results(manifest, probed)
 
 
 def present_files(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:

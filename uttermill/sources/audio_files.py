@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from uttermill.cluster import task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.decoders import Decoder, parse_clip
-from uttermill.functions.wav import UnreadableAudio
+from uttermill.functions.wav import UnreadableAudio, parse_wav
 from uttermill.sources import task_files
 
+_USUAL_HEADER_BYTES = 512
+
 
 def _across_tasks(rows: DataFrame) -> DataFrame:
     """Paths are tiny next to the work they stand for, so Spark would use too few tasks."""
@@ -29,6 +31,24 @@ def load_audio(rows: DataFrame, keep_partitions: bool = False) -> DataFrame:
     return expand_rows(listed, load, ["audio_filepath"], "wav_bytes binary")
 
 
+def load_headers(rows: DataFrame) -> DataFrame:
+    """Add each file's ``file_size`` and, as ``headers``, as much of it as tells its format."""
+
+    def load(path: str) -> Iterator[Record]:
+        if (size := task_files.file_size(path)) is None:
+            return
+        with task_files.open_file(path) as file:
+            headers = file.read(_USUAL_HEADER_BYTES)
+            try:
+                parse_wav(headers, size)
+            except UnreadableAudio:
+                headers += file.read()
+        yield {"headers": headers, "file_size": size}
+
+    outputs = "headers binary, file_size bigint"
+    return expand_rows(_across_tasks(rows), load, ["audio_filepath"], outputs)
+
+
 def existing_files(rows: DataFrame) -> DataFrame:
     """Add ``n_bytes`` without reading the files. Rows whose file is missing go."""
 

@@ -52,7 +52,7 @@ def write_line_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) ->
     Either kind appears only once it is complete.
     """
     ship_library(lines.sparkSession)
-    run = uuid.uuid4().hex[:8]
+    run = uuid.uuid4().hex
 
     def staging(path: str) -> str:
         folder, name = posixpath.split(path)
@@ -62,18 +62,19 @@ def write_line_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) ->
         values = iter_values(batches, ["path", "part", "line"])
         for (path, part), rows in groupby(values, itemgetter(0, 1)):
             target = path if part is None else f"{staging(path)}/part-{part:06d}.json"
-            with task_files.atomic_file(target) as file:
+            with task_files.atomic_file(target, run) as file:
                 for _, _, line in rows:
                     file.write(f"{line}\n".encode())
-            if part == 0:
-                yield pa.record_batch({"path": [path]})
+            yield pa.record_batch({"path": [path], "in_parts": [part is not None]})
 
     part = f"IF(line_count > {lines_per_file}, line_index DIV {lines_per_file}, NULL) AS part"
-    in_parts = (
+    written = (
         lines.selectExpr("path", part, "line_index", "line")
         .repartition("path", "part")
         .sortWithinPartitions("path", "line_index")
-        .mapInArrow(write, "path string")
+        .mapInArrow(write, "path string, in_parts boolean")
     )
-    for (path,) in collect_bounded(in_parts.distinct(), "files written in parts"):
-        storage.move(staging(path), path)
+    for path, in_parts in collect_bounded(written.distinct(), "named files"):
+        task_files.discard_attempts(staging(path) if in_parts else posixpath.dirname(path), run)
+        if in_parts:
+            storage.move(staging(path), path)

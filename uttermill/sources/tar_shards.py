@@ -182,7 +182,7 @@ def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> i
         .first()
     )
     for folder in folders:
-        task_files.discard_attempts(folder, run)
+        task_files.discard_attempts(folder, run, recursive=True)
     return written
 
 

@@ -69,10 +69,10 @@ def atomic_file(path: str, run: str = "") -> Iterator[pa.NativeFile]:
     file_system.move(attempt, inner)
 
 
-def discard_attempts(folder: str, run: str) -> None:
-    """Remove the unfinished files that lost tasks of this ``run`` left anywhere in ``folder``."""
+def discard_attempts(folder: str, run: str, recursive: bool = False) -> None:
+    """Remove the unfinished files that lost tasks of this ``run`` left in ``folder``."""
     file_system, inner = _locate(folder)
-    for entry in file_system.get_file_info(fs.FileSelector(inner, recursive=True)):
+    for entry in file_system.get_file_info(fs.FileSelector(inner, recursive=recursive)):
         if entry.base_name.startswith(".") and entry.base_name.endswith(f"{run}.tmp"):
             with suppress(FileNotFoundError):
                 file_system.delete_file(entry.path)

@@ -2,7 +2,6 @@
 
 import os
 from collections import defaultdict
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -11,11 +10,10 @@ import pytest
 from tests import brute_force
 from tests.handmade import spoken, wav_file
 from tests.support import Corpus, assert_rows, fetch, frame, json_lines, keyed, written
-from uttermill.operators import training
 from uttermill.operators.inference import Clip, transcribe
-from uttermill.plans.training import CPU_FEED, fine_tune_recogniser, train_small_recogniser
-from uttermill.queries import models, streaming, tokens
-from uttermill.recognisers.network import INPUTS, FrameNetwork, frame_inputs
+from uttermill.plans.training import train_small_recogniser
+from uttermill.queries import models, streaming
+from uttermill.recognisers.network import FrameNetwork
 
 
 def test_transcribe_corpus(corpus):
@@ -88,11 +86,6 @@ def test_a_few_hundred_clips_give_a_good_recogniser(larger_corpus):
     assert held_out_error(larger_corpus) <= 0.2
 
 
-def test_an_english_network_learns_hindi_from_the_weighted_feed(larger_corpus):
-    best, pretrained = fetch(larger_corpus.run(models.fine_tune_recogniser).orderBy("place"))
-    assert pretrained.step_no == 0 and pretrained.val_cer > 0.7 and best.val_cer < 0.15
-
-
 def test_training_resumes_from_the_last_saved_model(handmade_corpus, tmp_path):
     manifest, audio = handmade_corpus.table("utterances"), handmade_corpus.table("audio_files")
     straight = FrameNetwork.load(train_small_recogniser(manifest, audio, tmp_path / "straight"))
@@ -108,45 +101,3 @@ def test_one_clip_listed_with_wrong_text_does_not_spoil_training(handmade_corpus
     manifest = handmade_corpus.table("utterances").union(frame(spark, "utterances", rows))
     saved = train_small_recogniser(manifest, handmade_corpus.table("audio_files"), tmp_path)
     assert FrameNetwork.load(saved)([Clip(spoken("abc de"), 16000)]) == ["abc de"]
-
-
-def test_ctc_gradient_matches_finite_differences():
-    chance = np.random.default_rng(0)
-    weights, direction = chance.normal(size=(2, INPUTS, 4))
-    inputs = frame_inputs(Clip(spoken("abba"), 16000))
-
-    def loss(step, text="abba?"):
-        return FrameNetwork("abc", weights + step * direction).loss_and_gradient(inputs, text)
-
-    slope = (loss(1e-6)[0] - loss(-1e-6)[0]) / 2e-6
-    assert (loss(0)[1] * direction).sum() == pytest.approx(slope, rel=1e-5)
-    assert loss(0, "a" * 8) is None and loss(0, "")[0] > 0
-
-
-def test_fine_tuning_learns_a_new_language_across_a_stop(handmade_corpus, tmp_path, monkeypatch):
-    table, train_epoch, epochs = handmade_corpus.table, training.train_epoch, []
-    fine_tune = partial(
-        fine_tune_recogniser,
-        FrameNetwork("", np.zeros((INPUTS, 1))),
-        handmade_corpus.run(tokens.pretrained_tokenizer),
-        table("utterances").where("split = 'train'"),
-        table("utterances").where("split = 'valid' AND lang = 'hi'"),
-        *(table(name) for name in ("mixture_sources", "audio_files", "tar_shards")),
-        tmp_path,
-        replace(CPU_FEED, passes=6, trainers=2, steps_per_epoch=20, max_steps=50),
-        keep=2,
-    )
-
-    def stop_in_second_epoch(*args):
-        epochs.append(args)
-        if len(epochs) == 2:
-            raise InterruptedError
-        return train_epoch(*args)
-
-    monkeypatch.setattr(training, "train_epoch", stop_in_second_epoch)
-    with pytest.raises(InterruptedError):
-        fine_tune()
-    saved = keyed(fetch(fine_tune()), "step_no")
-    assert sorted(saved) == [0, 20, 40, 50] and len(epochs) == 4
-    assert saved[0].val_cer == 1 and saved[50].val_cer < 0.1
-    assert sum(row.keep for row in saved.values()) == 2 and not saved[0].keep

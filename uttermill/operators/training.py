@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, ship_library
-from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
+from uttermill.cluster import collect_bounded
+from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.edits import NO_PARTNER, align
 from uttermill.functions.wav import Wav
 from uttermill.operators.audio import map_clips
 from uttermill.operators.inference import Clip
-from uttermill.operators.scoring import top_rows
 from uttermill.recognisers.frames import BLANK
 from uttermill.recognisers.network import INPUTS, FrameNetwork, frame_inputs
 
 # The weight of a symbol that a pitch always stands for, in log odds against all others.
 _CERTAINTY = 8.0
-_SYMBOLS_PER_PITCH = 8
+# The model has a weight for every input and character. Larger alphabets fail the job.
+_MAX_CHARACTERS = 8_192
 
 
 def pitch_runs(audio: DataFrame) -> DataFrame:
@@ -60,86 +56,10 @@ def realign(examples: DataFrame, model: FrameNetwork | None) -> FrameNetwork:
         .agg(F.expr("sum(weight) AS n"))
         .selectExpr("pitch", "symbol", "n / double(sum(n) OVER (PARTITION BY pitch)) AS share")
     )
-    likeliest = top_rows(counts, ["pitch"], "share DESC, symbol", _SYMBOLS_PER_PITCH)
-    found = collect_bounded(likeliest, "weights", INPUTS * _SYMBOLS_PER_PITCH)
+    found = collect_bounded(counts, "weights", INPUTS * _MAX_CHARACTERS)
     symbols = sorted({BLANK, *(row.symbol for row in found)})
     weights = np.zeros((INPUTS, len(symbols)))
     weights[0, 0] = _CERTAINTY
     for row in found:
         weights[row.pitch, symbols.index(row.symbol)] = _CERTAINTY * row.share
     return FrameNetwork("".join(symbols), weights)
-
-
-def network_inputs(rows: DataFrame) -> DataFrame:
-    """Replace the audio by ``inputs``, the network's input matrix as half-precision bytes."""
-
-    def inputs(wav: Wav) -> Record:
-        return {"inputs": frame_inputs(Clip(wav.mono(), wav.sample_rate)).astype("<f2").tobytes()}
-
-    return map_clips(rows, inputs, "inputs binary")
-
-
-@dataclass(frozen=True)
-class LearningRates:
-    """A learning rate that warms up linearly and then falls along half a cosine."""
-
-    total_steps: int
-    peak_rate: float = 4.0
-    warmup_share: float = 0.15
-
-    def at(self, step_no: int) -> float:
-        progress = (step_no + 0.5) / self.total_steps
-        if progress < self.warmup_share:
-            return self.peak_rate * progress / self.warmup_share
-        decayed = (progress - self.warmup_share) / (1 - self.warmup_share)
-        return self.peak_rate * (1 + math.cos(math.pi * decayed)) / 2
-
-
-def train_epoch(
-    batches: DataFrame, model: FrameNetwork, rates: LearningRates, trainers: int
-) -> tuple[FrameNetwork, float | None]:
-    """Run one epoch of ``trainer, step_no, place, inputs, text`` rows; return the mean loss too.
-
-    Each trainer is one task that descends on its own batches in step order, and their weights
-    are averaged at the end (McDonald et al. 2010). A task's work is bounded by the epoch's length,
-    and a lost task simply runs again.
-    """
-    ship_library(batches.sparkSession)
-    columns = ["trainer", "step_no", "inputs", "text"]
-
-    def descend(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trainer, rows in groupby(iter_values(arrow_batches, columns), itemgetter(0)):
-            own, loss, clips = FrameNetwork(model.characters, model.weights.copy()), 0.0, 0
-            for step_no, batch in groupby(rows, itemgetter(1)):
-                losses = _take_step(own, [row[2:] for row in batch], rates.at(step_no))
-                loss, clips = loss + sum(losses), clips + len(losses)
-            result = {"trainer": trainer, "clips": clips, "loss": loss}
-            yield pa.RecordBatch.from_pylist([{**result, "weights": own.weights.tobytes()}])
-
-    results = (
-        batches.select(*columns, "place")
-        .repartitionById(trainers, "trainer")
-        .sortWithinPartitions("trainer", "step_no", "place")
-        .mapInArrow(descend, "trainer bigint, clips bigint, loss double, weights binary")
-    )
-    # One row per trainer. A limit would make Spark run the trainers a few at a time.
-    results = sorted(results.collect())
-    clips = sum(row.clips for row in results)
-    if not clips:
-        return model, None
-    weights = sum(np.frombuffer(row.weights) * (row.clips / clips) for row in results)
-    averaged = FrameNetwork(model.characters, weights.reshape(model.weights.shape))
-    return averaged, sum(row.loss for row in results) / clips
-
-
-def _take_step(model: FrameNetwork, batch: Sequence[tuple[bytes, str]], rate: float) -> list[float]:
-    """Move the weights in place along one batch's mean gradient, and return the clips' losses."""
-    losses, gradient = [], np.zeros_like(model.weights)
-    for inputs, text in batch:
-        matrix = np.frombuffer(inputs, "<f2").reshape(-1, INPUTS).astype(np.float64)
-        if result := model.loss_and_gradient(matrix, text):
-            losses.append(result[0])
-            gradient += result[1]
-    if losses:
-        model.weights[:] -= rate * np.clip(gradient / len(losses), -1.0, 1.0)
-    return losses

@@ -1,7 +1,7 @@
-"""Jobs that train the small frame network, saving it as they go so that they can be resumed.
+"""A job that trains the small frame recogniser, saving it as it goes so that it can be resumed.
 
-They exercise a corpus, its mixture and its feed from end to end on CPUs, before GPU time is spent
-on them. Large models are trained elsewhere, from the exported feeds.
+It shows on CPUs whether a corpus's audio and transcripts agree, before GPU time is spent on it.
+Large models are trained elsewhere, from the exported feeds.
 """
 
 from __future__ import annotations
@@ -11,41 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import local_table, materialize
-from uttermill.functions.text import WORD_START
 from uttermill.operators import training
 from uttermill.operators.audio import listed_audio
-from uttermill.operators.batching import limit_steps
 from uttermill.operators.filtering import filter_duration
-from uttermill.operators.inference import transcribe_manifest
 from uttermill.operators.joins import join_null_safe
-from uttermill.operators.locating import fetch_audio, locate_audio
-from uttermill.operators.mixing import measure_sources
-from uttermill.operators.scoring import CHARACTERS, WORDS, error_rates
-from uttermill.operators.sharding import SHARD_KEYS
-from uttermill.operators.tokenizing import Tokenizer
-from uttermill.operators.weighted_feed import schedule_draws
 from uttermill.recognisers.network import FrameNetwork
-from uttermill.settings import (
-    CHECKPOINTS_KEPT,
-    MAIN_BUCKETS,
-    TRAINING_LIMITS,
-    BucketPlan,
-    DurationLimits,
-    FeedSettings,
-    require_positive,
-)
+from uttermill.settings import TRAINING_LIMITS, DurationLimits, require_positive
 from uttermill.sources.outputs import JobFolder
 
-# The recommended feed, with its batches scaled down from GPUs to single cores.
-CPU_FEED = FeedSettings(
-    BucketPlan(MAIN_BUCKETS.edges, [max(size // 256, 1) for size in MAIN_BUCKETS.batch_sizes])
-)
-
-_CHECKPOINT_SCHEMA = (
-    "step_no bigint, model_file string, train_loss double, val_wer double, val_cer double"
-)
-
 
 def train_small_recogniser(
     manifest: DataFrame,
@@ -81,66 +54,3 @@ def train_small_recogniser(
         name = f"model_{iteration}.npz"
         saved = folder.stage(name, partial(iterate, saved, folder.path(name)))
     return saved
-
-
-def fine_tune_recogniser(
-    pretrained: FrameNetwork,
-    tokenizer: Tokenizer,
-    manifest: DataFrame,
-    validation: DataFrame,
-    mixture: DataFrame,
-    audio: DataFrame | None,
-    archives: DataFrame,
-    output_dir: str,
-    feed: FeedSettings = CPU_FEED,
-    keep: int = CHECKPOINTS_KEPT,
-    resume: bool = True,
-) -> DataFrame:
-    """Fine-tune on the weighted, bucketed feed, and return the table of ``checkpoints``.
-
-    The network first gains an output for every single-character piece of the tokenizer. It is
-    validated and saved before training and after every epoch; ``keep`` marks the best by word
-    error rate. Training audio may be loose or in archives; rows without any go to ``quarantine``.
-    """
-    spark = manifest.sparkSession
-    folder = JobFolder(spark, output_dir, resume, dict(feed=feed, keep=keep))
-
-    def scheduled_inputs() -> DataFrame:
-        rows = filter_duration(manifest, feed.limits).where("text IS NOT NULL")
-        rows = rows.select("utt_id", *SHARD_KEYS, "audio_filepath", "duration", "text")
-        usable = folder.screen(locate_audio(rows, audio, archives), "utt_id")
-        schedule = schedule_draws(usable, measure_sources(usable, mixture), feed)
-        reached = limit_steps(schedule, feed.max_steps).drop("dataset", "duration")
-        clips = fetch_audio(materialize(reached.join(usable, "utt_id")), audio, archives)
-        kept = ["epoch_no", "trainer", "step_no", "place", "text", "wav_bytes"]
-        return training.network_inputs(clips.select(*kept))
-
-    inputs = folder.table("inputs", scheduled_inputs, ["epoch_no"], wide=True)
-    held_out = folder.table("validation_audio", lambda: listed_audio(validation, audio), wide=True)
-    rates = training.LearningRates(inputs.selectExpr("nvl(max(step_no) + 1, 0)").first()[0])
-
-    def checkpoint(model: FrameNetwork, step_no: int, loss: float | None) -> dict:
-        name = f"models/step_{step_no}.npz"
-        model.save(folder.path(name))
-        load_model = partial(FrameNetwork.load, folder.path(name))
-        heard = transcribe_manifest(validation, held_out, load_model).where("problem IS NULL")
-        wer, cer = error_rates(heard, (), WORDS, CHARACTERS).select("wer", "cer").first()
-        return dict(step_no=step_no, model_file=name, train_loss=loss, val_wer=wer, val_cer=cer)
-
-    def run_epoch(earlier: dict) -> dict:
-        epoch_no = earlier["step_no"] // feed.steps_per_epoch
-        start = FrameNetwork.load(folder.path(earlier["model_file"]))
-        batches = inputs.where(f"epoch_no = {epoch_no}")
-        model, loss = training.train_epoch(batches, start, rates, feed.trainers)
-        last_step = min((epoch_no + 1) * feed.steps_per_epoch, rates.total_steps)
-        return checkpoint(model, last_step, loss)
-
-    letters = (p.replace(WORD_START, " ") for p in tokenizer.pieces.values() if len(p) == 1)
-    widened = pretrained.with_characters(letters)
-    saved = [folder.stage("start", partial(checkpoint, widened, 0, None))]
-    while saved[-1]["step_no"] < rates.total_steps:
-        saved.append(folder.stage(f"epoch_{len(saved)}", partial(run_epoch, saved[-1])))
-
-    place = "row_number() OVER (ORDER BY val_wer NULLS LAST, step_no DESC)"
-    ranked = local_table(spark, saved, _CHECKPOINT_SCHEMA).selectExpr("*", f"{place} AS place")
-    return folder.table("checkpoints", ranked.selectExpr("*", f"place <= {int(keep)} AS keep"))

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uttermill.cluster import scratch_folder
 from uttermill.plans import evaluation, training
-from uttermill.queries.tokens import pretrained_tokenizer
 from uttermill.recognisers.network import FrameNetwork
 from uttermill.recognisers.tones import tone_model_loader
-from uttermill.settings import LANGUAGES, NEW_LANGUAGE
 from uttermill.sources.tables import read_split, read_table
 
 
@@ -49,24 +47,3 @@ def train_small_recogniser(
     load_model = partial(FrameNetwork.load, saved)
     evaluated = evaluation.evaluate_model(valid, audio, load_model, f"{output_dir}/validation")
     return evaluated.predictions.select("utt_id", "text", "pred_text")
-
-
-def fine_tune_recogniser(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Teach an English-only network Hindi on the weighted feed, and rank its checkpoints."""
-    output_dir = output_dir or scratch_folder(spark, "fine-tuning")
-    audio = read_table(spark, data_dir, "audio_files")
-    train, valid = (read_split(spark, data_dir, split) for split in ("train", "valid"))
-    english = train.where(train["lang"] == LANGUAGES[0])
-    pretrained = training.train_small_recogniser(english, audio, f"{output_dir}/pretraining")
-    return training.fine_tune_recogniser(
-        FrameNetwork.load(pretrained),
-        pretrained_tokenizer(spark, data_dir),
-        manifest=train,
-        validation=valid.where(valid["lang"] == NEW_LANGUAGE),
-        mixture=read_table(spark, data_dir, "mixture_sources"),
-        audio=audio,
-        archives=read_table(spark, data_dir, "tar_shards"),
-        output_dir=f"{output_dir}/fine_tuning",
-    )

@@ -1,19 +1,21 @@
-"""A one-layer CTC network from frame spectra to characters, small enough to train on CPUs."""
+"""A one-layer network from frame spectra to characters, small enough to train on CPUs."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from uttermill.operators.inference import Clip
-from uttermill.recognisers.frames import BLANK, collapse, cut_frames
+from uttermill.recognisers.frames import BLANK, FRAMES_PER_SECOND, collapse, cut_frames
+from uttermill.settings import SAMPLE_RATE
 from uttermill.sources import storage, task_files
 
 # Input k is the share of a frame's energy at k * 25 Hz, except that input 0 stands for silence.
-INPUTS = 320
+# The inputs span all pitches that audio at the model's sample rate can hold.
+INPUTS = SAMPLE_RATE // FRAMES_PER_SECOND // 2 + 1
 
 
 def frame_inputs(clip: Clip) -> np.ndarray:
@@ -43,35 +45,6 @@ class FrameNetwork:
         labels = ((frame_inputs(clip) @ self.weights).argmax(axis=1) for clip in clips)
         return [collapse(symbols[label] for label in clip_labels) for clip_labels in labels]
 
-    def with_characters(self, characters: Iterable[str]) -> FrameNetwork:
-        """Grow the output layer for a new language, keeping what is already learned."""
-        added = "".join(sorted(set(characters) - set(self.characters)))
-        weights = np.pad(self.weights, ((0, 0), (0, len(added))))
-        return FrameNetwork(self.characters + added, weights)
-
-    def loss_and_gradient(self, inputs: np.ndarray, text: str) -> tuple[float, np.ndarray] | None:
-        """The CTC loss of one clip (Graves et al. 2006); None if the text cannot fit its frames.
-
-        Characters that the network has no output for are left out of the target.
-        """
-        labels = [label for character in text if (label := self.characters.find(character) + 1)]
-        if len(inputs) < max(len(labels), 1):
-            return None
-        states = np.zeros(2 * len(labels) + 1, dtype=int)
-        states[1::2] = labels
-        logits = inputs @ self.weights
-        logits -= logits.max(axis=1, keepdims=True)
-        log_chance = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        emitted = log_chance[:, states]
-        forward = _path_sums(emitted, states)
-        backward = _path_sums(emitted[::-1, ::-1], states[::-1])[::-1, ::-1]
-        likelihood = np.logaddexp.reduce(forward[-1, -2:])
-        if likelihood == -np.inf:
-            return None
-        error = np.exp(log_chance)
-        np.subtract.at(error.T, states, np.exp(forward + backward - emitted - likelihood).T)
-        return -likelihood, inputs.T @ error
-
     def save(self, path: str) -> None:
         content = io.BytesIO()
         code_points = np.array([ord(character) for character in self.characters], dtype=np.int32)
@@ -82,16 +55,3 @@ class FrameNetwork:
     def load(cls, path: str) -> FrameNetwork:
         with np.load(io.BytesIO(task_files.read_bytes(path))) as saved:
             return cls("".join(map(chr, saved["code_points"])), saved["weights"])
-
-
-def _path_sums(emitted: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """The log probability of being in each state at each frame, over all ways to get there."""
-    skip = np.full(len(states), -np.inf)
-    skip[2:][states[2:] != states[:-2]] = 0.0
-    sums = np.full((len(emitted), len(states) + 2), -np.inf)
-    sums[0, 2:4] = emitted[0, :2]
-    for frame in range(1, len(emitted)):
-        before = sums[frame - 1]
-        reached = np.logaddexp(np.logaddexp(before[2:], before[1:-1]), before[:-2] + skip)
-        sums[frame, 2:] = reached + emitted[frame]
-    return sums[:, 2:]

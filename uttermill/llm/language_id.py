@@ -82,8 +82,8 @@ def drop_unidentified(
     """The rows that :func:`identify_language` does not reject, with all their columns."""
     packed = docs.selectExpr("struct(* EXCEPT (text), 0 AS text) AS others", "text")
     judged = identify_language(packed, dictionaries, min_margin, keep=packed.columns)
-    kept = judged.where("NOT rejected").select(F.col("others").withField("text", F.col("text")))
-    return kept.toDF("row").select("row.*")
+    row = F.col("others").withField("text", F.col("text"))
+    return judged.where("NOT rejected").select(*(row[name].alias(name) for name in docs.columns))
 
 
 class _Classifier:

@@ -85,12 +85,44 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), looks_like_junk(), URL_RULES)
 
 
+URL_RULE_VERDICTS_SQL = """
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+        ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), located AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM located LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest vectors of every one whose id is divisible by 100."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"))
     return top_k_search(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.vector, d.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors d ON q.vec_id != d.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives the text back."""
     model = read_model()

@@ -74,20 +74,22 @@ def fit_toxicity(
     k: int = 15,
     examples_per_class: int = 10_000,
     max_terms: int = 2_048,
-    min_evidence: float = 20.0,
+    min_evidence: float = 15.0,
+    min_lift: float = 10.0,
 ) -> ToxicityModel:
     """Index labelled documents. ``labels`` holds ``doc_id, label``, where 1 means toxic.
 
     Up to ``examples_per_class`` distinct texts of each class are drawn by hash. The vocabulary is
-    the ``max_terms`` words that separate them best, of those whose G statistic reaches
-    ``min_evidence``. Document frequencies are counted over all of ``docs``. Votes are calibrated by
-    leaving each example out in turn, with the classes weighted back to their true shares. Null and
-    contradictory labels, and labels without a document, are ignored.
+    the ``max_terms`` words that separate them best, of those that are ``min_lift`` times as common
+    in one class as in the other and whose G statistic reaches ``min_evidence``. Document
+    frequencies are counted over all of ``docs``. Votes are calibrated by leaving each example out
+    in turn, with the classes weighted back to their true shares. Null and contradictory labels,
+    and labels without a document, are ignored.
     """
     require_positive(k=k, examples_per_class=examples_per_class, max_terms=max_terms)
     examples, class_sizes = _draw_examples(docs, labels, examples_per_class)
     drawn = np.minimum(class_sizes, examples_per_class)
-    vocabulary = _telling_words(examples, drawn, max_terms, min_evidence)
+    vocabulary = _telling_words(examples, drawn, max_terms, min_evidence, min_lift)
     n_terms = len(vocabulary.words)
 
     def holders(texts: pa.Array) -> np.ndarray:
@@ -159,7 +161,7 @@ def _draw_examples(
 
 
 def _telling_words(
-    examples: DataFrame, sizes: np.ndarray, max_terms: int, min_evidence: float
+    examples: DataFrame, sizes: np.ndarray, max_terms: int, min_evidence: float, min_lift: float
 ) -> Vocabulary:
     """Rank words by the G statistic of their presence against the label."""
 
@@ -175,11 +177,13 @@ def _telling_words(
         f"2 * ({log_likelihood('clean', 'toxic')} - {log_likelihood(n_clean, n_toxic)}"
         f" + {log_likelihood(f'({n_clean} - clean)', f'({n_toxic} - toxic)')})"
     )
+    rates = F.expr(f"clean * {n_toxic}"), F.expr(f"toxic * {n_clean}")
     ranked = (
         map_texts(examples, distinct_words, "words array<bigint>", keep=["label"])
         .select("label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.expr("count_if(label = 0) AS clean"), F.expr("count_if(label = 1) AS toxic"))
+        .where(F.greatest(*rates) >= min_lift * F.least(*rates))
         .select("word", F.expr(evidence).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
         .orderBy(F.desc("evidence"), "word")

@@ -70,16 +70,15 @@ def test_written_manifests_keep_nulls_and_replace_earlier_ones(spark, tmp_path):
     )
 
 
-def test_a_long_file_is_written_as_ordered_parts(spark, tmp_path):
-    sizes = {f"{tmp_path}/short": 4, f"{tmp_path}/long": 10}
+def test_a_file_written_in_several_parts_opens_as_one(spark, tmp_path):
+    sizes = {f"{tmp_path}/short": 4, f"{tmp_path}/long": 50}
     lines = [(path, at, size, f"é{at}") for path, size in sizes.items() for at in range(size)]
     schema = "path string, line_index bigint, line_count bigint, line string"
-    write_line_files(frame(spark, schema, lines[::-1]), lines_per_file=4)
+    write_line_files(frame(spark, schema, lines[::-1]), lines_per_part=4)
 
     assert sorted(path.name for path in tmp_path.iterdir()) == ["long", "short"]
     assert (tmp_path / "short").read_text("utf-8") == "é0\né1\né2\né3\n"
-    parts = [path.read_text("utf-8") for path in sorted((tmp_path / "long").iterdir())]
-    assert len(parts) == 3 and "".join(parts) == "".join(f"é{at}\n" for at in range(10))
+    assert (tmp_path / "long").read_text("utf-8") == "".join(f"é{at}\n" for at in range(50))
 
 
 def test_uris_reach_the_same_files_as_paths(spark, tmp_path):

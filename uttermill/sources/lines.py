@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
@@ -13,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, materialize, ship_library
-from uttermill.functions.arrow_rows import iter_values
+from uttermill.cluster import collect_bounded, local_table, materialize, ship_library, task_count
+from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
 from uttermill.operators.ordering import number_rows
-from uttermill.sources import storage, task_files
+from uttermill.sources import task_files
 
-LINES_PER_FILE = 2_000_000
+LINES_PER_PART = 500_000
 
 
 def read_numbered_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -44,37 +45,47 @@ def read_numbered_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]])
     return numbered.selectExpr("label", f"{plain_path} AS path", "line_index", "raw_line")
 
 
-def write_line_files(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write rows of ``path, line_index, line_count, line`` to their paths, which must be free.
+def write_line_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write rows of ``path, line_index, line_count, line`` as one plain file per path.
 
-    Up to ``lines_per_file`` lines make one plain file. A longer one would tie up a single task,
-    so it becomes a folder of the same name with parts in order, which Spark reads just the same.
-    Either kind appears only once it is complete.
+    The lines of a long file are sorted and written by many tasks, in hidden parts, and only the
+    bytes of those are then joined. A file appears once it is complete, and its path must be free.
     """
-    ship_library(lines.sparkSession)
-    run = uuid.uuid4().hex
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    ship_library(spark)
 
-    def staging(path: str) -> str:
+    def part_path(path: str, part: int) -> str:
         folder, name = posixpath.split(path)
-        return f"{folder}/_{name}.{run}"
+        return f"{folder}/.{name}.{part}.{run}.tmp"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = iter_values(batches, ["path", "part", "line"])
-        for (path, part), rows in groupby(values, itemgetter(0, 1)):
-            target = path if part is None else f"{staging(path)}/part-{part:06d}.json"
-            with task_files.atomic_file(target, run) as file:
-                for _, _, line in rows:
+        values = iter_values(batches, ["path", "part", "parts", "line"])
+        for (path, part, parts), rows in groupby(values, itemgetter(0, 1, 2)):
+            with task_files.atomic_file(part_path(path, part) if parts > 1 else path, run) as file:
+                for *_, line in rows:
                     file.write(f"{line}\n".encode())
-            yield pa.record_batch({"path": [path], "in_parts": [part is not None]})
+            record = {"folder": posixpath.dirname(path), "path": path, "parts": parts}
+            yield pa.RecordBatch.from_pylist([record])
 
-    part = f"IF(line_count > {lines_per_file}, line_index DIV {lines_per_file}, NULL) AS part"
+    def concatenate(path: str, parts: int) -> Iterator[Record]:
+        with task_files.atomic_file(path, run) as file:
+            for part in range(parts):
+                with task_files.open_file(part_path(path, part)) as source:
+                    shutil.copyfileobj(source, file, 1 << 20)
+        yield {"joined": True}
+
+    part = f"line_index DIV {lines_per_part} AS part"
+    parts = f"(line_count - 1) DIV {lines_per_part} + 1 AS parts"
     written = (
-        lines.selectExpr("path", part, "line_index", "line")
-        .repartition("path", "part")
+        lines.selectExpr("path", part, parts, "line_index", "line")
+        .repartition(task_count(spark), "path", "part")
         .sortWithinPartitions("path", "line_index")
-        .mapInArrow(write, "path string, in_parts boolean")
+        .mapInArrow(write, "folder string, path string, parts bigint")
+        .selectExpr("folder", "IF(parts > 1, path, NULL) AS path", "parts")
     )
-    for path, in_parts in collect_bounded(written.distinct(), "named files"):
-        task_files.discard_attempts(staging(path) if in_parts else posixpath.dirname(path), run)
-        if in_parts:
-            storage.move(staging(path), path)
+    places = collect_bounded(written.distinct(), "folders and long files")
+    if long_files := [place.asDict() for place in places if place.path]:
+        files = local_table(spark, long_files, written.schema).repartition(len(long_files))
+        expand_rows(files, concatenate, ["path", "parts"], "joined boolean").count()
+    for folder in {place.folder for place in places}:
+        task_files.discard_attempts(folder, run)

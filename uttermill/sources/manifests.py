@@ -23,11 +23,12 @@ _STRICT_JSON = (
 _LINES_PER_FILE_BITS = 36
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, need_duration: bool = True) -> DataFrame:
     """Add the manifest fields of each ``raw_line``, and its ``problem``, null for a good line.
 
     A good line is exactly one standard JSON object with a string ``audio_filepath``, a numeric
-    ``duration``, and ``text`` and ``lang`` each a string, null or absent.
+    ``duration``, and ``text`` and ``lang`` each a string, null or absent. Without
+    ``need_duration`` the duration may be null or absent too.
 
     ``from_json`` alone is too lenient in two ways. It converts between numbers and strings, so
     fields are read as variants, which keep their JSON type. And it ignores whatever follows the
@@ -38,12 +39,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: variant" for name in MANIFEST_FIELDS)
     schema = f"items array<struct<{fields}, seal: string>>, corrupt string"
     kind = {name: f"nvl(schema_of_variant(items[0].{name}), 'VOID')" for name in MANIFEST_FIELDS}
+    duration_kinds = "BIGINT|DECIMAL|DOUBLE" + ("" if need_duration else "|VOID")
     problem = rf"""CASE
         WHEN btrim(raw_line, ' \t\r\n') = '' THEN '{BLANK}'
         WHEN corrupt IS NOT NULL OR get(items, 0) IS NULL OR NOT get(items, 1).seal <=> {seal}
             THEN 'not_one_json_object'
         WHEN {kind["audio_filepath"]} != 'STRING' THEN 'bad_audio_filepath'
-        WHEN {kind["duration"]} NOT RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'bad_duration'
+        WHEN {kind["duration"]} NOT RLIKE '^({duration_kinds})' THEN 'bad_duration'
         WHEN {kind["text"]} NOT IN ('STRING', 'VOID') THEN 'bad_text'
         WHEN {kind["lang"]} NOT IN ('STRING', 'VOID') THEN 'bad_lang'
     END"""
@@ -69,6 +71,7 @@ def read_manifests(
     split: str = "train",
     extra_fields: str = "shard_id bigint",
     keep_bad_lines: bool = False,
+    need_duration: bool = True,
 ) -> DataFrame:
     """Read manifest files as utterances, with each row's ``manifest_path`` and ``line_no``.
 
@@ -90,7 +93,8 @@ def read_manifests(
             "path AS manifest_path",
             "line_index + 1 AS line_no",
             "raw_line",
-        )
+        ),
+        need_duration,
     )
     rows = (
         rows.where(f"NOT problem <=> '{BLANK}'")
@@ -123,7 +127,7 @@ def write_manifests(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> D
     """Write all columns as JSON Lines, in folders by the ``layout`` columns, and read them back.
 
     Every column is also kept inside the lines, since a folder name cannot tell null from empty.
-    A rerun supersedes the earlier files.
+    A rerun supersedes the earlier files once its own are complete.
     """
     spark = rows.sparkSession
     path = storage.absolute(spark, path)
@@ -131,7 +135,7 @@ def write_manifests(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> D
     folders = {f"{name}_dir": F.url_encode(name) for name in layout}
     # Rebalancing gives small manifests one file each and splits large ones between tasks.
     laid_out = lines.withColumns(folders).hint("rebalance", *folders) if layout else lines
-    storage.set_aside(path)
-    laid_out.write.partitionBy(*folders).json(path, ignoreNullFields=False)
+    with storage.publishing(path) as staged:
+        laid_out.write.partitionBy(*folders).json(staged, ignoreNullFields=False)
     reader = spark.read.schema(lines.schema).options(mode="FAILFAST", recursiveFileLookup=True)
     return reader.json(storage.literal_path(path)).select(*rows.columns)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from uttermill.cluster import materialize
@@ -20,22 +20,30 @@ _WIDE_ROW_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary": "false",
 }
+# With these, a task's files appear as soon as it finishes, and stay if the job then fails.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
+
+Rows = DataFrame | Callable[[], DataFrame]
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str], wide: bool) -> DataFrameWriter:
+    writer = rows.write.options(**_WIDE_ROW_OPTIONS) if wide else rows.write
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), wide: bool = False
 ) -> None:
-    """Write a table, setting an earlier one aside. ``wide`` is for rows of audio or features."""
-    storage.set_aside(path)
-    writer = rows.write.options(**_WIDE_ROW_OPTIONS) if wide else rows.write
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    """Write a table and then swap it for the earlier one. ``wide`` is for audio or features."""
+    with storage.publishing(path) as staged:
+        _writer(rows, partition_by, wide).parquet(staged)
 
 
 class JobFolder:
     """Where one job writes.
 
     A rerun normally computes everything again and supersedes the earlier output. With ``resume``
-    it continues the last run instead and skips that run's finished stages, provided that the
+    it continues the last run instead and skips its finished stages and blocks, provided that the
     ``settings`` are the same. The inputs are assumed not to have changed in between.
     """
 
@@ -64,6 +72,10 @@ class JobFolder:
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
+    def workspace(self, name: str) -> str:
+        """A path for what this run needs to keep across a stop, but does not publish there."""
+        return f"{self._run}/work/{name}"
+
     def stage(self, name: str, action: Callable[[], Any]) -> Any:
         """Run ``action`` unless this run already finished it, and return its JSON result."""
         marker = f"{self._run}/finished/{name}.json"
@@ -72,26 +84,60 @@ class JobFolder:
         return storage.read_json(marker)
 
     def table(
+        self, name: str, rows: Rows, partition_by: Sequence[str] = (), wide: bool = False
+    ) -> DataFrame:
+        """Write a Parquet table as one stage and return it as read back.
+
+        Pass a function for ``rows`` when building them starts Spark jobs that a resumed run
+        should skip.
+        """
+        return self._table_at(self.path(name), name, rows, partition_by, wide)
+
+    def interim(self, name: str, rows: Rows) -> DataFrame:
+        """Like :meth:`table`, in the run's workspace."""
+        return self._table_at(self.workspace(name), name, rows, (), False)
+
+    def table_in_blocks(
         self,
         name: str,
-        rows: DataFrame | Callable[[], DataFrame],
+        work: DataFrame,
+        keys: Sequence[str],
+        process: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
         wide: bool = False,
     ) -> DataFrame:
-        """Write a Parquet table as one stage and return it as read back.
+        """Write ``process(work)`` so that a stop loses only the tasks that were running.
 
-        Pass a function for ``rows`` when building them starts Spark jobs that a resumed run
-        should skip.
+        Finished tasks leave their files in the workspace, and a resumed run processes only the
+        ``work`` whose ``keys`` are not among them. ``process`` must therefore give all rows with
+        the same keys to one task. The table is published when no work is left.
         """
 
+        def write() -> dict[str, Any]:
+            staged, left = self.workspace(name), work
+            if storage.exists(staged):
+                done = self._read(staged, work.select(*keys).schema).distinct()
+                left = materialize(work.join(done, list(keys), "left_anti").select(work.columns))
+            frame = process(left)
+            _writer(frame, partition_by, wide).options(**_COMMIT_BY_TASK).parquet(staged, "append")
+            storage.publish(staged, self.path(name))
+            return frame.schema.jsonValue()
+
+        return self._read(self.path(name), StructType.fromJson(self.stage(name, write)))
+
+    def _table_at(
+        self, path: str, name: str, rows: Rows, partition_by: Sequence[str], wide: bool
+    ) -> DataFrame:
         def write() -> dict[str, Any]:
             frame = rows() if callable(rows) else rows
-            write_parquet(frame, self.path(name), partition_by, wide)
+            write_parquet(frame, path, partition_by, wide)
             return frame.schema.jsonValue()
 
-        schema = StructType.fromJson(self.stage(name, write))
-        written = self.spark.read.schema(schema).parquet(storage.literal_path(self.path(name)))
-        return written.select(*schema.names) if partition_by else written
+        return self._read(path, StructType.fromJson(self.stage(name, write)))
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        written = self.spark.read.schema(schema).parquet(storage.literal_path(path))
+        return written.select(*schema.names)
 
     def quarantine(self, rows: DataFrame, *keys: str) -> DataFrame:
         """List the rows that have a ``problem`` in the ``quarantine`` table and return the rest.

@@ -1,8 +1,9 @@
 """Folders and small files, as the application itself handles them between Spark stages.
 
-This goes through Hadoop, so it reaches every file system that Spark does. Earlier output is never
-deleted: :func:`set_aside` keeps it in a ``_superseded`` folder, which Spark's readers ignore and
-its owner may clear at any time.
+This goes through Hadoop, so it reaches every file system that Spark does. Output is written under a
+hidden name and published once it is complete. Earlier output stays in place until then, and is
+never deleted: :func:`set_aside` keeps it in a ``_superseded`` folder, which Spark's readers ignore
+and its owner may clear at any time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import posixpath
 import re
 import time
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from os import PathLike
 from typing import Any
 
@@ -74,15 +76,13 @@ def read_json(path: str) -> Any:
 
 def write_bytes(path: str, content: bytes) -> None:
     """Write a small file so that it appears whole, setting an earlier one aside."""
-    set_aside(path)
-    if _is_mounted(path):
-        task_files.write_bytes(path, content)
-        return
-    attempt = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
-    file_system, hadoop_path = _hadoop(attempt)
-    with closing(file_system.create(hadoop_path)) as file:
-        file.write(content)
-    move(attempt, path)
+    with publishing(path) as staged:
+        if _is_mounted(path):
+            task_files.write_bytes(staged, content)
+        else:
+            file_system, hadoop_path = _hadoop(staged)
+            with closing(file_system.create(hadoop_path)) as file:
+                file.write(content)
 
 
 def write_json(path: str, value: Any) -> None:
@@ -103,3 +103,25 @@ def set_aside(path: str) -> None:
         folder, name = posixpath.split(path)
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         move(path, f"{folder}/{SUPERSEDED}/{name}.{stamp}")
+
+
+def publish(staged: str, path: str) -> None:
+    """Put a finished file or folder in the place of whatever is at ``path``."""
+    set_aside(path)
+    move(staged, path)
+
+
+@contextmanager
+def publishing(path: str) -> Iterator[str]:
+    """Give a fresh, hidden path to write to, and publish it as ``path`` if all goes well.
+
+    After a failure ``path`` is untouched, and what was written under the fresh name is removed.
+    """
+    staged = f"{posixpath.dirname(path)}/_unfinished-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    except Exception:
+        file_system, hadoop_path = _hadoop(staged)
+        file_system.delete(hadoop_path, True)
+        raise
+    publish(staged, path)

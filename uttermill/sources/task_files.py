@@ -13,6 +13,7 @@ from contextlib import contextmanager, suppress
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
@@ -32,6 +33,15 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/") + uri[3]
 
 
+def can_open(path: str) -> bool:
+    """Whether PyArrow knows the file system of ``path``; Hadoop knows some that it does not."""
+    try:
+        _locate(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def file_size(path: str) -> int | None:
     """The size in bytes, or None if ``path`` is not a file."""
     file_system, inner = _locate(path)
@@ -49,6 +59,14 @@ def read_bytes(path: str) -> bytes:
         return file.read()
 
 
+def read_parquet(folder: str) -> pa.Table | None:
+    """The table in a folder, or None if there is no such folder."""
+    file_system, inner = _locate(folder)
+    if file_system.get_file_info(inner).type == fs.FileType.NotFound:
+        return None
+    return pq.read_table(inner, filesystem=file_system, partitioning=None)
+
+
 @contextmanager
 def atomic_file(path: str, run: str = "") -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once complete, so tasks can be retried.
@@ -83,7 +101,12 @@ def write_bytes(path: str, content: bytes) -> None:
         file.write(content)
 
 
-def rename(source: str, target: str) -> None:
-    """Rename a file within its folder."""
-    file_system, old = _locate(source)
-    file_system.move(old, _locate(target)[1])
+def write_staged(path: str, content: bytes) -> None:
+    """Write straight into an existing folder that nobody reads yet, which spares a rename.
+
+    A retried task leaves a whole file alone, and writes a cut-off one again.
+    """
+    file_system, inner = _locate(path)
+    if file_size(path) != len(content):
+        with file_system.open_output_stream(inner, compression=None) as file:
+            file.write(content)

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
@@ -51,22 +53,44 @@ def test_bpe_stops_when_nothing_can_be_joined(spark, texts, vocab_size):
     assert_rows(pieces.select("piece_no", "piece", "kind"), expected_pieces(texts, vocab_size))
 
 
-def test_train_language_tokenizers(corpus, tmp_path):
+def test_train_language_tokenizers(corpus, tmp_path, monkeypatch):
+    distinct = {word for text in training_texts(corpus, "en") for word in brute_force.words(text)}
+    smaller_sample = partial(train_bpe, sample_words=max(len(distinct) - 20, 1))
+    monkeypatch.setattr("uttermill.plans.tokenizers.train_bpe", smaller_sample)
     vocabularies = grouped(fetch(corpus.run(tokens.train_language_tokenizers, tmp_path)), "lang")
     assert vocabularies.keys() == {"en", "hi"}
     for lang, rows in vocabularies.items():
-        texts, pieces = training_texts(corpus, lang), {row.piece for row in rows}
-        joined, alphabet, plain_tokens = brute_force.plain_bpe(texts, 1024)
-        assert len(pieces) == len(rows) == 1 + len(joined) + len(alphabet)
-        for piece in pieces.difference(alphabet, ["<unk>"]):
-            assert any({piece[:at], piece[at:]} <= pieces for at in range(1, len(piece)))
-        split = brute_force.word_splitter(rows)
-        used = sum(len(split(word)) for text in texts for word in brute_force.words(text))
-        assert used <= 1.005 * plain_tokens
+        expected = expected_pieces(training_texts(corpus, lang), 1024)
+        assert sorted((row.piece_no, row.piece) for row in rows) == [row[:2] for row in expected]
     combined = sorted(written(tmp_path / "combined"), key=lambda row: (row.lang, row.piece_no))
     assert [row.global_id for row in combined] == list(range(len(combined)))
 
 
+def test_a_large_vocabulary_and_the_guard_on_corrections(spark, monkeypatch):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefghijkl", k=8)) for _ in range(4_000)]
+    rows = frame(spark, TEXTS, [("en", word) for word in words])
+    assert len({row.piece for row in fetch(train_bpe(rows, ["en"], 8_192))}) == 8_192
+    monkeypatch.setattr("uttermill.operators.bpe.MAX_CORRECTIONS", 10)
+    with pytest.raises(ValueError, match="over 10 pair counts"):
+        train_bpe(rows, ["en"], 64, sample_words=100)
+
+
+def test_extend_pretrained_tokenizer(corpus, tmp_path):
+    english = [row for row in corpus.rows("vocab_pieces") if row.lang == "en"]
+    hindi = [
+        SimpleNamespace(lang="hi", piece_no=number, piece=piece, score=-number)
+        for number, piece, _ in expected_pieces(training_texts(corpus, "hi"), 256)
+    ]
+    extended = SimpleNamespace(rows={"vocab_pieces": english + hindi}.get)
+    encoded = brute_force.tokenized(extended, corpus.rows("utterances"))
+    expected = [(row.utt_id, row.lang, ids, unknown_count(ids)) for row, ids in encoded]
+    assert_rows(corpus.run(tokens.extend_pretrained_tokenizer, tmp_path), expected)
+    assert len(written(tmp_path / "quarantine")) == len(corpus.rows("utterances")) - len(encoded)
+    saved = (tmp_path / "en/vocab.txt").read_bytes().decode().split("\n")[:-1]
+    assert saved == [row.piece for row in sorted(english, key=lambda row: row.piece_no)]
+
+
 def test_a_saved_tokenizer_loads_and_restores_text(spark, tmp_path):
     texts = ["नमस्ते दुनिया", "नमस्ते नमन", 'दुनिया, "नई" दुनिया']
     rows = frame(spark, TEXTS, [("hi", text) for text in texts])

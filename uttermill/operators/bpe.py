@@ -14,9 +14,10 @@ the list stays the same it is the one that plain BPE gives on the whole corpus.
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,12 @@ from uttermill.settings import CHARACTER_COVERAGE, NEW_VOCABULARY_SIZE, SEED, re
 
 VOCABULARY_SCHEMA = "lang string, piece_no int, piece string, score double, kind string"
 SAMPLE_WORDS = 20_000
-# Pair counts and corrections grow with the square of the vocabulary size.
-MAX_VOCABULARY_SIZE = 4_096
+# One pass may fetch this many corrections, some 400 MB. Beyond it the job fails.
+MAX_CORRECTIONS = 10_000_000
 
 _WORDS_PER_CHUNK = 200_000
 _CORRECTION_SCHEMA = "lang string, step bigint, left bigint, right bigint, amount bigint"
-_SPENT = np.iinfo(np.int64).min // 2
+_SPENT = -(1 << 62)
 
 Join = tuple[int, int]
 
@@ -68,18 +69,15 @@ def train_bpe(
     vocab_size: int = NEW_VOCABULARY_SIZE,
     coverage: float = CHARACTER_COVERAGE,
     sample_words: int = SAMPLE_WORDS,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Learn a vocabulary for each language from ``text``, all in the same passes.
 
     ``vocab_size`` counts the unknown piece, then the joined pieces in the order learned, then the
     alphabet: the word-start mark and the fewest characters that reach ``coverage``. Ties between
-    pairs go to the smallest left and then right piece. ``max_passes`` may stop early, when only
-    the order of nearly tied joins is still unsettled.
+    pairs go to the smallest left and then right piece. ``sample_words`` decides how many passes
+    are needed, and never the result.
     """
     require_positive(vocab_size=vocab_size, sample_words=sample_words)
-    if vocab_size > MAX_VOCABULARY_SIZE:
-        raise ValueError(f"vocab_size must be at most {MAX_VOCABULARY_SIZE}")
     words = _prioritised_words(rows.where(F.col("lang").isin(*languages)))
     letters = character_coverage(words, coverage, "word", "occurrences").where("kept")
     letters = collect_bounded(letters.select("lang", "code_point"), "characters")
@@ -90,9 +88,7 @@ def train_bpe(
         drafts[lang].joins = _propose(drafts[lang], vocab_size)
 
     unsettled = {lang: d for lang, d in drafts.items() if len(d.alphabet) + 1 < vocab_size}
-    for _ in count() if max_passes is None else range(max_passes):
-        if not unsettled:
-            break
+    while unsettled:
         _measure_corrections(words, unsettled)
         for lang, draft in list(unsettled.items()):
             checked, draft.joins = draft.joins, _propose(draft, vocab_size)
@@ -150,8 +146,11 @@ def _measure_corrections(words: DataFrame, drafts: Mapping[str, _Draft]) -> None
         .groupBy("lang", "step", "left", "right")
         .agg(F.expr("sum(amount) AS amount"))
         .where("amount != 0")
+        .limit(MAX_CORRECTIONS + 1)
         .toArrow()
     )
+    if len(measured) > MAX_CORRECTIONS:
+        raise ValueError(f"over {MAX_CORRECTIONS:,} pair counts; train fewer languages at a time")
     for lang, draft in drafts.items():
         own = measured.filter(pc.field("lang") == lang).drop_columns("lang").sort_by("step")
         draft.corrections = np.column_stack([column.to_numpy() for column in own.columns])
@@ -169,31 +168,42 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class _Tally:
-    """Pair counts as a square table, with each row's maximum kept up to date."""
+    """The counts of the pairs that occur, and a heap whose outdated entries are skipped.
+
+    ``pieces`` spells the ids, and may grow.
+    """
 
-    def __init__(self, size: int) -> None:
-        self._counts = np.zeros((size, size), np.int64)
-        self._row_best = np.zeros(size, np.int64)
+    def __init__(self, pieces: Sequence[str]) -> None:
+        self._pieces, self._spelled = pieces, set(pieces)
+        self._counts: Counter[Join] = Counter()
+        self._heap: list[tuple[int, str, str, Join]] = []
 
     def add(self, left: np.ndarray, right: np.ndarray, amount: np.ndarray) -> None:
-        np.add.at(self._counts, (left, right), amount)
-        changed = np.unique(left)
-        self._row_best[changed] = self._counts[changed].max(axis=1)
+        for pair, change in zip(zip(left.tolist(), right.tolist()), amount.tolist()):
+            self._counts[pair] += change
+            if change > 0:
+                self._offer(pair)
 
-    def take_best(self, pieces: Sequence[str]) -> Join | None:
+    def take_best(self) -> Join | None:
         """The most frequent pair, which is then never offered again.
 
         A pair that spells an existing piece only has a count through outdated corrections.
         """
-        while (best := self._row_best.max()) > 0:
-            left = min(np.flatnonzero(self._row_best == best).tolist(), key=pieces.__getitem__)
-            right = min(np.flatnonzero(self._counts[left] == best).tolist(), key=pieces.__getitem__)
-            self._counts[left, right] = _SPENT
-            self._row_best[left] = self._counts[left].max()
-            if pieces[left] + pieces[right] not in pieces:
-                return left, right
+        while self._heap:
+            negated, left, right, pair = heapq.heappop(self._heap)
+            if self._counts[pair] != -negated:
+                self._offer(pair)
+                continue
+            self._counts[pair] = _SPENT
+            if left + right not in self._spelled:
+                self._spelled.add(left + right)
+                return pair
         return None
 
+    def _offer(self, pair: Join) -> None:
+        if (total := self._counts[pair]) > 0:
+            heapq.heappush(self._heap, (-total, self._pieces[pair[0]], self._pieces[pair[1]], pair))
+
 
 def _propose(draft: _Draft, vocab_size: int) -> list[Join]:
     """Run plain BPE on the sample, adding the correction measured for each join as it recurs."""
@@ -212,13 +222,13 @@ def _propose(draft: _Draft, vocab_size: int) -> list[Join]:
     # Corrections use the ids of the measured list, and wait until both their pieces exist here.
     current_id = np.concatenate((np.arange(letters), np.full(len(draft.joins), -1)))
 
-    tally, changes, waiting = _Tally(vocab_size + 1), sample.counts(), corrections[0]
+    tally, changes, waiting = _Tally(pieces), sample.counts(), corrections[0]
     while len(known) < vocab_size:
         left, right = current_id[waiting[:, 0]], current_id[waiting[:, 1]]
         due = (left >= 0) & (right >= 0)
         tally.add(*map(np.concatenate, zip(changes, (left[due], right[due], waiting[due, 2]))))
         waiting = waiting[~due]
-        if (pair := tally.take_best(pieces)) is None:
+        if (pair := tally.take_best()) is None:
             break
         if step := measured_step.get((pieces[pair[0]], pieces[pair[1]])):
             current_id[letters + step - 1] = len(pieces)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uttermill.cluster import spread
+from uttermill.cluster import collect_bounded, spread
 from uttermill.operators.bpe import train_bpe
 from uttermill.operators.scoring import PREDICTION_KEYS
 from uttermill.operators.tokenizing import Tokenizer, combine_vocabularies
@@ -23,14 +23,13 @@ def train_tokenizers(
     languages: Sequence[str] = (NEW_LANGUAGE,),
     vocab_size: int = NEW_VOCABULARY_SIZE,
     coverage: float = CHARACTER_COVERAGE,
-    max_passes: int | None = None,
 ) -> DataFrame:
     """Train a BPE tokenizer per language into ``<output_dir>/<lang>``.
 
     Returns the ``combined`` vocabulary table, with ids in the order of ``languages``.
     """
     folder = JobFolder(manifest.sparkSession, output_dir)
-    pieces = train_bpe(manifest, languages, vocab_size, coverage, max_passes=max_passes)
+    pieces = train_bpe(manifest, languages, vocab_size, coverage)
     write_vocabularies(pieces, {lang: folder.path(lang) for lang in languages})
     return folder.table(COMBINED_TABLE, combine_vocabularies(pieces, languages))
 
@@ -57,6 +56,34 @@ def tokenize_corpus(manifest: DataFrame, tokenizer: Tokenizer, output_dir: str)
     return folder.table("tokens", tokenizer.encode(spread(known)).drop("text"))
 
 
+def extend_tokenizer(
+    manifest: DataFrame,
+    base: DataFrame,
+    output_dir: str,
+    lang: str = NEW_LANGUAGE,
+    vocab_size: int = NEW_VOCABULARY_SIZE,
+    coverage: float = CHARACTER_COVERAGE,
+    first_ids: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Add a language to a pretrained vocabulary, and encode the corpus with the saved result.
+
+    ``base`` holds ``lang, piece_no, piece, score``. The new pieces are learned from the ``train``
+    rows of ``lang``, and their ids follow those of the base, unless ``first_ids`` fixes where each
+    language starts. Writes a tokenizer folder per language, the ``combined`` table, and the output
+    of :func:`tokenize_corpus`, whose ``tokens`` are returned.
+    """
+    spark = manifest.sparkSession
+    known = sorted(row.lang for row in collect_bounded(base.select("lang").distinct(), "languages"))
+    if lang in known:
+        raise ValueError(f"the base vocabulary already has the language {lang}")
+    folder, languages = JobFolder(spark, output_dir), first_ids or [*known, lang]
+    learned = train_bpe(manifest.where("split = 'train'"), [lang], vocab_size, coverage)
+    pieces = base.unionByName(learned.select(base.columns))
+    write_vocabularies(pieces, {name: folder.path(name) for name in languages})
+    folder.table(COMBINED_TABLE, combine_vocabularies(pieces, languages))
+    return tokenize_corpus(manifest, load_tokenizer(spark, output_dir), output_dir)
+
+
 def detokenize_outputs(outputs: DataFrame, tokenizer: Tokenizer, output_dir: str) -> DataFrame:
     """Write decoder output as ``hypotheses``, and list the rows that had ``bad_ids``."""
     folder = JobFolder(outputs.sparkSession, output_dir)

@@ -39,7 +39,7 @@ def train_language_tokenizers(
     """Train 1,024-piece vocabularies for both languages, for models that start from scratch."""
     rows = read_split(spark, data_dir, "train")
     output_dir = output_dir or scratch_folder(spark, "tokenizers")
-    pieces = jobs.train_tokenizers(rows, output_dir, LANGUAGES, FULL_VOCABULARY_SIZE, max_passes=1)
+    pieces = jobs.train_tokenizers(rows, output_dir, LANGUAGES, FULL_VOCABULARY_SIZE)
     return pieces.select("lang", "piece_no", "piece", "score")
 
 
@@ -61,6 +61,18 @@ FROM vocab_pieces WHERE lang IN ('en', 'hi')
 """
 
 
+def extend_pretrained_tokenizer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add 256 learned Hindi pieces to the English vocabulary, and encode the corpus with both."""
+    return jobs.extend_tokenizer(
+        read_table(spark, data_dir, "utterances"),
+        read_table(spark, data_dir, "vocab_pieces").where(f"lang = '{LANGUAGES[0]}'"),
+        output_dir or scratch_folder(spark, "extended-tokenizer"),
+        first_ids=FIRST_TOKEN_IDS,
+    )
+
+
 def tokenize_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every transcript with the vocabulary of its language, in the combined id space."""
     return jobs.tokenize_corpus(

@@ -11,9 +11,9 @@ from uttermill.session import build_session
 SESSION_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
-    # The tests run thousands of small jobs, and have no use for Spark's record of them.
+    # The tests run thousands of small jobs, and need little of Spark's record of them.
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.retainedExecutions": "50",
 }
 
 

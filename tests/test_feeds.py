@@ -80,6 +80,27 @@ def test_manifest_feed_depends_on_the_epoch_but_not_on_storage(handmade_corpus,
     assert members(manifest.limit(0), resume=True) == first
     assert members(manifest.repartition(7)) == first
     assert members(manifest, epoch=1) != first
+    assert grouped(written(tmp_path / "batches"), "epoch_no").keys() == {0, 1}
+
+
+def test_multi_epoch_training_feed(corpus, tmp_path):
+    batches = fetch(corpus.run(feeds.multi_epoch_training_feed, tmp_path))
+    ids = [row.utt_id for row in corpus.trainable(30)]
+    steps = math.ceil(len(ids) / 32 / 8)
+    assert len(batches) == 30 * math.ceil(len(ids) / 32)
+    for epoch, own in grouped(batches, "epoch_no").items():
+        assert sorted(utt_id for batch in own for utt_id in batch.utt_ids) == ids
+        for batch in own:
+            step, trainer = divmod(batch.batch_no, 8)
+            assert (batch.step_no, batch.trainer) == (epoch * steps + step, trainer)
+            assert batch.validate_after == (step + 1 in (math.ceil(steps / 2), steps))
+            assert batch.utterances == len(batch.utt_ids) == min(32, len(ids) - 32 * batch.batch_no)
+    full = [frozenset(batch.utt_ids) for batch in batches if batch.utterances == 32]
+    assert len(set(full)) == len(full)
+    points = sorted({(batch.step_no, batch.epoch_no) for batch in batches if batch.validate_after})
+    assert [(p.step_no, p.epoch_no) for p in written(tmp_path / "validation_points")] == points
+    for (epoch, _), own in grouped(written(tmp_path / "batches"), "epoch_no", "trainer").items():
+        assert [batch.step_no - epoch * steps for batch in own] == list(range(len(own)))
 
 
 def test_bucketed_batches(corpus):

@@ -11,8 +11,12 @@ from tests.handmade import AWKWARD_NAME, wav_file
 from tests.support import assert_rows, fetch, frame, json_lines, keyed, written
 from uttermill.functions.wav import UnreadableAudio
 from uttermill.plans import recipe
+from uttermill.plans.audio import transcode_audio
 from uttermill.plans.ingest import prepare_corpus
+from uttermill.plans.sharding import pack_source_clips
 from uttermill.queries import ingest, streaming
+from uttermill.sources.tables import stream_table
+from uttermill.streaming.ingest import ClipIngest
 
 
 def clips_of(spark, frame_counts, dataset="voices"):
@@ -95,6 +99,30 @@ def test_a_decoder_admits_other_formats(spark, tmp_path):
     assert_rows(rows.select("clip_id", "duration"), [(0, 0.01), (1, 0.0015)])
 
 
+def test_every_way_in_takes_the_decoder(spark, tmp_path):
+    def decoder(content):
+        return np.full((4000, 2), 0.5), 8000
+
+    clips, registry = clips_of(spark, [0, 0, 16])
+    transcoded = transcode_audio(
+        clips.selectExpr("clip_id", "audio_filepath.bytes wav_bytes"), tmp_path, decoder=decoder
+    )
+    assert_rows(transcoded.select("frames"), [(4000,), (4000,), (16,)])
+
+    packed = pack_source_clips(clips, registry, tmp_path / "packed", decoder, shards=3)
+    assert_rows(packed.select("clip_id", "channels", "duration"), [(0, 2, 0.5), (1, 2, 0.5)])
+    assert len(list(tmp_path.glob("packed/voices/train/hi_tarred/audio_*.tar"))) == 3
+    assert [row.problem for row in written(tmp_path / "packed/quarantine")] == ["too_short"]
+
+    clips.write.parquet(str(tmp_path / "source_clips.parquet"))
+    job = ClipIngest(registry, tmp_path / "stream", decoder)
+    job.catch_up(stream_table(spark, tmp_path, "source_clips"))
+    assert job.manifest().count() == 6
+
+    ledger = recipe.run_data_recipe(clips, registry, tmp_path / "recipe", shards=2, decoder=decoder)
+    assert_rows(ledger.select("quarantined", "manifest_rows"), [(0, 3), (0, 3)])
+
+
 def test_names_cannot_leave_the_output_folder(spark, tmp_path):
     prepare_corpus(*clips_of(spark, [160], AWKWARD_NAME), tmp_path / "root")
     assert [path.name for path in tmp_path.iterdir()] == ["root"]

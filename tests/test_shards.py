@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -21,7 +22,7 @@ from tests.support import (
 )
 from uttermill.operators.sharding import shard_local_shuffle
 from uttermill.plans.feeds import tarred_feed
-from uttermill.plans.sharding import build_tarred_corpus
+from uttermill.plans.sharding import build_tarred_corpus, reshard_tarred_corpus
 from uttermill.queries import feeds, shards
 
 
@@ -44,7 +45,7 @@ def rows_with_members(corpus, longest):
 def assert_packed(folder, count, digests):
     """Every corpus in the folder has all its shards, whose members match their manifests."""
     found = {}
-    for corpus_dir in folder.glob("shards/*"):
+    for corpus_dir in folder.glob("*_tarred"):
         lines = []
         for shard in range(count):
             archive = corpus_dir / f"audio_{shard}.tar"
@@ -79,7 +80,7 @@ def test_shards_are_identical_whatever_the_plan(handmade_corpus, tmp_path, reque
 
     def pack(name, rows):
         build_tarred_corpus(rows, audio, tmp_path / name, shards=3)
-        files = (path for path in (tmp_path / name / "shards").rglob("*") if path.is_file())
+        files = (path for path in (tmp_path / name).glob("*_tarred/**/*") if path.is_file())
         return {path.relative_to(tmp_path / name): path.read_bytes() for path in files}
 
     broadcast = pack("broadcast", manifest)
@@ -213,3 +214,24 @@ def test_a_clip_listed_thousands_of_times_is_packed_every_time(spark, tmp_path):
     audio = frame(spark, "audio_filepath string, wav_bytes binary", files)
     build_tarred_corpus(frame(spark, "utterances", rows), audio, tmp_path, shards=4)
     assert_packed(tmp_path, 4, {row[0]: brute_force.sha256(row[4].encode()) for row in rows})
+
+
+@pytest.mark.parametrize("job", [tarred_feed, partial(reshard_tarred_corpus, shards=2)])
+def test_rows_of_a_corpus_without_archives_are_reported(handmade_corpus, tmp_path, job):
+    archives = handmade_corpus.table("tar_shards").where("dataset != 'tarred_b'")
+    used = fetch(job(archives, handmade_corpus.table("utterances"), tmp_path).select("utt_id"))
+    reported = [row for row in written(tmp_path / "quarantine") if row.utt_id is not None]
+    given = handmade_corpus.rows("utterances")
+    assert used and keyed(used + reported, "utt_id").keys() == keyed(given, "utt_id").keys()
+    assert {row.problem for row in reported if row.dataset == "tarred_b"} == {"missing_member"}
+    assert {row.problem for row in reported if row.shard_id is None} == {"not_sharded"}
+
+
+def test_one_corpus_lies_directly_in_its_folder_without_stale_shards(handmade_corpus, tmp_path):
+    tables = handmade_corpus.table("utterances"), handmade_corpus.table("audio_files")
+    for count in (3, 2):
+        build_tarred_corpus(*tables, tmp_path, shards=count, by=())
+    assert sorted(path.name for path in tmp_path.glob("[a-z]*")) == [
+        "audio_0.tar", "audio_1.tar", "quarantine", "sharded_manifests", "tarred_audio_manifest.json"
+    ]
+    assert len(list(tmp_path.glob("sharded_manifests/*"))) == 2

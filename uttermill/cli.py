@@ -64,12 +64,8 @@ _SEED = _number("--seed", settings.SEED, "seed of all random choices")
 _EPOCH = _number("--epoch", 0, "each epoch has another order")
 _TRAINERS = _number("--trainers", settings.TRAINERS, "training processes to feed")
 _BATCH_SIZE = _number("--batch-size", settings.TRAINING_BATCH_SIZE, "clips per batch")
-_FEED = (
-    _OUTPUT,
-    *_duration_options(settings.TRAINING_LIMITS),
-    _SEED,
-    ("--resume", {"action": "store_true", "help": "keep what a stopped run had finished"}),
-)
+_RESUME = ("--resume", {"action": "store_true", "help": "keep what a stopped run had finished"})
+_FEED = (_OUTPUT, *_duration_options(settings.TRAINING_LIMITS), _SEED, _RESUME)
 _WEIGHTED_FEED = (
     _MIXTURE,
     *_FEED,
@@ -77,14 +73,13 @@ _WEIGHTED_FEED = (
     ("--buckets", {"help": "the buckets.json that size-batches wrote (default: built in)"}),
     _number("--passes", 1.0, "draws per row of the mixture"),
     _number("--steps-per-epoch", settings.STEPS_PER_EPOCH, "steps between validations"),
-    _number("--max-steps", settings.MAX_STEPS, "steps to write"),
 )
 _TOKENIZER = _required("--tokenizer", "the folder that combine-tokenizers wrote")
 
 
-def _feed_settings(spark: SparkSession, args: Arguments) -> FeedSettings:
+def _feed_settings(spark: SparkSession, args: Arguments, *more: str) -> FeedSettings:
     plan = buckets.read_bucket_plan(spark, args.buckets) if args.buckets else settings.MAIN_BUCKETS
-    names = ("passes", "trainers", "steps_per_epoch", "max_steps", "seed")
+    names = ("passes", "trainers", "steps_per_epoch", "seed", *more)
     return FeedSettings(plan, _limits(args), **{name: getattr(args, name) for name in names})
 
 
@@ -132,12 +127,13 @@ def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     _number("--shards", settings.SHARDS, "number of archives"),
     *_duration_options(settings.SHARD_LIMITS),
     _SEED,
+    _RESUME,
 )
 def pack(spark: SparkSession, args: Arguments) -> DataFrame:
     """Filter, shuffle and pack manifests and their audio into tar shards."""
     rows = read_manifests(spark, args.manifest)
     return sharding.build_tarred_corpus(
-        rows, None, args.output_dir, args.shards, _limits(args), by=(), seed=args.seed
+        rows, None, args.output_dir, args.shards, _limits(args), (), args.seed, args.resume
     )
 
 
@@ -198,6 +194,20 @@ def manifest_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return feeds.manifest_feed(read_manifests(spark, args.manifest), args.output_dir, **options)
 
 
+@_command(
+    _MANIFESTS,
+    *_FEED,
+    _BATCH_SIZE,
+    _TRAINERS,
+    _number("--epochs", settings.EPOCHS, "passes over the corpus"),
+    _number("--validation-interval", settings.VALIDATION_INTERVAL, "as a share of an epoch"),
+)
+def multi_epoch_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Lay out all epochs of a run over plain manifests, with its validation points."""
+    options = _feed_options(args, "epochs", "batch_size", "validation_interval", "trainers")
+    return feeds.multi_epoch_feed(read_manifests(spark, args.manifest), args.output_dir, **options)
+
+
 @_command(_MIXTURE, *_FEED, _BATCH_SIZE, _EPOCH, _TRAINERS)
 def tarred_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Batch the tar shards of a mixture's sources for one epoch, ignoring their weights."""
@@ -207,10 +217,10 @@ def tarred_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return feeds.tarred_feed(archives, rows, args.output_dir, **options)
 
 
-@_command(*_WEIGHTED_FEED)
+@_command(*_WEIGHTED_FEED, _number("--max-steps", settings.MAX_STEPS, "steps to write"))
 def bucketed_feed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Lay out the weighted, bucketed feed of a mixture."""
-    mixture, feed = read_mixture_file(spark, args.mixture), _feed_settings(spark, args)
+    mixture, feed = read_mixture_file(spark, args.mixture), _feed_settings(spark, args, "max_steps")
     rows = read_mixture_rows(mixture)
     return feeds.bucketed_feed(rows, mixture, args.output_dir, feed, args.resume)
 
@@ -224,7 +234,11 @@ def export_batches(spark: SparkSession, args: Arguments) -> DataFrame:
     return batches.drop("features")
 
 
-@_command(*_WEIGHTED_FEED, _TOKENIZER)
+@_command(
+    *_WEIGHTED_FEED,
+    _TOKENIZER,
+    ("--max-steps", {"type": int, "help": "steps to write (default: all)"}),
+)
 def export_bucketed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the weighted, bucketed feed as padded features and token ids."""
     mixture = read_mixture_file(spark, args.mixture)
@@ -237,6 +251,7 @@ def export_bucketed(spark: SparkSession, args: Arguments) -> DataFrame:
         args.output_dir,
         _feed_settings(spark, args),
         resume=args.resume,
+        max_steps=args.max_steps,
     )
     return batches.drop("features")
 
@@ -247,6 +262,7 @@ def export_bucketed(spark: SparkSession, args: Arguments) -> DataFrame:
     ("--model-path", {"help": "argument to call that function with"}),
     _OUTPUT,
     _number("--batch-size", settings.TRANSCRIPTION_BATCH_SIZE, "clips per call of the model"),
+    _RESUME,
 )
 def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Transcribe manifests, write predictions_all.json and report each one's error rates."""
@@ -254,8 +270,9 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.model_path:
         load_model = partial(load_model, args.model_path)
     rows = read_manifests(spark, {path: path for path in args.manifest}, split="valid")
-    evaluated = evaluation.evaluate_model(rows, None, load_model, args.output_dir, args.batch_size)
-    return evaluated.scores
+    return evaluation.evaluate_model(
+        rows, None, load_model, args.output_dir, args.batch_size, resume=args.resume
+    ).scores
 
 
 @_command(_required("--predictions", "predictions files, one per model", nargs="+"), _OUTPUT)

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from uttermill.settings import DurationLimits
 
 TICKS_PER_SECOND = 10_000
-# Up to this many edges a chain of comparisons compiles to faster code than a binary search.
-_LINEAR_SEARCH_EDGES = 64
 
 
 def number_literal(value: float) -> str:
@@ -38,18 +36,8 @@ def ticks(seconds: str) -> Column:
 
 def count_below(value: str, edges: Sequence[float]) -> Column:
     """How many of the ascending ``edges`` lie strictly below the named column."""
-    literals = [number_literal(edge) for edge in edges]
-    if not literals:
-        return F.lit(0)
-    if len(literals) <= _LINEAR_SEARCH_EDGES:
-        cases = " ".join(f"WHEN {value} <= {edge} THEN {i}" for i, edge in enumerate(literals))
-        return F.expr(f"CASE {cases} ELSE {len(literals)} END")
-    strides = (str(1 << bit) for bit in reversed(range(len(literals).bit_length())))
-    return F.expr(
-        f"aggregate(array({', '.join(strides)}), 0, (found, stride) -> "
-        f"IF(get(array({', '.join(literals)}), found + stride - 1) < {value}, "
-        "found + stride, found))"
-    )
+    cases = [f"WHEN {value} <= {number_literal(edge)} THEN {i}" for i, edge in enumerate(edges)]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {len(cases)} END") if cases else F.lit(0)
 
 
 def floor_power_of_two(count: str) -> Column:

@@ -48,6 +48,11 @@ def folder_name(name: str) -> Column:
     return F.expr(f"nvl({escaped}, '%00')")
 
 
+def name_of_folder(folder: Column) -> Column:
+    """The inverse of :func:`folder_name`, for names that are not null."""
+    return F.url_decode(F.replace(F.regexp_replace(folder, "^%$", ""), F.lit("+"), F.lit("%2B")))
+
+
 def split_words(text: str | None) -> list[str]:
     """The words of one text, for use inside tasks."""
     return _WORD.findall(text) if text else []

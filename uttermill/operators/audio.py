@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import materialize, spread
+from uttermill.cluster import spread
 from uttermill.functions import dsp
 from uttermill.functions.arrow_rows import Record, expand_rows
+from uttermill.functions.decoders import Decoder, parse_clip
 from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav, without_samples
-from uttermill.operators.joins import fits_broadcast, join_listed, join_null_safe, keep_listed
+from uttermill.operators.joins import join_in_place, join_listed, join_null_safe
 from uttermill.settings import SAMPLE_RATE
 from uttermill.sources.audio_files import existing_files, load_audio, load_headers
 
@@ -27,18 +28,21 @@ FORMAT_COLUMNS = ["coding", "bits", "sample_rate", "channels", "frames"]
 SOURCE_KEYS = ["dataset", "subset_name", "stored_split"]
 
 _PATH = ["audio_filepath"]
-_NEARLY_ALL = 0.9
 _SHAPE_COLUMNS = "sample_rate int, channels int, frames bigint"
 
 
 def map_clips(
-    rows: DataFrame, function: Callable[..., Record], outputs: str, inputs: Sequence[str] = ()
+    rows: DataFrame,
+    function: Callable[..., Record],
+    outputs: str,
+    inputs: Sequence[str] = (),
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Replace ``wav_bytes`` by the record that ``function`` makes of the clip and ``inputs``."""
 
     def guarded(content: bytes | None, *values: Any) -> Iterator[Record]:
         try:
-            yield function(parse_wav(content), *values)
+            yield function(parse_clip(content, decoder), *values)
         except UnreadableAudio as reason:
             yield {"problem": str(reason)}
 
@@ -69,12 +73,13 @@ def probe_audio(rows: DataFrame) -> DataFrame:
     return _probe_headers(rows.withColumns(light).drop("wav_bytes"))
 
 
-def transcode_audio(rows: DataFrame) -> DataFrame:
-    """Encode every clip as 16-bit PCM, keeping its rate and channels."""
+def transcode_audio(rows: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """Encode every clip as 16-bit PCM, keeping rate and channels. ``decoder`` admits non-WAV."""
     return map_clips(
         spread(rows),
         lambda wav: {**_shape(wav), "wav_bytes": wav.as_pcm16()},
         f"{_SHAPE_COLUMNS}, wav_bytes binary",
+        decoder=decoder,
     )
 
 
@@ -111,21 +116,11 @@ def pad_waveforms(rows: DataFrame, sample_rate: int = SAMPLE_RATE) -> DataFrame:
 
 
 def listed_audio(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
-    """Each file that the manifest lists, once however often it is listed.
-
-    Where nearly all files are listed, the few others come along too: processing them in vain is
-    cheaper than shuffling all audio to remove them.
-    """
-    wanted = manifest.select(*_PATH)
+    """Each file that the manifest lists, once however often it is listed."""
+    wanted = manifest.select(*_PATH).distinct()
     if audio is None:
-        return load_audio(wanted.distinct())
-    files = audio.select(*_PATH, "wav_bytes")
-    if fits_broadcast(wanted):
-        return spread(files).join(F.broadcast(wanted), _PATH, "left_semi")
-    at_hand = materialize(audio.select(*_PATH).join(wanted.distinct(), _PATH, "left_semi"))
-    if at_hand.count() >= _NEARLY_ALL * audio.count():
-        return spread(files)
-    return keep_listed(spread(files), at_hand)
+        return load_audio(wanted)
+    return join_in_place(spread(audio.select(*_PATH, "wav_bytes")), wanted, _PATH)
 
 
 def join_file_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
@@ -155,8 +150,8 @@ def attach_audio(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
     """Add ``wav_bytes`` to the rows whose file has any, and leave out the others."""
     if audio is None:
         return load_audio(manifest)
-    present = audio.where("wav_bytes IS NOT NULL").select(*_PATH, "wav_bytes")
-    return join_listed(present, manifest, _PATH)
+    files = audio.select(*_PATH, "wav_bytes")
+    return join_listed(files, manifest, _PATH).where("wav_bytes IS NOT NULL")
 
 
 def with_digest(rows: DataFrame) -> DataFrame:

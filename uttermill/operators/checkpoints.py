@@ -15,6 +15,9 @@ from uttermill.functions.numeric import random_key, seeded_generator
 from uttermill.operators.scoring import WORDS, score_on_set, score_rows
 from uttermill.settings import CHECKPOINTS_KEPT, SEED
 
+# Comparing this many models takes 24 MB per task, and gives half a million pairs.
+MAX_COMPARED_MODELS = 1_000
+
 _BOOTSTRAP_BLOCKS = 16
 _HEAD_TO_HEAD = ("shared", "errors_a", "errors_b", "a_better", "b_better")
 
@@ -75,6 +78,8 @@ def compare_checkpoints(pairs: DataFrame, models: Sequence[int]) -> DataFrame:
     Each utterance becomes one vector of errors by model. Tasks fold those vectors into square
     tables, so pairs of models are emitted once per task and not once per utterance.
     """
+    if len(models) > MAX_COMPARED_MODELS:
+        raise ValueError(f"at most {MAX_COMPARED_MODELS:,} models can be compared in pairs")
     ship_library(pairs.sparkSession)
     ids = np.array(models, np.int64)
 

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from uttermill.cluster import ship_library
 from uttermill.functions.wav import UnreadableAudio, parse_wav
-from uttermill.operators.audio import join_file_results, listed_audio
 from uttermill.settings import TRANSCRIPTION_BATCH_SIZE, require_positive
 
 
@@ -67,14 +66,3 @@ def transcribe(
 
     kept = StructType([field for field in rows.schema if field.name != "wav_bytes"])
     return rows.mapInArrow(run, kept.add("pred_text", "string").add("problem", "string"))
-
-
-def transcribe_manifest(
-    manifest: DataFrame,
-    audio: DataFrame | None,
-    load_model: ModelLoader,
-    batch_size: int = TRANSCRIPTION_BATCH_SIZE,
-) -> DataFrame:
-    """Add ``pred_text`` or a ``problem`` to every row. Each listed file is transcribed once."""
-    heard = transcribe(listed_audio(manifest, audio), load_model, batch_size)
-    return join_file_results(manifest, heard)

@@ -2,8 +2,8 @@
 
 Audio is a thousand times the size of its manifest, and its stored size says little about its size
 in memory, so Spark's own estimates can end up broadcasting or needlessly shuffling it. These joins
-measure the light side instead. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and
-the heavy side stays where it is; beyond that both sides are shuffled.
+measure the light side instead. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and
+beyond that looked up in buckets. Either way the heavy side stays where it is.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from uttermill.cluster import task_count
+from uttermill.operators.lookup import join_by_lookup
 
 # One task makes about this many copies of a clip that is listed again and again.
 COPIES_PER_TASK = 250
@@ -40,57 +41,79 @@ def _row_bytes(rows: DataFrame) -> str:
     return " + ".join(parts)
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.expr(f"nvl(sum({_row_bytes(rows)}), 0) AS size")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` may be broadcast, by measuring them in one pass."""
-    size = rows.selectExpr(f"nvl(sum({_row_bytes(rows)}), 0)").first()[0]
-    return size <= _broadcast_limit(rows.sparkSession)
+    return rows.select(_total_bytes(rows)).first().size <= _broadcast_limit(rows.sparkSession)
 
 
 def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that match a row of ``wanted`` in all of the latter's columns, each once."""
-    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct().hint("shuffle_hash")
+    """The ``rows`` that match a row of ``wanted`` in all of the latter's columns, each once.
+
+    The range of every wanted column is also stated as a filter, which lets a scan skip the rest.
+    """
+    ends = (F.array(F.min(name), F.max(name)) for name in wanted.columns)
+    size, *ranges = wanted.select(_total_bytes(wanted), *ends).first()
+    for name, (low, high) in zip(wanted.columns, ranges):
+        rows = rows.where(F.col(name).between(low, high))
+    small = size <= _broadcast_limit(rows.sparkSession)
+    side = F.broadcast(wanted) if small else wanted.distinct().hint("merge")
     return rows.join(side, wanted.columns, "left_semi")
 
 
+def join_in_place(
+    audio: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stored_by: Sequence[str] = (),
+    size: int | None = None,
+) -> DataFrame:
+    """:func:`join_listed` for ``rows`` that repeat no key often; ``size`` spares measuring them."""
+    if size is None:
+        size = rows.select(_total_bytes(rows)).first().size
+    if size <= _broadcast_limit(rows.sparkSession):
+        return audio.join(F.broadcast(rows), list(keys), how)
+    return join_by_lookup(audio, rows, keys, how, size, stored_by)
+
+
 def join_listed(
-    audio: DataFrame, manifest: DataFrame, keys: Sequence[str], how: str = "inner"
+    audio: DataFrame,
+    manifest: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    stored_by: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each row of ``audio`` with the ``manifest`` rows that list it.
 
-    ``how`` is ``inner``, or ``left`` to keep unlisted audio. ``manifest`` is read more than once.
+    ``how`` is ``inner``, or ``left`` to keep unlisted audio. ``stored_by`` names the keys of the
+    archive that a clip is unpacked from. ``manifest`` is read more than once.
+
+    A much-listed clip makes one share of its copies where it is. For the others it is sent to many
+    tasks; adaptive skew handling would miss them, as it sees small input and not large output.
     """
-    keys = list(keys)
-    listings = manifest.groupBy(*keys).agg(
-        F.expr("count(*) AS copies"), F.expr(f"sum({_row_bytes(manifest)}) AS size")
-    )
+    listings = manifest.groupBy(*keys).agg(F.expr("count(*) AS copies"), _total_bytes(manifest))
     most_copies, size = listings.selectExpr("nvl(max(copies), 0)", "nvl(sum(size), 0)").first()
-    if most_copies > COPIES_PER_TASK:
-        return _join_salted(audio, manifest, listings, keys, how)
-    small = size <= _broadcast_limit(manifest.sparkSession)
-    return audio.join(manifest.hint("broadcast" if small else "shuffle_hash"), keys, how)
-
-
-def _join_salted(
-    audio: DataFrame, manifest: DataFrame, listings: DataFrame, keys: list[str], how: str
-) -> DataFrame:
-    """Spread the copies of much-listed clips over many tasks.
+    if most_copies <= COPIES_PER_TASK:
+        return join_in_place(audio, manifest, keys, how, stored_by, size)
 
-    Adaptive skew handling would miss them, as it sees the small input and not the large output.
-    """
     tasks = task_count(audio.sparkSession)
     hot = listings.where(f"copies > {COPIES_PER_TASK}").selectExpr(
-        *keys, f"least(copies DIV {COPIES_PER_TASK} + 1, {4 * tasks}) AS _salts"
+        *keys, f"copies DIV {COPIES_PER_TASK} + 1 AS _shares"
     )
-    hot = hot.hint("broadcast" if fits_broadcast(hot) else "shuffle_hash")
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(hot, keys, "left").selectExpr("*", f"{salt} AS _salt")
-        return marked.drop("_salts").repartition(tasks, *keys, "_salt")
-
     hashable = (f.name for f in manifest.schema if not isinstance(f.dataType, MapType))
-    clips = salted(audio, "explode(sequence(0L, nvl(_salts, 1L) - 1))")
-    rows = salted(manifest, f"pmod(xxhash64({', '.join(hashable)}), nvl(_salts, 1L))")
-    return clips.join(rows.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+    shared = join_null_safe(manifest, hot, keys, "left").selectExpr(
+        *manifest.columns, f"pmod(xxhash64({', '.join(hashable)}), nvl(_shares, 1L)) AS _share"
+    )
+    usual = join_in_place(audio, shared.where("_share = 0").drop("_share"), keys, how, stored_by)
+    surplus = shared.where("_share > 0").withColumn("_share", F.col("_share") % (4 * tasks))
+    salted = [*keys, "_share"]
+    clips = join_in_place(audio, surplus.select(*salted).distinct(), keys, "inner", stored_by)
+    copies = surplus.repartition(tasks, *salted).hint("merge")
+    return usual.unionByName(copies.join(clips.repartition(tasks, *salted), salted).drop("_share"))
 
 
 def join_null_safe(

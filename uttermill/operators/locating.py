@@ -30,7 +30,7 @@ def locate_audio(manifest: DataFrame, audio: DataFrame | None, archives: DataFra
     sharded = manifest.where("shard_id IS NOT NULL").selectExpr("*", "audio_filepath AS member")
     packed = (
         # Spark would size the members by the short list of archives, and broadcast them.
-        join_null_safe(sharded, members.hint("shuffle_hash"), MEMBER_KEYS, "left")
+        join_null_safe(sharded, members.hint("merge"), MEMBER_KEYS, "left")
         .select(*manifest.columns, "member", "found.*")
         .withColumn("problem", F.expr(f"IF(tar_path IS NULL, '{MISSING_MEMBER}', problem)"))
     )

@@ -7,13 +7,15 @@ the per-span totals, a few per core and group, are accumulated across spans.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uttermill.cluster import task_count
-from uttermill.functions.numeric import count_below, random_key
+from uttermill.functions.numeric import random_key
 from uttermill.settings import SEED, require_positive
 
 _SPANS_PER_TASK = 8
@@ -31,15 +33,18 @@ def random_span(spark: SparkSession, key: Column) -> Column:
     return F.shiftright(key, 65 - span_count(spark).bit_length())
 
 
-def quantile_span(rows: DataFrame, key: str, spans: int | None = None) -> Column:
-    """Even spans of a numeric column, however its values cluster. Scans that column once.
+def with_quantile_span(rows: DataFrame, key: str, name: str, spans: int | None = None) -> DataFrame:
+    """Add ``name``: even spans of a numeric column, however its values cluster. Scans it once.
 
     The quantiles are approximate, but they only balance the work and never affect a result.
     """
     spans = spans or span_count(rows.sparkSession)
     shares = ", ".join(f"{index / spans}D" for index in range(1, spans + 1))
     ends = rows.selectExpr(f"percentile_approx({key}, array({shares}), {4 * spans + 100})").first()
-    return count_below(key, sorted(set((ends[0] or [])[:-1])))
+    # A span starts just above the end of the one before. Bucketizer needs two spans at least.
+    starts = {math.nextafter(end, math.inf) for end in (ends[0] or [])[:-1]} or {0.0}
+    search = Bucketizer(splits=[-math.inf, *sorted(starts), math.inf], inputCol=key, outputCol=name)
+    return search.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 
 def running_totals(
@@ -111,7 +116,8 @@ def number_in_order(
     count_as: str | None = None,
 ) -> DataFrame:
     """Number each group from 0 by a numeric ``key`` that is unique within the group."""
-    return number_rows(rows, name, [key], quantile_span(rows, key), by, count_as)
+    spanned = with_quantile_span(rows, key, "_span")
+    return number_rows(spanned, name, [key], F.col("_span"), by, count_as).drop("_span")
 
 
 def number_at_random(

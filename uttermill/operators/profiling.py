@@ -146,7 +146,7 @@ def vocabulary_stats(
 ) -> DataFrame:
     """Per group and language: its words, and how many a ``lexicon`` of ``lang, word`` lacks."""
     keys = ["lang", "word"]
-    known = lexicon.select(*keys).distinct().selectExpr("*", "true AS known").hint("shuffle_hash")
+    known = lexicon.select(*keys).distinct().selectExpr("*", "true AS known").hint("merge")
     return (
         join_null_safe(word_counts(rows, [*by, "lang"]), known, keys, "left")
         .groupBy(*by, "lang")

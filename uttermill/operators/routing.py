@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from uttermill.cluster import collect_bounded, local_table, spread
 from uttermill.functions.text import folder_name
 from uttermill.operators.audio import SOURCE_KEYS
-from uttermill.operators.joins import join_null_safe
+from uttermill.operators.joins import join_in_place, join_null_safe
 
 MANIFEST_KEYS = ["dataset", "split", "lang"]
 
@@ -61,11 +61,23 @@ def target_table(spark: SparkSession, targets: Sequence[Target]) -> DataFrame:
     return local_table(spark, targets, ", ".join(f"{name} string" for name in _TARGET_COLUMNS))
 
 
-def route_clips(clips: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """One row per target and clip that it takes, with the embedded audio as ``wav_bytes``."""
+def source_audio(clips: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """The clips of the targets' datasets and splits, with the embedded audio as ``wav_bytes``."""
     for key in ("dataset", "stored_split"):
-        # Stated as filters too, the selection reaches the scan and skips other datasets' files.
+        # Stated as filters, the selection reaches the scan and skips other datasets' files.
         clips = clips.where(F.col(key).isin(sorted({target[key] for target in targets})))
     taken = clips.selectExpr("clip_id", *SOURCE_KEYS, "text", "audio_filepath.bytes AS wav_bytes")
+    return spread(taken)
+
+
+def route_clips(clips: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """One row per target and clip that it takes, with the embedded audio as ``wav_bytes``."""
     table = F.broadcast(target_table(clips.sparkSession, targets))
-    return join_null_safe(spread(taken), table, SOURCE_KEYS).drop("subset_name", "stored_split")
+    routed = join_null_safe(source_audio(clips, targets), table, SOURCE_KEYS)
+    return routed.drop("subset_name", "stored_split")
+
+
+def attach_source_audio(rows: DataFrame, clips: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """Add ``wav_bytes`` to routed rows by their ``clip_id``, without moving the audio."""
+    audio = source_audio(clips, targets).select("clip_id", "wav_bytes")
+    return join_in_place(audio, rows, ["clip_id"])

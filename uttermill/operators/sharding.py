@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from uttermill.cluster import materialize
 from uttermill.functions.numeric import random_key
 from uttermill.operators.filtering import duration_problem
-from uttermill.operators.joins import join_listed, keep_listed
+from uttermill.operators.joins import join_listed, join_null_safe, keep_listed
 from uttermill.operators.ordering import (
     explode_range,
     number_at_random,
     number_rows,
-    quantile_span,
     random_span,
     running_totals,
     shuffle_within_buffer,
+    span_count,
+    with_quantile_span,
 )
 from uttermill.settings import (
     SEED,
@@ -34,6 +35,7 @@ from uttermill.sources.tar_shards import unpack_shards
 SHARD_KEYS = ["dataset", "shard_id"]
 MEMBER_KEYS = [*SHARD_KEYS, "member"]
 MISSING_MEMBER = "missing_member"
+NOT_SHARDED = "not_sharded"
 
 
 def assign_shards(
@@ -68,10 +70,10 @@ def shard_local_shuffle(
     Within each ``by`` group, adds the shard's random ``shard_place``, the row's ``read_place``
     when shards are read in that order, and its ``place`` after mixing.
 
-    Shards are handled in parts by ``utt_id``, so one very large shard is spread over many tasks.
+    A shard too large for one task's share of the rows is handled in parts by ``utt_id``.
     """
     keys = [*by, *shard_keys, "part"]
-    parts = rows.withColumn("part", quantile_span(rows, "utt_id"))
+    parts = _with_parts(rows, shard_keys)
     ends_shard = f"int(part = max(part) OVER (PARTITION BY {', '.join(shard_keys)})) AS ends_shard"
     sizes = parts.groupBy(*keys).agg(F.expr("count(*) AS size")).selectExpr("*", ends_shard)
     draw = random_key("shard order", shard_keys, seed, epoch)
@@ -83,12 +85,21 @@ def shard_local_shuffle(
         by,
     ).select(*keys, "shards_before", "clips_before")
     in_part = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY utt_id) - 1"
-    in_reading_order = parts.join(starts.hint("shuffle_hash"), keys).selectExpr(
+    in_reading_order = parts.join(starts.hint("merge"), keys).selectExpr(
         *rows.columns, "shards_before AS shard_place", f"clips_before + {in_part} AS read_place"
     )
     return shuffle_within_buffer(in_reading_order, buffer_size, by, seed, epoch)
 
 
+def _with_parts(rows: DataFrame, shard_keys: Sequence[str]) -> DataFrame:
+    """Fewer shards than there are spans can be large, so their list is safe to broadcast."""
+    sizes = rows.groupBy(*shard_keys).agg(F.expr("count(*) AS _large"))
+    large = sizes.where(F.col("_large") * span_count(rows.sparkSession) > rows.count())
+    spanned = with_quantile_span(rows, "utt_id", "part")
+    marked = join_null_safe(spanned, F.broadcast(large), shard_keys, "left")
+    return marked.withColumn("part", F.expr("IF(_large IS NULL, 0, part)")).drop("_large")
+
+
 def deal_shards(
     shards: DataFrame,
     trainers: int = TRAINERS,
@@ -159,8 +170,8 @@ def member_listings(manifest: DataFrame, shards: DataFrame) -> DataFrame:
 def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits) -> DataFrame:
     """Find each row's archive, as ``tar_path``, from the headers alone.
 
-    Whatever cannot be used comes back with a ``problem``: a row outside the limits or without a
-    member, a member without a row, and a damaged archive.
+    Every row comes back. Whatever cannot be used has a ``problem``: a row without a shard, without
+    a member or outside the limits, a member without a row, and a damaged archive.
     """
     members = materialize(
         unpack_shards(shards, audio=False)
@@ -169,9 +180,13 @@ def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits
         .agg(F.expr("min(tar_path) AS tar_path"))
     )
     # Spark would size the members by the short list of archives, and broadcast them.
-    members, listed = members.hint("shuffle_hash"), member_listings(manifest, shards)
+    members, listed = members.hint("merge"), manifest.withColumnRenamed("audio_filepath", "member")
+    problem = (
+        F.when(F.isnull("shard_id"), NOT_SHARDED)
+        .when(F.isnull("tar_path"), MISSING_MEMBER)
+        .otherwise(duration_problem(limits))
+    )
     # Two joins, because Spark cannot split a much-listed member within a full outer join.
-    problem = F.when(F.isnull("tar_path"), MISSING_MEMBER).otherwise(duration_problem(limits))
     rows = listed.join(members, MEMBER_KEYS, "left").withColumn("problem", problem)
     others = members.join(listed.select(*MEMBER_KEYS).distinct(), MEMBER_KEYS, "left_anti")
     return rows.unionByName(others.fillna("unlisted_member", "problem"), allowMissingColumns=True)
@@ -180,7 +195,7 @@ def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits
 def attach_members(rows: DataFrame, shards: DataFrame) -> DataFrame:
     """Add ``wav_bytes`` to rows that have their ``tar_path`` and ``member``."""
     members = unpack_shards(shards.drop(*SHARD_KEYS)).drop("problem")
-    return join_listed(members, rows, ["tar_path", "member"])
+    return join_listed(members, rows, ["tar_path", "member"], stored_by=["tar_path"])
 
 
 def audit_tar_shards(shards: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from uttermill.functions.decoders import Decoder
 from uttermill.functions.dsp import MelSettings
 from uttermill.operators import audio as operators
 from uttermill.operators.features import PLAIN_FEATURES, MaskSettings, extract_features
@@ -29,10 +30,12 @@ def attach_audio(manifest: DataFrame, audio: DataFrame | None, output_dir: str)
     return found.unionByName(missing.selectExpr("*", "false AS found"), allowMissingColumns=True)
 
 
-def transcode_audio(clips: DataFrame, output_dir: str, key: str = "clip_id") -> DataFrame:
+def transcode_audio(
+    clips: DataFrame, output_dir: str, key: str = "clip_id", decoder: Decoder | None = None
+) -> DataFrame:
     """Write every clip as 16-bit PCM. Returns all of them, marked as ``readable`` or not."""
     folder = JobFolder(clips.sparkSession, output_dir)
-    transcoded = operators.transcode_audio(clips.select(key, "wav_bytes"))
+    transcoded = operators.transcode_audio(clips.select(key, "wav_bytes"), decoder)
     written = folder.table("audio", transcoded, wide=True)
     folder.quarantine(written, key)
     return written.selectExpr(key, "problem IS NULL AS readable", f"* EXCEPT ({key}, problem)")

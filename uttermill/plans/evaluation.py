@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from uttermill.functions.numeric import usable_duration
 from uttermill.functions.text import characters
-from uttermill.operators.audio import MISSING_AUDIO
+from uttermill.operators.audio import MISSING_AUDIO, join_file_results, listed_audio
 from uttermill.operators.checkpoints import rank_checkpoints
-from uttermill.operators.inference import ModelLoader, transcribe_manifest
-from uttermill.operators.ordering import number_in_order, quantile_span
+from uttermill.operators.inference import ModelLoader, transcribe
+from uttermill.operators.ordering import number_in_order, with_quantile_span
 from uttermill.operators.profiling import word_counts
 from uttermill.operators.scoring import (
     CHARACTERS,
@@ -42,18 +42,39 @@ class Evaluation(NamedTuple):
     scores: DataFrame
 
 
+def _transcribe_rows(
+    rows: DataFrame,
+    audio: DataFrame | None,
+    load_model: ModelLoader,
+    batch_size: int,
+    folder: JobFolder,
+) -> DataFrame:
+    """Add ``pred_text`` or a ``problem`` to every row.
+
+    The model hears each listed file once, even across a stop: ``hypotheses`` keeps what it said.
+    """
+
+    def hear(unheard: DataFrame) -> DataFrame:
+        return transcribe(listed_audio(unheard, audio), load_model, batch_size)
+
+    files = rows.select("audio_filepath")
+    return join_file_results(rows, folder.table_in_blocks("hypotheses", files, files.columns, hear))
+
+
 def transcribe_corpus(
     manifest: DataFrame,
     audio: DataFrame | None,
     load_model: ModelLoader,
     output_dir: str,
     batch_size: int = TRANSCRIPTION_BATCH_SIZE,
+    resume: bool = False,
 ) -> DataFrame:
     """Write the rows that have a file as a ``manifest`` with ``pred_text``, null if unreadable."""
+    folder = JobFolder(manifest.sparkSession, output_dir, resume)
     rows = manifest.select("utt_id", *MANIFEST_FIELDS)
-    heard = transcribe_manifest(rows, audio, load_model, batch_size)
+    heard = _transcribe_rows(rows, audio, load_model, batch_size, folder)
     with_file = heard.where(f"NOT problem <=> '{MISSING_AUDIO}'").drop("problem")
-    return write_manifests(with_file, f"{output_dir}/manifest")
+    return write_manifests(with_file, folder.path("manifest"))
 
 
 def evaluate_model(
@@ -63,25 +84,23 @@ def evaluate_model(
     output_dir: str,
     batch_size: int = TRANSCRIPTION_BATCH_SIZE,
     by: Sequence[str] = ("dataset",),
+    resume: bool = False,
 ) -> Evaluation:
     """Transcribe a manifest, and return its predictions and their ``scores`` per ``by`` group.
 
     Writes ``predictions_all.json`` in manifest order, each line with its own error rates. Rows
     without readable audio are not scored, and are listed in ``quarantine``.
     """
-    folder = JobFolder(manifest.sparkSession, output_dir)
+    folder = JobFolder(manifest.sparkSession, output_dir, resume)
     rows = manifest.select(*dict.fromkeys(["utt_id", *by, *MANIFEST_FIELDS]))
-    heard = transcribe_manifest(rows, audio, load_model, batch_size)
+    heard = _transcribe_rows(rows, audio, load_model, batch_size, folder)
     scored = folder.screen(score_rows(heard, WORDS, CHARACTERS), "utt_id", "audio_filepath")
-    lines = scored.select(
-        "utt_id",
-        F.lit(folder.path(PREDICTIONS_FILE)).alias("path"),
-        manifest_line(["pred_text", "wer", "cer"]).alias("line"),
-    )
-    storage.set_aside(folder.path(PREDICTIONS_FILE))
-    write_line_files(number_in_order(lines, "line_index", count_as="line_count"))
-    if not storage.exists(folder.path(PREDICTIONS_FILE)):
-        storage.write_bytes(folder.path(PREDICTIONS_FILE), b"")
+    line = manifest_line(["pred_text", "wer", "cer"]).alias("line")
+    with storage.publishing(folder.path(PREDICTIONS_FILE)) as staged:
+        lines = scored.select("utt_id", F.lit(staged).alias("path"), line)
+        write_line_files(number_in_order(lines, "line_index", count_as="line_count"))
+        if not storage.exists(staged):
+            storage.write_bytes(staged, b"")
     return Evaluation(scored, folder.table("scores", total_errors(scored, by, WORDS, CHARACTERS)))
 
 
@@ -151,9 +170,9 @@ class PredictionTable:
     def backfill(self, predictions: DataFrame, deliveries: int = 2) -> None:
         """Merge a backlog in even ``deliveries`` by time, newest first, so those show soonest."""
         timed = predictions.withColumn("_moment", F.expr("unix_seconds(timestamp(written_at))"))
-        delivery = quantile_span(timed, "_moment", deliveries)
+        timed = with_quantile_span(timed, "_moment", "_delivery", deliveries)
         for number in reversed(range(deliveries)):
-            self.merge(timed.where(delivery == number))
+            self.merge(timed.where(F.col("_delivery") == number))
 
     def current(self) -> DataFrame:
         """The newest hypothesis per model and utterance, and how many ``versions`` there were."""

@@ -1,14 +1,14 @@
 """Export padded batches that a trainer can stack into tensors without further processing.
 
 Batches are planned on file headers and manifest rows. The task that writes a batch then reads its
-loose files, or has the audio of tables and archives shuffled to it; the larger features are never
-shuffled. A batch is written as consecutive rows of equal padded size, since one row per batch could
-reach hundreds of megabytes.
+loose files, or has the audio of tables and archives shuffled to it, once; the larger features are
+never shuffled. A batch is written as consecutive rows of equal padded size, since one row per batch
+could reach hundreds of megabytes. With ``resume`` an export keeps the batches that it had written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,17 +54,22 @@ from uttermill.sources.audio_files import load_audio
 from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
 
+# About this many clips make one task and one file, which is the most that a stop can cost a core.
+CLIPS_PER_BLOCK = 4_096
 
-def _by_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each batch, whole and in order, into one partition."""
-    together = rows.repartition(task_count(rows.sparkSession), *keys)
-    return together.sortWithinPartitions(*keys, "place")
+
+def _by_batch(
+    planned: DataFrame, keys: Sequence[str], fetch: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Put each batch, with what ``fetch`` adds to it, whole and in order into one partition."""
+    tasks = max(task_count(planned.sparkSession), planned.count() // CLIPS_PER_BLOCK)
+    return fetch(planned).repartition(tasks, *keys).sortWithinPartitions(*keys, "place")
 
 
 def _audio_by_batch(planned: DataFrame, audio: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     if audio is None:
-        return load_audio(_by_batch(planned, keys), keep_partitions=True)
-    return _by_batch(attach_audio(materialize(planned), audio), keys)
+        return load_audio(_by_batch(planned, keys, lambda rows: rows), keep_partitions=True)
+    return _by_batch(planned, keys, lambda rows: attach_audio(rows, audio))
 
 
 def _measure(
@@ -103,7 +108,7 @@ def export_training_batches(
     seed: int = SEED,
     resume: bool = False,
 ) -> DataFrame:
-    """Write one epoch of shuffled ``batches`` with padded ``features`` and ``token_ids``.
+    """Write one epoch as ``batches/epoch_no=<epoch>``, with padded ``features`` and ``token_ids``.
 
     ``n_frames`` and ``n_tokens`` are the true lengths. Rows without readable audio or without a
     tokenizer for their language are listed in ``quarantine``.
@@ -113,14 +118,17 @@ def export_training_batches(
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
 
-    def batches() -> DataFrame:
+    def plan() -> DataFrame:
         rows = filter_duration(manifest, limits).select("utt_id", "audio_filepath", "text", "lang")
         measured = _measure(probe_manifest(rows, audio), tokenizer, features, folder)
-        planned = _with_padded_lengths(shuffled_batches(measured, batch_size, seed, epoch))
+        return _with_padded_lengths(shuffled_batches(measured, batch_size, seed, epoch))
+
+    def featurise(planned: DataFrame) -> DataFrame:
         clips = _audio_by_batch(planned, audio, ["batch_no"])
         return _pad_tokens(pad_features(clips, features, masks, seed=seed, epoch=epoch))
 
-    return folder.table("batches", batches, wide=True)
+    name, planned = f"batches/epoch_no={epoch}", folder.interim("plan", plan)
+    return folder.table_in_blocks(name, planned, ["batch_no"], featurise, wide=True)
 
 
 def export_bucketed_batches(
@@ -134,27 +142,35 @@ def export_bucketed_batches(
     features: MelSettings = TRAINING_FEATURES,
     masks: MaskSettings | None = TRAINING_MASKS,
     resume: bool = False,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Like :func:`export_training_batches`, for the weighted, bucketed feed of a mixture.
 
     Audio comes from loose files and tar shards alike. A source's ``lang`` tag picks the tokenizer,
     weights apply to the rows that are usable, and every draw of a clip is masked differently.
+    Every draw is written, whatever ``feed.max_steps`` says of the training run. Only this job's own
+    ``max_steps`` leaves later steps out, and their draws are then listed in ``left_out``.
     """
-    settings = dict(feed=feed, features=features, masks=masks)
+    settings = dict(feed=feed, features=features, masks=masks, max_steps=max_steps)
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
 
-    def batches() -> DataFrame:
+    def plan() -> DataFrame:
         rows = filter_duration(manifest, feed.limits)
         stamped = stamp_sources(rows, measure_sources(rows, mixture))
         listed = stamped.select("utt_id", *SHARD_KEYS, *MANIFEST_FIELDS)
         measured = _measure(locate_audio(listed, audio, archives), tokenizer, features, folder)
         schedule = schedule_draws(measured, measure_sources(measured, mixture), feed)
-        reached = limit_steps(schedule, feed.max_steps).drop("dataset", "duration")
-        planned = materialize(_with_padded_lengths(reached.join(measured, "utt_id")))
-        clips = _by_batch(fetch_audio(planned, audio, archives), ["batch_no"])
+        if max_steps is not None:
+            folder.table("left_out", schedule.where(F.col("step_no") >= max_steps))
+            schedule = limit_steps(schedule, max_steps)
+        return _with_padded_lengths(schedule.drop("dataset", "duration").join(measured, "utt_id"))
+
+    def featurise(planned: DataFrame) -> DataFrame:
+        clips = _by_batch(planned, ["batch_no"], lambda rows: fetch_audio(rows, audio, archives))
         return _pad_tokens(pad_features(clips, features, masks, DRAW_KEYS, feed.seed))
 
-    return folder.table("batches", batches, wide=True)
+    planned = folder.interim("plan", plan)
+    return folder.table_in_blocks("batches", planned, ["batch_no"], featurise, wide=True)
 
 
 def collate_audio_batches(
@@ -173,7 +189,7 @@ def collate_audio_batches(
     length = resampled_length(sample_rate).alias("n_samples")
     probed = probe_manifest(manifest.select(*names), audio).select(*names, length, "problem")
     batched = ordered_batches(folder.screen(probed, *names), batch_size, ["dataset"])
-    planned = with_batch_maxima(batched, keys, padded_length="n_samples")
+    planned = materialize(with_batch_maxima(batched, keys, padded_length="n_samples"))
     waveforms = pad_waveforms(_audio_by_batch(planned, audio, keys), sample_rate)
     return (
         folder.table("batches", waveforms, wide=True)

@@ -2,20 +2,26 @@
 
 Every feed is written as a ``batches`` table. It depends only on the rows and the seed, so a job
 that is run again after a stop gives the same batches, and with ``resume`` keeps those it finished.
+An epoch has its own ``epoch_no=<e>`` folder, so all epochs can be read together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
 
-from uttermill.cluster import materialize, task_count
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from uttermill.cluster import collect_bounded, task_count
 from uttermill.operators import batching, sharding
 from uttermill.operators.audio import with_digest
 from uttermill.operators.filtering import filter_duration
 from uttermill.operators.mixing import measure_sources, source_table, stamp_sources
+from uttermill.operators.ordering import number_at_random
 from uttermill.operators.sharding import MEMBER_KEYS, SHARD_KEYS
 from uttermill.operators.weighted_feed import schedule_draws
 from uttermill.settings import (
+    EPOCHS,
     RECOMMENDED_FEED,
     SEED,
     TAR_SHUFFLE_BUFFER,
@@ -23,8 +29,10 @@ from uttermill.settings import (
     TRAINING_BATCH_SIZE,
     TRAINING_LIMITS,
     VALIDATION_BATCH_SIZE,
+    VALIDATION_INTERVAL,
     DurationLimits,
     FeedSettings,
+    require_positive,
 )
 from uttermill.sources.manifests import MANIFEST_FIELDS
 from uttermill.sources.outputs import JobFolder
@@ -36,10 +44,10 @@ AUDIO_BATCHES_PER_BLOCK = 128
 _BLOCK = ["trainer", "block"]
 
 
-def _by_folder(rows: DataFrame, block: str, trainers: int) -> DataFrame:
+def _by_folder(rows: DataFrame, block: str, trainers: int, least_tasks: int = 1) -> DataFrame:
     """Deal the output folders, numbered as ``_folder``, to tasks in turn; hashing is uneven."""
-    numbered = rows.selectExpr("*", f"int({block} * {trainers} + trainer) AS _folder")
-    return numbered.repartitionById(task_count(rows.sparkSession), "_folder")
+    numbered = rows.selectExpr("*", f"int(({block}) * {trainers} + trainer) AS _folder")
+    return numbered.repartitionById(max(task_count(rows.sparkSession), least_tasks), "_folder")
 
 
 def manifest_feed(
@@ -68,7 +76,77 @@ def manifest_feed(
     keys = ["_folder", "batch_no", "trainer", "step_no", "block"]
     batches = batching.gather_batches(_by_folder(blocks, "block", trainers), keys, MANIFEST_FIELDS)
     in_order = batches.drop("_folder").sortWithinPartitions(*_BLOCK, "step_no")
-    return folder.table("batches", in_order, _BLOCK)
+    return folder.table(f"batches/epoch_no={epoch}", in_order, _BLOCK)
+
+
+def multi_epoch_feed(
+    manifest: DataFrame,
+    output_dir: str,
+    epochs: int = EPOCHS,
+    batch_size: int = TRAINING_BATCH_SIZE,
+    validation_interval: float = VALIDATION_INTERVAL,
+    limits: DurationLimits = TRAINING_LIMITS,
+    trainers: int = TRAINERS,
+    seed: int = SEED,
+    resume: bool = False,
+) -> DataFrame:
+    """A whole run of the epochs of :func:`manifest_feed`, with ``step_no`` counting through all.
+
+    Batches list ``utt_ids`` only; the manifest fields are written once, as ``utterances``. Steps
+    that end an epoch, or a multiple of ``validation_interval`` of one, have ``validate_after`` set
+    and are listed in ``validation_points``.
+    """
+    require_positive(
+        epochs=epochs, batch_size=batch_size, interval=validation_interval, trainers=trainers
+    )
+    spark = manifest.sparkSession
+    settings = dict(epochs=epochs, size=batch_size, interval=validation_interval, limits=limits)
+    folder = JobFolder(spark, output_dir, resume, dict(settings, trainers=trainers, seed=seed))
+    listed = filter_duration(manifest, limits).select("utt_id", *MANIFEST_FIELDS)
+    ids = folder.table("utterances", listed).select("utt_id")
+    n_batches = -(-ids.count() // batch_size)
+    steps = max(-(-n_batches // trainers), 1)
+    blocks = -(-steps // LISTED_BATCHES_PER_BLOCK)
+    validate_after = _ends_interval(steps, validation_interval)
+    layout = ["epoch_no", *_BLOCK]
+
+    def lay_out(unwritten: DataFrame) -> DataFrame:
+        open_epochs = collect_bounded(unwritten.select("epoch_no").distinct(), "epochs")
+        numbers = F.lit([row.epoch_no for row in open_epochs]).cast("array<int>")
+        drawn = ids.select("utt_id", F.explode(numbers).alias("epoch_no"))
+        placed = number_at_random(drawn, "place", "epoch", ["utt_id"], ["epoch_no"], seed, "epoch_no")
+        dealt = batching.deal_batches(batching.cut_batches(placed, batch_size), trainers)
+        rows = dealt.selectExpr("*", f"step_no DIV {LISTED_BATCHES_PER_BLOCK} AS block")
+        rows = rows.join(unwritten, layout, "left_semi")
+        rows = _by_folder(rows, f"epoch_no * {blocks} + block", trainers, blocks * trainers)
+        return (
+            batching.gather_members(rows, ["_folder", *layout, "batch_no", "step_no"], "utt_id")
+            .withColumn("step_no", F.expr(f"epoch_no * {steps}L + step_no"))
+            .select(*layout, "batch_no", "step_no", validate_after, "members")
+            .selectExpr("* EXCEPT (members)", "size(members) utterances", "members.utt_id utt_ids")
+            .sortWithinPartitions(*layout, "step_no")
+        )
+
+    folders = spark.range(epochs * blocks * trainers).selectExpr(
+        f"int(id DIV {blocks * trainers}) AS epoch_no",
+        f"int(id % {trainers}) AS trainer",
+        f"id DIV {trainers} % {blocks} AS block",
+    )
+    filled = folders.where(f"block * {LISTED_BATCHES_PER_BLOCK * trainers} + trainer < {n_batches}")
+    batches = folder.table_in_blocks("batches", filled, layout, lay_out, layout)
+    all_steps = spark.range(epochs * steps if n_batches else 0, numPartitions=1).toDF("step_no")
+    points = batching.cut_epochs(all_steps.where(validate_after), steps)
+    folder.table("validation_points", points)
+    return batches
+
+
+def _ends_interval(steps_per_epoch: int, interval: float) -> Column:
+    """Whether ``step_no`` completes an epoch, or a multiple of the share ``interval`` of one."""
+    length = steps_per_epoch * Fraction(interval).limit_denominator(10_000)
+    before = f"(step_no % {steps_per_epoch})"
+    passed = f"* {length.denominator} DIV {length.numerator}"
+    crosses = f"({before} + 1) {passed} > {before} {passed}"
+    return F.expr(f"{crosses} OR {before} = {steps_per_epoch - 1}").alias("validate_after")
 
 
 def validation_feed(
@@ -99,7 +177,7 @@ def tarred_feed(
 
     The order is planned on archive headers and manifest rows, and audio joins it last. Rows, with
     audio and text, are written in order under ``trainer=<t>/block=<b>``. Damaged archives and
-    rows that cannot be fed are listed in ``quarantine``.
+    all rows that cannot be fed are listed in ``quarantine``.
     """
     settings = dict(
         size=batch_size,
@@ -111,7 +189,7 @@ def tarred_feed(
     )
     folder = JobFolder(manifest.sparkSession, output_dir, resume, settings)
 
-    def batches() -> DataFrame:
+    def plan() -> DataFrame:
         rows = manifest.select("utt_id", *SHARD_KEYS, "audio_filepath", "duration", "text", "lang")
         matched = sharding.match_members(archives, rows, limits)
         names = archives.select("dataset", "tar_path")
@@ -122,12 +200,16 @@ def tarred_feed(
             kept, buffer_size, ["tar_path"], ["trainer"], seed, epoch
         )
         planned = batching.cut_batches(mixed.drop("shard_place", "read_place"), batch_size)
-        clips = with_digest(sharding.attach_members(materialize(planned), archives))
-        blocks = clips.selectExpr("*", f"batch_no DIV {AUDIO_BATCHES_PER_BLOCK} AS block")
-        by_folder = _by_folder(blocks, "block", trainers).drop("_folder")
+        return planned.selectExpr("*", f"batch_no DIV {AUDIO_BATCHES_PER_BLOCK} AS block")
+
+    def fetch(planned: DataFrame) -> DataFrame:
+        clips = with_digest(sharding.attach_members(planned, archives))
+        full_blocks = planned.count() // (batch_size * AUDIO_BATCHES_PER_BLOCK)
+        by_folder = _by_folder(clips, "block", trainers, full_blocks).drop("_folder")
         return by_folder.sortWithinPartitions(*_BLOCK, "place")
 
-    return folder.table("batches", batches, _BLOCK, wide=True)
+    name, planned = f"batches/epoch_no={epoch}", folder.interim("plan", plan)
+    return folder.table_in_blocks(name, planned, _BLOCK, fetch, _BLOCK, wide=True)
 
 
 def shard_lists(
@@ -177,7 +259,11 @@ def bucketed_feed(
     schedule = folder.table("schedule", lambda: schedule_draws(rows, sources, feed))
     stamped = stamp_sources(rows, sources).drop("dataset", "duration", "weight", "draw_chance")
     layout = ["trainer", "epoch_no"]
-    batches = batching.limit_steps(schedule, feed.max_steps).join(stamped.hint("merge"), "utt_id")
-    by_folder = _by_folder(batches, "epoch_no", feed.trainers).drop("_folder")
-    folder.table("batches", by_folder.sortWithinPartitions(*layout, "step_no", "place"), layout)
+
+    def describe(draws: DataFrame) -> DataFrame:
+        rows = _by_folder(draws.join(stamped.hint("merge"), "utt_id"), "epoch_no", feed.trainers)
+        return rows.drop("_folder").sortWithinPartitions(*layout, "step_no", "place")
+
+    reached = batching.limit_steps(schedule, feed.max_steps)
+    folder.table_in_blocks("batches", reached, layout, describe, layout)
     return schedule

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,19 @@ from uttermill.operators.ordering import index_utterances
 from uttermill.operators.routing import (
     MANIFEST_KEYS,
     Target,
+    attach_source_audio,
     ingest_targets,
     route_clips,
     target_table,
 )
-from uttermill.sources import storage
-from uttermill.sources.audio_files import rename_files, write_audio_files
+from uttermill.sources import storage, task_files
+from uttermill.sources.audio_files import measure_clips, write_audio_files
 from uttermill.sources.lines import write_line_files
 from uttermill.sources.manifests import json_line, manifest_line
 
 _OWNER_MARK = ".uttermill"
-_STAGED_PATH = "concat(audio_dir, '/.incoming-', clip_id)"
+# They are published in reverse order, so the manifest comes last.
+_OUTPUTS = ("manifest_path", "quarantine_path", "audio_dir")
 
 
 def prepare_corpus(
@@ -44,10 +48,10 @@ def prepare_corpus(
     filtered, and text is copied as it is. Unreadable clips are listed with their reason in
     ``<lang>_quarantine.json``, or fail the job if ``strict``. ``decoder`` admits other formats.
 
-    Files are numbered without gaps, which depends on which earlier clips are readable. So each
-    clip is written under a hidden name where it is scanned, and renamed once the rows alone have
-    been numbered: audio is read once and never shuffled. Manifests are written last, and a rerun
-    starts from an empty audio folder, so a manifest is always complete and no file is stale.
+    Files are numbered without gaps, which depends on which earlier clips are readable. So a first
+    pass reads the headers, and a second writes each clip under its number, in a folder of this run.
+    Audio is never shuffled. Folders and manifests are published only when all are complete, so a
+    failed rerun leaves the earlier corpus as it was, and a finished one leaves no stale file.
     """
     spark = clips.sparkSession
     targets = ingest_targets(registry, storage.absolute(spark, output_dir), dataset, lang, split)
@@ -57,24 +61,31 @@ def prepare_corpus(
         targets[0]["audio_dir"] = _own_folder(storage.absolute(spark, audio_dir))
     if manifest_path:
         targets[0]["manifest_path"] = storage.absolute(spark, manifest_path)
-    for target in targets:
-        _start_afresh(target)
 
-    routed = route_clips(clips, targets).selectExpr(
-        *MANIFEST_KEYS, "clip_id", "text", "wav_bytes", f"{_STAGED_PATH} AS audio_filepath"
-    )
-    staged = materialize(write_audio_files(routed, decoder).drop("audio_filepath"))
-    if strict and (bad := staged.where("problem IS NOT NULL").first()):
+    routed = route_clips(clips, targets).select(*MANIFEST_KEYS, "clip_id", "text", "wav_bytes")
+    measured = materialize(measure_clips(routed, decoder))
+    if strict and (bad := measured.where("problem IS NOT NULL").first()):
         raise UnreadableAudio(f"clip {bad.clip_id} of {bad.dataset}: {bad.problem}")
 
-    marked = staged.selectExpr("*", "problem IS NULL AS readable")
+    marked = measured.selectExpr("*", "problem IS NULL AS readable")
+    folders = target_table(spark, targets).select(*MANIFEST_KEYS, "relative_dir", "audio_dir")
     numbered = (
         materialize(index_utterances(marked, "clip_id", [*MANIFEST_KEYS, "readable"], "line_count"))
-        .join(F.broadcast(target_table(spark, targets)), MANIFEST_KEYS)
-        .selectExpr("*", f"{_STAGED_PATH} staged", "audio_dir || '/' || file_name audio_filepath")
+        .join(F.broadcast(folders), MANIFEST_KEYS)
+        .selectExpr("* EXCEPT (audio_dir)", "audio_dir || '/' || file_name AS audio_filepath")
     )
-    rename_files(numbered.where("readable"), "staged", "audio_filepath")
-    _write_manifests(numbered, targets)
+    with ExitStack() as outputs:
+        staged = [
+            target | {n: outputs.enter_context(storage.publishing(target[n])) for n in _OUTPUTS}
+            for target in targets
+        ]
+        places = target_table(spark, staged).select(*MANIFEST_KEYS, *_OUTPUTS)
+        placed = numbered.join(F.broadcast(places), MANIFEST_KEYS)
+        _write_audio(placed, clips, staged, decoder)
+        _write_manifests(placed, staged)
+        # An earlier manifest must never be seen beside the new audio.
+        for target in targets:
+            storage.set_aside(target["manifest_path"])
     return numbered.where("readable").selectExpr(
         *MANIFEST_KEYS,
         "clip_id",
@@ -91,10 +102,17 @@ def _own_folder(folder: str) -> str:
     return folder
 
 
-def _start_afresh(target: Target) -> None:
-    for name in ("manifest_path", "quarantine_path", "audio_dir"):
-        storage.set_aside(target[name])
-    storage.write_bytes(f"{target['audio_dir']}/{_OWNER_MARK}", b"")
+def _write_audio(
+    numbered: DataFrame, clips: DataFrame, targets: list[Target], decoder: Decoder | None
+) -> None:
+    for target in targets:
+        task_files.write_bytes(f"{target['audio_dir']}/{_OWNER_MARK}", b"")
+    path = "audio_dir || '/' || file_name AS audio_filepath"
+    readable = numbered.where("readable").selectExpr("clip_id", path)
+    files = attach_source_audio(readable, clips, targets)
+    written = write_audio_files(files, decoder, task_files.write_staged)
+    if written.where("problem IS NOT NULL").count():
+        raise RuntimeError("the source clips changed while they were being written")
 
 
 def _write_manifests(numbered: DataFrame, targets: list[Target]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
+from uttermill.functions.decoders import Decoder
 from uttermill.operators import batching
 from uttermill.operators.audio import SOURCE_KEYS
 from uttermill.operators.joins import join_null_safe
@@ -45,12 +46,13 @@ def run_data_recipe(
     vocab_size: int = NEW_VOCABULARY_SIZE,
     seed: int = SEED,
     resume: bool = True,
+    decoder: Decoder | None = None,
 ) -> DataFrame:
     """Ingest, shard, bucket, train tokenizers for ``languages``, and batch.
 
     Each stage reads what the one before it wrote, and a restart skips the finished ones; turn
     ``resume`` off when the sources have changed. Returns, per registry entry, how many rows each
-    stage's output holds, so that losses show.
+    stage's output holds, so that losses show. ``decoder`` admits formats other than WAV.
     """
     spark = clips.sparkSession
     settings = dict(
@@ -86,7 +88,7 @@ def run_data_recipe(
         held_out = utterances.where("split != 'train'")
         return batching.ordered_batches(held_out, VALIDATION_BATCH_SIZE, MANIFEST_KEYS)
 
-    job("dataset", lambda path: prepare_corpus(clips, registry, path))
+    job("dataset", lambda path: prepare_corpus(clips, registry, path, decoder=decoder))
     utterances = folder.table("utterances", lambda: _written_utterances(spark, targets))
     train = utterances.where("split = 'train'")
     sharded = folder.table("sharded", pack)

@@ -1,17 +1,35 @@
-"""Pack corpora into tar shards, repack them, and unpack them into tables."""
+"""Pack corpora into tar shards, repack them, and unpack them into tables.
+
+Shards are written in the run's workspace and published when all are complete, so a failed rerun
+leaves the earlier ones in place. With ``resume`` a job keeps the shards that it had finished.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, local_table, materialize
-from uttermill.functions.text import folder_name
-from uttermill.operators.audio import attach_audio, join_file_results, present_files, with_digest
+from uttermill.cluster import collect_bounded, local_table
+from uttermill.functions.decoders import Decoder, parse_clip
+from uttermill.operators.audio import (
+    attach_audio,
+    join_file_results,
+    present_files,
+    probe_audio,
+    with_digest,
+)
 from uttermill.operators.filtering import duration_problem
 from uttermill.operators.joins import join_listed
+from uttermill.operators.routing import (
+    MANIFEST_KEYS,
+    attach_source_audio,
+    ingest_targets,
+    route_clips,
+)
 from uttermill.operators.sharding import (
     MEMBER_KEYS,
     SHARD_KEYS,
@@ -22,18 +40,23 @@ from uttermill.operators.sharding import (
 )
 from uttermill.settings import SEED, SHARD_LIMITS, SHARDS, DurationLimits
 from uttermill.sources import storage
+from uttermill.sources.audio_files import measure_clips
 from uttermill.sources.lines import write_line_files
 from uttermill.sources.manifests import manifest_line
 from uttermill.sources.outputs import JobFolder
 from uttermill.sources.tar_shards import (
+    ARCHIVE_NAME,
     COMBINED_MANIFEST_NAME,
+    corpus_folder,
     read_tar_shards,
     unpack_shards,
+    unwritten_shards,
     with_shard_patterns,
     write_tar_shards,
 )
 
 _CARRIED = ["utt_id", "duration", "text", "lang"]
+_CARRIED_SCHEMA = "utt_id bigint, duration double, text string, lang string"
 _MEMBER_NAME = "concat(utt_id, '.wav')"
 
 
@@ -45,26 +68,30 @@ def build_tarred_corpus(
     limits: DurationLimits = SHARD_LIMITS,
     by: Sequence[str] = ("dataset",),
     seed: int = SEED,
+    resume: bool = False,
 ) -> DataFrame:
-    """Filter, shuffle and pack each ``by`` group into ``<target_dir>/shards/<group>``.
+    """Filter, shuffle and pack each ``by`` group into ``<target_dir>/<group>_tarred``.
 
-    Audio is copied undecoded, from a table or, without one, from the loose files. Rows left out
-    for their duration or for missing audio are listed in ``quarantine``. Returns the packed rows
-    as read back from the shards.
+    Without ``by`` the shards lie directly in ``target_dir``. Audio is copied undecoded, from a
+    table or, without one, from the loose files. Rows left out for their duration or for missing
+    audio are listed in ``quarantine``. Returns the packed rows as read back from the shards.
     """
-    folder = JobFolder(manifest.sparkSession, target_dir)
+    settings = dict(shards=shards, limits=limits, by=tuple(by), seed=seed)
+    folder = JobFolder(manifest.sparkSession, target_dir, resume, settings)
     rows = manifest.select(*dict.fromkeys([*by, *_CARRIED, "audio_filepath"]))
     files = present_files(rows, audio).selectExpr("*", "string(NULL) AS problem")
     problem = F.coalesce(duration_problem(limits), "problem")
-    checked = join_file_results(rows, files).withColumn("problem", problem)
-    kept = folder.screen(checked, "utt_id", *by, "audio_filepath")
+    checked = folder.interim("checked", join_file_results(rows, files).withColumn("problem", problem))
 
     def fetch(planned: DataFrame) -> DataFrame:
         if audio is None:
             return planned.withColumnRenamed("audio_filepath", "source_path")
         return attach_audio(planned, audio)
 
-    return _pack(assign_shards(kept, shards, by, seed), fetch, folder, shards, by, _CARRIED)
+    assigned = assign_shards(checked.where("problem IS NULL"), shards, by, seed)
+    corpora = _pack(assigned, fetch, folder, shards, by)
+    folder.quarantine(checked, "utt_id", *by, "audio_filepath")
+    return read_tar_shards(corpora, _CARRIED_SCHEMA, audio=False)
 
 
 def reshard_tarred_corpus(
@@ -74,23 +101,57 @@ def reshard_tarred_corpus(
     shards: int = 2 * SHARDS,
     limits: DurationLimits = SHARD_LIMITS,
     seed: int = SEED,
+    resume: bool = False,
 ) -> DataFrame:
     """Repack each dataset's archives into freshly shuffled ones, in a folder apart from theirs.
 
-    Damaged archives, and the members and rows left behind, are listed in ``quarantine``.
+    Damaged archives, and all members and rows left behind, are listed in ``quarantine``.
     """
-    folder = JobFolder(manifest.sparkSession, target_dir)
+    settings = dict(shards=shards, limits=limits, seed=seed)
+    folder = JobFolder(manifest.sparkSession, target_dir, resume, settings)
     rows = manifest.select(*SHARD_KEYS, "audio_filepath", *_CARRIED)
-    kept = folder.screen(match_members(archives, rows, limits), *MEMBER_KEYS, "tar_path", "utt_id")
-    renamed = kept.withColumnRenamed("shard_id", "old_shard_id")
-    return _pack(
-        assign_shards(renamed, shards, seed=seed, generation=1),
-        lambda planned: attach_members(planned, archives),
-        folder,
-        shards,
-        ["dataset"],
-        [*_CARRIED, "old_shard_id"],
-    )
+    checked = folder.interim("checked", lambda: match_members(archives, rows, limits))
+    kept = checked.where("problem IS NULL").withColumnRenamed("shard_id", "old_shard_id")
+    assigned = assign_shards(kept, shards, seed=seed, generation=1)
+    fetch = partial(attach_members, shards=archives)
+    corpora = _pack(assigned, fetch, folder, shards, ["dataset"], ["old_shard_id"])
+    folder.quarantine(checked, *MEMBER_KEYS, "tar_path", "utt_id")
+    return read_tar_shards(corpora, f"{_CARRIED_SCHEMA}, old_shard_id bigint", audio=False)
+
+
+def pack_source_clips(
+    clips: DataFrame,
+    registry: DataFrame,
+    target_dir: str,
+    decoder: Decoder | None = None,
+    shards: int = SHARDS,
+    limits: DurationLimits = SHARD_LIMITS,
+    seed: int = SEED,
+    resume: bool = False,
+) -> DataFrame:
+    """Pack the training clips of source datasets into ``<dataset>/train/<lang>_tarred``.
+
+    No loose files are written. Members are 16-bit WAV files, and ``decoder`` admits sources in
+    other formats, which cross the shuffle still compressed. Undecodable clips and those outside
+    ``limits`` are listed in ``quarantine``. Returns the clips and their formats as read back.
+    """
+    settings = dict(shards=shards, limits=limits, seed=seed)
+    folder = JobFolder(clips.sparkSession, target_dir, resume, settings)
+    targets = [t for t in ingest_targets(registry, folder.root) if t["split"] == "train"]
+    routed = route_clips(clips, targets).select(*MANIFEST_KEYS, "clip_id", "text", "wav_bytes")
+    problem = F.coalesce("problem", duration_problem(limits))
+    checked = folder.interim("checked", measure_clips(routed, decoder).withColumn("problem", problem))
+
+    def as_wav(content: bytes) -> bytes:
+        return parse_clip(content, decoder).as_pcm16()
+
+    kept = checked.where("problem IS NULL").selectExpr("*", "clip_id AS utt_id")
+    assigned = assign_shards(kept, shards, MANIFEST_KEYS, seed)
+    fetch = partial(attach_source_audio, clips=clips, targets=targets)
+    corpora = _pack(assigned, fetch, folder, shards, MANIFEST_KEYS, convert=as_wav)
+    folder.quarantine(checked, *MANIFEST_KEYS, "clip_id")
+    packed = probe_audio(read_tar_shards(corpora, "utt_id bigint, duration double, text string"))
+    return packed.withColumnRenamed("utt_id", "clip_id").drop("problem")
 
 
 def _pack(
@@ -99,32 +160,60 @@ def _pack(
     folder: JobFolder,
     shards: int,
     by: Sequence[str],
-    carried: Sequence[str],
+    extra_fields: Sequence[str] = (),
+    convert: Callable[[bytes], bytes] | None = None,
 ) -> DataFrame:
-    """Write rows that have their shard, once ``fetch`` has added the audio, and read them back.
+    """Write and publish rows that have their shard, once ``fetch`` has added the audio.
 
-    The combined manifest is written last, so its presence marks a complete corpus.
+    Returns each corpus with the range patterns of its shards.
     """
-    root = folder.path("shards")
-    storage.set_aside(root)
-    extra = ["new_shard_id AS shard_id", *(name for name in carried if name.endswith("_id"))]
-    shard_dir = F.concat_ws("/", F.lit(root), *map(folder_name, by))
-    line = manifest_line(extra, path=_MEMBER_NAME)
-    planned = materialize(assigned.withColumns({"shard_dir": shard_dir, "line": line}).drop("text"))
-    groups = planned.where("turn = 0").select(*by, "shard_dir", "group_rows")
+    spark, workspace = folder.spark, folder.workspace("shards")
+    placement = {
+        "corpus": corpus_folder(by),
+        "shard_id": F.col("new_shard_id").cast("bigint"),
+        "line": manifest_line(["new_shard_id AS shard_id", "utt_id", *extra_fields], _MEMBER_NAME),
+    }
+    planned = folder.interim("plan", assigned.withColumns(placement).drop("text", "problem"))
+    planned = planned.withColumn("shard_dir", F.concat(F.lit(f"{workspace}/"), "corpus"))
+    groups = planned.where("turn = 0").select(*by, "corpus", "shard_dir")
     corpora = [row.asDict() for row in collect_bounded(groups, "corpora")]
+    staged = [corpus["shard_dir"] for corpus in corpora]
+
+    def write() -> None:
+        unwritten = unwritten_shards(spark, staged, shards)
+        left = planned.join(unwritten, ["shard_dir", "shard_id"])
+        clips = fetch(left).withColumn("member", F.expr(_MEMBER_NAME))
+        if write_tar_shards(clips, unwritten, convert) != left.count():
+            raise RuntimeError(f"the audio changed while it was being packed into {folder.root}")
+        path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
+        write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
+
+    folder.stage("shards", write)
+    for corpus, finished in zip(corpora, staged):
+        corpus["shard_dir"] = folder.path(corpus["corpus"]) if by else folder.root
+        if not storage.exists(f"{finished}/{COMBINED_MANIFEST_NAME}"):
+            continue
+        if by:
+            storage.publish(finished, corpus["shard_dir"])
+        else:
+            _publish_files(finished, folder.root, shards)
+    return with_shard_patterns(local_table(spark, corpora, groups.schema), shards).drop(
+        "corpus", "shard_dir"
+    )
 
-    destination = {"shard_id": F.col("new_shard_id"), "member": F.expr(_MEMBER_NAME)}
-    clips = fetch(planned).withColumns(destination)
-    packed = write_tar_shards(clips, [corpus["shard_dir"] for corpus in corpora], shards)
-    if packed != sum(corpus["group_rows"] for corpus in corpora):
-        raise RuntimeError(f"the audio changed while it was being packed into {root}")
-    path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
-    write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
 
-    fields = assigned.select(*carried).schema.toNullable().toDDL()
-    patterns = with_shard_patterns(local_table(folder.spark, corpora, groups.schema), shards)
-    return read_tar_shards(patterns.drop("shard_dir", "group_rows"), fields, audio=False)
+def _publish_files(finished: str, target: str, shards: int) -> None:
+    """Move a corpus into a folder that holds other things too.
+
+    The combined manifest goes first and comes back last, so its presence marks a complete corpus.
+    """
+    storage.set_aside(f"{target}/{COMBINED_MANIFEST_NAME}")
+    for name in storage.list_names(target):
+        archive = re.fullmatch(ARCHIVE_NAME.format("([0-9]+)"), name)
+        if archive and int(archive[1]) >= shards:
+            storage.set_aside(f"{target}/{name}")
+    for name in sorted(storage.list_names(finished), key=lambda n: n == COMBINED_MANIFEST_NAME):
+        storage.publish(f"{finished}/{name}", f"{target}/{name}")
 
 
 def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: str) -> DataFrame:
@@ -137,5 +226,5 @@ def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: s
     listed = member_listings(manifest, archives).selectExpr(
         *MEMBER_KEYS, "utt_id", "nanvl(duration, NULL) AS duration", "text", "lang"
     )
-    clips = join_listed(with_digest(members), listed, MEMBER_KEYS, "left")
+    clips = join_listed(with_digest(members), listed, MEMBER_KEYS, "left", SHARD_KEYS)
     return folder.quarantine(folder.table("clips", clips, wide=True), *SHARD_KEYS, "tar_path")

@@ -28,6 +28,16 @@ def manifest_training_feed(
     return feeds.manifest_feed(rows, output_dir).drop("block", "clips")
 
 
+def multi_epoch_training_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Lay out 30 freshly shuffled epochs for 8 trainers, validating after every half epoch."""
+    rows = read_split(spark, data_dir, "train")
+    return feeds.multi_epoch_feed(rows, output_dir or scratch_folder(spark, "run-feed")).select(
+        "epoch_no", "batch_no", "trainer", "step_no", "validate_after", "utterances", "utt_ids"
+    )
+
+
 def tarred_training_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

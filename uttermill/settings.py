@@ -73,6 +73,8 @@ TRAINERS = 8
 TRAINING_BATCH_SIZE = 32
 VALIDATION_BATCH_SIZE = 16
 TRANSCRIPTION_BATCH_SIZE = 32
+EPOCHS = 30
+VALIDATION_INTERVAL = 0.5
 MAX_STEPS = 100_000
 STEPS_PER_EPOCH = 1_000
 CHECKPOINTS_KEPT = 5
@@ -125,6 +127,7 @@ RECOMMENDED_FEED = FeedSettings()
 # Languages in the order of the combined tokenizer, and where each one's ids start in the model.
 LANGUAGES = ("en", "hi")
 FIRST_TOKEN_IDS = {"en": 0, "hi": 1024}
+LANGUAGE_WEIGHTS = {"hi": 0.8, "en": 0.2}
 # The language that fine-tuning adds: it gets a new vocabulary and decides the best checkpoints.
 NEW_LANGUAGE = "hi"
 NEW_VOCABULARY_SIZE = 256

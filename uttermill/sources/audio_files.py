@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from uttermill.cluster import task_count
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.decoders import Decoder, parse_clip
-from uttermill.functions.wav import UnreadableAudio, parse_wav
+from uttermill.functions.wav import UnreadableAudio, Wav, parse_wav, without_samples
 from uttermill.sources import task_files
 
 _USUAL_HEADER_BYTES = 512
@@ -59,7 +60,32 @@ def existing_files(rows: DataFrame) -> DataFrame:
     return expand_rows(_across_tasks(rows), measure, ["audio_filepath"], "n_bytes bigint")
 
 
-def write_audio_files(rows: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+def _duration(wav: Wav) -> float:
+    """Python rounds the exact binary value; Spark would round its shortest decimal form."""
+    return round(wav.frames / wav.sample_rate, 4)
+
+
+def measure_clips(rows: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """Replace ``wav_bytes`` by a ``duration`` or a ``problem``. Only a decoder needs samples."""
+
+    def measure(content: bytes | None, size: int | None) -> Iterator[Record]:
+        try:
+            wav = parse_clip(content, decoder) if decoder else parse_wav(content, size)
+            yield {"duration": _duration(wav)}
+        except UnreadableAudio as reason:
+            yield {"problem": str(reason)}
+
+    content = F.col("wav_bytes") if decoder else without_samples("wav_bytes")
+    light = {"wav_bytes": content, "file_size": F.octet_length("wav_bytes")}
+    inputs, outputs = list(light), "duration double, problem string"
+    return expand_rows(rows.withColumns(light), measure, inputs, outputs, drop=inputs)
+
+
+def write_audio_files(
+    rows: DataFrame,
+    decoder: Decoder | None = None,
+    write_file: Callable[[str, bytes], None] = task_files.write_bytes,
+) -> DataFrame:
     """Write each row's ``wav_bytes`` to its ``audio_filepath`` as 16-bit PCM.
 
     The rows come back with ``duration`` in place of the audio, or with a ``problem`` and no file.
@@ -72,24 +98,8 @@ def write_audio_files(rows: DataFrame, decoder: Decoder | None = None) -> DataFr
         except UnreadableAudio as reason:
             yield {"problem": str(reason)}
             return
-        task_files.write_bytes(path, wav.as_pcm16())
-        # Python rounds the exact binary value; Spark would round its shortest decimal form.
-        yield {"duration": round(wav.frames / wav.sample_rate, 4)}
+        write_file(path, wav.as_pcm16())
+        yield {"duration": _duration(wav)}
 
     inputs = ["wav_bytes", "audio_filepath"]
     return expand_rows(rows, write, inputs, "duration double, problem string", drop=["wav_bytes"])
-
-
-def rename_files(rows: DataFrame, source: str, target: str) -> None:
-    """Rename files between two named path columns. A retried task skips those already done."""
-
-    def rename(old: str, new: str) -> Iterator[Record]:
-        try:
-            task_files.rename(old, new)
-        except OSError:
-            if task_files.file_size(new) is None:
-                raise
-        yield {"renamed": True}
-
-    paths = [source, target]
-    expand_rows(_across_tasks(rows.select(*paths)), rename, paths, "renamed boolean", paths).count()

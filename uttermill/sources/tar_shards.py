@@ -2,6 +2,8 @@
 
 A sharded corpus is a folder with ``audio_<k>.tar``, ``sharded_manifests/manifest_<k>.json`` and
 one combined ``tarred_audio_manifest.json``. In its manifests ``audio_filepath`` is a member name.
+Where several corpora share a root, their folders are ``<dataset>_tarred`` or
+``<dataset>/<split>/<lang>_tarred``.
 """
 
 from __future__ import annotations
@@ -18,18 +20,28 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uttermill.cluster import local_table, ship_library, task_count
+from uttermill.cluster import collect_bounded, local_table, ship_library, task_count
 from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
-from uttermill.operators.ordering import explode_range
-from uttermill.sources import task_files
+from uttermill.functions.text import folder_name
+from uttermill.operators.ordering import explode_range, number_in_order
+from uttermill.sources import storage, task_files
+from uttermill.sources.lines import write_line_files
+from uttermill.sources.manifests import manifest_line
 from uttermill.sources.patterns import path_of_shard, range_bounds, range_marker, shard_in_name
 
 ARCHIVE_NAME = "audio_{}.tar"
-SHARD_MANIFEST_NAME = "sharded_manifests/manifest_{}.json"
+SHARD_MANIFEST_FOLDER = "sharded_manifests"
+SHARD_MANIFEST_FILE = "manifest_{}.json"
+SHARD_MANIFEST_NAME = f"{SHARD_MANIFEST_FOLDER}/{SHARD_MANIFEST_FILE}"
 COMBINED_MANIFEST_NAME = "tarred_audio_manifest.json"
+CORPUS_SUFFIX = "_tarred"
+SHARD_LINE_SCHEMA = (
+    "audio_filepath string, duration double, text string, lang string, shard_id bigint, "
+    "utt_id bigint"
+)
 
 
 class DamagedArchive(ValueError):
@@ -110,6 +122,11 @@ def listed_archives(files: DataFrame) -> DataFrame:
     return files.select(plain_path, shard_in_name("path").alias("shard_id"))
 
 
+def corpus_folder(by: Sequence[str]) -> Column:
+    """The folder, relative to a root, of the corpus that the ``by`` columns name."""
+    return F.concat(F.concat_ws("/", *map(folder_name, by)), F.lit(CORPUS_SUFFIX))
+
+
 def with_shard_patterns(corpora: DataFrame, shards: int) -> DataFrame:
     """Add the two range patterns that name the shards in each ``shard_dir``."""
     marker = range_marker(shards)
@@ -151,13 +168,34 @@ def read_tar_shards(
     return expand_rows(shard_files(corpora), read, paths, outputs, drop=paths)
 
 
-def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> int:
-    """Write ``shards`` archives and shard manifests, empty ones too, into each of ``folders``.
+def write_shard_manifests(rows: DataFrame, root: str, by: Sequence[str]) -> None:
+    """Write the shard manifests of rows that have a ``shard_id``, in ``utt_id`` order."""
+    name = F.format_string(SHARD_MANIFEST_NAME.format("%d"), "shard_id")
+    path = F.concat_ws("/", F.lit(root), corpus_folder(by), name).alias("path")
+    lines = rows.select("utt_id", path, manifest_line(["shard_id", "utt_id"]).alias("line"))
+    write_line_files(number_in_order(lines, "line_index", by=["path"], count_as="line_count"))
+
+
+def unwritten_shards(spark: SparkSession, folders: Sequence[str], shards: int) -> DataFrame:
+    """``shard_dir, shard_id`` and a running ``slot`` for each shard that the folders still lack."""
+    missing = []
+    for folder in folders:
+        # A shard's manifest appears after its archive.
+        done = set(storage.list_names(f"{folder}/{SHARD_MANIFEST_FOLDER}"))
+        missing += [(folder, k) for k in range(shards) if SHARD_MANIFEST_FILE.format(k) not in done]
+    records = (dict(shard_dir=at, shard_id=k, slot=slot) for slot, (at, k) in enumerate(missing))
+    return local_table(spark, records, "shard_dir string, shard_id bigint, slot int")
+
 
-    ``clips`` has ``shard_dir, shard_id, place, member, line`` and either ``wav_bytes`` or the
+def write_tar_shards(
+    clips: DataFrame, shards: DataFrame, convert: Callable[[bytes], bytes] | None = None
+) -> int:
+    """Write an archive and a manifest, even if empty, for each of the :func:`unwritten_shards`.
+
+    ``clips`` has their columns, ``place, member, line``, and either ``wav_bytes`` or the
     ``source_path`` of a loose file. With paths, only manifest rows are shuffled and each task
-    fetches its own audio. Headers carry no times or owners, so reruns give identical bytes.
-    Returns the number of members written.
+    fetches its own audio. ``convert`` recodes a clip after the shuffle. Headers carry no times or
+    owners, so reruns give identical bytes. Returns the number of members written.
     """
     spark = clips.sparkSession
     ship_library(spark)
@@ -165,38 +203,36 @@ def write_tar_shards(clips: DataFrame, folders: Sequence[str], shards: int) -> i
     columns = ["shard_dir", "shard_id", "member", "line", content_column]
     run = uuid.uuid4().hex
 
+    def load(source: bytes | str) -> bytes:
+        content = task_files.read_bytes(source) if isinstance(source, str) else source
+        return convert(content) if convert else content
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (folder, shard), rows in groupby(iter_values(batches, columns), itemgetter(0, 1)):
-            members = (row[2:] for row in rows if row[2] is not None)
-            yield pa.record_batch({"members": [_write_shard(folder, shard, run, members)]})
-
-    targets = local_table(spark, ({"shard_dir": folder} for folder in folders), "shard_dir string")
-    every_shard = targets.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard_id")
-    (written,) = (
-        clips.select(*columns, "place")
-        .unionByName(every_shard, allowMissingColumns=True)
-        .repartition(task_count(spark), "shard_dir", "shard_id")
-        .sortWithinPartitions("shard_id", "shard_dir", "place")
-        .mapInArrow(pack, "members bigint")
-        .selectExpr("nvl(sum(members), 0)")
-        .first()
+            members = ((name, line, load(source)) for _, _, name, line, source in rows if name)
+            count = _write_shard(folder, shard, run, members)
+            yield pa.record_batch({"folder": [folder], "members": [count]})
+
+    written = (
+        clips.select(*columns, "slot", "place")
+        .unionByName(shards, allowMissingColumns=True)
+        .repartitionById(task_count(spark), "slot")
+        .sortWithinPartitions("slot", "place")
+        .mapInArrow(pack, "folder string, members bigint")
     )
-    for folder in folders:
+    members = dict(collect_bounded(written.groupBy("folder").sum("members"), "corpora"))
+    for folder in members:
         task_files.discard_attempts(folder, run, recursive=True)
-    return written
+    return sum(members.values())
 
 
-def _write_shard(
-    folder: str, shard: int, run: str, clips: Iterator[tuple[str, str, bytes | str]]
-) -> int:
+def _write_shard(folder: str, shard: int, run: str, clips: Iterator[tuple[str, str, bytes]]) -> int:
     with (
         task_files.atomic_file(f"{folder}/{SHARD_MANIFEST_NAME.format(shard)}", run) as manifest,
         task_files.atomic_file(f"{folder}/{ARCHIVE_NAME.format(shard)}", run) as file,
         tarfile.TarFile(fileobj=file, mode="w", encoding="utf-8", copybufsize=1 << 20) as archive,
     ):
         for member, line, content in clips:
-            if isinstance(content, str):
-                content = task_files.read_bytes(content)
             header = tarfile.TarInfo(member)
             header.size = len(content)
             archive.addfile(header, io.BytesIO(content))

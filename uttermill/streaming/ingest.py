@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from uttermill.functions.decoders import Decoder
 from uttermill.operators.routing import MANIFEST_KEYS, ingest_targets, route_clips
 from uttermill.sources.audio_files import write_audio_files
 from uttermill.streaming.base import StreamJob
@@ -21,17 +22,21 @@ class ClipIngest(StreamJob):
 
     Numbering without gaps would depend on the order of arrival, so files are named by clip id.
     A replayed micro-batch therefore writes the same files again, and its lines count once.
+    ``decoder`` admits formats other than WAV.
     """
 
-    def __init__(self, registry: DataFrame, output_dir: str) -> None:
+    def __init__(
+        self, registry: DataFrame, output_dir: str, decoder: Decoder | None = None
+    ) -> None:
         super().__init__(registry.sparkSession, output_dir)
         self._targets = ingest_targets(registry, f"{self.root}/audio")
+        self._decoder = decoder
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         path = "format_string('%s/%06d.wav', audio_dir, clip_id) AS audio_filepath"
         routed = route_clips(stream, self._targets)
         written = write_audio_files(
-            routed.selectExpr(*MANIFEST_KEYS, "clip_id", "text", "wav_bytes", path)
+            routed.selectExpr(*MANIFEST_KEYS, "clip_id", "text", "wav_bytes", path), self._decoder
         )
         folders = {
             "outcome": F.expr("IF(problem IS NULL, 'manifest', 'quarantine')"),

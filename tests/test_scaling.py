@@ -3,15 +3,20 @@
 import re
 from bisect import bisect_left
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.handmade import wav_file
 from tests.support import assert_rows, fetch, frame
 from uttermill.cluster import collect_bounded, scratch_folder, spread
 from uttermill.functions.numeric import count_below
 from uttermill.operators import audio, ordering
-from uttermill.operators.joins import fits_broadcast
-from uttermill.queries import buckets, scores
+from uttermill.operators.joins import fits_broadcast, join_listed
+from uttermill.plans.evaluation import transcribe_corpus
+from uttermill.queries import audio as audio_queries
+from uttermill.queries import buckets, feeds, ingest, scores, shards
+from uttermill.sources.changelog import ChangeLog
 
 FILES = "audio_filepath string, wav_bytes binary"
 
@@ -112,6 +117,88 @@ def test_beside_a_large_manifest_audio_is_reduced_first(handmade_corpus, nothing
         assert not any("wav_bytes" in section for section in plan_of(rows, r"\w*Exchange"))
 
 
+@pytest.fixture
+def audio_exchanges(spark, settings_for_test):
+    """Runs a function, and counts the exchanges of audio in all plans that Spark executed for it."""
+    settings_for_test({"spark.sql.ui.explainMode": "formatted", "spark.sql.adaptive.enabled": False})
+
+    def executed():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    def count(action):
+        earlier, result = executed(), action()
+        plans = (run.physicalPlanDescription() for n, run in executed().items() if n not in earlier)
+        exchanges = re.findall(r"^\(\d+\) \w*Exchange\b.*?\n\n", "".join(plans), re.S | re.M)
+        return result, sum("wav_bytes#" in section for section in exchanges)
+
+    return count
+
+
+@pytest.mark.parametrize(
+    "query, shuffles",
+    [
+        (feeds.export_training_batches, 1),
+        (feeds.export_bucketed_batches, 1),
+        (audio_queries.collate_audio_batches, 1),
+        (feeds.tarred_training_feed, 1),
+        (shards.build_tarred_corpus, 1),
+        (shards.reshard_tarred_corpus, 1),
+        (audio_queries.attach_audio, 0),
+        (shards.read_tar_shards, 0),
+        (ingest.prepare_corpus, 0),
+    ],
+)
+def test_audio_moves_at_most_once_without_broadcasts(
+    handmade_corpus, request, monkeypatch, query, shuffles
+):
+    expected = handmade_corpus.run(query).collect()
+    request.getfixturevalue("nothing_is_small")
+    monkeypatch.setattr("uttermill.operators.lookup.BUCKET_BYTES", 4_000)
+    result, moves = request.getfixturevalue("audio_exchanges")(lambda: handmade_corpus.run(query))
+    assert moves == shuffles
+    assert_rows(result, expected)
+
+
+def test_hot_usual_and_unlisted_clips_all_come_back_once(spark, tmp_path, nothing_is_small):
+    files = spark.range(50).selectExpr("string(id) audio_filepath", "binary(string(id)) wav_bytes")
+    files.write.parquet(str(tmp_path / "files"))
+    rows = spark.range(3_000).selectExpr("id utt_id", "string(IF(id < 40, id, 7)) audio_filepath")
+    joined = join_listed(spark.read.parquet(str(tmp_path / "files")), rows, ["audio_filepath"], "left")
+    listed = [(n, str(n if n < 40 else 7).encode()) for n in range(3_000)]
+    unlisted = [(None, str(n).encode()) for n in range(40, 50)]
+    assert_rows(joined.select("utt_id", "wav_bytes"), listed + unlisted)
+
+
+def test_a_model_never_hears_an_unlisted_clip(spark, tmp_path, nothing_is_small):
+    def hear(clips):
+        assert all(len(clip.samples) < 19 for clip in clips)
+        return [""] * len(clips)
+
+    files = frame(spark, FILES, [(str(n), wav_file(np.zeros(n))) for n in range(20)])
+    rows = [(n, "d", "valid", None, str(n), 1.0, "", "en") for n in range(19)]
+    heard = transcribe_corpus(frame(spark, "utterances", rows), files, lambda: hear, tmp_path)
+    assert heard.count() == 19
+
+
+def test_numbering_at_200_partitions_has_no_lambda(spark, settings_for_test, plan_of):
+    settings_for_test({"spark.sql.shuffle.partitions": "200"})
+    steps = plan_of(ordering.number_in_order(lopsided(spark), "place"), r"\w+")
+    assert steps and not any("lambda" in step for step in steps)
+
+
+def test_a_delivery_narrows_the_scan_of_a_change_log(spark, tmp_path, plan_of):
+    schema, keys = "model_id bigint, utt_id bigint, errors int", ["model_id", "utt_id"]
+    log = ChangeLog(spark, tmp_path, schema, keys)
+    log.append(frame(spark, schema, [(n % 3, n, 0) for n in range(90)]))
+    matched = log.current(frame(spark, schema, [(1, 10, 0), (1, 40, 0)]).select(*keys))
+    (scan,) = plan_of(matched, "Scan parquet")
+    for bound in ("LessThanOrEqual(model_id,1)", "GreaterThanOrEqual(utt_id,10)", "(utt_id,40)"):
+        assert bound in scan
+    assert matched.count() == 2
+
+
 def test_only_listed_files_are_processed_when_few_are(handmade_corpus, nothing_is_small):
     manifest = handmade_corpus.table("utterances").where("dataset = 'loose_hi'")
     assert audio.listed_audio(manifest, handmade_corpus.table("audio_files")).count() == 45

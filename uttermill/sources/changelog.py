@@ -30,7 +30,7 @@ class ChangeLog:
     a bounded number of folders. Folders from before the last two snapshots are never read again.
 
     Where a method takes ``matching``, that is a DataFrame of some key columns. It narrows the
-    table before any shuffle, so that the cost of an update follows the size of the delivery.
+    table before any shuffle. Files are sorted by key, so scans skip what lies outside its ranges.
     """
 
     def __init__(
@@ -91,12 +91,14 @@ class ChangeLog:
         if update_no >= following:
             self._commit(changes, update_no, "changes")
             if len(live) >= self._snapshot_every:
-                self._commit(self.current().selectExpr("*", "false deleted"), update_no, "snapshot")
+                whole = self.current().repartitionByRange(*self._keys)
+                self._commit(whole.selectExpr("*", "false deleted"), update_no, "snapshot")
         return self._folder(update_no, "changes")
 
     def _commit(self, rows: DataFrame, update_no: int, kind: str) -> None:
         folder = self._folder(update_no, kind)
-        write_parquet(rows.selectExpr(*self._columns, "deleted", f"{update_no}L update_no"), folder)
+        stored = rows.selectExpr(*self._columns, "deleted", f"{update_no}L update_no")
+        write_parquet(stored.sortWithinPartitions(*self._keys), folder)
         storage.write_bytes(f"{folder}/{_COMPLETE_MARK}", b"")
 
     def _folder(self, update_no: int, kind: str) -> str:

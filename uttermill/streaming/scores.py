@@ -43,7 +43,7 @@ class CheckpointScores(StreamJob):
 
     def apply_delivery(self, predictions: DataFrame, batch_id: int) -> None:
         """Fold one delivery into the tables. Applying the same ``batch_id`` again is harmless."""
-        touched = predictions.select("utt_id")
+        touched = predictions.select(*PREDICTION_KEYS)
         stored = self._pairs.current(matching=touched, before=batch_id).selectExpr(
             *PREDICTION_KEYS, "written_at AS replaced_at", "word_errors AS replaced_errors"
         )
@@ -52,7 +52,8 @@ class CheckpointScores(StreamJob):
             .join(stored, PREDICTION_KEYS, "left")
             .where("replaced_at IS NULL OR written_at > replaced_at")
         )
-        scored = score_rows(with_transcripts(newer, keep_listed(self._transcripts, touched)), WORDS)
+        transcripts = keep_listed(self._transcripts, touched.select("utt_id"))
+        scored = score_rows(with_transcripts(newer, transcripts), WORDS)
         differences = self._pairs.append(scored, batch_id).selectExpr(
             "model_id",
             "IF(replaced_errors IS NULL, 1, 0) AS utterances",

@@ -10,10 +10,10 @@ import pytest
 from tests import brute_force
 from tests.handmade import PITCHES, spoken, tar_file, wav_file
 from tests.support import assert_rows, fetch, grouped, keyed
+from uttermill.plans.sharding import build_tarred_corpus
 from uttermill.queries import streaming
 from uttermill.recognisers.tones import ToneRecogniser, tone_model_loader
 from uttermill.settings import MAIN_BUCKETS, BucketPlan
-from uttermill.sources.manifests import write_manifests
 from uttermill.sources.tables import stream_table
 from uttermill.streaming.batching import BucketBatcher
 from uttermill.streaming.ingest import ClipIngest
@@ -149,18 +149,21 @@ def test_archive_files_are_transcribed_as_they_land(spark, tmp_path):
     assert_rows(job.hypotheses(), expected)
 
 
-def test_shard_manifests_are_bucketed_once_across_a_crash(handmade_corpus, spark, tmp_path):
-    write_manifests(handmade_corpus.table("utterances").repartition(3), tmp_path / "landing")
-    stream = stream_shard_manifests(spark, str(tmp_path / "landing"), files_per_trigger=1)
+@pytest.mark.parametrize("by", [["dataset"], ["dataset", "split", "lang"]])
+def test_packed_rows_are_bucketed_once_across_a_crash(handmade_corpus, spark, tmp_path, by):
+    rows, audio = handmade_corpus.table("utterances"), handmade_corpus.table("audio_files")
+    landing = str(tmp_path / "new shards")
+    packed = fetch(build_tarred_corpus(rows, audio, landing, shards=2, by=by))
     job = ShardBucketing(spark, tmp_path / "job")
-    job.catch_up(stream)
+    job.catch_up(stream_shard_manifests(spark, landing, files_per_trigger=5))
     forget_last_commit(tmp_path / "job")
-    job.catch_up(stream)
+    job.catch_up(stream_shard_manifests(spark, landing, files_per_trigger=5))
 
     edges = MAIN_BUCKETS.edges
     expected = [
         (r.utt_id, r.dataset, r.shard_id, r.duration, brute_force.bucket_of(r.duration, edges))
-        for r in handmade_corpus.trainable(30)
-        if r.shard_id is not None
+        for r in packed
+        if getattr(r, "split", "train") == "train"
     ]
+    assert len({row[1] for row in expected}) == 3
     assert_rows(job.rows(), expected)

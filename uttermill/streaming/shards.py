@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from uttermill.functions.text import name_of_folder
 from uttermill.operators.bucketing import assign_buckets
 from uttermill.operators.filtering import filter_duration
 from uttermill.operators.inference import ModelLoader, transcribe
@@ -16,27 +18,71 @@ from uttermill.settings import (
     BucketPlan,
     DurationLimits,
 )
-from uttermill.sources.tables import SCHEMAS, file_stream
-from uttermill.sources.tar_shards import ARCHIVE_NAME, listed_archives, unpack_shards
+from uttermill.sources import storage
+from uttermill.sources.patterns import shard_in_name
+from uttermill.sources.tables import file_stream
+from uttermill.sources.tar_shards import (
+    ARCHIVE_NAME,
+    CORPUS_SUFFIX,
+    SHARD_LINE_SCHEMA,
+    SHARD_MANIFEST_FILE,
+    listed_archives,
+    unpack_shards,
+)
 from uttermill.streaming.base import StreamJob
 
 
-def stream_shard_manifests(spark: SparkSession, folder: str, files_per_trigger: int) -> DataFrame:
-    """Read the JSON Lines manifests that land in a folder, whose lines hold utterance columns."""
-    reader = file_stream(spark, SCHEMAS["utterances"], maxFilesPerTrigger=files_per_trigger)
-    return reader.json(folder, mode="FAILFAST")
+def stream_shard_manifests(
+    spark: SparkSession,
+    root: str,
+    files_per_trigger: int,
+    dataset: str = "corpus",
+    split: str = "train",
+) -> DataFrame:
+    """Read the shard manifests that land anywhere under ``root``, as the packing jobs write them.
+
+    Their lines name neither dataset nor split. Both are taken from the folders ``<dataset>_tarred``
+    or ``<dataset>/<split>/<lang>_tarred``, and otherwise from the arguments. A line without a
+    ``shard_id`` gets that in its file's name, and one without ``utt_id`` a hash of where it points.
+    """
+    root = storage.absolute(spark, root)
+    lines = file_stream(spark, SHARD_LINE_SCHEMA, maxFilesPerTrigger=files_per_trigger).json(
+        storage.literal_path(root),
+        mode="FAILFAST",
+        recursiveFileLookup=True,
+        pathGlobFilter=SHARD_MANIFEST_FILE.format("*"),
+    )
+    depth = len([name for name in root.split("/") if name and not name.endswith(":")])
+    path = "_metadata.file_path"
+    folder = f"regexp_replace({path}, '({CORPUS_SUFFIX})?/[^/]+/[^/]+$', '')"
+    names = f"split({folder}, '/+')"
+
+    def name_at(level: int, default: str) -> Column:
+        """A folder's name is escaped twice: by the packing job, and then within the URI."""
+        name = F.expr(f"url_decode(replace(get({names}, {depth + level}), '+', '%2B'))")
+        return F.coalesce(name_of_folder(name), F.lit(default))
+
+    return lines.withColumns(
+        {
+            "dataset": name_at(1, dataset),
+            "split": name_at(2, split),
+            "shard_id": F.coalesce("shard_id", shard_in_name(path)),
+            "utt_id": F.coalesce("utt_id", F.xxhash64(path, "audio_filepath")),
+        }
+    )
 
 
 def stream_archive_files(spark: SparkSession, pattern: str, files_per_trigger: int) -> DataFrame:
-    """Announce ``<dataset>/audio_<k>.tar`` files by path, so that tasks can read them piecemeal."""
+    """Announce ``<dataset>[_tarred]/audio_<k>.tar`` files by path, for tasks to read piecemeal."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = file_stream(spark, schema, maxFilesPerTrigger=files_per_trigger)
     files = reader.load(pattern, "binaryFile", pathGlobFilter=ARCHIVE_NAME.format("*"))
-    return listed_archives(files).selectExpr("*", "element_at(split(tar_path, '/'), -2) AS dataset")
+    dataset = F.regexp_extract("tar_path", f"([^/]*?)(?:{CORPUS_SUFFIX})?/[^/]*$", 1)
+    return listed_archives(files).withColumn("dataset", dataset)
 
 
 class ShardBucketing(StreamJob):
-    """Filters the rows of shard manifests and appends them to a table partitioned by bucket."""
+    """Filters the training rows of shard manifests and appends them to a table, by bucket."""
 
     _SCHEMA = "utt_id bigint, dataset string, shard_id bigint, duration double, bucket int"
 
@@ -51,8 +97,8 @@ class ShardBucketing(StreamJob):
         self._plan, self._limits = plan, limits
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sharded = stream.where("split = 'train' AND shard_id IS NOT NULL")
-        bucketed = assign_buckets(filter_duration(sharded, self._limits), self._plan)
+        training = stream.where("split = 'train'")
+        bucketed = assign_buckets(filter_duration(training, self._limits), self._plan)
         rows = bucketed.select("utt_id", "dataset", "shard_id", "duration", "bucket")
         return self._append_to("rows", rows, ["bucket"])
 

@@ -31,6 +31,7 @@ STATEMENTS = {
     audio.find_stale_audio: audio.STALE_AUDIO_SQL,
     shards.resolve_shard_ranges: shards.SHARD_RANGES_SQL,
     mixtures.read_mixture: mixtures.MIXTURE_ROWS_SQL,
+    mixtures.assemble_language_mixture: mixtures.SHARD_RUNS_SQL,
     mixtures.mixture_exposure: mixtures.MIXTURE_EXPOSURE_SQL,
     buckets.estimate_duration_bins: buckets.DURATION_BINS_SQL,
     buckets.estimate_mixture_bins: buckets.MIXTURE_BINS_SQL,

@@ -48,8 +48,8 @@ def home(spark, tmp_path_factory):
         tarred = home / f"{lang}_tarred"
         run("pack", "--manifest", manifest, "--output-dir", tarred, "--shards", 12)
         patterns = {
-            "manifest_filepath": f"{tarred}/shards/sharded_manifests/manifest_{numbers}.json",
-            "tarred_audio_filepaths": f"{tarred}/shards/audio_{numbers}.tar",
+            "manifest_filepath": f"{tarred}/sharded_manifests/manifest_{numbers}.json",
+            "tarred_audio_filepaths": f"{tarred}/audio_{numbers}.tar",
         }
         sources.append({"type": "tarred", **patterns, "weight": weight, "tags": {"lang": lang}})
     (home / "mixture.yaml").write_text(yaml.safe_dump(sources))
@@ -91,6 +91,23 @@ def test_feeds_from_manifests_and_from_shards(home, manifests, tmp_path):
     assert all(brute_force.decode_wav(r.wav_bytes).frames == len(spoken(r.text)) for r in rows)
 
 
+def test_a_source_may_list_several_corpora(home, tmp_path):
+    runs = [("hi", "0..4"), ("en", "0..11"), ("hi", "5..11")]
+    source = {
+        key: [[f"{home}/{lang}_tarred/{name.format(f'_OP_{shards}_CL_')}"] for lang, shards in runs]
+        for key, name in (
+            ("manifest_filepath", "sharded_manifests/manifest_{}.json"),
+            ("tarred_audio_filepaths", "audio_{}.tar"),
+        )
+    }
+    (tmp_path / "mixture.yaml").write_text(yaml.safe_dump([source]))
+    run("tarred-feed", "--mixture", tmp_path / "mixture.yaml", "--output-dir", tmp_path)
+
+    rows = written(tmp_path / "batches")
+    assert sorted(row.text for row in rows) == sorted(HINDI + ENGLISH)
+    assert all(f"/{row.lang}_tarred/" in row.tar_path for row in rows)
+
+
 def test_from_tokenizers_to_exported_batches(home, manifests, tmp_path):
     for lang, manifest in zip(("en", "hi"), manifests):
         options = ("--lang", lang, "--vocab-size", 10, "--output-dir", tmp_path)

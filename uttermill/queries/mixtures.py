@@ -8,7 +8,8 @@ from uttermill.cluster import scratch_folder
 from uttermill.operators import mixing, weighted_feed
 from uttermill.operators.filtering import filter_duration
 from uttermill.plans import feeds
-from uttermill.queries.duckdb_sql import TRAIN_UP_TO_30, WEIGHTED_SOURCES
+from uttermill.plans.mixtures import assemble_mixture
+from uttermill.queries.duckdb_sql import TRAIN_UP_TO_30, USABLE_DURATION, WEIGHTED_SOURCES
 from uttermill.settings import TRAINING_LIMITS
 from uttermill.sources.tables import read_split, read_table
 
@@ -41,6 +42,41 @@ FROM train JOIN active USING (dataset)
 """
 
 
+def assemble_language_mixture(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the mixture of 0.8 Hindi and 0.2 English over all sharded corpora, and load it back."""
+    rows = read_split(spark, data_dir, "train")
+    return assemble_mixture(rows, output_dir or scratch_folder(spark, "language-mixture"))
+
+
+SHARD_RUNS_SQL = f"""
+WITH shards AS (
+    SELECT lang, dataset, shard_id, count(*) AS n, sum(coalesce({USABLE_DURATION}, 0)) AS seconds,
+        shard_id - row_number() OVER (PARTITION BY lang, dataset ORDER BY shard_id) AS run
+    FROM utterances WHERE split = 'train' AND lang IN ('hi', 'en') AND shard_id >= 0
+    GROUP BY lang, dataset, shard_id
+), runs AS (
+    SELECT lang, dataset, min(shard_id) AS first_shard, max(shard_id) AS last_shard,
+        sum(n)::BIGINT AS utterances, sum(seconds) AS seconds,
+        replace(replace(replace(dataset, '%', '%25'), '/', '%2F'), ':', '%3A')
+            .regexp_replace('^[.]', '%2E').regexp_replace('^_', '%5F').regexp_replace('^$', '%')
+            AS folder
+    FROM shards GROUP BY lang, dataset, run
+), weights AS (
+    SELECT lang, if(lang = 'hi', 0.8, 0.2)::DOUBLE AS share, share / sum(share) OVER () AS weight
+    FROM (SELECT DISTINCT lang FROM runs)
+)
+SELECT lang, dataset, first_shard, last_shard,
+    printf('%s/train/%s_tarred/sharded_manifests/manifest__OP_%d..%d_CL_.json',
+        folder, lang, first_shard, last_shard) AS manifest_pattern,
+    printf('%s/train/%s_tarred/audio__OP_%d..%d_CL_.tar',
+        folder, lang, first_shard, last_shard) AS tar_pattern,
+    utterances, seconds, weight
+FROM runs JOIN weights USING (lang)
+"""
+
+
 def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one interleaved sequence from the sources in their set ratios."""
     rows, mixture = _trainable(spark, data_dir)

@@ -6,11 +6,17 @@
       weight: 0.8
       tags: {lang: hi}
 
-An entry may carry a ``name``; otherwise it is called ``source_<position>``.
+An entry may carry a ``name``; otherwise it is called ``source_<position>``. Both paths may also be
+lists, or lists of lists, of patterns. Lists of equal length pair up and may name several corpora.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from typing import Any, NamedTuple
+
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +24,40 @@ from pyspark.sql import functions as F
 from uttermill.cluster import collect_bounded, local_table
 from uttermill.sources import storage
 from uttermill.sources.manifests import read_manifests
-from uttermill.sources.patterns import expand_paths, shard_in_name
-from uttermill.sources.tables import SCHEMAS
+from uttermill.sources.patterns import expand_paths, shard_in_name, without_range
 from uttermill.sources.tar_shards import listed_archives, shard_files
 
+_SOURCE_SCHEMA = (
+    "dataset string, source_type string, manifest_filepath array<string>, "
+    "tarred_audio_filepaths array<string>, weight double, tags map<string, string>"
+)
+_RANGE_SCHEMA = (
+    "dataset string, first_id bigint, manifest_filepath string, tarred_audio_filepaths string"
+)
+# The corpora of one source all count their shards from 0, so each gets its own range of ids.
+_SHARD_IDS_PER_CORPUS = 1 << 32
+
+
+class _Corpus(NamedTuple):
+    dataset: str
+    first_id: int
+    manifests: list[str]
+    archives: list[str]
+
 
 def read_mixture_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a mixture as a table of sources. A source without a weight counts 1."""
     entries = yaml.safe_load(storage.read_bytes(storage.absolute(spark, path)))
     if not isinstance(entries, list) or not all(
-        isinstance(entry, dict) and "manifest_filepath" in entry for entry in entries
+        isinstance(entry, dict) and _flattened(entry.get("manifest_filepath")) for entry in entries
     ):
         raise ValueError(f"{path} must be a list of sources that each have a manifest_filepath")
     sources = [
         {
             "dataset": str(entry.get("name", f"source_{position}")),
             "source_type": "tarred" if entry.get("tarred_audio_filepaths") else "plain",
-            "manifest_filepath": entry["manifest_filepath"],
-            "tarred_audio_filepaths": entry.get("tarred_audio_filepaths"),
+            "manifest_filepath": _flattened(entry["manifest_filepath"]),
+            "tarred_audio_filepaths": _flattened(entry.get("tarred_audio_filepaths")),
             "weight": float(entry.get("weight", 1.0)),
             "tags": {str(key): str(value) for key, value in (entry.get("tags") or {}).items()},
         }
@@ -46,27 +68,59 @@ def read_mixture_file(spark: SparkSession, path: str) -> DataFrame:
     weights = [source["weight"] for source in sources]
     if not all(weight >= 0 for weight in weights) or not sum(weights) > 0:
         raise ValueError(f"{path} needs weights that are not negative and have a positive sum")
-    return local_table(spark, sources, SCHEMAS["mixture_sources"])
+    return local_table(spark, sources, _SOURCE_SCHEMA)
 
 
 def read_mixture_rows(mixture: DataFrame) -> DataFrame:
     """The utterances in the manifests of all sources, with the source as ``dataset``.
 
     Rows of tarred sources have a ``shard_id``: their own, or else that in their manifest's name.
+    Rows without a duration are kept, for the feeds' duration limits to drop.
     """
-    sources = collect_bounded(mixture, "mixture sources")
-    rows = read_manifests(mixture.sparkSession, {s.dataset: s.manifest_filepath for s in sources})
-    tarred = F.col("dataset").isin([s.dataset for s in sources if s.tarred_audio_filepaths])
+    spark, corpora = mixture.sparkSession, list(_corpora(mixture))
+    numbered = {f"{number:09d}": corpus.manifests for number, corpus in enumerate(corpora)}
+    rows = read_manifests(spark, numbered, need_duration=False)
+    number = F.col("dataset").cast("int")
+    first_ids = F.lit([corpus.first_id if corpus.archives else None for corpus in corpora])
     shard_id = F.coalesce("shard_id", shard_in_name("manifest_path"))
-    return rows.withColumn("shard_id", F.when(tarred, shard_id))
+    return rows.withColumns(
+        {
+            "dataset": F.lit([corpus.dataset for corpus in corpora])[number],
+            "shard_id": first_ids[number] + shard_id,
+        }
+    )
 
 
 def mixture_shards(mixture: DataFrame) -> DataFrame:
     """The archives that sources name by range or wildcard, as ``tar_path, dataset, shard_id``."""
-    shards = shard_files(mixture).select("tar_path", "dataset", "shard_id")
-    for source in collect_bounded(mixture, "mixture sources"):
-        pattern = source.tarred_audio_filepaths
-        if pattern and expand_paths(pattern) == [pattern]:
-            files = listed_archives(mixture.sparkSession.read.format("binaryFile").load(pattern))
-            shards = shards.unionByName(files.withColumn("dataset", F.lit(source.dataset)))
-    return shards
+    spark, ranges, listed = mixture.sparkSession, [], []
+    for dataset, first_id, _, patterns in _corpora(mixture):
+        for pattern in patterns:
+            if expand_paths(pattern) == [pattern]:
+                files = listed_archives(spark.read.format("binaryFile").load(pattern))
+                listed.append(files.select("tar_path", F.lit(dataset), files.shard_id + first_id))
+            else:
+                ranges.append(dict(dataset=dataset, first_id=first_id, tarred_audio_filepaths=pattern))
+    shards = shard_files(local_table(spark, ranges, _RANGE_SCHEMA))
+    shards = shards.selectExpr("tar_path", "dataset", "first_id + shard_id AS shard_id")
+    return reduce(DataFrame.union, listed, shards)
+
+
+def _flattened(patterns: Any) -> list[str]:
+    if isinstance(patterns, list):
+        return [pattern for item in patterns for pattern in _flattened(item)]
+    return [str(patterns)] if patterns else []
+
+
+def _corpora(mixture: DataFrame) -> Iterator[_Corpus]:
+    """Group each source's patterns by the corpus that they belong to."""
+    for source in sorted(collect_bounded(mixture, "mixture sources"), key=lambda row: row.dataset):
+        manifests, archives = map(_flattened, (source.manifest_filepath, source.tarred_audio_filepaths))
+        if len(manifests) != len(archives):
+            yield _Corpus(source.dataset, 0, manifests, archives)
+            continue
+        pairs = defaultdict(list)
+        for manifest, archive in zip(manifests, archives):
+            pairs[without_range(archive)].append((manifest, archive))
+        for number, own in enumerate(pairs.values()):
+            yield _Corpus(source.dataset, number * _SHARD_IDS_PER_CORPUS, *map(list, zip(*own)))

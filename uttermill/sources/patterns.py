@@ -15,9 +15,14 @@ Paths = str | PathLike | Sequence[str | PathLike]
 _RANGE = r"(?s)^(.*?)_OP_([0-9]+)[.][.]([0-9]+)_CL_(.*)"
 
 
-def range_marker(shards: int) -> str:
-    """The part of a pattern that stands for shards 0 to ``shards - 1``."""
-    return f"_OP_0..{shards - 1}_CL_"
+def range_marker(shards: int, first: int = 0) -> str:
+    """The part of a pattern that stands for so many ``shards``, from ``first`` on."""
+    return f"_OP_{first}..{first + shards - 1}_CL_"
+
+
+def without_range(pattern: str) -> str:
+    """What the patterns for different shards of one corpus have in common."""
+    return re.sub("_OP_[0-9]+[.][.][0-9]+_CL_", "*", pattern)
 
 
 def expand_paths(patterns: Paths) -> list[str]:

@@ -20,7 +20,7 @@ from uttermill.llm.pii_candidates import GENERATORS, KINDS
 from uttermill.llm.pii_examples import generated_examples
 from uttermill.llm.quality_classifier import document_features, fit_discriminant, score_quality
 from uttermill.llm.quality_rules import apply_quality_rules, fit_log_ratios
-from uttermill.llm.sentence_pieces import decode_pieces, encode_pieces, read_model
+from uttermill.llm.sentence_pieces import encode_pieces, read_model
 from uttermill.llm.top_k_search import quantize, top_k_search
 from uttermill.llm.toxicity import fit_toxicity, score_toxicity
 from uttermill.llm.url_filter import Rule, filter_urls
@@ -125,11 +125,7 @@ FROM scored QUALIFY rank <= 10
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and say whether decoding its ids gives the text back."""
-    model = read_model()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, ["doc_id", "text"])
-    return decode_pieces(encoded, model).selectExpr(
-        "doc_id", "n_tokens", "token_ids", "decoded = nvl(text, '') AS round_trip"
-    )
+    return encode_pieces(read_table(spark, data_dir, "documents"), read_model(), verify=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

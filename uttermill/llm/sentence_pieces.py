@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import os
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from uttermill.sources import storage
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at once, the more of its words are repeats that need no search.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _DECODED_ROWS = 512
 
 
@@ -25,19 +26,25 @@ def read_model(path: str | None = None) -> bytes:
     return storage.read_bytes(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",), verify: bool = False
+) -> DataFrame:
     """The ``keep`` columns, ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
 
-    The ids are those that SentencePiece itself gives, without marks for beginning and end. A model
+    The ids are those that SentencePiece itself gives, without marks for beginning and end. With
+    ``verify`` they are decoded again, and ``round_trip`` says whether that gives the text. A model
     that :mod:`uttermill.llm.transducer` cannot compile raises a ``ValueError`` at once.
     """
     compiled(model)
 
     def encode(texts: pa.Array) -> dict:
-        ids = compiled(model).encode(texts.to_pylist())
-        return {"token_ids": ids, "n_tokens": ids.value_lengths()}
+        transducer, plain = compiled(model), texts.to_pylist()
+        ids = transducer.encode(plain)
+        restored = list(map(operator.eq, transducer.decode(ids), plain)) if verify else None
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": restored}
 
-    return map_texts(docs, encode, "token_ids array<int>, n_tokens bigint", keep, _SLICE_BYTES)
+    outputs = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
+    return map_texts(docs, encode, outputs, keep, _SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, output: str = "decoded") -> DataFrame:

@@ -35,7 +35,10 @@ SPACE_MARK = "▁"
 _Piece = ModelProto.SentencePiece
 _CODE_POINT_BITS = 21
 _PAIR_TABLE_BITS = 22
-_REMEMBERED_PAIRS = 1 << 19
+# A prime number of slots for the grammar arcs worked out so far, and room for those that collide.
+_GRAMMAR_SLOTS = 2_097_143
+_COLLIDING_ARCS = 1 << 17
+_STRETCHES_PER_SEARCH = 16_384
 _UNKNOWN_PENALTY = 10.0
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -54,7 +57,8 @@ class Transducer:
         self.weights[self.unknown] = self.weights.max() + _UNKNOWN_PENALTY
         self.byte_ids = np.array([self.pieces.index(f"<0x{byte:02X}>") for byte in range(256)])
         self.surfaces = pa.array([_surface(e, model) for e in model.pieces], pa.large_binary())
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merge_into_themselves)
+        self._grammar = np.full(_GRAMMAR_SLOTS, -1)
+        self._may_follow = lru_cache(_COLLIDING_ARCS)(self._merge_into_themselves)
         self._compile_lexicon()
 
     def _compile_lexicon(self) -> None:
@@ -95,13 +99,13 @@ class Transducer:
         buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(symbols)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         distinct = stretches.dictionary_encode()
-        data, offsets = utf8_bytes(distinct.dictionary)
 
-        ids, id_starts = self._encode_stretches(data.view("<u4"), offsets // 4)
-        kinds = distinct.indices.to_numpy()
-        sizes = np.diff(id_starts)[kinds]
-        starts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(cuts, text_starts)]
-        return pa.ListArray.from_arrays(starts.astype(np.int32), ids[ranges(id_starts[kinds], sizes)])
+        firsts = range(0, len(distinct.dictionary), _STRETCHES_PER_SEARCH)
+        groups = (distinct.dictionary.slice(first, _STRETCHES_PER_SEARCH) for first in firsts)
+        found = pa.chunked_array(map(self._encode_stretches, groups), pa.list_(pa.int32()))
+        ids = found.combine_chunks().take(distinct.indices)
+        starts = ids.offsets.take(np.searchsorted(cuts, text_starts))
+        return pa.ListArray.from_arrays(starts, ids.values)
 
     def decode(self, id_lists: pa.ListArray) -> list[str | None]:
         """The text of each list: the cascade run backwards, where it has only one path."""
@@ -122,10 +126,10 @@ class Transducer:
             text = text.removeprefix(SPACE_MARK)
         return text.replace(SPACE_MARK, " ")
 
-    def _encode_stretches(
-        self, symbols: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids on the stretches' shortest paths, and the offset at which each one's begin."""
+    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids on the shortest path of each stretch, which is given in UTF-32."""
+        data, offsets = utf8_bytes(stretches)
+        symbols, offsets = data.view("<u4"), offsets // 4
         last_piece, origin = self._shortest_paths(symbols, offsets)
         on_path = np.zeros(len(symbols), bool)
         places = offsets[1:] - 1
@@ -141,7 +145,8 @@ class Transducer:
         sizes[unknown] = [len(data) for data in spelled]
         ids = np.repeat(last_piece[ends], sizes).astype(np.int32)
         ids[ids == self.unknown] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(ends, offsets)]
+        starts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(ends, offsets)]
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
 
     def _shortest_paths(
         self, symbols: np.ndarray, offsets: np.ndarray
@@ -182,12 +187,19 @@ class Transducer:
         return last_piece, origin
 
     def _arc_weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """Under the BPE grammar one path reaches each symbol, so its last piece is the state."""
+        """Under the BPE grammar one path reaches each symbol, so its last piece is the state.
+
+        The grammar is expanded lazily. A slot holds a pair, and in its lowest bit if it is allowed.
+        """
         if not self.is_bpe:
             return self.weights[pieces]
-        slots, pairs = pd.factorize(previous * len(self.pieces) + pieces)
-        allowed = np.fromiter(map(self._may_follow, pairs.tolist()), bool, len(pairs))
-        return np.where(allowed[slots], self.weights[pieces], np.inf)
+        pairs = previous * len(self.pieces) + pieces
+        arcs = self._grammar[pairs % _GRAMMAR_SLOTS]
+        if len(unseen := np.flatnonzero(arcs >> 1 != pairs)):
+            new, which = np.unique(pairs[unseen], return_inverse=True)
+            expanded = 2 * new + np.fromiter(map(self._may_follow, new.tolist()), bool)
+            self._grammar[new % _GRAMMAR_SLOTS], arcs[unseen] = expanded, expanded[which]
+        return np.where(arcs & 1, self.weights[pieces], np.inf)
 
     def _merge_into_themselves(self, pair: int) -> bool:
         """Whether merging by rank, leftmost first, rebuilds a pair of pieces from its letters."""

@@ -101,7 +101,8 @@ def test_empty_table(spark):
     assert_rows(jaccard_join(frame(spark, DOCUMENTS, [])), [])
 
 
-def test_a_large_group_of_close_copies_is_counted_whole(spark):
+def test_a_large_group_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr("uttermill.llm.jaccard_join.link_tile", None)
     text = prose("original", 400)
     docs = documents(spark, [f"{text} copy{number}" for number in range(3_000)])
     found = fetch(jaccard_join(docs))

@@ -2,12 +2,14 @@
 
 Sets are compared in size-banded tiles, first by bitmap signatures and then by intersecting sorted
 arrays (:mod:`uttermill.llm.jaccard_tiles`). Tiling a whole corpus would take quadratic time, so
-three steps, none of which can lose a link, first decide which sets have to meet at all:
+four steps, none of which can lose a link, first decide which sets have to meet at all:
 
 1. Documents with equal sets are represented by one of them.
 2. A set with too many shingles that occur nowhere else can have no partner.
 3. Two similar sets share one of their rarest shingles. Sharing such shingles divides the
    remaining sets into *neighbourhoods*, and each neighbourhood is tiled on its own.
+4. In a crowded neighbourhood, the sets very close to its consensus are certain to link with each
+   other. This *core* is only counted, and compared with the rest.
 
 Shingles are told apart by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -110,11 +112,14 @@ def _link(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("set_no", F.monotonically_increasing_id())
     )
     hopeful = _with_shingles(docs, _without_loners(docs, sets, similarity), similarity)
-    links = settle(
-        _tiles(hopeful, _neighbourhoods(hopeful, similarity), similarity)
+    passages = _passages(hopeful)
+    members = _mark_cores(_neighbourhoods(hopeful, passages, similarity), passages, similarity)
+    compared = (
+        _tiles(hopeful, members, similarity)
         .groupBy("neighbourhood", "low_block", "high_block")
         .applyInArrow(lambda tile: link_tile(tile, similarity.min_percent), TILE_LINKS)
     )
+    links = settle(compared.union(_core_links(members)))
     return rows.join(_outcomes(sets, links).hint("merge"), "digest", "left").selectExpr(
         "doc_id",
         "text_hash",
@@ -179,63 +184,104 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return settle(joined.select("set_no", "n_shingles", "copies", "shingles"))
 
 
-def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_no, neighbourhood``, such that every link lies within one neighbourhood.
+def _passages(sets: DataFrame) -> DataFrame:
+    """Each set as *passages*: groups of ``size`` shingles that occur in the very same sets.
 
-    With all shingles ranked from rare to common, the first one that two similar sets share is
-    preceded in either only by shingles that the other lacks. Shingles that occur in the very same
-    sets rank together and are handled as one *passage*.
+    ``holders`` counts those sets, and ``rarer`` the set's shingles that rank before the passage.
     """
-    postings = sets.select("set_no", "n_shingles", F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
     rarity = postings.groupBy("shingle").agg(
         F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(set_no)) AS passage")
     )
     rarest_first = Window.partitionBy("set_no").orderBy("holders", "passage")
-    leading = settle(
+    return settle(
         join_null_safe(postings, rarity.hint("merge"), ["shingle"])
-        .groupBy("set_no", "n_shingles", "holders", "passage")
+        .groupBy("set_no", "holders", "passage")
         .agg(F.expr("count(*) AS size"))
         .withColumn("rarer", F.sum("size").over(rarest_first) - F.col("size"))
-        .where((F.col("rarer") <= similarity.spare_shingles()) & (F.col("holders") > 1))
-        .select("set_no", "passage")
+        .where("holders > 1")
     )
+
+
+def _neighbourhoods(sets: DataFrame, passages: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that may have a partner, each with a ``neighbourhood`` that no link leaves.
+
+    With all shingles ranked from rare to common, the first one that two similar sets share is
+    preceded in either only by shingles that the other lacks.
+    """
+    sizes = sets.drop("shingles")
+    leading = passages.join(sizes, "set_no").where(F.col("rarer") <= similarity.spare_shingles())
+    leading = settle(leading.select("set_no", "passage"))
     hubs = leading.groupBy("passage").agg(F.min("set_no").alias("hub"))
     spokes = join_null_safe(leading, hubs, ["passage"]).select("set_no", "hub")
-    return connected_components(spokes).toDF("set_no", "neighbourhood")
+    return settle(sizes.join(connected_components(spokes).toDF("set_no", "neighbourhood"), "set_no"))
+
+
+def _mark_cores(members: DataFrame, passages: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``core``, in neighbourhoods of several blocks, for the sets close to their consensus.
+
+    The consensus holds the passages that most members have. Jaccard distance obeys the triangle
+    inequality, so any two sets within half the allowed distance of it are partners.
+    """
+    sizes = members.groupBy("neighbourhood").agg(F.expr("count(*) AS n_sets"))
+    crowded = settle(sizes.where(F.col("n_sets") > similarity.block_sets))
+    if crowded.isEmpty():
+        return members.withColumn("core", F.lit(False))
+    held = members.join(crowded, "neighbourhood").join(passages, "set_no")
+    consensus = settle(
+        held.groupBy("neighbourhood", "passage", "size", "n_sets")
+        .agg(F.expr("2 * count(*) > n_sets AS usual"))
+        .where("usual")
+        .selectExpr("neighbourhood", "passage", "sum(size) OVER (PARTITION BY neighbourhood) total")
+    )
+    union = "n_shingles + total - sum(size)"
+    close = F.expr(f"200 * sum(size) >= {100 + similarity.min_percent} * ({union}) AS core")
+    shared = held.join(consensus, ["neighbourhood", "passage"])
+    cores = shared.groupBy("set_no", "n_shingles", "total").agg(close).select("set_no", "core")
+    return settle(members.join(cores, "set_no", "left").fillna({"core": False}))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What the tiles within each core would have found."""
+    core = members.where("core")
+    totals = core.groupBy("neighbourhood").agg(F.expr("min(set_no) root"), F.expr("sum(copies) n"))
+    joined = join_null_safe(core, totals, ["neighbourhood"])
+    return joined.selectExpr("set_no", "root", "n - copies AS n_links")
 
 
-def _tiles(sets: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Repeat each set for every tile that it takes part in.
 
     Size bands are so wide that partners lie in the same band or the next. A crowded band is dealt
     into blocks, and a tile is a pair of blocks, so any two sets meet in one tile at most.
     """
     band_width = math.log(100 / similarity.min_percent) + 0.01
-    banded = sets.select("set_no", "n_shingles").join(neighbourhoods, "set_no")
-    banded = banded.withColumn("band", F.floor(F.log("n_shingles") / band_width))
+    banded = members.withColumn("band", F.floor(F.log("n_shingles") / band_width))
+    cell = ["neighbourhood", "band", "core"]
     load = F.greatest(
         F.count("*") / similarity.block_sets, F.sum("n_shingles") / similarity.block_shingles
     )
     adjacent = Window.partitionBy("neighbourhood").orderBy("band").rangeBetween(-1, 1)
-    bands = (
-        banded.groupBy("neighbourhood", "band")
+    cells = (
+        banded.groupBy(*cell)
         .agg(F.ceil(load).alias("n_blocks"))
-        .withColumn("nearby", F.collect_list(F.struct("band", "n_blocks")).over(adjacent))
+        .withColumn("first", F.expr("shiftleft(2 * band + int(core), 32)"))
+        .withColumn("nearby", F.collect_list(F.struct("core", "first", "n_blocks")).over(adjacent))
     )
-    routes = join_null_safe(banded, bands, ["neighbourhood", "band"]).selectExpr(
+    routes = join_null_safe(banded, cells, cell).selectExpr(
         "set_no",
         "neighbourhood",
-        "nearby",
-        "shiftleft(band, 32) + pmod(xxhash64(set_no), n_blocks) AS block",
+        "filter(nearby, other -> NOT (core AND other.core)) AS partners",
+        "first + pmod(xxhash64(set_no), n_blocks) AS block",
     )
     return (
         sets.join(routes.hint("merge"), "set_no")
-        .selectExpr("*", "inline(nearby)")
-        .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block_no")
+        .selectExpr("*", "inline(partners)")
+        .selectExpr("*", "explode(sequence(first, first + n_blocks - 1)) AS other_block")
         .selectExpr(
             "neighbourhood",
-            "least(block, shiftleft(band, 32) + block_no) AS low_block",
-            "greatest(block, shiftleft(band, 32) + block_no) AS high_block",
+            "least(block, other_block) AS low_block",
+            "greatest(block, other_block) AS high_block",
             "block",
             "set_no",
             "copies",
@@ -248,7 +294,8 @@ def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``digest``, the ``first`` row of its component and the ``n_links`` of its rows."""
     components = connected_components(links.select("set_no", "root")).toDF("set_no", "component")
     totals = links.groupBy("set_no").agg(F.sum("n_links").alias("to_other_sets"))
-    members = settle(sets.select("set_no", "first").join(components, "set_no").join(totals, "set_no"))
+    firsts = sets.select("set_no", "first")
+    members = settle(firsts.join(components, "set_no").join(totals, "set_no"))
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     led = join_null_safe(members.drop("first"), leaders, ["component"])
     return sets.join(led, "set_no", "left").selectExpr(

@@ -38,15 +38,19 @@ def map_texts(
     added = StructType.fromDDL(outputs)
     added_arrow = to_arrow_schema(added)
     keep = without(keep, added.names)
-    inputs = docs.select(*map(named, without(keep, ["text"])), _valid_text())
+    # Python steps cannot take every column name, so the kept ones travel under plain names.
+    aliases = {name: "text" if name == "text" else f"_{n}" for n, name in enumerate(keep)}
+    others = (named(name).alias(alias) for name, alias in aliases.items() if alias != "text")
+    inputs, carried = docs.select(*others, _valid_text()), list(aliases.values())
+    schema = StructType([inputs.schema[alias] for alias in carried] + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in _slices(batches, slice_bytes):
             results = function(texts)
             columns = [pa.array(results[field.name], field.type) for field in added_arrow]
-            yield pa.record_batch(rows.select(keep).columns + columns, names=keep + added.names)
+            yield pa.record_batch(rows.select(carried).columns + columns, names=schema.names)
 
-    return inputs.mapInArrow(apply, StructType([inputs.schema[c] for c in keep] + added.fields))
+    return inputs.mapInArrow(apply, schema).toDF(*keep, *added.names)
 
 
 def count_over_texts(

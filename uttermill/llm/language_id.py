@@ -29,7 +29,7 @@ _LEVEL = 5
 
 
 def fit_dictionaries(
-    docs: DataFrame, dictionary_bytes: int = 128 << 10, texts_per_language: int = 512
+    docs: DataFrame, dictionary_bytes: int = 128 << 10, texts_per_language: int = 1_024
 ) -> dict[str, bytes]:
     """Build a raw-content dictionary for every ``lang`` that has a ``text`` with a letter.
 
@@ -44,16 +44,18 @@ def fit_dictionaries(
     usable = docs.select("lang", "text", F.xxhash64("lang", "text").alias("draw")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    draws = usable.select("lang", "draw").distinct()
-    drawn = key_list(_first_per_language(draws, texts_per_language, "draw").select("draw"))
+    # The lowest draw in each of many slots, unlike the lowest few overall, needs no central sort.
+    slots = usable.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)))
+    drawn = key_list(slots.agg(F.min("draw").alias("draw")).select("draw"))
     sample = usable.join(drawn, "draw", "left_semi").dropDuplicates(["draw"])
     passages = (
         map_texts(sample, cut, "passages array<binary>", keep=["lang"])
         .selectExpr("lang", "array_sort(transform(passages, p -> (xxhash64(p), p AS p))) AS mixed")
         .selectExpr("lang", "posexplode(mixed.p) AS (turn, passage)")
     )
-    n_passages = -(-dictionary_bytes // _PASSAGE_BYTES)
-    chosen = _first_per_language(passages, n_passages, "turn", "xxhash64(passage)")
+    in_turns = Window.partitionBy("lang").orderBy("turn", F.xxhash64("passage"))
+    placed = passages.withColumn("place", F.row_number().over(in_turns))
+    chosen = placed.where(F.col("place") <= max(dictionary_bytes // _PASSAGE_BYTES, 1))
     contents = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("passage")))
     rows = collect_bounded(contents, "languages", MAX_LANGUAGES)
     return {lang: b"".join(parts) for lang, parts in sorted(rows)}
@@ -116,12 +118,6 @@ class _Classifier:
         return {"lang_pred": guesses, "score": margins, "rejected": rejected}
 
 
-def _first_per_language(rows: DataFrame, count: int, *order: str) -> DataFrame:
-    """Up to a ``count`` of 1,000, Spark cuts each task's rows down before it shuffles them."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*map(F.expr, order)))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def _normalised(texts: pa.Array) -> list[bytes]:
     """The words in lower case between single spaces, as case and signs say little of a language."""
     encoded = fold(texts).cast(pa.large_binary()).to_pylist()

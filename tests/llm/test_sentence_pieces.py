@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.texts import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
@@ -53,6 +53,19 @@ def test_a_unigram_model_takes_the_likeliest_path(model):
     assert compiled(serialized).encode(texts).to_pylist() == expected
 
 
+def test_a_character_map_is_applied_as_the_library_does(model):
+    folding, chance = ModelProto.FromString(model), random.Random(1)
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    spec = folding.normalizer_spec
+    spec.precompiled_charsmap = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    spec.remove_extra_whitespaces = True
+    serialized = folding.SerializeToString()
+    letters = "AeO \t\n\xa0\u200b\u0301\u0308\u0323ﬁＫ½①ｶﾞ\u1100\u1161\u11a8▁😀"
+    texts = ["".join(chance.choices(letters, k=12)) for _ in range(500)]
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert compiled(serialized).encode(texts).to_pylist() == expected
+
+
 def test_models_that_cannot_be_compiled_are_refused(spark, model):
     changed = ModelProto.FromString(model)
     changed.trainer_spec.byte_fallback = False

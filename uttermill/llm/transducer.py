@@ -28,9 +28,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from uttermill.llm.words import ranges, utf8_bytes
-
-SPACE_MARK = "▁"
+from uttermill.llm.normaliser import Normaliser
+from uttermill.llm.words import utf8_bytes
 
 _Piece = ModelProto.SentencePiece
 _CODE_POINT_BITS = 21
@@ -49,7 +48,8 @@ class Transducer:
     def __init__(self, serialized_model: bytes) -> None:
         model = ModelProto.FromString(serialized_model)
         _require_supported(model)
-        self.normaliser, self.unknown = model.normalizer_spec, model.trainer_spec.unk_id
+        self.normaliser = Normaliser(model.normalizer_spec)
+        self.unknown = model.trainer_spec.unk_id
         self.is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
         self.pieces = [entry.piece for entry in model.pieces]
         self.scores = {e.piece: e.score for e in model.pieces if e.type == _Piece.NORMAL}
@@ -76,20 +76,13 @@ class Transducer:
         self.bridged = np.zeros(1 << _PAIR_TABLE_BITS, bool)
         self.bridged[_pair_slots(inner[::2], inner[1::2])] = True
 
-    def normalise(self, text: str) -> str:
-        if self.normaliser.remove_extra_whitespaces:
-            text = " ".join(filter(None, text.split(" "))).rstrip(SPACE_MARK + " ")
-        if text and self.normaliser.add_dummy_prefix:
-            text = " " + text
-        return text.replace(" ", SPACE_MARK)
-
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text.
 
         Between two characters that no piece bridges, all paths pass through the root. The texts
         are cut at those places, and each distinct stretch is searched only once.
         """
-        texts = [self.normalise(text) for text in texts]
+        texts = [self.normaliser(text) for text in texts]
         symbols = _code_points("".join(texts))
         text_starts = np.cumsum([0, *map(len, texts)])
         is_cut = np.ones(len(symbols) + 1, bool)
@@ -122,9 +115,7 @@ class Transducer:
             text = data.decode()
         except UnicodeDecodeError:
             text = _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
-        if self.normaliser.add_dummy_prefix:
-            text = text.removeprefix(SPACE_MARK)
-        return text.replace(SPACE_MARK, " ")
+        return self.normaliser.restore_spaces(text)
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         """The ids on the shortest path of each stretch, which is given in UTF-32."""
@@ -227,7 +218,6 @@ def _require_supported(model: ModelProto) -> None:
     faults = {
         "is neither unigram nor BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
         "has no byte fallback": not trainer.byte_fallback,
-        "has a character map": bool(normaliser.precompiled_charsmap),
         "does not mark the start of words": trainer.treat_whitespace_as_suffix
         or not normaliser.escape_whitespaces,
         "has user-defined or unused pieces": any(entry.type in special for entry in model.pieces),

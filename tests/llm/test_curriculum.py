@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, words
 from tests.support import assert_rows, fetch, frame, grouped, keyed
 from uttermill.llm import queries
-from uttermill.llm.curriculum import mix_documents, plan_curriculum, training_order, word_count
+from uttermill.llm.curriculum import (
+    mix_documents,
+    plan_curriculum,
+    training_order,
+    with_stored_order,
+    word_count,
+)
 
 SCHEDULES = "source string, weights array<double>"
 
@@ -20,7 +26,7 @@ def reshared_targets(sizes):
     weights, targets = {name: place % 3 + 1 for place, name in enumerate(names)}, {}
     while weights:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        over = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        over = {n: 3 * sizes[n] for n, weight in weights.items() if level * weight > 3 * sizes[n]}
         targets |= over or {name: level * weight for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return targets
@@ -30,7 +36,8 @@ def assert_mixed(rows_by_source):
     sizes = {source: sum(row.size for row in rows) for source, rows in rows_by_source.items()}
     for source, target in reshared_targets(sizes).items():
         rows = rows_by_source[source]
-        assert all((r.source_size, r.target) == pytest.approx((sizes[source], target)) for r in rows)
+        assert {row.source_size for row in rows} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in rows)
         taken = sum(row.size * len(row.positions) for row in rows)
         assert abs(taken - target) <= max(row.size for row in rows) / 2 + 1e-6
         repeats = {len(row.positions) for row in rows if row.size} or {0}
@@ -63,8 +70,16 @@ def test_documents_come_out_in_the_planned_order(spark):
     assert (np.diff([0, *(draw.position for draw in draws), 1]) >= 0).all()
 
 
+def test_the_order_survives_being_stored(spark, tmp_path):
+    rows = spark.range(0, 600, 1, 12).selectExpr("id", "repeat(string(id), id) AS text")
+    with_clashing_columns(rows).write.parquet(str(tmp_path / "mix"))
+    for source in (spark.read.parquet(str(tmp_path / "mix")), rows.coalesce(1)):
+        numbered = with_stored_order(source, "position")
+        assert_rows(numbered.select("id", "position"), [(n, n) for n in range(600)])
+
+
 def test_draws_keep_pace_with_the_schedules(spark):
-    schedules = {"rising": [0.0, 2.0], "steady": [1.0], "paused": [3.0, 0.0, 0.0, 3.0], "off": [0.0]}
+    schedules = {"rising": [0, 2], "steady": [1], "paused": [3, 0, 0, 3], "off": [0]}
     names = F.lit([*schedules, "unscheduled"])[F.expr("int(id % 5)")]
     docs = spark.range(2_500).select(F.col("id").alias("doc_id"), names.alias("source"))
     plan = plan_curriculum(docs, frame(spark, SCHEDULES, list(schedules.items())), F.lit(10), 0.6)

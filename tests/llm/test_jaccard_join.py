@@ -90,7 +90,8 @@ def test_sample_documents_equal_all_pairs(sample_corpus):
 def test_one_row_of_each_group_stays_without_broadcasts(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr("uttermill.llm.frames.BROADCAST_KEYS", 0)
     text, other = prose("kept", 200), prose("other")
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (7, other), (9, text), (1, None), (2, "")]
+    rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (7, other), (9, text)]
+    rows += [(1, None), (2, "")]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -63,7 +63,8 @@ def test_rules_equal_plain_counting(spark):
 
     docs = with_clashing_columns(documents(spark, texts))
     judged = apply_quality_rules(docs, fit_log_ratios(documents(spark, good), docs))
-    assert_rows(judged.select("doc_id", *BASE), [(n, *plain_counts(t)) for n, t in enumerate(texts)])
+    expected = [(number, *plain_counts(text)) for number, text in enumerate(texts)]
+    assert_rows(judged.select("doc_id", *BASE), expected)
     for row in fetch(judged):
         own = grams(texts[row.doc_id])
         total = sum(math.log((trusted[gram] + 4) / (raw[gram] * scale + 4)) for gram in own)

@@ -91,4 +91,5 @@ def test_odd_ids_are_decoded(spark, model):
 def test_sample_documents(sample_corpus, library):
     rows = keyed(fetch(sample_corpus.run(queries.sentence_piece_ids)), "doc_id")
     for doc in sample_corpus.rows("documents"):
-        assert rows[doc.doc_id].token_ids == library.encode(doc.text) and rows[doc.doc_id].round_trip
+        assert rows[doc.doc_id].token_ids == library.encode(doc.text)
+        assert rows[doc.doc_id].round_trip

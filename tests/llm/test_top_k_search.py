@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -22,7 +23,7 @@ def every_pair(rows, k):
     ]
     for query_id, query in usable:
         if query_id % 10 == 0:
-            losses = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in usable if n != query_id]
+            losses = [(-sum(map(mul, query, vector)), n) for n, vector in usable if n != query_id]
             for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], 1):
                 yield query_id, rank, vec_id, -loss
 
@@ -36,7 +37,8 @@ def search(spark, rows, **sizes):
 def test_search_equals_every_pair(spark, sizes):
     chance = np.random.default_rng(0)
     vectors = [*chance.normal(size=(150, 6)).tolist(), *[[0.5, -1.0, 2.0, 0, 0, 0]] * 60]
-    odd = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [], [3.0], [0.0] * 9, [1e9, 1e-9]]
+    odd = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
+    odd += [[], [3.0], [0.0] * 9, [1e9, 1e-9]]
     rows = [*enumerate(vectors, -20), *zip(range(1000, 1090, 10), odd), (None, [1.0])]
     rows.append(rows[1])
     assert_rows(search(spark, rows, **sizes), every_pair(rows, 10))
@@ -60,6 +62,7 @@ def test_blocks_of_unlike_documents_are_not_scored():
 
 def test_sample_embeddings_against_sql(sample_corpus):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_corpus.path}/embeddings.parquet").create_view("embeddings")
+        table = connection.read_parquet(f"{sample_corpus.path}/embeddings.parquet")
+        table.create_view("embeddings")
         expected = connection.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
     assert_rows(sample_corpus.run(queries.nearest_embeddings), expected)

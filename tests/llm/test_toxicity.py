@@ -56,6 +56,7 @@ def test_held_out_documents(spark):
     corpus = Corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     rows = keyed(fetch(corpus.run(queries.toxicity_scores).drop("evidence")), "doc_id")
     pairs = [(rows[label.doc_id], label.toxic) for label in corpus.rows("labels")]
-    predicted, score, truth = np.array([(r.predicted, r.score, t) for r, t in pairs if r.held_out]).T
+    unseen = [(row.predicted, row.score, toxic) for row, toxic in pairs if row.held_out]
+    predicted, score, truth = np.array(unseen).T
     assert 2 * (predicted @ truth) / (predicted.sum() + truth.sum()) > 0.85
     assert abs(score.mean() - truth.mean()) < 0.02

@@ -21,7 +21,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
         None: ("", "", None, "allow"),
         "example.net/en/": ("", "", None, "allow"),
-        "HTTP://WWW.Example.NET/en/1?x=/de/": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/1?x=/de/": ("m.example.net", "/en/1", "example.net/en/", "allow"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://net?next=/": ("net", "", None, "allow"),

@@ -8,11 +8,13 @@ the demand reaches its middle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uttermill.cluster import materialize
 from uttermill.functions.numeric import number_literal, random_key
-from uttermill.llm.frames import named, settle, without
+from uttermill.llm.frames import key_list, named, without
 from uttermill.llm.words import WORD_PATTERN
 from uttermill.operators.joins import fits_broadcast, join_null_safe
 from uttermill.operators.ordering import random_span, running_totals
@@ -56,7 +58,7 @@ def plan_curriculum(
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = join_null_safe(sizes, _integrate(schedules), ["source"], "left")
-    targets = settle(_share_budget(sources, budget_share, max_repeats))
+    targets = materialize(_share_budget(sources, budget_share, max_repeats))
     targets = targets.hint("broadcast" if fits_broadcast(targets) else "merge")
 
     span = random_span(docs.sparkSession, F.col("key"))
@@ -90,6 +92,25 @@ def mix_documents(docs: DataFrame, schedules: DataFrame, size: Column, **options
     return training_order(plan).select("document.*")
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which numbers rows in the order in which they were written as Parquet.
+
+    A scan takes files by size, so a stored mix does not come back in training order by itself.
+    Rows that do not come from files are numbered in their present order, with gaps.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        packed = rows.select(F.struct("*").alias("row"), stored["file_path"], stored["row_index"])
+    except AnalysisException:
+        return rows.withColumn(name, F.monotonically_increasing_id())
+    packed = packed.toDF("row", "path", "row_index").withColumn("file", F.xxhash64("path"))
+    # One row per file, a list that Spark already holds in memory to plan the scan.
+    before = "sum(count) OVER (ORDER BY length(path), path) - count AS before"
+    starts = key_list(packed.groupBy("file", "path").count().selectExpr("file", before))
+    columns = (F.col("row")[column].alias(column) for column in without(rows.columns, [name]))
+    return packed.join(starts, "file").select(*columns, F.expr("before + row_index").alias(name))
+
+
 def _integrate(schedules: DataFrame) -> DataFrame:
     """Add the ``areas`` under a schedule up to each of its points, and its mean ``weight``."""
     valid = (

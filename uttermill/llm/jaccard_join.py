@@ -214,7 +214,8 @@ def _neighbourhoods(sets: DataFrame, passages: DataFrame, similarity: Similarity
     leading = settle(leading.select("set_no", "passage"))
     hubs = leading.groupBy("passage").agg(F.min("set_no").alias("hub"))
     spokes = join_null_safe(leading, hubs, ["passage"]).select("set_no", "hub")
-    return settle(sizes.join(connected_components(spokes).toDF("set_no", "neighbourhood"), "set_no"))
+    placed = connected_components(spokes).toDF("set_no", "neighbourhood")
+    return settle(sizes.join(placed, "set_no"))
 
 
 def _mark_cores(members: DataFrame, passages: DataFrame, similarity: Similarity) -> DataFrame:

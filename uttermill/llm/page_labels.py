@@ -17,9 +17,9 @@ def looks_like_junk(html: str = "html") -> Column:
     """Whether a page's visible text is scant, full of signs or holds spam words; null for null."""
 
     def judge(text: Column) -> Column:
-        signs = F.regexp_count(text, F.lit("[#*$%|!]"))
+        length, signs = F.length(text), F.regexp_count(text, F.lit("[#*$%|!]"))
         spam = F.lower(text).rlike(_SPAM_WORDS)
-        return (F.length(text) < _MIN_CHARACTERS) | (signs > _MAX_SIGN_SHARE * F.length(text)) | spam
+        return (length < _MIN_CHARACTERS) | (signs > _MAX_SIGN_SHARE * length) | spam
 
     # Passing the text through a lambda makes Spark strip the markup only once.
     return F.exists(F.array(F.trim(F.regexp_replace(html, _MARKUP, " "))), judge)

@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uttermill.cluster import materialize
 from uttermill.llm.array_sql import let, running
 from uttermill.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from uttermill.llm.calibration import Calibration, fit_calibration
-from uttermill.llm.frames import settle
 from uttermill.llm.pii_candidates import KINDS, N_FEATURES, candidates_sql, features_sql
 from uttermill.settings import require_positive
 
@@ -43,7 +43,7 @@ def fit_span_classifier(
     is_right = "exists(spans, s -> s.kind = c.kind AND s.start = c.start AND s.end = c.end)"
     # An outer explode, unlike a plain one, does not make Spark compute its array twice.
     rows = (
-        settle(examples.selectExpr("nvl(text, '') AS text", "spans"))
+        materialize(examples.selectExpr("nvl(text, '') AS text", "spans"))
         .selectExpr("xxhash64(text) AS draw", "spans", f"explode_outer({candidates_sql()}) AS c")
         .where("c IS NOT NULL")
         .selectExpr(

@@ -124,7 +124,7 @@ def _features(texts: pa.Array) -> dict:
 
 
 def _moments(examples: DataFrame) -> np.ndarray:
-    """For each label, the sum of ``v * v'`` over its examples, where ``v`` is 1 and the features."""
+    """For each label, the sum of ``v * v'`` over its rows, where ``v`` is 1 and the features."""
     size = N_FEATURES + 1
     sums = (
         examples.selectExpr("label", "concat(array(1D), features) AS v")

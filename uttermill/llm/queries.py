@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from uttermill.cluster import materialize
 from uttermill.llm.curriculum import plan_curriculum, word_count
-from uttermill.llm.frames import key_list, settle
+from uttermill.llm.frames import key_list
 from uttermill.llm.jaccard_join import jaccard_join
 from uttermill.llm.labels import agreed_labels, held_out
 from uttermill.llm.language_id import fit_dictionaries, identify_language
@@ -138,7 +139,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the curriculum takes of each document, in the order of first use."""
     docs = read_table(spark, data_dir, "documents")
-    sized = settle(docs.select("doc_id", "source", word_count().alias("size")))
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     plan = plan_curriculum(sized, sharpening_schedules(sized), F.col("size"))
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "positions"
@@ -147,7 +148,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality from its statistics."""
-    described = settle(document_features(read_table(spark, data_dir, "documents")))
+    described = materialize(document_features(read_table(spark, data_dir, "documents")))
     model = fit_discriminant(described, _training_labels(spark, data_dir, "quality"))
     return _with_prediction(score_quality(described, model), 0.3)
 

@@ -126,7 +126,8 @@ class BlockSearch:
     ) -> None:
         """Score the block's forward index for the queries ``who``, and update their best."""
         self.blocks_scored += len(who)
-        inside = np.arange(self.starts[block], min(self.starts[block] + self.block_rows, len(self.ids)))
+        start = self.starts[block]
+        inside = np.arange(start, min(start + self.block_rows, len(self.ids)))
         found = queries[who] @ self.vectors[inside].T
         found[query_ids[who, None] == self.ids[inside]] = -np.inf
         improving = (found >= scores[who, -1:]).any(axis=1)

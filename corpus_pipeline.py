@@ -7,10 +7,12 @@ ones included, and all turn an empty table into an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from uttermill.cluster import scratch_folder
-from uttermill.llm.curriculum import mix_documents, word_count
+from uttermill.llm.curriculum import mix_documents, with_stored_order, word_count
 from uttermill.llm.jaccard_join import drop_near_duplicates
 from uttermill.llm.labels import held_out
 from uttermill.llm.language_id import drop_unidentified, fit_dictionaries
@@ -18,6 +20,7 @@ from uttermill.llm.pii import fit_span_classifier, redact_pii
 from uttermill.llm.pii_examples import generated_examples
 from uttermill.llm.queries import read_table, sharpening_schedules
 from uttermill.llm.sentence_pieces import encode_pieces, read_model
+from uttermill.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every ``text`` by ``token_ids`` and ``n_tokens``; a null one has no tokens."""
-    return encode_pieces(docs, read_model(), keep=[c for c in docs.columns if c != "text"])
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``, and add the training ``position``.
+
+    A null or empty text has no tokens.
+    """
+    placed = with_stored_order(docs, "position")
+    return encode_pieces(placed, read_model(), keep=[c for c in placed.columns if c != "text"])
 
 
 STAGES = [
@@ -58,11 +65,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as ``<stage>.parquet``.
+
+    They go to ``output_dir``, where none may exist yet, or else to the shared folder.
+    """
+    folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output_dir)

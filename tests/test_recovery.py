@@ -1,8 +1,11 @@
 """Jobs that fail midway leave earlier output whole, and resume without redoing finished work."""
 
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, fetch, json_lines, written
@@ -49,7 +52,8 @@ def test_a_failed_write_leaves_the_earlier_manifests(handmade_corpus, tmp_path):
 
 def test_packing_keeps_the_old_shards_and_resumes_by_shard(handmade_corpus, tmp_path, monkeypatch):
     tables = map(handmade_corpus.table, ("utterances", "audio_files"))
-    pack, write = partial(sharding.build_tarred_corpus, *tables, shards=4), sharding.write_tar_shards
+    pack = partial(sharding.build_tarred_corpus, *tables, shards=4)
+    write = sharding.write_tar_shards
     expected = pack(tmp_path / "straight", seed=1).collect()
     pack(tmp_path / "job")
     before, asked_for = published(tmp_path / "job"), []
@@ -80,11 +84,6 @@ def stopping_once(monkeypatch):
         staged = folder.workspace(name)
 
         def fail_late(batches):
-            import time
-            from pathlib import Path
-
-            from pyspark import TaskContext
-
             yield from batches
             if TaskContext.get().partitionId() % 2:
                 for _ in range(300):

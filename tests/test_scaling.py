@@ -119,8 +119,9 @@ def test_beside_a_large_manifest_audio_is_reduced_first(handmade_corpus, nothing
 
 @pytest.fixture
 def audio_exchanges(spark, settings_for_test):
-    """Runs a function, and counts the exchanges of audio in all plans that Spark executed for it."""
-    settings_for_test({"spark.sql.ui.explainMode": "formatted", "spark.sql.adaptive.enabled": False})
+    """Runs a function, and counts the exchanges of audio in all plans executed for it."""
+    settings_for_test({"spark.sql.ui.explainMode": "formatted"})
+    settings_for_test({"spark.sql.adaptive.enabled": "false"})
 
     def executed():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -165,7 +166,8 @@ def test_hot_usual_and_unlisted_clips_all_come_back_once(spark, tmp_path, nothin
     files = spark.range(50).selectExpr("string(id) audio_filepath", "binary(string(id)) wav_bytes")
     files.write.parquet(str(tmp_path / "files"))
     rows = spark.range(3_000).selectExpr("id utt_id", "string(IF(id < 40, id, 7)) audio_filepath")
-    joined = join_listed(spark.read.parquet(str(tmp_path / "files")), rows, ["audio_filepath"], "left")
+    stored = spark.read.parquet(str(tmp_path / "files"))
+    joined = join_listed(stored, rows, ["audio_filepath"], "left")
     listed = [(n, str(n if n < 40 else 7).encode()) for n in range(3_000)]
     unlisted = [(None, str(n).encode()) for n in range(40, 50)]
     assert_rows(joined.select("utt_id", "wav_bytes"), listed + unlisted)

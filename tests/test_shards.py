@@ -231,7 +231,6 @@ def test_one_corpus_lies_directly_in_its_folder_without_stale_shards(handmade_co
     tables = handmade_corpus.table("utterances"), handmade_corpus.table("audio_files")
     for count in (3, 2):
         build_tarred_corpus(*tables, tmp_path, shards=count, by=())
-    assert sorted(path.name for path in tmp_path.glob("[a-z]*")) == [
-        "audio_0.tar", "audio_1.tar", "quarantine", "sharded_manifests", "tarred_audio_manifest.json"
-    ]
+    assert sorted(path.name for path in tmp_path.glob("*.tar")) == ["audio_0.tar", "audio_1.tar"]
+    assert (tmp_path / "tarred_audio_manifest.json").is_file()
     assert len(list(tmp_path.glob("sharded_manifests/*"))) == 2

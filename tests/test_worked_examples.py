@@ -94,7 +94,8 @@ def test_exposure_of_two_sources(spark):
 
 
 def test_words_that_a_lexicon_lacks(spark):
-    rows = table(spark, "utterances", "dataset lang text", [("d", "en", "a b b c"), ("d", "en", "a")])
+    texts = [("d", "en", "a b b c"), ("d", "en", "a")]
+    rows = table(spark, "utterances", "dataset lang text", texts)
     lexicon = frame(spark, "lang string, word string", [("en", "a"), ("en", "a"), ("hi", "b")])
     assert_rows(vocabulary_stats(rows, lexicon), [("d", "en", 5, 3, 3, 2, 0.6)])
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import spread
+from uttermill.cluster import materialize, spread
 from uttermill.functions.numeric import usable_duration
 from uttermill.functions.text import WORD_BREAKS, char_count, characters, word_count, words
 from uttermill.operators.joins import join_null_safe
@@ -114,7 +114,8 @@ def word_frequencies(rows: DataFrame) -> DataFrame:
         F.expr("sum(utterances) AS utterances"),
         F.expr("count(*) AS datasets"),
     )
-    totals = rows.groupBy("lang").agg(F.sum(word_count("text")).alias("total"))
+    counts = materialize(counts)
+    totals = counts.groupBy("lang").agg(F.expr("sum(occurrences) AS total"))
     return join_null_safe(counts, totals, ["lang"]).selectExpr(
         *counts.columns, "occurrences / total AS share"
     )

@@ -114,7 +114,9 @@ def multi_epoch_feed(
         open_epochs = collect_bounded(unwritten.select("epoch_no").distinct(), "epochs")
         numbers = F.lit([row.epoch_no for row in open_epochs]).cast("array<int>")
         drawn = ids.select("utt_id", F.explode(numbers).alias("epoch_no"))
-        placed = number_at_random(drawn, "place", "epoch", ["utt_id"], ["epoch_no"], seed, "epoch_no")
+        placed = number_at_random(
+            drawn, "place", "epoch", by=["epoch_no"], seed=seed, epoch="epoch_no"
+        )
         dealt = batching.deal_batches(batching.cut_batches(placed, batch_size), trainers)
         rows = dealt.selectExpr("*", f"step_no DIV {LISTED_BATCHES_PER_BLOCK} AS block")
         rows = rows.join(unwritten, layout, "left_semi")

@@ -72,9 +72,9 @@ def assemble_mixture(
 
 def _shard_runs(rows: DataFrame) -> DataFrame:
     """Within an unbroken run, a shard's id and its rank among the corpus's shards differ alike."""
-    shards = rows.select("lang", corpus_folder(MANIFEST_KEYS).alias("corpus"), "shard_id").distinct()
+    shards = rows.select("lang", corpus_folder(MANIFEST_KEYS).alias("corpus"), "shard_id")
     run = "shard_id - row_number() OVER (PARTITION BY corpus ORDER BY shard_id) AS run"
-    runs = shards.selectExpr("*", run).groupBy("lang", "corpus", "run")
+    runs = shards.distinct().selectExpr("*", run).groupBy("lang", "corpus", "run")
     return runs.agg(F.expr("min(shard_id) AS first_shard"), F.expr("count(*) AS shards"))
 
 

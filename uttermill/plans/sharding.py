@@ -81,7 +81,8 @@ def build_tarred_corpus(
     rows = manifest.select(*dict.fromkeys([*by, *_CARRIED, "audio_filepath"]))
     files = present_files(rows, audio).selectExpr("*", "string(NULL) AS problem")
     problem = F.coalesce(duration_problem(limits), "problem")
-    checked = folder.interim("checked", join_file_results(rows, files).withColumn("problem", problem))
+    found = join_file_results(rows, files)
+    checked = folder.interim("checked", found.withColumn("problem", problem))
 
     def fetch(planned: DataFrame) -> DataFrame:
         if audio is None:
@@ -140,7 +141,8 @@ def pack_source_clips(
     targets = [t for t in ingest_targets(registry, folder.root) if t["split"] == "train"]
     routed = route_clips(clips, targets).select(*MANIFEST_KEYS, "clip_id", "text", "wav_bytes")
     problem = F.coalesce("problem", duration_problem(limits))
-    checked = folder.interim("checked", measure_clips(routed, decoder).withColumn("problem", problem))
+    measured = measure_clips(routed, decoder)
+    checked = folder.interim("checked", measured.withColumn("problem", problem))
 
     def as_wav(content: bytes) -> bytes:
         return parse_clip(content, decoder).as_pcm16()
@@ -186,7 +188,8 @@ def _pack(
         if write_tar_shards(clips, unwritten, convert) != left.count():
             raise RuntimeError(f"the audio changed while it was being packed into {folder.root}")
         path = f"shard_dir || '/{COMBINED_MANIFEST_NAME}' AS path"
-        write_line_files(planned.selectExpr(path, "turn line_index", "group_rows line_count", "line"))
+        lines = planned.selectExpr(path, "turn AS line_index", "group_rows AS line_count", "line")
+        write_line_files(lines)
 
     folder.stage("shards", write)
     for corpus, finished in zip(corpora, staged):

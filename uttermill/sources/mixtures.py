@@ -100,7 +100,8 @@ def mixture_shards(mixture: DataFrame) -> DataFrame:
                 files = listed_archives(spark.read.format("binaryFile").load(pattern))
                 listed.append(files.select("tar_path", F.lit(dataset), files.shard_id + first_id))
             else:
-                ranges.append(dict(dataset=dataset, first_id=first_id, tarred_audio_filepaths=pattern))
+                names = {"dataset": dataset, "first_id": first_id}
+                ranges.append({**names, "tarred_audio_filepaths": pattern})
     shards = shard_files(local_table(spark, ranges, _RANGE_SCHEMA))
     shards = shards.selectExpr("tar_path", "dataset", "first_id + shard_id AS shard_id")
     return reduce(DataFrame.union, listed, shards)
@@ -115,7 +116,8 @@ def _flattened(patterns: Any) -> list[str]:
 def _corpora(mixture: DataFrame) -> Iterator[_Corpus]:
     """Group each source's patterns by the corpus that they belong to."""
     for source in sorted(collect_bounded(mixture, "mixture sources"), key=lambda row: row.dataset):
-        manifests, archives = map(_flattened, (source.manifest_filepath, source.tarred_audio_filepaths))
+        manifests = _flattened(source.manifest_filepath)
+        archives = _flattened(source.tarred_audio_filepaths)
         if len(manifests) != len(archives):
             yield _Corpus(source.dataset, 0, manifests, archives)
             continue

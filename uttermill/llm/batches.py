@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,16 @@ from uttermill.llm.frames import named, without
 # Working arrays take some twenty times the size of their texts. No text is ever cut.
 SLICE_BYTES = 1 << 20
 _COUNTS_PER_ROW = 4_096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session already sets a size.
+
+    Texts are worked on in slices, so larger batches only hold memory on both sides.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
 
 
 def map_texts(
@@ -85,11 +95,14 @@ def _valid_text() -> Column:
 def _slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Workers outlive their tasks, so Arrow shares NumPy's heap, which is trimmed at the end."""
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in filter(len, batches):
         texts = batch["text"].fill_null("")
         slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
         for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_no)) + 1, len(batch)]):
             yield batch[start:end], texts[start:end]
+    pa.system_memory_pool().release_unused()
 
 
 def _in_ranges(counts: np.ndarray) -> Iterator[pa.RecordBatch]:

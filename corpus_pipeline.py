@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from uttermill.cluster import scratch_folder
+from uttermill.llm.batches import send_small_batches
 from uttermill.llm.curriculum import mix_documents, with_stored_order, word_count
 from uttermill.llm.jaccard_join import drop_near_duplicates
 from uttermill.llm.labels import held_out
@@ -28,11 +29,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A row's own ``lang`` may be null. If no row has one to learn from, all are unclear.
     """
+    send_small_batches(spark)
     return drop_unidentified(docs, fit_dictionaries(docs.where(~held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of copies. Wordless rows all stay."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +55,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text has no tokens.
     """
+    send_small_batches(spark)
     placed = with_stored_order(docs, "position")
     return encode_pieces(placed, read_model(), keep=[c for c in placed.columns if c != "text"])
 

@@ -36,6 +36,8 @@ from uttermill.settings import require_positive
 
 # Probing this much more of the hash range than a set may leave unshared settles most documents.
 _PROBE_MARGIN = 1.4
+# Any consensus gives the same links. About this many sets are enough to vote on a useful one.
+_VOTERS = 64
 
 
 @dataclass(frozen=True)
@@ -112,8 +114,7 @@ def _link(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("set_no", F.monotonically_increasing_id())
     )
     hopeful = _with_shingles(docs, _without_loners(docs, sets, similarity), similarity)
-    passages = _passages(hopeful)
-    members = _mark_cores(_neighbourhoods(hopeful, passages, similarity), passages, similarity)
+    members = _mark_cores(_neighbourhoods(hopeful, similarity), hopeful, similarity)
     compared = (
         _tiles(hopeful, members, similarity)
         .groupBy("neighbourhood", "low_block", "high_block")
@@ -184,62 +185,60 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return settle(joined.select("set_no", "n_shingles", "copies", "shingles"))
 
 
-def _passages(sets: DataFrame) -> DataFrame:
-    """Each set as *passages*: groups of ``size`` shingles that occur in the very same sets.
+def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that may have a partner, each with a ``neighbourhood`` that no link leaves.
 
-    ``holders`` counts those sets, and ``rarer`` the set's shingles that rank before the passage.
+    With all shingles ranked from rare to common, the first one that two similar sets share is
+    preceded in either only by shingles that the other lacks. Shingles that occur in the very same
+    sets rank together and are handled as one *passage*.
     """
-    postings = sets.select("set_no", F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_no", "n_shingles", F.explode("shingles").alias("shingle"))
     rarity = postings.groupBy("shingle").agg(
         F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(set_no)) AS passage")
     )
     rarest_first = Window.partitionBy("set_no").orderBy("holders", "passage")
-    return settle(
+    leading = settle(
         join_null_safe(postings, rarity.hint("merge"), ["shingle"])
-        .groupBy("set_no", "holders", "passage")
+        .groupBy("set_no", "n_shingles", "holders", "passage")
         .agg(F.expr("count(*) AS size"))
         .withColumn("rarer", F.sum("size").over(rarest_first) - F.col("size"))
-        .where("holders > 1")
+        .where((F.col("rarer") <= similarity.spare_shingles()) & (F.col("holders") > 1))
+        .select("set_no", "passage")
     )
-
-
-def _neighbourhoods(sets: DataFrame, passages: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that may have a partner, each with a ``neighbourhood`` that no link leaves.
-
-    With all shingles ranked from rare to common, the first one that two similar sets share is
-    preceded in either only by shingles that the other lacks.
-    """
-    sizes = sets.drop("shingles")
-    leading = passages.join(sizes, "set_no").where(F.col("rarer") <= similarity.spare_shingles())
-    leading = settle(leading.select("set_no", "passage"))
     hubs = leading.groupBy("passage").agg(F.min("set_no").alias("hub"))
     spokes = join_null_safe(leading, hubs, ["passage"]).select("set_no", "hub")
     placed = connected_components(spokes).toDF("set_no", "neighbourhood")
-    return settle(sizes.join(placed, "set_no"))
+    return settle(sets.drop("shingles").join(placed, "set_no"))
 
 
-def _mark_cores(members: DataFrame, passages: DataFrame, similarity: Similarity) -> DataFrame:
+def _mark_cores(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``core``, in neighbourhoods of several blocks, for the sets close to their consensus.
 
-    The consensus holds the passages that most members have. Jaccard distance obeys the triangle
-    inequality, so any two sets within half the allowed distance of it are partners.
+    Jaccard distance obeys the triangle inequality, so any two sets within half the allowed distance
+    of one and the same set are partners. All other members go through the tiles.
     """
     sizes = members.groupBy("neighbourhood").agg(F.expr("count(*) AS n_sets"))
     crowded = settle(sizes.where(F.col("n_sets") > similarity.block_sets))
-    if crowded.isEmpty():
+    if crowded.count() == 0:
         return members.withColumn("core", F.lit(False))
-    held = members.join(crowded, "neighbourhood").join(passages, "set_no")
-    consensus = settle(
-        held.groupBy("neighbourhood", "passage", "size", "n_sets")
-        .agg(F.expr("2 * count(*) > n_sets AS usual"))
-        .where("usual")
-        .selectExpr("neighbourhood", "passage", "sum(size) OVER (PARTITION BY neighbourhood) total")
+    crowd = members.join(crowded, "neighbourhood").join(sets.select("set_no", "shingles"), "set_no")
+    consensus = (
+        crowd.where(f"pmod(xxhash64(set_no), n_sets) < {_VOTERS}")
+        .select("neighbourhood", "n_sets", F.explode("shingles").alias("shingle"))
+        .groupBy("neighbourhood", "n_sets", "shingle")
+        .count()
+        .where(f"2 * count > least(n_sets, {_VOTERS})")
+        .groupBy("neighbourhood")
+        .agg(F.collect_list("shingle").alias("consensus"))
+    )
+    measured = join_null_safe(crowd, consensus, ["neighbourhood"]).selectExpr(
+        "set_no",
+        "bigint(size(array_intersect(shingles, consensus))) AS shared",
+        "n_shingles + size(consensus) AS total",
     )
-    union = "n_shingles + total - sum(size)"
-    close = F.expr(f"200 * sum(size) >= {100 + similarity.min_percent} * ({union}) AS core")
-    shared = held.join(consensus, ["neighbourhood", "passage"])
-    cores = shared.groupBy("set_no", "n_shingles", "total").agg(close).select("set_no", "core")
-    return settle(members.join(cores, "set_no", "left").fillna({"core": False}))
+    close = f"200 * shared >= {100 + similarity.min_percent} * (total - shared) AS core"
+    marked = members.join(measured.selectExpr("set_no", close), "set_no", "left")
+    return settle(marked.fillna({"core": False}))
 
 
 def _core_links(members: DataFrame) -> DataFrame:

@@ -37,7 +37,6 @@ def map_texts(
     function: Callable[[pa.Array], Mapping[str, Any]],
     outputs: str,
     keep: Sequence[str] = ("doc_id",),
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of each row, followed by the columns of the ``outputs`` schema.
 
@@ -55,7 +54,7 @@ def map_texts(
     schema = StructType([inputs.schema[alias] for alias in carried] + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in _slices(batches, slice_bytes):
+        for rows, texts in _slices(batches):
             results = function(texts)
             columns = [pa.array(results[field.name], field.type) for field in added_arrow]
             yield pa.record_batch(rows.select(carried).columns + columns, names=schema.names)
@@ -75,7 +74,7 @@ def count_over_texts(
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for _, texts in _slices(batches, SLICE_BYTES):
+        for _, texts in _slices(batches):
             np.add.at(counts, function(texts), 1)
         yield from _in_ranges(counts)
 
@@ -92,14 +91,12 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def _slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int
-) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Workers outlive their tasks, so Arrow shares NumPy's heap, which is trimmed at the end."""
     pa.set_memory_pool(pa.system_memory_pool())
     for batch in filter(len, batches):
         texts = batch["text"].fill_null("")
-        slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
+        slice_no = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_no)) + 1, len(batch)]):
             yield batch[start:end], texts[start:end]
     pa.system_memory_pool().release_unused()

@@ -16,8 +16,6 @@ from uttermill.llm.transducer import compiled
 from uttermill.sources import storage
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# The more text is encoded at once, the more of its words are repeats that need no search.
-_SLICE_BYTES = 3 << 20
 _DECODED_ROWS = 512
 
 
@@ -44,7 +42,7 @@ def encode_pieces(
         return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": restored}
 
     outputs = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    return map_texts(docs, encode, outputs, keep, _SLICE_BYTES)
+    return map_texts(docs, encode, outputs, keep)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, output: str = "decoded") -> DataFrame:

@@ -36,8 +36,8 @@ _CODE_POINT_BITS = 21
 _PAIR_TABLE_BITS = 22
 # A prime number of slots for the grammar arcs worked out so far, and room for those that collide.
 _GRAMMAR_SLOTS = 2_097_143
-_COLLIDING_ARCS = 1 << 17
-_STRETCHES_PER_SEARCH = 16_384
+_COLLIDING_ARCS = 1 << 16
+_STRETCHES_PER_SEARCH = 8_192
 _UNKNOWN_PENALTY = 10.0
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 

@@ -1,8 +1,10 @@
 """The block-max index against a full scan, and toxicity scores on held-out texts."""
 
 import os
+import re
 
 import numpy as np
+import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import Corpus, assert_rows, fetch, frame, keyed
@@ -44,6 +46,42 @@ def test_scores_and_evidence(spark):
         assert {near["doc_id"] % 12 for near in row.evidence} == ({number % 12} if toxic else set())
 
 
+@pytest.fixture(scope="module")
+def rants(spark):
+    """Texts and their model. Every fourth has several insults, and a few clean ones quote one."""
+
+    def remarks(n):
+        if n % 4 == 0:
+            return [*INSULTS, *INSULTS[: n % 3]]
+        return [INSULTS[n % 3]] if n % 40 == 1 else []
+
+    texts = [" ".join([prose(n, 20 + 3 * n), *remarks(n)]) for n in range(240)]
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(240)])
+    return texts, fit_toxicity(documents(spark, texts), labels, max_terms=len(INSULTS))
+
+
+def test_evidence_has_the_greatest_plain_cosines(spark, rants):
+    texts, model = rants
+    split = [re.findall(r"\w+", text.lower()) for text in texts]
+    terms = re.findall(r"\w+", " ".join(INSULTS).lower())
+    counts = np.array([[*map(words.count, terms), len(words)] for words in split])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (counts[:, :-1] > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * [*idf, 3]
+    matchable = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[:, :-1]
+    for row in fetch(score_toxicity(documents(spark, texts), model)):
+        cosines = matchable @ matchable[row.doc_id]
+        expected = pytest.approx(sorted(cosines[cosines > 0], reverse=True)[: model.k])
+        assert [near["cosine"] for near in row.evidence] == expected
+        assert [cosines[near["doc_id"]] for near in row.evidence] == expected
+
+
+def test_a_long_text_excuses_a_stray_word_but_hides_no_rant(spark, rants):
+    long = prose("long", 20_000)
+    docs = documents(spark, [f"{long} {INSULTS[0]}", " ".join([long, *INSULTS, *INSULTS])])
+    rows = keyed(fetch(score_toxicity(docs, rants[1])), "doc_id")
+    assert rows[0].score < 0.5 < rows[1].score
+
+
 def test_without_labels_or_documents(spark):
     docs, nothing = documents(spark, ODD_TEXTS), frame(spark, LABELS, [])
     scores = {row.score for row in fetch(score_toxicity(docs, fit_toxicity(docs, nothing)))}
@@ -58,5 +96,5 @@ def test_held_out_documents(spark):
     pairs = [(rows[label.doc_id], label.toxic) for label in corpus.rows("labels")]
     unseen = [(row.predicted, row.score, toxic) for row, toxic in pairs if row.held_out]
     predicted, score, truth = np.array(unseen).T
-    assert 2 * (predicted @ truth) / (predicted.sum() + truth.sum()) > 0.85
+    assert 2 * (predicted @ truth) / (predicted.sum() + truth.sum()) > 0.9
     assert abs(score.mean() - truth.mean()) < 0.02

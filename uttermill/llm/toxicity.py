@@ -1,7 +1,8 @@
 """Score toxicity by the votes of a text's nearest labelled examples, and name them as evidence.
 
 Texts are TF-IDF vectors over the words that tell the two classes apart. Over all words, the few
-that make a text toxic would vanish among the many that give it its topic and language.
+that make a text toxic would vanish among the many that give it its topic and language. A text's
+length counts as one more term, which matches nothing, so a stray word says less in a long text.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from uttermill.llm.words import Hashes, fold, hash_words
 from uttermill.settings import require_positive
 
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, label: int, cosine: double>>"
+# Stands in for the inverse document frequency of the length term.
+_LENGTH_WEIGHT = 3.0
 # A vote weighs 1 / (distance + softening), less what an unrelated example would get.
 _SOFTENING = 1.0
 # The weight of a standing vote for "not toxic", which a few faint matches cannot outweigh.
@@ -43,17 +46,18 @@ class Vocabulary:
     def _lookup(self) -> pd.Index:
         return pd.Index(self.words)
 
-    def terms(self, texts: pa.Array) -> tuple[Hashes, np.ndarray]:
+    def terms(self, words: Hashes) -> tuple[Hashes, np.ndarray]:
         """The distinct terms of each text, and how often it holds them."""
-        words = hash_words(fold(texts))
         numbers = self._lookup.get_indexer(words.values)
         return Hashes(numbers, words.counts).where(numbers >= 0).tally()
 
     def vectors(self, texts: pa.Array, idf: np.ndarray) -> SparseVectors:
-        """``(1 + log tf) * idf``, scaled to unit length."""
-        terms, repeats = self.terms(texts)
+        """``(1 + log tf) * idf``, scaled so that with the length term the norm is 1."""
+        words = _folded_words(texts)
+        terms, repeats = self.terms(words)
         weights = (1 + np.log(repeats)) * idf[terms.values]
-        norms = np.sqrt(np.bincount(terms.owners, np.square(weights), len(texts)))
+        lengths = (1 + np.log(np.maximum(words.counts, 1))) * _LENGTH_WEIGHT
+        norms = np.sqrt(np.bincount(terms.owners, np.square(weights), len(texts)) + lengths**2)
         return SparseVectors(terms.values, weights / norms[terms.owners], terms.counts)
 
 
@@ -94,7 +98,8 @@ def fit_toxicity(
 
     def holders(texts: pa.Array) -> np.ndarray:
         """A last, extra term is held by every text, and so counts the documents."""
-        return np.append(vocabulary.terms(texts)[0].values, np.full(len(texts), n_terms))
+        terms, _ = vocabulary.terms(_folded_words(texts))
+        return np.append(terms.values, np.full(len(texts), n_terms))
 
     frequencies = count_over_texts(docs, holders, n_terms + 1)
     idf = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
@@ -130,6 +135,10 @@ def score_toxicity(
     return map_texts(docs, judge, _VERDICT, keep)
 
 
+def _folded_words(texts: pa.Array) -> Hashes:
+    return hash_words(fold(texts))
+
+
 def _neighbours(
     texts: pa.Array, vocabulary: Vocabulary, idf: np.ndarray, index: BlockMaxIndex, k: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -166,7 +175,7 @@ def _telling_words(
     """Rank words by the G statistic of their presence against the label."""
 
     def distinct_words(texts: pa.Array) -> dict:
-        return {"words": hash_words(fold(texts)).tally()[0].to_arrow()}
+        return {"words": _folded_words(texts).tally()[0].to_arrow()}
 
     def log_likelihood(clean: str, toxic: str) -> str:
         parts = (f"IF({n} > 0, {n} * ln({n} / ({clean} + {toxic})), 0)" for n in (clean, toxic))

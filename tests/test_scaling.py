@@ -184,6 +184,26 @@ def test_a_model_never_hears_an_unlisted_clip(spark, tmp_path, nothing_is_small)
     assert heard.count() == 19
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_probing_a_split_narrows_the_scan_of_its_audio(
+    spark, tmp_path, settings_for_test, plan_of, broadcast_limit
+):
+    settings_for_test({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    clips = [(f"{part}/{n}", wav_file(np.zeros(n))) for part in ("train", "val") for n in range(9)]
+    frame(spark, FILES, clips).write.parquet(str(tmp_path / "files"))
+    expected = [("val/1", 1), ("val/1", 1), ("val/3-lost", None), ("val/7", 7), (None, None)]
+    manifest = frame(spark, "audio_filepath string", [(path,) for path, _ in expected])
+    files = spark.read.parquet(str(tmp_path / "files"))
+
+    probed = audio.probe_manifest(manifest, files)
+    (scan,) = plan_of(probed, "Scan parquet")
+    assert "GreaterThanOrEqual(audio_filepath,val/1)" in scan
+    assert "LessThanOrEqual(audio_filepath,val/7)" in scan
+    assert not any("wav_bytes" in section for section in plan_of(probed, r"\w*Exchange"))
+    assert_rows(probed.select("audio_filepath", "frames"), expected)
+    assert_rows(audio.probe_manifest(manifest.limit(0), files), [])
+
+
 def test_numbering_at_200_partitions_has_no_lambda(spark, settings_for_test, plan_of):
     settings_for_test({"spark.sql.shuffle.partitions": "200"})
     steps = plan_of(ordering.number_in_order(lopsided(spark), "place"), r"\w+")

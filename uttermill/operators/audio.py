@@ -19,7 +19,7 @@ from uttermill.functions import dsp
 from uttermill.functions.arrow_rows import Record, expand_rows
 from uttermill.functions.decoders import Decoder, parse_clip
 from uttermill.functions.wav import UnreadableAudio, Wav, encode_pcm16, parse_wav, without_samples
-from uttermill.operators.joins import join_in_place, join_listed, join_null_safe
+from uttermill.operators.joins import join_in_place, join_listed, join_null_safe, skip_unlisted
 from uttermill.settings import SAMPLE_RATE
 from uttermill.sources.audio_files import existing_files, load_audio, load_headers
 
@@ -131,11 +131,15 @@ def join_file_results(manifest: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def probe_manifest(manifest: DataFrame, audio: DataFrame | None) -> DataFrame:
-    """Add the probed format of each row's file. Only headers, not audio, reach the join."""
+    """Add the probed format of each row's file. Only headers, not audio, reach the join.
+
+    A table of audio is scanned only where its paths lie within the range of the listed ones.
+    """
+    listed = manifest.select(*_PATH)
     if audio is None:
-        probed = _probe_headers(load_headers(manifest.select(*_PATH).distinct()))
+        probed = _probe_headers(load_headers(listed.distinct()))
     else:
-        probed = probe_audio(audio.select(*_PATH, "wav_bytes"))
+        probed = probe_audio(skip_unlisted(audio.select(*_PATH, "wav_bytes"), listed))
     return join_file_results(manifest, probed)
 
 

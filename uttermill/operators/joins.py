@@ -55,13 +55,24 @@ def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The range of every wanted column is also stated as a filter, which lets a scan skip the rest.
     """
+    rows, small = _within_ranges(rows, wanted)
+    side = F.broadcast(wanted) if small else wanted.distinct().hint("merge")
+    return rows.join(side, wanted.columns, "left_semi")
+
+
+def skip_unlisted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As much of :func:`keep_listed` as needs no shuffle, to spare work ahead of a proper join."""
+    rows, small = _within_ranges(rows, wanted)
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if small else rows
+
+
+def _within_ranges(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, bool]:
+    """The ``rows`` in the range of every column of ``wanted``, and whether it may be broadcast."""
     ends = (F.array(F.min(name), F.max(name)) for name in wanted.columns)
     size, *ranges = wanted.select(_total_bytes(wanted), *ends).first()
     for name, (low, high) in zip(wanted.columns, ranges):
         rows = rows.where(F.col(name).between(low, high))
-    small = size <= _broadcast_limit(rows.sparkSession)
-    side = F.broadcast(wanted) if small else wanted.distinct().hint("merge")
-    return rows.join(side, wanted.columns, "left_semi")
+    return rows, size <= _broadcast_limit(rows.sparkSession)
 
 
 def join_in_place(

@@ -1,5 +1,10 @@
 """Language identification on texts that it has not learned from."""
 
+import os
+
+import pytest
+
+from corpus_pipeline import keep_identified_languages
 from tests.llm.texts import DOCUMENTS, SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import assert_rows, fetch, frame, keyed
 from uttermill.llm import queries
@@ -45,6 +50,26 @@ def test_ties_and_nothing_to_learn_from(spark):
     assert_rows(identify_language(empty, twins), [])
 
 
+@pytest.mark.parametrize("languages", ["true", "lang = 'en'"], ids=["all languages", "only one"])
+def test_clean_short_documents_are_kept(spark, languages):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = queries.read_table(spark, folder, "documents").where(languages)
+    labels = queries.read_table(spark, folder, "labels")
+    short = docs.where(r"regexp_count(text, r'\S+') BETWEEN 20 AND 70").select("doc_id")
+    wanted = short.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    assert wanted.count() > 100
+    kept = keep_identified_languages(spark, docs, folder)
+    assert_rows(wanted.join(kept, "doc_id", "left_anti"), [])
+
+
+def test_a_slight_lead_does_not_admit_an_unknown_language(spark, sample_corpus):
+    dictionaries = fit_dictionaries(queries.read_table(spark, sample_corpus.path, "documents"))
+    docs = documents(spark, [prose(seed, 600) for seed in range(100)])
+    rows = fetch(identify_language(docs, dictionaries))
+    assert any(row.score >= 0.01 for row in rows)
+    assert all(row.rejected for row in rows)
+
+
 def test_held_out_sample_documents(sample_corpus):
     rows = keyed(fetch(sample_corpus.run(queries.document_languages)), "doc_id")
     pairs = [(rows[doc.doc_id], doc) for doc in sample_corpus.rows("documents")]

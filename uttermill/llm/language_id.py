@@ -26,6 +26,9 @@ _PASSAGE_BYTES = 256
 # Texts are compressed in windows. Further in, a text would serve as its own dictionary.
 _WINDOW_BYTES = 2_048
 _LEVEL = 5
+# A text that no dictionary shrinks is either short or of an unknown language. It needs the usual
+# margin once more for every so many bytes that it packs to.
+_DOUBT_BYTES = 128
 
 
 def fit_dictionaries(
@@ -70,10 +73,12 @@ def identify_language(
     """The ``keep`` columns, and ``lang_pred``, ``score`` and ``rejected``.
 
     The whole text is compressed with every dictionary, and the smallest result names the language;
-    ties go to the first name. ``score`` is the share of bytes saved against the runner-up, which
-    may be compression without a dictionary. Below ``min_margin`` the text is ``rejected``, but
-    still gets its best guess. A text that is null or has no letter is rejected as ``und`` with a
-    score of 0, and so is every text if there are no dictionaries.
+    ties go to the first name. ``score`` is the share of bytes saved against the next best language,
+    or, if there is only one, against its dictionary spelled backwards. Below ``min_margin`` the
+    text is ``rejected``, but still gets its best guess. A text that packs about as well without a
+    dictionary may be of an unknown language, and needs a wider margin the longer it is. A text that
+    is null or has no letter is rejected as ``und`` with a score of 0, and so is every text if there
+    are no dictionaries.
     """
     return map_texts(docs, _Classifier(dictionaries, min_margin), _VERDICT, keep)
 
@@ -95,9 +100,12 @@ class _Classifier:
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
-        """One for each language and a last one without a dictionary, built once per task."""
-        compressors = []
-        for content in self.dictionaries.values():
+        """One for each dictionary and a last one without any, built once per task."""
+        compressors, contents = [], list(self.dictionaries.values())
+        if len(contents) == 1:
+            # A rival for the only language, with the same letters but other words.
+            contents.append(contents[0].decode(errors="ignore")[::-1].encode())
+        for content in contents:
             dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(level=_LEVEL)
             compressors.append(zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary))
@@ -107,14 +115,16 @@ class _Classifier:
         names = list(self.dictionaries)
         guesses, margins = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         judged = np.array(pc.match_substring_regex(texts, r"\pL")) & bool(names)
-        normalised = _normalised(texts)
+        normalised, needed = _normalised(texts), np.full(len(texts), self.min_margin)
         for row in np.flatnonzero(judged):
             windows = _cut(normalised[row], _WINDOW_BYTES)
             sizes = [sum(map(len, map(each.compress, windows))) for each in self.compressors]
             best = min(range(len(names)), key=sizes.__getitem__)
-            smallest = sizes.pop(best)
+            unaided, smallest = sizes.pop(), sizes.pop(best)
             guesses[row], margins[row] = names[best], max(1 - smallest / min(sizes), 0)
-        rejected = ~judged | (margins < self.min_margin)
+            if 1 - smallest / unaided < self.min_margin:
+                needed[row] *= 1 + unaided / _DOUBT_BYTES
+        rejected = ~judged | (margins < needed)
         return {"lang_pred": guesses, "score": margins, "rejected": rejected}
 
 

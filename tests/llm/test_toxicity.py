@@ -1,6 +1,7 @@
 """The block-max index against a full scan, and toxicity scores on held-out texts."""
 
 import os
+import pickle
 import re
 
 import numpy as np
@@ -30,6 +31,28 @@ def test_index_equals_a_full_scan():
         assert rows.tolist() == expected and np.allclose(found, cosines[expected])
 
 
+def test_index_grows_with_its_postings_only():
+    n = 20_000
+    index = BlockMaxIndex(SparseVectors(np.arange(n), np.ones(n), np.ones(n, np.int64)), n)
+    assert len(pickle.dumps(index)) < 100 * n
+    assert index.nearest(np.array([n - 1]), np.ones(1), 5)[0].tolist() == [n - 1]
+
+
+def test_every_telling_word_counts(spark):
+    # Made-up insults: 2,100 common ones, and a rarer one that ranks below them all.
+    tirade = " ".join(f"grob{n}" for n in range(2_100))
+    remarks = [tirade] * 30 + [INSULTS[0]] * 20 + [""] * 150
+    docs = documents(spark, [f"{prose(n)} {remark}" for n, remark in enumerate(remarks)])
+    labels = frame(spark, LABELS, [(n, int(bool(remark))) for n, remark in enumerate(remarks)])
+    unseen = documents(spark, [f"{prose('unseen')} {INSULTS[0]}"])
+    model = fit_toxicity(docs, labels)
+    (row,) = fetch(score_toxicity(unseen, model))
+    assert row.score > 0.5 and len(row.evidence) == model.k
+    assert len(model.vocabulary.words) == 2_101
+    with pytest.raises(ValueError, match="at most 2,100 telling words"):
+        fit_toxicity(docs, labels, max_terms=2_100)
+
+
 def test_scores_and_evidence(spark):
     texts = [f"{prose(n)} {INSULTS[n % 3] if n % 4 == 0 else ''}" for n in range(300)]
     labels = [(n, int(n % 4 == 0)) for n in range(240)] + [(1, None), (2, 1), (4, 1), (999, 1)]

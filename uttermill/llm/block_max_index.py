@@ -27,19 +27,24 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """Posting lists cut into blocks of consecutive rows, each with its greatest weight."""
+    """Posting lists cut into blocks of consecutive rows, each with its greatest weight.
+
+    A cell is the postings of one term in one block. Only cells with postings are stored, in the
+    order of their terms, so the index grows with the postings however many terms there are.
+    """
 
     def __init__(self, vectors: SparseVectors, n_terms: int, block_rows: int = 128) -> None:
         self.n_rows = len(vectors.sizes)
-        shape = (n_terms, -(-self.n_rows // block_rows))
+        self.n_blocks = -(-self.n_rows // block_rows)
         by_term = np.argsort(vectors.terms, kind="stable")
         self.rows = np.repeat(np.arange(self.n_rows), vectors.sizes)[by_term]
         self.weights = vectors.weights[by_term]
-        cells = (vectors.terms[by_term], self.rows // block_rows)
-        self.maxima, self.sizes = np.zeros(shape), np.zeros(shape, np.int32)
-        np.maximum.at(self.maxima, cells, self.weights)
-        np.add.at(self.sizes, cells, 1)
-        self.starts = np.cumsum(self.sizes).reshape(shape) - self.sizes
+        terms, blocks = vectors.terms[by_term], self.rows // block_rows
+        cells = terms * self.n_blocks + blocks
+        _, self.starts, self.sizes = np.unique(cells, return_index=True, return_counts=True)
+        self.blocks = blocks[self.starts]
+        self.maxima = np.maximum.reduceat(self.weights, self.starts)
+        self.first_cells = np.searchsorted(terms[self.starts], np.arange(n_terms + 1))
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
@@ -50,14 +55,19 @@ class BlockMaxIndex:
         their bound reaches the k-th product found so far.
         """
         best, products = np.empty(0, np.int64), np.empty(0)
-        bounds = weights @ self.maxima[terms]
+        if not len(terms):
+            return best, products
+        n_cells = self.first_cells[terms + 1] - self.first_cells[terms]
+        cells, factors = ranges(self.first_cells[terms], n_cells), np.repeat(weights, n_cells)
+        blocks = self.blocks[cells]
+        bounds = np.bincount(blocks, factors * self.maxima[cells], self.n_blocks)
         waiting, wave = np.argsort(-bounds)[: np.count_nonzero(bounds)], 4
         while len(waiting):
-            cells = np.ix_(terms, waiting[:wave])
-            sizes = self.sizes[cells]
-            postings = ranges(self.starts[cells].ravel(), sizes.ravel())
+            due = np.bincount(waiting[:wave], minlength=self.n_blocks)[blocks] > 0
+            sizes = self.sizes[cells[due]]
+            postings = ranges(self.starts[cells[due]], sizes)
             rows, slots = np.unique(self.rows[postings], return_inverse=True)
-            parts = self.weights[postings] * np.repeat(weights, sizes.sum(axis=1))
+            parts = self.weights[postings] * np.repeat(factors[due], sizes)
             best = np.concatenate([best, rows])
             products = np.concatenate([products, np.bincount(slots, parts).round(_DECIMALS)])
             top = np.lexsort((best, -products))[:k]

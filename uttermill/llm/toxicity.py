@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uttermill.cluster import collect_bounded
 from uttermill.llm.batches import count_over_texts, map_texts
 from uttermill.llm.block_max_index import BlockMaxIndex, SparseVectors
 from uttermill.llm.calibration import Calibration, fit_calibration
@@ -77,20 +78,22 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 15,
     examples_per_class: int = 10_000,
-    max_terms: int = 2_048,
+    max_terms: int | None = None,
     min_evidence: float = 15.0,
     min_lift: float = 10.0,
 ) -> ToxicityModel:
     """Index labelled documents. ``labels`` holds ``doc_id, label``, where 1 means toxic.
 
     Up to ``examples_per_class`` distinct texts of each class are drawn by hash. The vocabulary is
-    the ``max_terms`` words that separate them best, of those that are ``min_lift`` times as common
-    in one class as in the other and whose G statistic reaches ``min_evidence``. Document
+    every word that is ``min_lift`` times as common in one class as in the other and whose G
+    statistic reaches ``min_evidence``; if ``max_terms`` is given, more are an error. Document
     frequencies are counted over all of ``docs``. Votes are calibrated by leaving each example out
     in turn, with the classes weighted back to their true shares. Null and contradictory labels,
     and labels without a document, are ignored.
     """
-    require_positive(k=k, examples_per_class=examples_per_class, max_terms=max_terms)
+    require_positive(k=k, examples_per_class=examples_per_class)
+    if max_terms is not None:
+        require_positive(max_terms=max_terms)
     examples, class_sizes = _draw_examples(docs, labels, examples_per_class)
     drawn = np.minimum(class_sizes, examples_per_class)
     vocabulary = _telling_words(examples, drawn, max_terms, min_evidence, min_lift)
@@ -170,7 +173,11 @@ def _draw_examples(
 
 
 def _telling_words(
-    examples: DataFrame, sizes: np.ndarray, max_terms: int, min_evidence: float, min_lift: float
+    examples: DataFrame,
+    sizes: np.ndarray,
+    max_terms: int | None,
+    min_evidence: float,
+    min_lift: float,
 ) -> Vocabulary:
     """Rank words by the G statistic of their presence against the label."""
 
@@ -187,7 +194,7 @@ def _telling_words(
         f" + {log_likelihood(f'({n_clean} - clean)', f'({n_toxic} - toxic)')})"
     )
     rates = F.expr(f"clean * {n_toxic}"), F.expr(f"toxic * {n_clean}")
-    ranked = (
+    telling = (
         map_texts(examples, distinct_words, "words array<bigint>", keep=["label"])
         .select("label", F.explode("words").alias("word"))
         .groupBy("word")
@@ -195,10 +202,10 @@ def _telling_words(
         .where(F.greatest(*rates) >= min_lift * F.least(*rates))
         .select("word", F.expr(evidence).alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_terms)
     )
-    return Vocabulary(np.array([row.word for row in ranked.collect()], np.int64).view(np.uint64))
+    rows = collect_bounded(telling, "telling words", max_terms) if max_terms else telling.collect()
+    rows.sort(key=lambda row: (-row.evidence, row.word))
+    return Vocabulary(np.array([row.word for row in rows], np.int64).view(np.uint64))
 
 
 def _fetch_vectors(

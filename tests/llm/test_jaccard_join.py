@@ -82,6 +82,13 @@ def test_join_equals_all_pairs(spark, similarity):
     assert_rows(jaccard_join(docs, similarity), expected)
 
 
+def test_empty_blocks_add_no_links(spark):
+    # Each set outweighs a block, so the band has more blocks than sets.
+    rows = [(seed, edited(prose("original", 300), 1, seed)) for seed in range(12)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    assert_rows(jaccard_join(docs, Similarity(block_shingles=250)), all_pairs_join(rows))
+
+
 def test_sample_documents_equal_all_pairs(sample_corpus):
     rows = [(row.doc_id, row.text) for row in sample_corpus.rows("documents")]
     assert_rows(sample_corpus.run(queries.near_duplicate_components), all_pairs_join(rows))

@@ -16,15 +16,18 @@ _BITS_PER_SHINGLE = 4
 def link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Summarise the links of a tile in one row for each linked set, so no pair is ever emitted.
 
-    A tile holds one ``block`` of sets, which is compared with itself, or two, which are compared
-    with each other. ``root`` is the smallest set reachable within the tile, and ``n_links`` adds up
-    the ``copies`` of the set's partners.
+    The sets whose ``block`` is ``low_block`` are compared with those of ``high_block``, which may
+    be the same one. If either block is empty there are no links. ``root`` is the smallest set
+    reachable within the tile, and ``n_links`` adds up the ``copies`` of the set's partners.
     """
     tile = tile.sort_by("block")
     set_nos, copies, blocks = (tile[name].to_numpy() for name in ("set_no", "copies", "block"))
     sets = Hashes.from_arrow(tile["shingles"].combine_chunks())
     roots, n_links = set_nos.copy(), np.zeros(len(tile), np.int64)
-    for one, others in similar_sets(sets, np.searchsorted(blocks, blocks[-1]), min_percent):
+    split = np.searchsorted(blocks, blocks[-1])
+    has_both_sides = split > 0 or tile["low_block"][0] == tile["high_block"][0]
+    links = similar_sets(sets, split, min_percent) if has_both_sides else ()
+    for one, others in links:
         n_links[one] += copies[others].sum()
         n_links[others] += copies[one]
         joined = np.unique(np.append(roots[others], roots[one]))

@@ -11,8 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uttermill.cluster import scratch_folder
-from uttermill.llm.batches import send_small_batches
+from uttermill.cluster import scratch_folder, send_small_batches
 from uttermill.llm.curriculum import mix_documents, with_stored_order, word_count
 from uttermill.llm.jaccard_join import drop_near_duplicates
 from uttermill.llm.labels import held_out

@@ -24,6 +24,7 @@ MAX_SETTINGS_ROWS = 100_000
 # Spark gives a scan one task per 4 MB at most, so an input below this leaves most cores idle.
 SMALL_INPUT_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
@@ -67,6 +68,15 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session already sets a size.
+
+    Clips and texts are worked on a few at a time, so larger batches only hold memory on both sides.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs when its work is not proportional to its input bytes."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,14 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from uttermill.cluster import ship_library
+from uttermill.cluster import send_small_batches, ship_library
 
 Record = Mapping[str, Any]
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 10_000
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` for bulky rows: a worker holds a few megabytes of them, whatever its task has.
+
+    Workers outlive their tasks, and Arrow's own allocator would keep the most that each ever used.
+    So Arrow shares the heap of Python and NumPy, which is trimmed when the task ends.
+    """
+    ship_library(rows.sparkSession)
+    send_small_batches(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def expand_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[Record]],
@@ -34,7 +55,6 @@ def expand_rows(
 
     Spark pushes neither filters nor projections through this step, so apply them first.
     """
-    ship_library(rows.sparkSession)
     added = StructType.fromDDL(outputs)
     added_arrow = to_arrow_schema(added)
     kept = [field for field in rows.schema if field.name not in (*drop, *added.names)]
@@ -55,7 +75,7 @@ def expand_rows(
             if records:
                 yield _assemble(carried, origins, records, added_arrow)
 
-    return rows.mapInArrow(expand, StructType(kept + added.fields))
+    return map_batches(rows, expand, StructType(kept + added.fields))
 
 
 def iter_values(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from uttermill.cluster import scratch_folder, ship_library
+from uttermill.cluster import scratch_folder
+from uttermill.functions.arrow_rows import map_batches
 from uttermill.sources import task_files
 
 BUCKET_BYTES = 2 << 20
@@ -73,11 +74,9 @@ def join_by_lookup(
                     found = table["_partners"].take(at).combine_chunks().cast(partners_type)
                 yield rows.drop_columns(["_bucket", "_name"]).append_column("_partners", found)
 
-    ship_library(spark)
     unnest = F.inline if how == "inner" else F.inline_outer
     return (
-        heavy.select("*", bucket, name)
-        .mapInArrow(look_up, StructType([*heavy.schema, partners]))
+        map_batches(heavy.select("*", bucket, name), look_up, StructType([*heavy.schema, partners]))
         .select(*keys, *(c for c in heavy.columns if c not in keys), unnest("_partners"))
         .drop("_listed")
     )

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, local_table, ship_library, task_count
-from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
+from uttermill.cluster import collect_bounded, local_table, task_count
+from uttermill.functions.arrow_rows import Record, expand_rows, iter_values, map_batches
 from uttermill.functions.text import folder_name
 from uttermill.operators.ordering import explode_range, number_in_order
 from uttermill.sources import storage, task_files
@@ -198,7 +198,6 @@ def write_tar_shards(
     owners, so reruns give identical bytes. Returns the number of members written.
     """
     spark = clips.sparkSession
-    ship_library(spark)
     content_column = "wav_bytes" if "wav_bytes" in clips.columns else "source_path"
     columns = ["shard_dir", "shard_id", "member", "line", content_column]
     run = uuid.uuid4().hex
@@ -213,13 +212,13 @@ def write_tar_shards(
             count = _write_shard(folder, shard, run, members)
             yield pa.record_batch({"folder": [folder], "members": [count]})
 
-    written = (
+    in_order = (
         clips.select(*columns, "slot", "place")
         .unionByName(shards, allowMissingColumns=True)
         .repartitionById(task_count(spark), "slot")
         .sortWithinPartitions("slot", "place")
-        .mapInArrow(pack, "folder string, members bigint")
     )
+    written = map_batches(in_order, pack, "folder string, members bigint")
     members = dict(collect_bounded(written.groupBy("folder").sum("members"), "corpora"))
     for folder in members:
         task_files.discard_attempts(folder, run, recursive=True)

@@ -7,6 +7,7 @@ from pyspark import AccumulatorParam
 from tests import handmade
 from tests.support import Corpus, frame
 from uttermill.plans.sharding import reshard_tarred_corpus
+from uttermill.sources.lines import write_line_files
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CLIPS = 60
@@ -63,3 +64,13 @@ def test_resharding_takes_audio_in_small_batches(bulky, largest_batch, tmp_path)
     tables = bulky.table("tar_shards"), bulky.table("utterances")
     assert reshard_tarred_corpus(*tables, tmp_path, shards=2).count() == CLIPS
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_lines_are_written_in_small_batches(spark, largest_batch, tmp_path):
+    path = tmp_path / "manifest.json"
+    lines = spark.range(3_000).selectExpr(
+        f"'{path}' path", "id line_index", "3000 line_count", "lpad(string(id), 4000, ' ') line"
+    )
+    write_line_files(lines)
+    assert list(map(int, path.read_text().splitlines())) == list(range(3_000))
+    assert 0 < largest_batch.value < SMALL_BATCH

@@ -25,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, local_table, materialize, ship_library
+from uttermill.cluster import collect_bounded, local_table, materialize
+from uttermill.functions.arrow_rows import map_batches
 from uttermill.functions.numeric import random_key
 from uttermill.functions.pair_counts import PairCounts, WordChain
 from uttermill.functions.text import UNKNOWN_PIECE, WORD_START
@@ -118,7 +119,6 @@ def _first_draft(words: DataFrame, lang: str, alphabet: str, size: int) -> _Draf
 def _measure_corrections(words: DataFrame, drafts: Mapping[str, _Draft]) -> None:
     """Replay each draft's joins on every word, weighted by its count less its sample weight."""
     spark = words.sparkSession
-    ship_library(spark)
     plans = {lang: (draft.alphabet, draft.joins) for lang, draft in drafts.items()}
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +137,14 @@ def _measure_corrections(words: DataFrame, drafts: Mapping[str, _Draft]) -> None
         "lang string, threshold double",
     )
     sample_weight = "IF(priority > threshold, greatest(occurrences, floor(threshold)), 0)"
-    # A join changes at most four pairs per piece, which bounds the result by the vocabulary size.
-    measured = (
+    weighted = (
         words.join(F.broadcast(thresholds), "lang")
         .selectExpr("lang", "word", f"occurrences - {sample_weight} AS weight")
         .where("weight != 0")
-        .mapInArrow(replay, _CORRECTION_SCHEMA)
+    )
+    # A join changes at most four pairs per piece, which bounds the result by the vocabulary size.
+    measured = (
+        map_batches(weighted, replay, _CORRECTION_SCHEMA)
         .groupBy("lang", "step", "left", "right")
         .agg(F.expr("sum(amount) AS amount"))
         .where("amount != 0")

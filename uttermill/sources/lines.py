@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, local_table, materialize, ship_library, task_count
-from uttermill.functions.arrow_rows import Record, expand_rows, iter_values
+from uttermill.cluster import collect_bounded, local_table, materialize, task_count
+from uttermill.functions.arrow_rows import Record, expand_rows, iter_values, map_batches
 from uttermill.operators.ordering import number_rows
 from uttermill.sources import task_files
 
@@ -52,7 +52,6 @@ def write_line_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) ->
     bytes of those are then joined. A file appears once it is complete, and its path must be free.
     """
     spark, run = lines.sparkSession, uuid.uuid4().hex
-    ship_library(spark)
 
     def part_path(path: str, part: int) -> str:
         folder, name = posixpath.split(path)
@@ -76,12 +75,13 @@ def write_line_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) ->
 
     part = f"line_index DIV {lines_per_part} AS part"
     parts = f"(line_count - 1) DIV {lines_per_part} + 1 AS parts"
-    written = (
+    in_order = (
         lines.selectExpr("path", part, parts, "line_index", "line")
         .repartition(task_count(spark), "path", "part")
         .sortWithinPartitions("path", "line_index")
-        .mapInArrow(write, "folder string, path string, parts bigint")
-        .selectExpr("folder", "IF(parts > 1, path, NULL) AS path", "parts")
+    )
+    written = map_batches(in_order, write, "folder string, path string, parts bigint").selectExpr(
+        "folder", "IF(parts > 1, path, NULL) AS path", "parts"
     )
     places = collect_bounded(written.distinct(), "folders and long files")
     if long_files := [place.asDict() for place in places if place.path]:

@@ -7,16 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.handmade import wav_file
-from tests.support import assert_rows, fetch, frame
+from tests.handmade import tar_file, wav_file
+from tests.support import assert_rows, fetch, frame, written
 from uttermill.cluster import collect_bounded, scratch_folder, spread
 from uttermill.functions.numeric import count_below
 from uttermill.operators import audio, ordering
 from uttermill.operators.joins import fits_broadcast, join_listed
 from uttermill.plans.evaluation import transcribe_corpus
+from uttermill.plans.feeds import tarred_feed
 from uttermill.queries import audio as audio_queries
 from uttermill.queries import buckets, feeds, ingest, scores, shards
 from uttermill.sources.changelog import ChangeLog
+from uttermill.sources.outputs import JobFolder
 
 FILES = "audio_filepath string, wav_bytes binary"
 
@@ -258,3 +260,21 @@ def test_scratch_space_follows_the_session(spark, tmp_path, settings_for_test):
     scratch_folder(spark, "job")
     settings_for_test({"spark.checkpoint.dir": str(tmp_path)})
     assert scratch_folder(spark, "job").startswith(f"{tmp_path}/job-")
+
+
+def test_rows_without_an_archive_do_not_meet_in_one_task(
+    spark, tmp_path, nothing_is_small, no_coalescing, monkeypatch
+):
+    shares, screen = [], JobFolder.screen
+
+    def watched(folder, rows, *keys):
+        shares.append(largest_share(rows))
+        return screen(folder, rows, *keys)
+
+    monkeypatch.setattr(JobFolder, "screen", watched)
+    archives = frame(spark, "tar_shards", [("0.tar", "d", 0, tar_file([("0", b"clip")]))])
+    rows = [(n, "d", "train", None if n % 2 else 0, str(n), 1.0, "", "en") for n in range(2_000)]
+    feed = tarred_feed(archives, frame(spark, "utterances", rows), tmp_path)
+    assert_rows(feed.select("utt_id", "wav_bytes"), [(0, b"clip")])
+    assert len(written(tmp_path / "quarantine")) == 1_999
+    assert shares and max(shares) < 0.25

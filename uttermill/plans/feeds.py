@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uttermill.cluster import collect_bounded, task_count
+from uttermill.cluster import collect_bounded, materialize, task_count
 from uttermill.operators import batching, sharding
 from uttermill.operators.audio import with_digest
 from uttermill.operators.filtering import filter_duration
@@ -196,10 +196,11 @@ def tarred_feed(
         matched = sharding.match_members(archives, rows, limits)
         names = archives.select("dataset", "tar_path")
         dealt = sharding.deal_shards(names, trainers, ["tar_path"], seed, epoch).drop("dataset")
-        owned = matched.join(dealt, "tar_path", "left")
-        kept = folder.screen(owned, *MEMBER_KEYS, "tar_path", "utt_id")
+        # Rows without an archive are left out first: the join would send them all to one task.
+        kept = folder.screen(matched, *MEMBER_KEYS, "tar_path", "utt_id")
+        owned = materialize(kept.join(dealt, "tar_path").select(*kept.columns, "trainer"))
         mixed = sharding.shard_local_shuffle(
-            kept, buffer_size, ["tar_path"], ["trainer"], seed, epoch
+            owned, buffer_size, ["tar_path"], ["trainer"], seed, epoch
         )
         planned = batching.cut_batches(mixed.drop("shard_place", "read_place"), batch_size)
         return planned.selectExpr("*", f"batch_no DIV {AUDIO_BATCHES_PER_BLOCK} AS block")

@@ -5,7 +5,8 @@ import pytest
 from pyspark import AccumulatorParam
 
 from tests import handmade
-from tests.support import Corpus, frame
+from tests.support import Corpus, assert_rows, frame
+from uttermill.operators.inference import transcribe
 from uttermill.plans.sharding import reshard_tarred_corpus
 from uttermill.sources.lines import write_line_files
 
@@ -74,3 +75,14 @@ def test_lines_are_written_in_small_batches(spark, largest_batch, tmp_path):
     write_line_files(lines)
     assert list(map(int, path.read_text().splitlines())) == list(range(3_000))
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+@pytest.mark.parametrize("batch_size, sizes", [(7, [7, 4]), (32, [32, 28])])
+def test_a_model_gets_full_batches_from_small_ones(bulky, largest_batch, batch_size, sizes):
+    def hear(clips):
+        return [str(len(clips))] * len(clips)
+
+    full, last = sizes
+    heard = transcribe(bulky.table("audio_files"), lambda: hear, batch_size)
+    assert_rows(heard.groupBy("pred_text").count(), [(str(full), CLIPS - last), (str(last), last)])
+    assert 0 < largest_batch.value < SMALL_BATCH

@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from uttermill.cluster import ship_library
+from uttermill.functions.arrow_rows import map_batches
 from uttermill.functions.wav import UnreadableAudio, parse_wav
 from uttermill.settings import TRANSCRIPTION_BATCH_SIZE, require_positive
 
+# Clips are grouped by length within this many of the model's batches.
+_BATCHES_PER_WINDOW = 4
+
 
 class Clip(NamedTuple):
     """Mono samples with the full range scaled to ±1, at the file's own rate."""
@@ -32,22 +35,35 @@ Recogniser = Callable[[Sequence[Clip]], Sequence[str]]
 ModelLoader = Callable[[], Recogniser]
 
 
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows, ``size`` at a time but for the last ones, without copying them."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch[:room]])
+            batch, held, room = batch[room:], [], size
+        if len(batch):
+            held.append(batch)
+            room -= len(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def transcribe(
     rows: DataFrame, load_model: ModelLoader, batch_size: int = TRANSCRIPTION_BATCH_SIZE
 ) -> DataFrame:
     """Replace ``wav_bytes`` by ``pred_text``, or by a ``problem`` where it is unreadable.
 
-    The model gets at most ``batch_size`` clips at a time. Within each Arrow batch they are
-    grouped by length, which saves the model padding without a shuffle.
+    The model gets at most ``batch_size`` clips at a time. A task holds only a few such batches, and
+    groups their clips by length, which saves the model padding without a shuffle.
     """
     require_positive(batch_size=batch_size)
-    ship_library(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = cache(load_model)
-        for batch in batches:
-            texts, problems, wavs = [None] * len(batch), [None] * len(batch), {}
-            for index, content in enumerate(batch.column("wav_bytes")):
+        for window in _windows(batches, _BATCHES_PER_WINDOW * batch_size):
+            texts, problems, wavs = [None] * len(window), [None] * len(window), {}
+            for index, content in enumerate(window.column("wav_bytes")):
                 try:
                     wavs[index] = parse_wav(content.as_py())
                 except UnreadableAudio as reason:
@@ -58,11 +74,12 @@ def transcribe(
                 heard = model()([Clip(wavs[i].mono(), wavs[i].sample_rate) for i in group])
                 for index, text in zip(group, heard, strict=True):
                     texts[index] = text
-            yield (
-                batch.append_column("pred_text", pa.array(texts, pa.string()))
+            yield from (
+                window.append_column("pred_text", pa.array(texts, pa.string()))
                 .append_column("problem", pa.array(problems, pa.string()))
                 .drop_columns("wav_bytes")
+                .to_batches()
             )
 
     kept = StructType([field for field in rows.schema if field.name != "wav_bytes"])
-    return rows.mapInArrow(run, kept.add("pred_text", "string").add("problem", "string"))
+    return map_batches(rows, run, kept.add("pred_text", "string").add("problem", "string"))

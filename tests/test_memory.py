@@ -7,6 +7,7 @@ from pyspark import AccumulatorParam
 from tests import handmade
 from tests.support import Corpus, assert_rows, frame
 from uttermill.operators.inference import transcribe
+from uttermill.plans.ingest import prepare_corpus
 from uttermill.plans.sharding import reshard_tarred_corpus
 from uttermill.sources.lines import write_line_files
 
@@ -86,3 +87,10 @@ def test_a_model_gets_full_batches_from_small_ones(bulky, largest_batch, batch_s
     heard = transcribe(bulky.table("audio_files"), lambda: hear, batch_size)
     assert_rows(heard.groupBy("pred_text").count(), [(str(full), CLIPS - last), (str(last), last)])
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_ingest_takes_audio_in_small_batches(bulky, largest_batch, tmp_path):
+    tables = bulky.table("source_clips"), bulky.table("source_registry")
+    assert prepare_corpus(*tables, tmp_path).count() == CLIPS
+    assert len(list(tmp_path.rglob("*.wav"))) == CLIPS
+    assert 0 < largest_batch.value < SMALL_BATCH

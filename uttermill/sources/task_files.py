@@ -60,11 +60,16 @@ def read_bytes(path: str) -> bytes:
 
 
 def read_parquet(folder: str) -> pa.Table | None:
-    """The table in a folder, or None if there is no such folder."""
+    """The table in a folder, or None if there is no such folder.
+
+    A task has one core, and every further reading thread would keep a heap of its own.
+    """
     file_system, inner = _locate(folder)
     if file_system.get_file_info(inner).type == fs.FileType.NotFound:
         return None
-    return pq.read_table(inner, filesystem=file_system, partitioning=None)
+    return pq.read_table(
+        inner, filesystem=file_system, partitioning=None, use_threads=False, pre_buffer=False
+    )
 
 
 @contextmanager

@@ -7,8 +7,10 @@ from pyspark import AccumulatorParam
 from tests import handmade
 from tests.support import Corpus, assert_rows, frame
 from uttermill.operators.inference import transcribe
+from uttermill.plans.export import export_training_batches
 from uttermill.plans.ingest import prepare_corpus
 from uttermill.plans.sharding import reshard_tarred_corpus
+from uttermill.queries.tokens import pretrained_tokenizer
 from uttermill.sources.lines import write_line_files
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -94,3 +96,10 @@ def test_ingest_takes_audio_in_small_batches(bulky, largest_batch, tmp_path):
     assert prepare_corpus(*tables, tmp_path).count() == CLIPS
     assert len(list(tmp_path.rglob("*.wav"))) == CLIPS
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_an_export_takes_audio_in_small_batches(bulky, handmade_corpus, largest_batch, tmp_path):
+    tables = bulky.table("utterances"), bulky.table("audio_files")
+    tokenizer = handmade_corpus.run(pretrained_tokenizer)
+    assert export_training_batches(*tables, tokenizer, tmp_path).count() == CLIPS
+    assert 0 < largest_batch.value < SMALL_BATCH

@@ -10,6 +10,7 @@ from uttermill.operators.inference import transcribe
 from uttermill.plans.export import export_training_batches
 from uttermill.plans.ingest import prepare_corpus
 from uttermill.plans.sharding import reshard_tarred_corpus
+from uttermill.queries.shards import read_tar_shards
 from uttermill.queries.tokens import pretrained_tokenizer
 from uttermill.sources.lines import write_line_files
 
@@ -103,3 +104,8 @@ def test_an_export_takes_audio_in_small_batches(bulky, handmade_corpus, largest_
     tokenizer = handmade_corpus.run(pretrained_tokenizer)
     assert export_training_batches(*tables, tokenizer, tmp_path).count() == CLIPS
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_unpacking_takes_archives_in_small_batches(bulky, largest_batch, tmp_path):
+    assert bulky.run(read_tar_shards, tmp_path).count() == CLIPS
+    assert 0 < largest_batch.value < SMALL_BATCH

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.handmade import tar_file, wav_file
 from tests.support import assert_rows, fetch, frame, written
-from uttermill.cluster import collect_bounded, scratch_folder, spread
+from uttermill.cluster import collect_bounded, scratch_folder, spread, task_count
 from uttermill.functions.numeric import count_below
 from uttermill.operators import audio, ordering
 from uttermill.operators.joins import fits_broadcast, join_listed
 from uttermill.plans.evaluation import transcribe_corpus
-from uttermill.plans.feeds import tarred_feed
+from uttermill.plans.feeds import multi_epoch_feed, tarred_feed
 from uttermill.queries import audio as audio_queries
 from uttermill.queries import buckets, feeds, ingest, scores, shards
 from uttermill.sources.changelog import ChangeLog
@@ -278,3 +278,27 @@ def test_rows_without_an_archive_do_not_meet_in_one_task(
     assert_rows(feed.select("utt_id", "wav_bytes"), [(0, b"clip")])
     assert len(written(tmp_path / "quarantine")) == 1_999
     assert shares and max(shares) < 0.25
+
+
+def test_the_ids_of_a_run_move_bare_and_then_in_batches(
+    spark, tmp_path, nothing_is_small, plan_of, monkeypatch
+):
+    moves, table_in_blocks = [], JobFolder.table_in_blocks
+
+    def watched(folder, name, work, keys, process, *options):
+        moves.extend(plan_of(process(work), "Exchange"))
+        return table_in_blocks(folder, name, work, keys, process, *options)
+
+    monkeypatch.setattr(JobFolder, "table_in_blocks", watched)
+    monkeypatch.setattr("uttermill.plans.feeds.IDS_PER_TASK", 20, raising=False)
+    listed = [(n, "d", "train", None, str(n), 1.0, "", "en") for n in range(700)]
+    rows = frame(spark, "utterances", listed)
+    batches = multi_epoch_feed(rows, tmp_path, epochs=2).select("epoch_no", "batch_no", "utt_ids")
+    (singly,) = (move for move in moves if "utt_id#" in move)
+    assert "Input [2]" in singly and f", {max(70, task_count(spark))})" in singly
+
+    shuffled = ordering.seeded_shuffle(rows.select("utt_id"), epochs=2)
+    expected = {}
+    for row in sorted(fetch(shuffled), key=lambda row: row.place):
+        expected.setdefault((row.epoch_no, row.place // 32), []).append(row.utt_id)
+    assert_rows(batches, [(*batch, ids) for batch, ids in expected.items()])

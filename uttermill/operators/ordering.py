@@ -22,15 +22,15 @@ _SPANS_PER_TASK = 8
 _AMPLE_SPANS = 4_096
 
 
-def span_count(spark: SparkSession) -> int:
+def span_count(spark: SparkSession, tasks: int | None = None) -> int:
     """A power of two that is enough to share even the largest group evenly between tasks."""
-    tasks = task_count(spark)
+    tasks = tasks or task_count(spark)
     return 1 << (max(tasks, min(_SPANS_PER_TASK * tasks, _AMPLE_SPANS)) - 1).bit_length()
 
 
-def random_span(spark: SparkSession, key: Column) -> Column:
+def random_span(spark: SparkSession, key: Column, tasks: int | None = None) -> Column:
     """Even spans of a random key: its leading bits."""
-    return F.shiftright(key, 65 - span_count(spark).bit_length())
+    return F.shiftright(key, 65 - span_count(spark, tasks).bit_length())
 
 
 def with_quantile_span(rows: DataFrame, key: str, name: str, spans: int | None = None) -> DataFrame:
@@ -53,6 +53,8 @@ def running_totals(
     order: Sequence[str | Column],
     span: Column,
     by: Sequence[str] = (),
+    tasks: int | None = None,
+    cell_as: str | None = None,
 ) -> DataFrame:
     """Accumulate SQL ``amounts`` in ``order`` within each ``by`` group.
 
@@ -60,9 +62,15 @@ def running_totals(
     rows, and ``<name>_total``, the sum over the whole group. ``order`` must be unique within a
     group and ``span`` must never fall as ``order`` rises. ``rows`` is read twice, so materialize
     it first if it is costly.
+
+    With ``tasks``, rows are dealt to that many tasks before their sort keys are worked out, so only
+    their own columns move. ``cell_as`` names a further column for the row's group and span; a
+    grouping that includes it needs no shuffle.
     """
     # Structs compare equal on null fields, so the join reuses the window's partitioning and sort.
-    celled = rows.withColumn("_cell", F.struct(*by, span.alias("span")))
+    cell = F.struct(*by, span.alias("span"))
+    celled = rows.withColumn("_cell", cell)
+    dealt = rows.repartition(tasks, cell).withColumn("_cell", cell) if tasks else celled
     group = f"PARTITION BY {', '.join(f'_cell.{key}' for key in by)}" if by else ""
     earlier_cells = f"{group} ORDER BY _cell.span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier_rows = (
@@ -80,12 +88,13 @@ def running_totals(
     )
     in_cell = {f"_{name}_in_cell": total.over(earlier_rows) for name, total in sums.items()}
     return (
-        celled.withColumns(in_cell)
+        dealt.withColumns(in_cell)
         .join(offsets.hint("merge"), "_cell")
         .selectExpr(
             *(f"`{column}`" for column in rows.columns),
             *(f"nvl(_{n}_offset, 0) + nvl(_{n}_in_cell, 0) AS {n}_before" for n in amounts),
             *(f"{name}_total" for name in amounts),
+            *([f"_cell AS {cell_as}"] if cell_as else []),
         )
     )
 
@@ -97,12 +106,15 @@ def number_rows(
     span: Column,
     by: Sequence[str] = (),
     count_as: str | None = None,
+    tasks: int | None = None,
+    cell_as: str | None = None,
 ) -> DataFrame:
     """Add ``name``, counting from 0 without gaps in ``order`` within each ``by`` group.
 
-    ``count_as`` names a further column for the size of the row's group.
+    ``count_as`` names a further column for the size of the row's group. For ``tasks`` and
+    ``cell_as`` see :func:`running_totals`.
     """
-    counted = running_totals(rows, {"_rows": "1"}, order, span, by)
+    counted = running_totals(rows, {"_rows": "1"}, order, span, by, tasks, cell_as)
     if count_as:
         return counted.withColumnsRenamed({"_rows_before": name, "_rows_total": count_as})
     return counted.drop("_rows_total").withColumnRenamed("_rows_before", name)
@@ -129,10 +141,13 @@ def number_at_random(
     seed: int = SEED,
     epoch: int | str = 0,
     count_as: str | None = None,
+    tasks: int | None = None,
+    cell_as: str | None = None,
 ) -> DataFrame:
     """Number each group from 0 in a random order that depends only on the arguments."""
     key = random_key(purpose, ids, seed, epoch)
-    return number_rows(rows, name, [key, *ids], random_span(rows.sparkSession, key), by, count_as)
+    span = random_span(rows.sparkSession, key, tasks)
+    return number_rows(rows, name, [key, *ids], span, by, count_as, tasks, cell_as)
 
 
 def index_utterances(

@@ -40,6 +40,8 @@ from uttermill.sources.outputs import JobFolder
 # A trainer's batches are written in order in numbered folders of this many, each by one task.
 LISTED_BATCHES_PER_BLOCK = 2_048
 AUDIO_BATCHES_PER_BLOCK = 128
+# A task orders about this many ids of a run's epochs, so its sort does not grow with the corpus.
+IDS_PER_TASK = 1_000_000
 
 _BLOCK = ["trainer", "block"]
 
@@ -104,28 +106,35 @@ def multi_epoch_feed(
     folder = JobFolder(spark, output_dir, resume, dict(settings, trainers=trainers, seed=seed))
     listed = filter_duration(manifest, limits).select("utt_id", *MANIFEST_FIELDS)
     ids = folder.table("utterances", listed).select("utt_id")
-    n_batches = -(-ids.count() // batch_size)
+    n_rows = ids.count()
+    n_batches = -(-n_rows // batch_size)
     steps = max(-(-n_batches // trainers), 1)
     blocks = -(-steps // LISTED_BATCHES_PER_BLOCK)
     validate_after = _ends_interval(steps, validation_interval)
     layout = ["epoch_no", *_BLOCK]
+    keys = [*layout, "batch_no", "step_no"]
 
     def lay_out(unwritten: DataFrame) -> DataFrame:
         open_epochs = collect_bounded(unwritten.select("epoch_no").distinct(), "epochs")
         numbers = F.lit([row.epoch_no for row in open_epochs]).cast("array<int>")
         drawn = ids.select("utt_id", F.explode(numbers).alias("epoch_no"))
-        placed = number_at_random(
-            drawn, "place", "epoch", by=["epoch_no"], seed=seed, epoch="epoch_no"
-        )
+        tasks = max(task_count(spark), n_rows * len(open_epochs) // IDS_PER_TASK)
+        order = dict(by=["epoch_no"], seed=seed, epoch="epoch_no")
+        placed = number_at_random(drawn, "place", "epoch", **order, tasks=tasks, cell_as="cell")
         dealt = batching.deal_batches(batching.cut_batches(placed, batch_size), trainers)
         rows = dealt.selectExpr("*", f"step_no DIV {LISTED_BATCHES_PER_BLOCK} AS block")
-        rows = rows.join(unwritten, layout, "left_semi")
-        rows = _by_folder(rows, f"epoch_no * {blocks} + block", trainers, blocks * trainers)
+        # Ids are gathered where they were numbered; a batch that crosses cells moves in pieces.
+        pieces = (
+            batching.gather_members(rows, ["cell", *keys], "utt_id")
+            .selectExpr(*keys, "members[0].place AS place", "members.utt_id AS utt_ids")
+            .join(unwritten, layout, "left_semi")
+        )
+        pieces = _by_folder(pieces, f"epoch_no * {blocks} + block", trainers, blocks * trainers)
         return (
-            batching.gather_members(rows, ["_folder", *layout, "batch_no", "step_no"], "utt_id")
+            batching.gather_members(pieces, ["_folder", *keys], "utt_ids")
             .withColumn("step_no", F.expr(f"epoch_no * {steps}L + step_no"))
-            .select(*layout, "batch_no", "step_no", validate_after, "members")
-            .selectExpr("* EXCEPT (members)", "size(members) utterances", "members.utt_id utt_ids")
+            .withColumn("utt_ids", F.flatten("members.utt_ids"))
+            .select(*keys, validate_after, F.size("utt_ids").alias("utterances"), "utt_ids")
             .sortWithinPartitions(*layout, "step_no")
         )
 

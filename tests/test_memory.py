@@ -10,9 +10,10 @@ from tests import handmade
 from tests.support import Corpus, assert_rows, frame
 from uttermill.functions.subwords import Vocabulary
 from uttermill.operators.inference import transcribe
+from uttermill.operators.sharding import attach_members
 from uttermill.plans.export import export_training_batches
 from uttermill.plans.ingest import prepare_corpus
-from uttermill.plans.sharding import reshard_tarred_corpus
+from uttermill.plans.sharding import reshard_tarred_corpus, unpack_tarred_corpus
 from uttermill.queries.shards import read_tar_shards
 from uttermill.queries.tokens import pretrained_tokenizer
 from uttermill.sources.lines import write_line_files
@@ -125,3 +126,52 @@ def test_an_encoder_holds_little_however_many_new_words_it_sees():
 def test_unpacking_takes_archives_in_small_batches(bulky, largest_batch, tmp_path):
     assert bulky.run(read_tar_shards, tmp_path).count() == CLIPS
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+@pytest.fixture
+def workers_per_task(spark, nothing_is_small, monkeypatch, capsys):
+    """For each Python step that gets planned, how many there are from the scan up to it."""
+    counts, frames = [], type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def counted(rows, function, schema):
+        mapped = map_in_arrow(rows, function, schema)
+        mapped.explain()
+        counts.append(capsys.readouterr().out.count("MapInArrow"))
+        return mapped
+
+    monkeypatch.setattr(frames, "mapInArrow", counted)
+    return counts
+
+
+@pytest.fixture
+def lookalike_archives(spark):
+    """Archives, made up for these tests, whose keys run together alike. The last is damaged."""
+    rows = [
+        ("a1", "d", 1, handmade.tar_file([("1x", b"first"), ("x", b"unlisted")])),
+        ("a11", "d", 11, handmade.tar_file([("x", b"second"), ('é"]', b"third")])),
+        ("a2", "d", 2, b"not an archive"),
+    ]
+    return frame(spark, "tar_shards", rows)
+
+
+@pytest.mark.parametrize("copies", [1, 600])
+def test_one_worker_unpacks_and_pairs(
+    spark, lookalike_archives, workers_per_task, tmp_path, copies
+):
+    clips = [(1, "1x", b"first"), (11, 'é"]', b"third"), *[(11, "x", b"second")] * copies]
+    listed = enumerate([*clips, (2, "", None), (1, None, None)])
+    rows = [(n, "d", "train", shard, name, 1.0, "a", "en") for n, (shard, name, _) in listed]
+    found = unpack_tarred_corpus(lookalike_archives, frame(spark, "utterances", rows), tmp_path)
+    expected = [(None, 1, "x", b"unlisted"), *((n, *clip) for n, clip in enumerate(clips))]
+    assert_rows(found.select("utt_id", "shard_id", "member", "wav_bytes"), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [("d", 2, "a2", "bad_header")])
+    assert set(workers_per_task) == {1}
+
+
+def test_one_worker_fetches_members(spark, lookalike_archives, workers_per_task):
+    wanted = [("a1", "1x"), ("a11", "x"), ("a11", "1x"), ("a2", "")]
+    rows = frame(spark, "tar_path string, member string", wanted)
+    expected = [("a1", "1x", b"first"), ("a11", "x", b"second")]
+    assert_rows(attach_members(rows, lookalike_archives), expected)
+    assert set(workers_per_task) == {1}

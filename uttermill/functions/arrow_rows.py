@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from uttermill.cluster import send_small_batches, ship_library
 
@@ -19,6 +19,13 @@ _BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 10_000
 
 
+class NextStep(NamedTuple):
+    """More work for the worker of a Python step: ``function`` appends the ``added`` columns."""
+
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    added: list[StructField]
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -46,12 +53,14 @@ def expand_rows(
     inputs: Sequence[str],
     outputs: str,
     drop: Sequence[str] = (),
+    then: NextStep | None = None,
 ) -> DataFrame:
     """Call ``function`` on the ``inputs`` of each row and emit one row per record it yields.
 
     Records fill the columns of the ``outputs`` schema; absent keys are null. The row's own
     columns, less ``drop``, are carried along without conversion to Python objects. Output is
-    flushed by size, because one archive or clip can expand many times over.
+    flushed by size, because one archive or clip can expand many times over. ``then`` gets that
+    output in the same worker, where a step of its own would cost every task a second one.
 
     Spark pushes neither filters nor projections through this step, so apply them first.
     """
@@ -75,7 +84,10 @@ def expand_rows(
             if records:
                 yield _assemble(carried, origins, records, added_arrow)
 
-    return map_batches(rows, expand, StructType(kept + added.fields))
+    if then is None:
+        return map_batches(rows, expand, StructType(kept + added.fields))
+    schema = StructType(kept + added.fields + then.added)
+    return map_batches(rows, lambda batches: then.function(expand(batches)), schema)
 
 
 def iter_values(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from uttermill.cluster import task_count
-from uttermill.operators.lookup import join_by_lookup
+from uttermill.operators.lookup import Unpack, join_by_lookup
 
 # One task makes about this many copies of a clip that is listed again and again.
 COPIES_PER_TASK = 250
@@ -80,15 +80,15 @@ def join_in_place(
     rows: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    stored_by: Sequence[str] = (),
+    unpack: Unpack | None = None,
     size: int | None = None,
 ) -> DataFrame:
     """:func:`join_listed` for ``rows`` that repeat no key often; ``size`` spares measuring them."""
     if size is None:
         size = rows.select(_total_bytes(rows)).first().size
     if size <= _broadcast_limit(rows.sparkSession):
-        return audio.join(F.broadcast(rows), list(keys), how)
-    return join_by_lookup(audio, rows, keys, how, size, stored_by)
+        return (unpack(audio) if unpack else audio).join(F.broadcast(rows), list(keys), how)
+    return join_by_lookup(audio, rows, keys, how, size, unpack)
 
 
 def join_listed(
@@ -96,12 +96,12 @@ def join_listed(
     manifest: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    stored_by: Sequence[str] = (),
+    unpack: Unpack | None = None,
 ) -> DataFrame:
     """Pair each row of ``audio`` with the ``manifest`` rows that list it.
 
-    ``how`` is ``inner``, or ``left`` to keep unlisted audio. ``stored_by`` names the keys of the
-    archive that a clip is unpacked from. ``manifest`` is read more than once.
+    ``how`` is ``inner``, or ``left`` to keep unlisted audio. With ``unpack``, ``audio`` holds
+    archives and their members are paired. ``manifest`` is read more than once.
 
     A much-listed clip makes one share of its copies where it is. For the others it is sent to many
     tasks; adaptive skew handling would miss them, as it sees small input and not large output.
@@ -109,7 +109,7 @@ def join_listed(
     listings = manifest.groupBy(*keys).agg(F.expr("count(*) AS copies"), _total_bytes(manifest))
     most_copies, size = listings.selectExpr("nvl(max(copies), 0)", "nvl(sum(size), 0)").first()
     if most_copies <= COPIES_PER_TASK:
-        return join_in_place(audio, manifest, keys, how, stored_by, size)
+        return join_in_place(audio, manifest, keys, how, unpack, size)
 
     tasks = task_count(audio.sparkSession)
     hot = listings.where(f"copies > {COPIES_PER_TASK}").selectExpr(
@@ -119,10 +119,10 @@ def join_listed(
     shared = join_null_safe(manifest, hot, keys, "left").selectExpr(
         *manifest.columns, f"pmod(xxhash64({', '.join(hashable)}), nvl(_shares, 1L)) AS _share"
     )
-    usual = join_in_place(audio, shared.where("_share = 0").drop("_share"), keys, how, stored_by)
+    usual = join_in_place(audio, shared.where("_share = 0").drop("_share"), keys, how, unpack)
     surplus = shared.where("_share > 0").withColumn("_share", F.col("_share") % (4 * tasks))
     salted = [*keys, "_share"]
-    clips = join_in_place(audio, surplus.select(*salted).distinct(), keys, "inner", stored_by)
+    clips = join_in_place(audio, surplus.select(*salted).distinct(), keys, "inner", unpack)
     copies = surplus.repartition(tasks, *salted).hint("merge")
     return usual.unionByName(copies.join(clips.repartition(tasks, *salted), salted).drop("_share"))
 

@@ -6,7 +6,7 @@ stored. A task that scans one file or archive then reads only the bucket that go
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -20,9 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from uttermill.cluster import scratch_folder
-from uttermill.functions.arrow_rows import map_batches
+from uttermill.functions.arrow_rows import NextStep, map_batches
 from uttermill.sources import task_files
 
+# Turns archives into their members in one Python step, and passes its ``then`` on to that step.
+Unpack = Callable[..., DataFrame]
+
 BUCKET_BYTES = 2 << 20
 _ROWS_PER_ORIGIN = 4_096
 
@@ -33,30 +36,33 @@ def join_by_lookup(
     keys: Sequence[str],
     how: str,
     light_bytes: int,
-    stored_by: Sequence[str] = (),
+    unpack: Unpack | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that does not shuffle ``heavy``, whose keys must be unique.
 
-    ``stored_by`` names the keys that say where a heavy row comes from, such as its archive. Without
-    them ``heavy`` has to come from Parquet files. If it does not, or if tasks cannot open files in
-    the shared folder, both sides are shuffled after all.
+    With ``unpack``, ``heavy`` holds archives, and the worker that unpacks one also looks up its
+    members. The keys that ``heavy`` has name an archive, and the others, all strings, a member.
+    Without it ``heavy`` has to come from Parquet files. If it does not, or if tasks cannot open
+    files in the shared folder, both sides are shuffled after all.
     """
     keys, spark = list(keys), heavy.sparkSession
-    origin = F.xxhash64(*stored_by) if stored_by else _place_in_parquet(heavy)
+    stored_by = [key for key in keys if not unpack or key in heavy.columns]
+    within = [key for key in keys if key not in stored_by]
+    origin = F.xxhash64(*stored_by) if unpack else _place_in_parquet(heavy)
     folder = scratch_folder(spark, "lookup")
     if origin is None or not task_files.can_open(folder):
-        return heavy.join(light.hint("merge"), keys, how)
+        return (unpack(heavy) if unpack else heavy).join(light.hint("merge"), keys, how)
 
     bucket = F.pmod(origin, F.lit(light_bytes // BUCKET_BYTES + 1)).alias("_bucket")
-    name = F.to_json(F.array(*(F.col(key).cast("string") for key in keys))).alias("_name")
-    if stored_by:
+    name = F.to_json(F.array(*(F.col(key).cast("string") for key in stored_by)))
+    if unpack:
         placed = light.dropna(subset=keys).select("*", bucket)
     else:
         placed = light.join(heavy.select(*keys, bucket).hint("merge"), keys)
     others = F.struct(F.lit(True).alias("_listed"), *(c for c in light.columns if c not in keys))
     buckets = (
         placed.repartition("_bucket")
-        .groupBy("_bucket", name)
+        .groupBy("_bucket", F.concat(name, *within).alias("_name"))
         .agg(F.collect_list(others).alias("_partners"))
     )
     buckets.write.parquet(folder, partitionBy="_bucket")
@@ -70,16 +76,19 @@ def join_by_lookup(
             for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
                 rows, found = batch[start:end], pa.nulls(end - start, partners_type)
                 if table := read(f"{folder}/_bucket={numbers[start]}"):
-                    at = pc.index_in(rows["_name"], table["_name"])
+                    parts = (rows[part].cast(pa.string()) for part in ("_name", *within))
+                    at = pc.index_in(pc.binary_join_element_wise(*parts, ""), table["_name"])
                     found = table["_partners"].take(at).combine_chunks().cast(partners_type)
-                yield rows.drop_columns(["_bucket", "_name"]).append_column("_partners", found)
+                yield rows.append_column("_partners", found)
 
+    marked = heavy.select("*", bucket, name.alias("_name"))
+    if unpack:
+        paired = unpack(marked, then=NextStep(look_up, [partners]))
+    else:
+        paired = map_batches(marked, look_up, StructType([*marked.schema, partners]))
+    own = paired.drop(*keys, "_bucket", "_name", "_partners").columns
     unnest = F.inline if how == "inner" else F.inline_outer
-    return (
-        map_batches(heavy.select("*", bucket, name), look_up, StructType([*heavy.schema, partners]))
-        .select(*keys, *(c for c in heavy.columns if c not in keys), unnest("_partners"))
-        .drop("_listed")
-    )
+    return paired.select(*keys, *own, unnest("_partners")).drop("_listed")
 
 
 def _place_in_parquet(rows: DataFrame) -> Column | None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import materialize
+from uttermill.functions.arrow_rows import NextStep
 from uttermill.functions.numeric import random_key
 from uttermill.operators.filtering import duration_problem
 from uttermill.operators.joins import join_listed, join_null_safe, keep_listed
@@ -194,8 +195,11 @@ def match_members(shards: DataFrame, manifest: DataFrame, limits: DurationLimits
 
 def attach_members(rows: DataFrame, shards: DataFrame) -> DataFrame:
     """Add ``wav_bytes`` to rows that have their ``tar_path`` and ``member``."""
-    members = unpack_shards(shards.drop(*SHARD_KEYS)).drop("problem")
-    return join_listed(members, rows, ["tar_path", "member"], stored_by=["tar_path"])
+
+    def unpack(archives: DataFrame, then: NextStep | None = None) -> DataFrame:
+        return unpack_shards(archives, then=then).drop("problem")
+
+    return join_listed(shards.drop(*SHARD_KEYS), rows, ["tar_path", "member"], unpack=unpack)
 
 
 def audit_tar_shards(shards: DataFrame, manifest: DataFrame) -> DataFrame:

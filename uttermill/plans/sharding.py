@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, local_table
+from uttermill.functions.arrow_rows import NextStep
 from uttermill.functions.decoders import Decoder, parse_clip
 from uttermill.operators.audio import (
     attach_audio,
@@ -225,9 +226,13 @@ def unpack_tarred_corpus(archives: DataFrame, manifest: DataFrame, output_dir: s
     A damaged archive gives the members before the damage, and is listed in ``quarantine``.
     """
     folder = JobFolder(manifest.sparkSession, output_dir)
-    members = unpack_shards(archives).where("member IS NOT NULL OR problem IS NOT NULL")
+
+    def unpack(shards: DataFrame, then: NextStep | None = None) -> DataFrame:
+        members = unpack_shards(shards, then=then)
+        return with_digest(members.where("member IS NOT NULL OR problem IS NOT NULL"))
+
     listed = member_listings(manifest, archives).selectExpr(
         *MEMBER_KEYS, "utt_id", "nanvl(duration, NULL) AS duration", "text", "lang"
     )
-    clips = join_listed(with_digest(members), listed, MEMBER_KEYS, "left", SHARD_KEYS)
+    clips = join_listed(archives, listed, MEMBER_KEYS, "left", unpack)
     return folder.quarantine(folder.table("clips", clips, wide=True), *SHARD_KEYS, "tar_path")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uttermill.cluster import collect_bounded, local_table, task_count
-from uttermill.functions.arrow_rows import Record, expand_rows, iter_values, map_batches
+from uttermill.functions.arrow_rows import NextStep, Record, expand_rows, iter_values, map_batches
 from uttermill.functions.text import folder_name
 from uttermill.operators.ordering import explode_range, number_in_order
 from uttermill.sources import storage, task_files
@@ -77,12 +77,13 @@ def _members(file: BinaryIO) -> Iterator[tuple[str, Callable[[], BinaryIO]]]:
     raise DamagedArchive("bad_header")
 
 
-def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
+def unpack_shards(shards: DataFrame, audio: bool = True, then: NextStep | None = None) -> DataFrame:
     """One row per ``member`` of each archive, and a closing row per archive.
 
     The closing row has a null ``member`` and the archive's ``problem``, null if it is whole.
     Archives come from ``tar_bytes`` if there is such a column, else from the files at
-    ``tar_path``, one member at a time. Without ``audio``, only the headers are read.
+    ``tar_path``, one member at a time. Without ``audio``, only the headers are read. ``then`` works
+    on the rows before they leave Python.
     """
 
     def unpack(path: str, stored: bytes | None = None) -> Iterator[Record]:
@@ -99,7 +100,7 @@ def unpack_shards(shards: DataFrame, audio: bool = True) -> DataFrame:
 
     inputs = [name for name in ("tar_path", "tar_bytes") if name in shards.columns]
     outputs = "member string, problem string" + (", wav_bytes binary" if audio else "")
-    return expand_rows(shards, unpack, inputs, outputs, drop=["tar_bytes"])
+    return expand_rows(shards, unpack, inputs, outputs, drop=["tar_bytes"], then=then)
 
 
 def shard_files(corpora: DataFrame) -> DataFrame:
